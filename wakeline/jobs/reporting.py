@@ -1,0 +1,17 @@
+"""Reporting faults that must not stop a job."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from wakeline.sources.tables import replace_table
+
+log = logging.getLogger(__name__)
+
+
+def report(findings: DataFrame, what: str, path: str) -> DataFrame:
+    """Store the findings as a table, however many they are, and log a warning that points there if there are any."""
+    stored = replace_table(findings, path)
+    if count := stored.count():
+        log.warning("%s: %d, listed in %s", what, count, path)
+    return stored

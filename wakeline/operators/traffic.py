@@ -16,6 +16,9 @@ from wakeline.plans.joins import lookup
 HOUR_KEY = ["hour", "location"]
 DIRECTION_COUNTS = {"enters": "count_if(event = 'enter')", "exits": "count_if(event = 'exit')"}
 
+TRAFFIC_DDL = "hour timestamp, location string, enters bigint, exits bigint, events bigint"
+OCCUPANCY_DDL = "location string, enter_total int, exit_total int, occupancy int"
+
 _CUBE_LEVEL = "array('location_day', 'location', 'day', 'all')[int(grouping_id())]"
 _SKETCH_LOG2_ENTRIES = 13
 

@@ -11,7 +11,7 @@ from wakeline.operators.events import placed
 from wakeline.operators.traffic import DIRECTION_COUNTS, HOUR_KEY, crossings
 from wakeline.plans.joins import last_per_key, lookup
 from wakeline.plans.ordered import ROWS_PER_SLICE, SlicedWindow, greatest_so_far, slice_by_time
-from wakeline.schemas import CONDITION_COLUMNS, CROSSING_COLUMNS
+from wakeline.schemas import CONDITION_COLUMNS, CROSSING_COLUMNS, SHIPS, WEATHER, ddl_of
 
 # Of two readings, the later one counts; at equal times, the one logged later.
 RECENCY = ["ts", "seq"]
@@ -27,6 +27,9 @@ EVENT_WEATHER = (
     "day_or_night",
     "precipitation",
 )
+SHIP_WEATHER_DDL = "ts timestamp, " + ddl_of(
+    {name: (SHIPS.fields | WEATHER.fields)[name] for name in ("location", *CROSSING_COLUMNS, *EVENT_WEATHER)}
+)
 
 QUANTILE_MEASURES = ("wave_height", "wind_speed_10m", "wind_gusts_10m", "visibility")
 

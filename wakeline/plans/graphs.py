@@ -104,10 +104,8 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     gets different labels in different batches proves those labels connected, which is a far smaller problem of the
     same kind.
     """
-    together = [*locality] or ["target"]
-    arranged = edges.hint("rebalance", *together).sortWithinPartitions(*together).select("source", "target")
-    labels = arranged.mapInArrow(_contract_edges, "node long, component long")
-    labels = materialize(labels)
+    arranged = edges.hint("rebalance", *locality).sortWithinPartitions(*locality) if locality else edges.sort("target")
+    labels = materialize(arranged.select("source", "target").mapInArrow(_contract_edges, "node long, component long"))
     least = labels.groupBy("node").agg(*named(component="min(component)", greatest="max(component)"))
     disputed = materialize(least.where("component != greatest").select("node", *named(target="component")))
     undisputed = least.drop("greatest")

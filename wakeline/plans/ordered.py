@@ -42,6 +42,16 @@ def running_sum(value: str) -> Scan:
     )
 
 
+def total(value: str) -> Scan:
+    """The sum of `value` over all rows of the key."""
+    return Scan(
+        within="NULL",
+        summary=f"sum({value})",
+        across="sum({summary}) OVER ({forward} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        combine="{across}",
+    )
+
+
 def greatest_so_far(value: str) -> Scan:
     """The greatest non-null `value` up to this row, including rows that tie with it in the order."""
     return Scan(

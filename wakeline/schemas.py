@@ -3,6 +3,11 @@
 from dataclasses import dataclass
 
 
+def ddl_of(fields: dict[str, str]) -> str:
+    """DDL text for a mapping from column name to type."""
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
 @dataclass(frozen=True)
 class Feed:
     """A stream of JSON records: its typed fields, their order on the wire, and where it is sent."""
@@ -15,7 +20,7 @@ class Feed:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
+        return ddl_of(self.fields)
 
     @property
     def numeric_fields(self) -> dict[str, str]:
@@ -29,7 +34,7 @@ class Feed:
     @property
     def archive_ddl(self) -> str:
         kinds = {"seq": "bigint", "ts": "timestamp", **self.fields}
-        return ", ".join(f"{name} {kinds[name]}" for name in self.archive_columns)
+        return ddl_of({name: kinds[name] for name in self.archive_columns})
 
 
 _CROSSING_FIELDS = {
@@ -54,6 +59,8 @@ _ENVELOPE_FIELDS = {"stream": "string", "location": "string", "timestamp": "stri
 
 CROSSING_COLUMNS = tuple(_CROSSING_FIELDS)
 CONDITION_COLUMNS = tuple(_CONDITION_FIELDS)
+CROSSING_DDL = ddl_of(_CROSSING_FIELDS)
+CONDITIONS_DDL = ddl_of(_CONDITION_FIELDS)
 
 SHIPS = Feed(
     name="ships",
