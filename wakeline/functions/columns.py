@@ -9,12 +9,17 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
-def evaluated_once(column: Column) -> Column:
+def evaluated_once(sql: str) -> Column:
     """Keep a costly expression from being copied into every later filter that uses its result.
 
     Catalyst pushes filters through projections by inlining them, but never through a generator.
     """
-    return F.explode(F.array(column))
+    return F.expr(f"explode(array({sql}))")
+
+
+def all_present(*columns: str) -> str:
+    """SQL text for none of the columns being null. Unlike `dropna`, the optimizer can reason about it."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
 
 def double_literal(value: float) -> str:

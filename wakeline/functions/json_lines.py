@@ -5,22 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_END_KEY = "end of line"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ESCAPED_SURROGATE = r"\\uD[89AB]"
 
 
-def object_members(column: str) -> Column:
-    """The top-level members of a JSON object as a map to their text; null unless the text is exactly one object.
+def parse_strictly(text: str, schema: str, **options: str) -> str:
+    """SQL text for `from_json` without Spark's extensions of JSON, such as single quotes and NaN."""
+    settings = ", ".join(f"'{key}', '{value}'" for key, value in (_STRICT | options).items())
+    return f"from_json({text}, '{schema}', map({settings}))"
+
+
+def object_members(text: str) -> str:
+    """SQL text for a JSON object's top-level members as a map to their text; null unless `text` is exactly one object.
 
     Spark's parser stops at the first closing brace and overlooks what follows. Parsing the text as an array
     element, followed by a marker, makes it read to the end.
     """
-    wrapped = F.concat(F.lit("["), column, F.lit(f',{{"{_END_KEY}":true}}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda objects: F.map_contains_key(F.get(objects, 1), _END_KEY))
-    return F.get(F.get(whole, 0), 0)
+    parsed = parse_strictly(f"""'[' || {text} || ',{{"end of line":true}}]'""", "array<map<string,string>>")
+    return f"get(transform(array({parsed}), parts -> if(get(parts, 1)['end of line'] = 'true', parts[0], NULL)), 0)"
 
 
 def last_member(members: str, key: str) -> str:

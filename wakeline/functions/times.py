@@ -48,8 +48,8 @@ def format_instant(column: str = "ts") -> Column:
     return F.replace(text, F.lit(".000000"))
 
 
-def parse_instant(column: str, zone_column: str | None = None) -> Column:
-    """Read an ISO 8601 date and time; anything else, and impossible times, give null.
+def parse_instant(column: str, zone_column: str | None = None) -> str:
+    """SQL text for reading an ISO 8601 date and time; anything else, and impossible times, give null.
 
     Seconds are optional. Text without an offset is read in the zone that `zone_column` names, or in UTC. A local
     time that a clock change repeats or skips takes the offset in force before the change.
@@ -59,4 +59,4 @@ def parse_instant(column: str, zone_column: str | None = None) -> Column:
     has_offset = f"endswith({column}, 'Z') OR substr({column}, -6, 1) IN ('+', '-')"
     default_zone = f"' ' || {zone_column}" if zone_column else "'Z'"
     complete = f"{with_seconds} || if({has_offset}, '', {default_zone})"
-    return F.expr(f"if({column} RLIKE r'{_ISO_TIME}', try_cast({complete} AS timestamp), NULL)")
+    return f"if({column} RLIKE r'{_ISO_TIME}', try_cast({complete} AS timestamp), NULL)"

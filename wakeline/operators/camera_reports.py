@@ -36,8 +36,8 @@ def track_heatmap(points: DataFrame, cell_pixels: int = 32) -> DataFrame:
     """Per camera and grid cell: its points, those that no zone covers, and the episodes that pass through."""
     cell = named(cell_x=f"int(floor(foot_x / {cell_pixels}))", cell_y=f"int(floor(foot_y / {cell_pixels}))")
     return (
-        with_episode(points)
-        .groupBy("camera_id", *cell, "track_id", "first_tick")
+        with_episode(points.select("*", *cell), ["cell_x", "cell_y", "zone"])
+        .groupBy("camera_id", "cell_x", "cell_y", "track_id", "first_tick")
         .agg(*named(points="count(*)", unzoned_points="count_if(zone = 'unknown')"))
         .groupBy("camera_id", "cell_x", "cell_y")
         .agg(*named(points="sum(points)", unzoned_points="sum(unzoned_points)", episodes="count(*)"))

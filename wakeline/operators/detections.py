@@ -9,7 +9,7 @@ from wakeline.functions.columns import double_literal, named
 from wakeline.functions.geometry import CORNERS, HAS_AREA, area, intersection, intersection_over_union
 from wakeline.operators.ticks import FRAME_KEY
 from wakeline.plans.graphs import connected_components
-from wakeline.plans.grid import join_on_centres
+from wakeline.plans.grid import covering_pairs, uncovered
 from wakeline.plans.scratch import materialize
 
 # The class id of boats among the COCO categories, and the score from which a detection is trusted.
@@ -48,7 +48,7 @@ def merge_boxes(boxes: DataFrame, min_iou: float = 0.5) -> DataFrame:
     outranked = "(b.score > a.score OR b.score = a.score AND b.det_id < a.det_id)"
     overlapped = f"{intersection_over_union('a', 'b')} >= {_require_half(min_iou)}"
     distinct = _distinct_boxes(boxes).select(*BOX_COLUMNS)
-    return join_on_centres(distinct, distinct, FRAME_KEY, f"{outranked} AND {overlapped}", "anti").select(*BOX_COLUMNS)
+    return uncovered(distinct, FRAME_KEY, f"{outranked} AND {overlapped}")
 
 
 def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -60,7 +60,7 @@ def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
     distinct = materialize(_distinct_boxes(boxes))
     is_smaller = f"({area('a')} < {area('b')} OR {area('a')} = {area('b')} AND a.det_id < b.det_id)"
     is_covered = f"{intersection('a', 'b')} >= {_require_half(min_share)} * {area('a')}"
-    matches = join_on_centres(distinct.where(HAS_AREA), distinct, FRAME_KEY, f"{is_smaller} AND {is_covered}")
+    matches = covering_pairs(distinct.where(HAS_AREA), FRAME_KEY, f"{is_smaller} AND {is_covered}")
     edges = matches.select("a.tick", "a.camera_id", *named(source="a.det_id", target="b.det_id"))
     groups = connected_components(edges, FRAME_KEY).withColumnRenamed("node", "det_id")
     return (

@@ -5,10 +5,12 @@ ticks, which gives pieces of episodes; only the first and last piece of a block
 The points must come from frames that went through `sequence_frames`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import all_present, named
 from wakeline.operators.ticks import DISPLAY_WIDTH, in_good_frames, with_feet
 
 TRACK_KEY = ["camera_id", "track_id"]
@@ -52,14 +54,14 @@ def track_points(track_boxes: DataFrame, frames: DataFrame, display_width: int |
     return with_feet(in_good_frames(track_boxes.distinct(), frames), display_width)
 
 
-def _in_pieces(points: DataFrame) -> DataFrame:
+def _in_pieces(points: DataFrame, in_block: str = _IN_BLOCK) -> DataFrame:
     """Add `piece`, the tick since which the track has been seen without a break, looking no further than its block."""
-    expected = points.select("*", *named(expected_tick=f"lag(next_tick) OVER ({_IN_BLOCK})"))
-    piece = f"max(if(expected_tick = tick, NULL, tick)) OVER ({_IN_BLOCK} ROWS UNBOUNDED PRECEDING)"
+    expected = points.select("*", *named(expected_tick=f"lag(next_tick) OVER ({in_block})"))
+    piece = f"max(if(expected_tick = tick, NULL, tick)) OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     return expected.select(*points.columns, *named(piece=piece, opens_block="expected_tick IS NULL"))
 
 
-def _in_episodes(pieces: DataFrame, neighbours: Window) -> DataFrame:
+def _in_episodes(pieces: DataFrame, neighbours: WindowSpec) -> DataFrame:
     """Add `episode`, the first tick of the run of adjoining pieces that a piece belongs to."""
     adjoining = pieces.withColumn("continues", F.lag("closing_tick").over(neighbours).eqNullSafe(F.col("piece")))
     return adjoining.withColumn("episode", F.max(F.expr("if(continues, NULL, piece)")).over(neighbours))
@@ -78,13 +80,16 @@ def episodes(points: DataFrame, summary: Summary | None = None) -> DataFrame:
     return whole.drop("inside_block", "episode")
 
 
-def with_episode(points: DataFrame, **last_tick_where: str) -> DataFrame:
-    """Add `first_tick`, that of the episode, to every point.
+def with_episode(points: DataFrame, columns: Sequence[str], **last_tick_where: str) -> DataFrame:
+    """Every point's track, ticks and `columns`, with the `first_tick` of its episode.
 
     Each `name="condition"` adds the latest earlier tick of the same episode at which the condition held.
     """
     marks = {name: f"if({condition}, tick, NULL)" for name, condition in last_tick_where.items()}
-    local = _in_pieces(points)
+    points = points.select(*TRACK_KEY, "block", "tick", "next_tick", "next_block", *columns)
+    # The pieces are needed twice. Sorting by `columns` too keeps both uses alike, so they share all shuffles so far.
+    in_block = ", ".join([_IN_BLOCK, "next_block", *columns])
+    local = _in_pieces(points.where(all_present(*TRACK_KEY, "block")), in_block)
 
     summary = _AT_BORDER | {name: (mark, f"max({name})") for name, mark in marks.items()}
     pieces = summarize(local, [*TRACK_KEY, "block", "piece"], summary).where("at_border")
@@ -97,7 +102,7 @@ def with_episode(points: DataFrame, **last_tick_where: str) -> DataFrame:
         .select(*TRACK_KEY, "block", "carried")
     )
 
-    earlier = f"{_IN_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     latest = {name: f"greatest({name}, carried.{name})" for name in marks}
     return (
         local.select("*", *named(**{name: f"max({mark}) OVER ({earlier})" for name, mark in marks.items()}))

@@ -4,40 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import evaluated_once, named
-from wakeline.functions.json_lines import STRICT_JSON, encode_record, last_member, object_members, unescaped
+from wakeline.functions.json_lines import encode_record, last_member, object_members, parse_strictly, unescaped
 from wakeline.functions.times import format_instant, parse_instant
 from wakeline.plans.joins import lookup
 from wakeline.schemas import SHIPS, Feed
 
 
 def _decode(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's fields, `ts`, and the findings `is_object` and `has_bad_number` to each message.
+    """Add the feed's fields, `ts` and `has_bad_number` to each message; all are null unless it is one JSON object.
 
     One typed parse settles a line that it accepts in full and whose only closing brace is its last character. The
     others get a second look, for text after the object and for numbers that were rejected or overridden.
     """
-    typed = F.from_json("value", f"{feed.ddl}, _error string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_error"})
-    is_plain = "_typed IS NOT NULL AND _typed._error IS NULL AND instr(value, '}') = length(value)"
-    decoded = (
-        messages.withColumn("value", F.col("value").cast("string"))
-        .withColumn("_typed", evaluated_once(typed))
-        .withColumn("_plain", F.expr(is_plain))
-        .withColumn("_members", evaluated_once(F.when(~F.col("_plain"), object_members("value"))))
-    )
-
-    fields = {name: f"_typed.{name}" for name in feed.fields}
-    rejected = []
+    as_parsed = {name: f"_typed.{name}" for name in feed.fields}
+    verified, rejected = dict(as_parsed), []
     for name, kind in feed.numeric_fields.items():
-        written = last_member("_members", name)
-        fields[name] = f"if(_plain OR try_cast({written} AS {kind}) = _typed.{name}, _typed.{name}, NULL)"
-        rejected.append(f"{written} IS NOT NULL AND {fields[name]} IS NULL")
-
-    is_object = "(_plain OR _members IS NOT NULL)"
-    return decoded.select(
-        *messages.columns,
-        *named(**{name: f"if({is_object}, {value}, NULL)" for name, value in fields.items()}),
-        *named(is_object=is_object, has_bad_number=f"({' OR '.join(rejected)})"),
-    ).withColumn("ts", evaluated_once(parse_instant("timestamp")))
+        written = last_member("members", name)
+        verified[name] = f"if(try_cast({written} AS {kind}) = _typed.{name}, _typed.{name}, NULL)"
+        rejected.append(f"{written} IS NOT NULL AND {verified[name]} IS NULL")
+
+    def record(fields: dict[str, str], has_bad_number: str) -> str:
+        members = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+        return f"struct({members}, {has_bad_number} AS has_bad_number)"
+
+    is_plain = "_typed IS NOT NULL AND _typed._error IS NULL AND value = substring_index(value, '}', 1) || '}'"
+    checked = f"if(members IS NULL, NULL, {record(verified, ' OR '.join(rejected))})"
+    second_look = f"transform(array({object_members('value')}), members -> {checked})"
+    typed = parse_strictly("string(value)", f"{feed.ddl}, _error string", columnNameOfCorruptRecord="_error")
+    return (
+        messages.withColumns({"value": F.expr("string(value)"), "_typed": F.expr(typed)})
+        .withColumn("_record", F.expr(f"if({is_plain}, array({record(as_parsed, 'false')}), {second_look})"))
+        .select(*messages.columns, F.inline_outer("_record"))
+        .withColumn("ts", evaluated_once(parse_instant("timestamp")))
+    )
 
 
 def parse_messages(messages: DataFrame, feed: Feed, keep_value: bool = False) -> DataFrame:
@@ -46,13 +45,13 @@ def parse_messages(messages: DataFrame, feed: Feed, keep_value: bool = False) ->
     No row is lost. A mistyped field is null and leaves the others intact; a line that is not one JSON object is
     null throughout. Works on streams too.
     """
-    parsed = _decode(messages, feed).drop("is_object", "has_bad_number")
+    parsed = _decode(messages, feed).drop("has_bad_number")
     return parsed if keep_value else parsed.drop("value")
 
 
 def ensure_ts(events: DataFrame) -> DataFrame:
     """Derive `ts` from the text `timestamp` for tables that were stored without it."""
-    return events if "ts" in events.columns else events.withColumn("ts", parse_instant("timestamp"))
+    return events if "ts" in events.columns else events.withColumn("ts", F.expr(parse_instant("timestamp")))
 
 
 def placed(events: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def validate_messages(messages: DataFrame, feed: Feed, harbors: DataFrame) -> Da
     """Parse messages, keeping `value`, and add the `reason` why each is faulty; it is null for good ones."""
     faults = {
         "blank": r"value IS NULL OR btrim(value, ' \t') = ''",
-        "not_object": "NOT is_object",
+        "not_object": "has_bad_number IS NULL",
         "bad_number": "has_bad_number",
         "no_location": "location IS NULL OR location = ''",
         "bad_time": "ts IS NULL",

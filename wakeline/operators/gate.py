@@ -69,7 +69,7 @@ def gate_crossings(points: DataFrame) -> DataFrame:
 
 def _with_zone_history(points: DataFrame) -> DataFrame:
     """Add the episode's `first_tick`, and `from_tick` and `zone_from` of its previous point in a known zone."""
-    traced = with_episode(points, mouth_before="zone = 'mouth'", inner_before="zone = 'inner'")
+    traced = with_episode(points, ["ts", "zone"], mouth_before="zone = 'mouth'", inner_before="zone = 'inner'")
     from_tick = "greatest(mouth_before, inner_before)"
     zone_from = f"CASE {from_tick} WHEN mouth_before THEN 'mouth' WHEN inner_before THEN 'inner' END"
     return traced.select("*", *named(from_tick=from_tick, zone_from=zone_from))

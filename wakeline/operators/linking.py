@@ -10,8 +10,8 @@ from wakeline.operators.gate import ZONE_VISITS
 from wakeline.operators.ticks import FRAME_COLUMNS, FRAME_KEY, in_good_frames, with_block, with_feet
 from wakeline.operators.zones import classify_zones
 from wakeline.plans.graphs import resolve_chains
-from wakeline.plans.grid import join_on_overlap
-from wakeline.plans.joins import mutual_best
+from wakeline.plans.grid import with_overlapping
+from wakeline.plans.joins import first_choices
 from wakeline.plans.ordered import SlicedWindow, running_sum
 from wakeline.plans.scratch import materialize
 
@@ -36,17 +36,19 @@ def link_tracks(boxes: DataFrame, frames: DataFrame, min_iou: float = 0.2) -> Da
     framed = materialize(in_good_frames(boxes.drop("score"), frames.select(*FRAME_CONTEXT)))
     moved_on = framed.select(*BOX_KEY, *CORNERS, *named(tick="next_tick"))
     overlap = intersection_over_union("a", "b")
-    candidates = join_on_overlap(moved_on, framed, FRAME_KEY, f"{overlap} >= {double_literal(min_iou)}").select(
-        "b.camera_id", "b.det_id", *named(parent_det_id="a.det_id", overlap=overlap)
+    candidates = with_overlapping(framed, moved_on, FRAME_KEY, f"{overlap} >= {double_literal(min_iou)}").select(
+        *(f"a.{name}" for name in framed.columns),
+        *named(parent_det_id="b.det_id", overlap=f"if(b.det_id IS NULL, 0D, {overlap})"),
     )
-    links = mutual_best(
-        candidates,
-        left_key=["parent_det_id", "camera_id"],
-        left_prefers=[F.desc("overlap"), "det_id"],
-        right_key=BOX_KEY,
-        right_prefers=[F.desc("overlap"), "parent_det_id"],
+    # Rivals for a box share a frame, so one shuffle by block serves both rankings and the naming of the tracks.
+    choices = first_choices(
+        candidates.repartition("camera_id", "block"),
+        own_key=[*BOX_KEY, "block"],
+        own_order=[F.desc("overlap"), "parent_det_id"],
+        partner_key=["parent_det_id", "camera_id", "block"],
+        partner_order=[F.desc("overlap"), "det_id"],
     )
-    return name_tracks(framed.join(links.drop("overlap"), BOX_KEY, "left"))
+    return name_tracks(choices.select(*framed.columns, *named(parent_det_id="if(is_mutual, parent_det_id, NULL)")))
 
 
 def track_sightings(tracked: DataFrame, zones: DataFrame, enlarge: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import evaluated_once, named
-from wakeline.functions.json_lines import STRICT_JSON, object_members
+from wakeline.functions.json_lines import object_members, parse_strictly
 from wakeline.functions.times import parse_instant
 from wakeline.schemas import CONDITION_COLUMNS, WEATHER, ddl_of
 
@@ -21,8 +21,8 @@ def poll_outcomes(attempts: DataFrame, harbors: DataFrame) -> DataFrame:
     forecast with content, and nothing counts for a harbor that is not registered. The harbor's `location` and
     `timezone` are added for `weather_events`.
     """
-    members = F.when(F.col("status") < 400, F.array_size(F.map_keys(object_members("body"))))
-    judged = attempts.withColumn("members", evaluated_once(members))
+    members = f"if(status < 400, array_size(map_keys({object_members('body')})), NULL)"
+    judged = attempts.withColumn("members", F.expr(members))
     findings = {}
     for endpoint in ENDPOINTS:
         asked = f"endpoint = '{endpoint}'"
@@ -52,7 +52,7 @@ def poll_outcomes(attempts: DataFrame, harbors: DataFrame) -> DataFrame:
 def _with_current(polls: DataFrame, endpoint: str) -> DataFrame:
     """Add an answer's `current` object twice: typed, and as a map that tells absent keys from null ones."""
     for column, kind in {endpoint: f"struct<{ddl_of(_CURRENT_FIELDS)}>", f"{endpoint}_keys": "map<string,string>"}.items():
-        current = F.from_json(f"{endpoint}_body", f"current {kind}", STRICT_JSON)["current"]
+        current = parse_strictly(f"{endpoint}_body", f"current {kind}") + ".current"
         polls = polls.withColumn(column, evaluated_once(current))
     return polls
 
@@ -75,6 +75,6 @@ def weather_events(polls: DataFrame) -> DataFrame:
         "day_or_night": "CASE is_day WHEN 1 THEN 'day' WHEN 0 THEN 'night' END",
     }
     skipped = "CASE WHEN outcome IN ('unknown_harbor', 'forecast_failed') THEN outcome WHEN ts IS NULL THEN 'no_time' END"
-    return current.withColumn("ts", parse_instant("time", "timezone")).select(
+    return current.withColumn("ts", F.expr(parse_instant("time", "timezone"))).select(
         "harbor_id", "polled_at", *named(stream=f"'{WEATHER.name}'"), "location", "ts", *named(**conditions, skipped=skipped)
     )

@@ -8,7 +8,7 @@ from wakeline.functions.times import SECOND, floor_div
 from wakeline.operators.episodes import at_ends, episodes
 from wakeline.plans.graphs import resolve_chains
 from wakeline.plans.grid import CELL_KEY, in_cell_of, in_covered_cells
-from wakeline.plans.joins import mutual_best
+from wakeline.plans.joins import first_choices
 from wakeline.plans.scratch import materialize
 
 _EPISODE = ["track_id", "first_tick"]
@@ -49,13 +49,15 @@ def stitch_tracks(points: DataFrame, max_gap: int = 3 * SECOND, max_distance: fl
     """
     seen = episodes(points, at_ends(x="foot_x", y="foot_y")).drop("points", "closing_tick", "closing_ts")
     seen = materialize(seen)
-    joins = mutual_best(
+    choices = first_choices(
         _continuations(seen, max_gap, max_distance),
-        left_key=["camera_id", "earlier"],
-        left_prefers=["squared_distance", "later"],
-        right_key=["camera_id", "later"],
-        right_prefers=["squared_distance", "earlier"],
-    ).select("camera_id", "later.*", *named(**{f"parent_{name}": f"earlier.{name}" for name in _EPISODE}))
+        own_key=["camera_id", "later"],
+        own_order=["squared_distance", "earlier"],
+        partner_key=["camera_id", "earlier"],
+        partner_order=["squared_distance", "later"],
+    )
+    parent = named(**{f"parent_{name}": f"earlier.{name}" for name in _EPISODE})
+    joins = choices.where("is_mutual").select("camera_id", "later.*", *parent)
 
     nodes = seen.select("camera_id", *_EPISODE).join(joins, ["camera_id", *_EPISODE], "left")
     block = F.expr(floor_div("first_tick", _TICKS_KEPT_TOGETHER))

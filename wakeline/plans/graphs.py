@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.functions.columns import named
 from wakeline.plans.joins import lookup
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import materialize, materialize_counting
 
 
 def _follow_pointers(pointer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,14 +57,9 @@ def resolve_chains(
     pointing = nodes.withColumns({f"root_{name}": F.coalesce(f"parent_{name}", name) for name in key})
     pointing = pointing.drop(*(f"parent_{name}" for name in key))
     schema = StructType(list(pointing.schema.toNullable())).add("depth", "long").add("_settled", "boolean")
-    contracted = materialize(
-        pointing.repartition(*scope, block)
-        .sortWithinPartitions(*scope, order)
-        .mapInArrow(partial(_contract_chains, scope=scope, key=key, ancestor=root), schema)
-    )
-
-    def has_unsettled(rows: DataFrame) -> bool:
-        return not rows.where("NOT _settled").isEmpty()
+    arranged = pointing.repartition(*scope, block).sortWithinPartitions(F.xxhash64(*scope, block), order)
+    contract = partial(_contract_chains, scope=scope, key=key, ancestor=root)
+    contracted, unsettled = materialize_counting(arranged.mapInArrow(contract, schema), "NOT _settled")
 
     def jump(rows: DataFrame, via: DataFrame) -> DataFrame:
         """Move every unsettled row's pointer on to where its target in `via` points."""
@@ -75,13 +70,13 @@ def resolve_chains(
         moved = moved.withColumns({**updates, "depth": F.expr("depth + _onward.depth")}).drop("_onward")
         return rows.where("_settled").unionByName(moved)
 
-    if not has_unsettled(contracted):
+    if not unsettled:
         return contracted.drop("_settled")
     wanted = contracted.where("NOT _settled").select(*scope, *named(**dict(zip(key, root)))).distinct()
     crossing_points = contracted.select(*scope, *key, *root, "depth", "_settled").join(wanted, [*scope, *key], "semi")
-    crossing_points = materialize(crossing_points)
-    while has_unsettled(crossing_points):
-        crossing_points = materialize(jump(crossing_points, crossing_points))
+    crossing_points, unsettled = materialize_counting(crossing_points, "NOT _settled")
+    while unsettled:
+        crossing_points, unsettled = materialize_counting(jump(crossing_points, crossing_points), "NOT _settled")
     return jump(contracted, crossing_points).drop("_settled")
 
 
@@ -107,11 +102,12 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     arranged = edges.hint("rebalance", *locality).sortWithinPartitions(*locality) if locality else edges.sort("target")
     labels = materialize(arranged.select("source", "target").mapInArrow(_contract_edges, "node long, component long"))
     least = labels.groupBy("node").agg(*named(component="min(component)", greatest="max(component)"))
-    disputed = materialize(least.where("component != greatest").select("node", *named(target="component")))
+    least, disputes = materialize_counting(least, "component != greatest")
     undisputed = least.drop("greatest")
-    if disputed.isEmpty():
+    if not disputes:
         return undisputed
 
+    disputed = least.where("component != greatest").select("node", *named(target="component"))
     equal_labels = labels.join(disputed, "node").where("component != target")
     merged = connected_components(equal_labels.select(*named(source="component"), "target").distinct())
     merged = merged.select(*named(component="node", merged="component"))

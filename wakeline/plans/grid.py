@@ -1,6 +1,6 @@
 """Spatial joins through a grid over the picture, so that a box meets only its neighbours, not its whole frame.
 
-Both joins name their sides `a` and `b` and produce each pair once.
+The joins name their sides `a` and `b` and produce each pair once.
 """
 
 from collections.abc import Sequence
@@ -8,17 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.geometry import HAS_AREA
+from wakeline.functions.columns import all_present, named
 
-CELL_PIXELS = 128
-CELLS_PER_AXIS = 64
+CELL_BITS = 8
+CELLS_PER_AXIS = 32
 CELL_KEY = ("cell_x", "cell_y")
 
 
 def cell_of(position: str) -> str:
     """SQL text for a position's cell. The outer cells extend for ever, so a wild coordinate cannot multiply rows."""
-    return f"int(least(greatest(floor(({position}) / {CELL_PIXELS}D), 0), {CELLS_PER_AXIS - 1}))"
+    return f"int(least(greatest(shiftright(bigint({position}), {CELL_BITS}), 0), {CELLS_PER_AXIS - 1}))"
 
 
 def in_cell_of(rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -34,23 +33,38 @@ def in_covered_cells(rows: DataFrame, x1: str = "x1", y1: str = "y1", x2: str =
 
 def _join_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
     same_cell = " AND ".join(f"a.{name} = b.{name}" for name in (*keys, *CELL_KEY))
-    return a.alias("a").join(b.alias("b"), F.expr(f"{same_cell} AND ({condition})"), how)
+    a, b = (in_covered_cells(side.where(all_present(*keys))) for side in (a, b))
+    # Inside `coalesce`, no part of the condition is pushed down to one side, so a self-join shares its one shuffle.
+    return a.alias("a").join(b.alias("b"), F.expr(f"{same_cell} AND coalesce({condition}, false)"), how)
 
 
-def join_on_centres(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: str, how: str = "inner") -> DataFrame:
-    """Join boxes on a condition that can hold only if `b` covers the centre of `a`.
+def _is_cell_of(x: str, y: str) -> str:
+    return f"(a.cell_x = {cell_of(x)} AND a.cell_y = {cell_of(y)})"
+
+
+_AT_CENTRE = _is_cell_of("(bigint(a.x1) + a.x2) div 2", "(bigint(a.y1) + a.y2) div 2")
+
+
+def covering_pairs(boxes: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """The pairs of boxes that meet a condition under which `b` covers the centre of `a`.
 
     That is so whenever `b` covers at least half of `a`.
     """
-    centres = in_cell_of(a, "(bigint(x1) + x2) / 2", "(bigint(y1) + y2) / 2")
-    return _join_cells(centres, in_covered_cells(b.where(HAS_AREA)), keys, condition, how)
+    return _join_cells(boxes, boxes, keys, f"{_AT_CENTRE} AND ({condition})", "inner")
+
+
+def uncovered(boxes: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """The boxes that are the `a` of none of the `covering_pairs`."""
+    # A box's copies in the cells without its centre always find a partner, themselves, and so drop out.
+    return _join_cells(boxes, boxes, keys, f"NOT {_AT_CENTRE} OR ({condition})", "anti").drop(*CELL_KEY)
 
 
-def join_on_overlap(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
-    """Join boxes on a condition that can hold only if they overlap.
+def with_overlapping(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """Pair boxes that meet a condition under which they overlap. No `a` is lost.
 
-    A pair counts in the one cell that holds the top left corner of the shared area.
+    A pair counts in the one cell that holds the top left corner of the shared area. An `a` that has no pair in the
+    cell of its own top left corner appears there with a null `b`, whatever it finds in other cells.
     """
-    owned = f"a.cell_x = {cell_of('greatest(a.x1, b.x1)')} AND a.cell_y = {cell_of('greatest(a.y1, b.y1)')}"
-    a, b = (in_covered_cells(side.where(HAS_AREA)) for side in (a, b))
-    return _join_cells(a, b, keys, f"{owned} AND ({condition})", "inner")
+    at_shared_corner = _is_cell_of("greatest(a.x1, b.x1)", "greatest(a.y1, b.y1)")
+    joined = _join_cells(a, b, keys, f"{at_shared_corner} AND ({condition})", "left")
+    return joined.where(f"b.cell_x IS NOT NULL OR {_is_cell_of('a.x1', 'a.y1')}")

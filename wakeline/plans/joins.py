@@ -27,16 +27,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def mutual_best(
+def first_choices(
     pairs: DataFrame,
-    left_key: Sequence[str],
-    left_prefers: Sequence[Column | str],
-    right_key: Sequence[str],
-    right_prefers: Sequence[Column | str],
+    own_key: Sequence[str],
+    own_order: Sequence[Column | str],
+    partner_key: Sequence[str],
+    partner_order: Sequence[Column | str],
 ) -> DataFrame:
-    """Keep the candidate pairs in which each side is the other's first choice. Preferences must have no ties."""
-    places = {
-        "_left_place": F.row_number().over(Window.partitionBy(*left_key).orderBy(*left_prefers)),
-        "_right_place": F.row_number().over(Window.partitionBy(*right_key).orderBy(*right_prefers)),
-    }
-    return pairs.withColumns(places).where("_left_place = 1 AND _right_place = 1").drop(*places)
+    """Keep each `own_key`'s first candidate pair; `is_mutual` says whether it is the partner's first as well.
+
+    The orders must have no ties.
+    """
+    partner_place = F.row_number().over(Window.partitionBy(*partner_key).orderBy(*partner_order))
+    own_place = F.row_number().over(Window.partitionBy(*own_key).orderBy(*own_order))
+    ranked = pairs.withColumn("is_mutual", partner_place == 1).withColumn("_place", own_place)
+    return ranked.where("_place = 1").drop("_place")

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows that meet a condition in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS found")))
+    # Adaptive execution drops a plan that turns out to be empty, and its observation with it.
+    counted = observation._jo.getRow()
+    return stored, counted.getLong(0) if counted.size() else 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written. Lost partitions are recomputed."""
