@@ -1,27 +1,32 @@
-"""Small helpers for writing column lists."""
+"""General column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """Turn `name="SQL expression"` pairs into aliased columns for `select` or `agg`."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan as a filter."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def evaluated_once(sql: str) -> Column:
+def measured(column: str) -> Column:
+    """A measurement as a double with NaN read as null; Spark would rank NaN above every number."""
+    return F.expr(f"nanvl(double({column}), NULL)")
+
+
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact integer division that goes downwards for negative values too."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def evaluated_once(value: Column) -> Column:
     """Keep a costly expression from being copied into every later filter that uses its result.
 
     Catalyst pushes filters through projections by inlining them, but never through a generator.
     """
-    return F.expr(f"explode(array({sql}))")
-
-
-def all_present(*columns: str) -> str:
-    """SQL text for none of the columns being null. Unlike `dropna`, the optimizer can reason about it."""
-    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    return F.explode(F.array(value))
 
 
-def double_literal(value: float) -> str:
-    """SQL text for exactly this double."""
-    return f"double('{float(value)!r}')"
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up counts under their own names, giving 0 where there is nothing to add."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]

@@ -1,45 +1,64 @@
-"""SQL text for box and polygon geometry in picture coordinates, where y points down."""
+"""Box and polygon geometry in picture coordinates, where y points down.
+
+A box is given by the name of a struct, or of a join side, that has the four `CORNERS`.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CORNERS = ("x1", "y1", "x2", "y2")
-HAS_AREA = "x2 > x1 AND y2 > y1"
 
 
-def area(box: str) -> str:
-    """The area of a box; `box` names a struct or a join side with the four corners."""
-    return f"((bigint({box}.x2) - {box}.x1) * (bigint({box}.y2) - {box}.y1))"
+def has_area() -> Column:
+    """Whether the row's box has a positive width and height."""
+    return F.expr("x2 > x1 AND y2 > y1")
 
 
-def intersection(a: str, b: str) -> str:
-    """The area that two boxes share."""
-    width, height = (
-        f"greatest(bigint(least({a}.{axis}2, {b}.{axis}2)) - greatest({a}.{axis}1, {b}.{axis}1), 0)" for axis in "xy"
-    )
-    return f"({width} * {height})"
+def area(box: str) -> Column:
+    """A box's width times its height."""
+    return F.expr(f"(double({box}.x2) - {box}.x1) * (double({box}.y2) - {box}.y1)")
 
 
-def intersection_over_union(a: str, b: str) -> str:
+def intersection(a: str, b: str) -> Column:
+    """The area that two boxes share; 0 if either has no area."""
+    width = F.expr(f"greatest(double(least({a}.x2, {b}.x2)) - greatest({a}.x1, {b}.x1), 0)")
+    height = F.expr(f"greatest(double(least({a}.y2, {b}.y2)) - greatest({a}.y1, {b}.y1), 0)")
+    return width * height
+
+
+def intersection_over_union(a: str, b: str) -> Column:
     """The shared area of two boxes as a fraction of the area that they cover together."""
     shared = intersection(a, b)
-    return f"try_divide({shared}, {area(a)} + {area(b)} - {shared})"
+    return F.try_divide(shared, area(a) + area(b) - shared)
 
 
-def polygon_edges(vertices: str) -> str:
-    """The edges `(xa, ya, xb, yb)` of a polygon, the closing one included."""
+def polygon_outline(vertices: str) -> Column:
+    """A polygon's bounding box and its `edges` from `(xa, ya)` to `(xb, yb)`, the closing one included."""
     following = f"{vertices}[(i + 1) % size({vertices})]"
-    return (
-        f"transform({vertices}, (v, i) -> struct(double(v.x) AS xa, double(v.y) AS ya, "
-        f"double({following}.x) AS xb, double({following}.y) AS yb))"
+    return F.expr(
+        f"""struct(
+            array_min({vertices}.x) AS x1, array_min({vertices}.y) AS y1,
+            array_max({vertices}.x) AS x2, array_max({vertices}.y) AS y2,
+            transform({vertices}, (v, i) -> struct(
+                double(v.x) AS xa, double(v.y) AS ya, double({following}.x) AS xb, double({following}.y) AS yb
+            )) AS edges
+        )"""
     )
 
 
-def polygon_holds(edges: str, x: str, y: str) -> str:
-    """Whether a point lies on the outline or, by the even-odd rule, inside it.
+def polygon_holds(outline: str, x: str, y: str) -> Column:
+    """Whether a point lies on a `polygon_outline` or, by the even-odd rule, inside it.
 
-    `edges` may leave out every edge that does not reach the point's height. The fold's state is 0 outside,
-    1 inside and 2 once the point was found on an edge.
+    The fold over the edges is 0 outside, 1 inside, and stays 2 once the point was found on an edge. It flips at
+    each edge that a ray from the point to the right crosses.
     """
     side = f"((e.xb - e.xa) * ({y} - e.ya) - (e.yb - e.ya) * ({x} - e.xa))"
-    on_edge = f"({x} - e.xa) * ({x} - e.xb) <= 0 AND ({y} - e.ya) * ({y} - e.yb) <= 0 AND {side} = 0"
-    ray_crosses = f"(e.ya > {y}) != (e.yb > {y}) AND {side} * (e.yb - e.ya) > 0"
-    step = f"CASE WHEN state = 2 OR {on_edge} THEN 2 WHEN {ray_crosses} THEN 1 - state ELSE state END"
-    return f"aggregate({edges}, 0, (state, e) -> {step}) > 0"
+    return F.expr(
+        f"""{x} >= {outline}.x1 AND {x} <= {outline}.x2 AND {y} >= {outline}.y1 AND {y} <= {outline}.y2
+        AND aggregate({outline}.edges, 0, (state, e) -> CASE
+            WHEN ({y} - e.ya) * ({y} - e.yb) > 0 OR state = 2 THEN state
+            WHEN ({x} - e.xa) * ({x} - e.xb) <= 0 AND {side} = 0 THEN 2
+            WHEN (e.ya > {y}) != (e.yb > {y}) AND {side} * (e.yb - e.ya) > 0 THEN 1 - state
+            ELSE state
+        END) > 0"""
+    )

@@ -1,34 +1,48 @@
-"""Expressions for reading and writing lines that should each hold one JSON object."""
+"""Reading and writing lines that should each hold one JSON object."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import evaluated_once
+
+# Spark's extensions of JSON, switched off.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ESCAPED_SURROGATE = r"\\uD[89AB]"
 
 
-def parse_strictly(text: str, schema: str, **options: str) -> str:
-    """SQL text for `from_json` without Spark's extensions of JSON, such as single quotes and NaN."""
-    settings = ", ".join(f"'{key}', '{value}'" for key, value in (_STRICT | options).items())
-    return f"from_json({text}, '{schema}', map({settings}))"
+def with_json_object(rows: DataFrame, name: str, text_column: str, fields: str) -> DataFrame:
+    """Add the struct `name` with an object's `fields` (DDL); it is null unless the text is exactly one object.
+
+    Of repeated keys, the last counts. A `string` field takes any value as its text. A `variant` field keeps the
+    value's JSON type, and tells an explicit null from an absent key.
+    """
+    # Spark's parser stops at the first closing brace. As an array element, the text has to be read to its end.
+    in_array = F.concat(F.lit("["), F.col(text_column).cast("string"), F.lit(",null]"))
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(in_array, f"array<struct<{fields}>>", _STRICT)))
+    return parsed.withColumn(name, F.expr(f"if(size({name}) = 2 AND {name}[1] IS NULL, {name}[0], NULL)"))
 
 
-def object_members(text: str) -> str:
-    """SQL text for a JSON object's top-level members as a map to their text; null unless `text` is exactly one object.
+def json_double(variant: str) -> Column:
+    """The value of a variant that is a JSON number; null for anything else, a number in quotes included."""
+    is_number = f"substring_index(schema_of_variant({variant}), '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+    return F.expr(f"if({is_number}, try_cast({variant} AS double), NULL)")
 
-    Spark's parser stops at the first closing brace and overlooks what follows. Parsing the text as an array
-    element, followed by a marker, makes it read to the end.
-    """
-    parsed = parse_strictly(f"""'[' || {text} || ',{{"end of line":true}}]'""", "array<map<string,string>>")
-    return f"get(transform(array({parsed}), parts -> if(get(parts, 1)['end of line'] = 'true', parts[0], NULL)), 0)"
+
+def json_int(variant: str) -> Column:
+    """The value of a variant that fits 32 bits and was written without quotes, fraction or exponent; else null."""
+    return F.expr(f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS int), NULL)")
+
+
+def has_value(variant: str) -> Column:
+    """Whether a variant's key was present and not null."""
+    return F.expr(f"{variant} IS NOT NULL AND NOT is_variant_null({variant})")
 
 
-def last_member(members: str, key: str) -> str:
-    """SQL text for the value of `key` in a map from `object_members`; of repeated keys, the last counts."""
-    position = f"int(array_position(reverse(map_keys({members})), '{key}'))"
-    return f"get(reverse(map_values({members})), {position} - 1)"
+def is_empty_object(column: str) -> Column:
+    """Whether the text is a JSON object without keys."""
+    return F.col(column).rlike(r"^\s*\{\s*\}\s*$")
 
 
 def encode_record(columns: Sequence[str]) -> Column:

@@ -1,11 +1,13 @@
 """The six-condition rule that says whether weather suits small craft."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import double_literal
+from wakeline.functions.columns import measured
 
 # WMO codes for fog, freezing drizzle and rain, snow, violent showers and thunderstorms.
 SEVERE_CODES = (45, 48, 56, 57, 66, 67, 71, 73, 75, 77, 82, 85, 86, 95, 96, 99)
@@ -22,26 +24,21 @@ class SmallCraftLimits:
     max_precipitation: float = 0.1
     severe_codes: tuple[int, ...] = SEVERE_CODES
 
-    def violations(self) -> dict[str, str]:
-        """For each column that the rule tests, a SQL predicate for failing. Null and NaN values never fail."""
-
-        def beyond(column: str, comparison: str, limit: float) -> str:
-            return f"({column} {comparison} {double_literal(limit)} AND NOT isnan({column})) IS TRUE"
-
-        codes = ", ".join(map(str, self.severe_codes)) or "NULL"
+    def violations(self) -> dict[str, Column]:
+        """For each column that the rule tests, whether it fails. Null and NaN values give null and so never fail."""
         return {
-            "wave_height": beyond("wave_height", ">", self.max_wave),
-            "wind_speed_10m": beyond("wind_speed_10m", ">", self.max_wind),
-            "wind_gusts_10m": beyond("wind_gusts_10m", ">", self.max_gust),
-            "visibility": beyond("visibility", "<", self.min_visibility),
-            "precipitation": beyond("precipitation", ">", self.max_precipitation),
-            "weather_code": f"(weather_code IN ({codes})) IS TRUE",
+            "wave_height": measured("wave_height") > self.max_wave,
+            "wind_speed_10m": measured("wind_speed_10m") > self.max_wind,
+            "wind_gusts_10m": measured("wind_gusts_10m") > self.max_gust,
+            "visibility": measured("visibility") < self.min_visibility,
+            "precipitation": measured("precipitation") > self.max_precipitation,
+            "weather_code": F.col("weather_code").isin(*self.severe_codes),
         }
 
     def label(self) -> Column:
         """0 if any condition fails; otherwise 1, or null where the weather code is unknown."""
-        fails = " OR ".join(self.violations().values())
-        return F.expr(f"CASE WHEN {fails} THEN 0L WHEN weather_code IS NOT NULL THEN 1L END")
+        fails = reduce(or_, self.violations().values())
+        return F.when(fails, 0).when(F.isnotnull("weather_code"), 1).cast("long")
 
 
 DEFAULT_LIMITS = SmallCraftLimits()

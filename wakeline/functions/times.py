@@ -1,30 +1,41 @@
 """Time expressions. All work on UTC instants and give the same result in any session time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Durations in microseconds, the resolution of Spark timestamps.
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+from wakeline.functions.columns import floor_div
+
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?\z"
+_AFTER_MINUTES = len("2026-01-01T00:00") + 1
+
+
+def micros(span: timedelta) -> int:
+    """A length of time in microseconds, the resolution of Spark timestamps."""
+    return span // timedelta(microseconds=1)
 
 
-def floor_div(value: str, width: int) -> str:
-    """SQL text for exact integer division that goes downwards for negative values too."""
-    return f"(({value}) - pmod({value}, {width})) div {width}"
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The time that really passed; subtracting timestamps would follow the session's clock changes."""
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def period_number(width: int, column: str = "ts") -> Column:
-    """How many whole periods of `width` microseconds lie between 1970 and the instant."""
-    return F.expr(floor_div(f"unix_micros({column})", width))
+def period_number(length: timedelta, column: str = "ts", shift: timedelta = timedelta()) -> Column:
+    """How many whole periods lie between 1970 and the instant, after moving that by `shift`."""
+    instant = F.unix_micros(column)
+    return floor_div(instant + micros(shift) if shift else instant, micros(length))
 
 
-def period_start(width: int, column: str = "ts") -> Column:
-    """The start of the UTC period of `width` microseconds that holds the instant."""
-    return F.expr(f"timestamp_micros(unix_micros({column}) - pmod(unix_micros({column}), {width}))")
+def period_start(length: timedelta, column: str = "ts") -> Column:
+    """The start of the UTC period that holds the instant."""
+    instant = F.unix_micros(column)
+    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(length))))
 
 
 def utc_hour(column: str = "ts") -> Column:
@@ -48,15 +59,17 @@ def format_instant(column: str = "ts") -> Column:
     return F.replace(text, F.lit(".000000"))
 
 
-def parse_instant(column: str, zone_column: str | None = None) -> str:
-    """SQL text for reading an ISO 8601 date and time; anything else, and impossible times, give null.
+def parse_instant(column: str, zone_column: str | None = None) -> Column:
+    """Read an ISO 8601 date and time; anything else, and impossible times, give null.
 
     Seconds are optional. Text without an offset is read in the zone that `zone_column` names, or in UTC. A local
     time that a clock change repeats or skips takes the offset in force before the change.
     """
+    text = F.col(column)
     # Spark's own cast accepts an offset only after seconds, and reads bare times in the session's zone.
-    with_seconds = f"if(substr({column}, 17, 1) = ':', {column}, overlay({column} PLACING ':00' FROM 17 FOR 0))"
-    has_offset = f"endswith({column}, 'Z') OR substr({column}, -6, 1) IN ('+', '-')"
-    default_zone = f"' ' || {zone_column}" if zone_column else "'Z'"
-    complete = f"{with_seconds} || if({has_offset}, '', {default_zone})"
-    return f"if({column} RLIKE r'{_ISO_TIME}', try_cast({complete} AS timestamp), NULL)"
+    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
+    with_seconds = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
+    has_offset = text.endswith("Z") | F.substring(text, -len("+00:00"), 1).isin("+", "-")
+    default_zone = F.concat(F.lit(" "), zone_column) if zone_column else F.lit("Z")
+    complete = F.concat(with_seconds, F.when(has_offset, "").otherwise(default_zone))
+    return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))

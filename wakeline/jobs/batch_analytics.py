@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.events import validate_messages
+from wakeline.operators.events import parse_messages, validate_messages
 from wakeline.operators.traffic import hourly_traffic, occupancy
 from wakeline.operators.weather import ship_weather
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import SHIPS, WEATHER, Feed
 from wakeline.sources import files
-from wakeline.sources.logs import read_events
+from wakeline.sources.logs import read_log
 from wakeline.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,11 @@ _PREVIEW_ORDER = {
 }
 
 
+def read_events(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """A log as typed events, one per line, with their position `seq`."""
+    return parse_messages(read_log(spark, path).select("seq", "value"), feed)
+
+
 def _replace_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     writes = (partial(replace_table, rows, f"{output_dir}/{name}") for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, *writes)))
@@ -45,6 +50,8 @@ def run_batch_analytics(
     parsed = {"ships": read_events(spark, ship_log, SHIPS)}
     if weather_log and files.exists(spark, weather_log):
         parsed["weather"] = read_events(spark, weather_log, WEATHER)
+    else:
+        log.warning("There is no weather log at %s; the weather tables are left out", weather_log)
     stored = _replace_tables(spark, parsed, output_dir)
 
     analytics = {"hourly_traffic": hourly_traffic(stored["ships"]), "occupancy": occupancy(stored["ships"])}

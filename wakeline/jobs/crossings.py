@@ -1,5 +1,6 @@
 """Camera jobs: from frames, detections or tracker boxes to published enter and exit events."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.jobs.publishing import Published, Publisher
-from wakeline.jobs.reporting import report
 from wakeline.operators.detections import boat_boxes, merge_boxes
 from wakeline.operators.events import encode_events, parse_messages
 from wakeline.operators.gate import gate_crossings, gate_events, with_totals, zoned_points
@@ -21,15 +21,16 @@ from wakeline.operators.traffic import hourly_traffic
 from wakeline.operators.zones import validate_zones
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import materialize
-from wakeline.schemas import CROSSING_COLUMNS, CROSSING_DDL, SHIPS
+from wakeline.schemas import CROSSING_DDL, SHIPS
 from wakeline.sources.logs import read_lines
 from wakeline.sources.tables import load_all, replace_table
-from wakeline.streaming.gate import DetectionGate
+from wakeline.streaming.gate import LiveGate, follow_detections
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import StreamTable
 
-PUBLISHED_COLUMNS = ["camera_id", "tick", "ts", "location", *CROSSING_COLUMNS]
-PUBLISHED_EVENTS = StreamTable("camera_events", f"camera_id string, tick long, ts timestamp, location string, {CROSSING_DDL}")
+CAMERA_EVENTS = StreamTable(
+    "camera_events", f"camera_id string, tick bigint, ts timestamp, location string, {CROSSING_DDL}"
+)
 
 
 @dataclass(frozen=True)
@@ -49,29 +50,32 @@ class Site:
         return resolve_cameras(self.cameras, self.harbors)
 
     def report_calibration(self, publisher: Publisher) -> DataFrame:
+        """Report the calibration points that lie outside their zone."""
         misses = validate_zones(self.cameras, self.zones).where("NOT ok").drop("ok", "camera_ok")
-        return report(misses, "Calibration points outside their zone", publisher.report_path("calibration_misses"))
+        return publisher.report(misses, "calibration_misses")
 
     def report_unplaced(self, ticks: DataFrame, publisher: Publisher) -> DataFrame:
-        unplaced = unplaced_cameras(ticks, self.resolved_cameras)
-        return report(unplaced, "Cameras without a known harbor", publisher.report_path("unplaced_cameras"))
+        """Report the cameras whose events cannot be published because their harbor is not known."""
+        return publisher.report(unplaced_cameras(ticks, self.resolved_cameras), "unplaced_cameras")
 
     def publish(self, events: DataFrame, publisher: Publisher, segment: str | None = None) -> Published:
         """Publish gate events as ship records of their camera's location, timed by the frame that caused them."""
         located = at_camera_locations(events, self.resolved_cameras).withColumnRenamed(SHIPS.topic_column, "topic")
-        lines = encode_events(located.withColumn("stream", F.lit(SHIPS.name)), SHIPS)
-        in_order = lines.sortWithinPartitions("camera_id", "tick", "track_id")
-        return publisher.publish(materialize(in_order), SHIPS, segment=segment)
+        in_order = located.withColumn("stream", F.lit(SHIPS.name)).sort("ts", "camera_id", "tick", "track_id")
+        return publisher.publish(encode_events(in_order, SHIPS), SHIPS, segment)
 
 
-def _publish_tracks(sightings: DataFrame, site: Site, publisher: Publisher, segment: str | None) -> Published:
-    return site.publish(with_totals(gate_events(number_tracks(sightings))), publisher, segment)
-
-
-def _check_site(site: Site, ticks: DataFrame, publisher: Publisher) -> None:
-    run_together(
-        ticks.sparkSession, lambda: site.report_calibration(publisher), lambda: site.report_unplaced(ticks, publisher)
+def _check_and_publish(
+    find_tracks: Callable[[], DataFrame], ticks: DataFrame, site: Site, publisher: Publisher, segment: str | None
+) -> Published:
+    """Report on the site while the tracks' sightings are found, then number, gate and publish those."""
+    *_, seen = run_together(
+        ticks.sparkSession,
+        lambda: site.report_calibration(publisher),
+        lambda: site.report_unplaced(ticks, publisher),
+        lambda: materialize(find_tracks()),
     )
+    return site.publish(with_totals(materialize(gate_events(number_tracks(seen)))), publisher, segment)
 
 
 def run_detection_crossings(
@@ -79,12 +83,14 @@ def run_detection_crossings(
 ) -> Published:
     """Filter, merge and track raw tile detections, count the tracks at the gate and publish the events.
 
-    Calibration misses and cameras without a harbor are reported first and stop nothing. Name the log `segment` to
-    make a rerun replace its events instead of adding them again.
+    Calibration misses and cameras without a harbor are reported before anything is published, and stop nothing.
+    Name the log `segment` to make a rerun replace its events instead of adding them again.
     """
-    _check_site(site, ticks, publisher)
-    tracked = link_tracks(merge_boxes(boat_boxes(detections)), sequence_frames(ticks))
-    return _publish_tracks(track_sightings(tracked, site.zones), site, publisher, segment)
+
+    def find_tracks() -> DataFrame:
+        return track_sightings(link_tracks(merge_boxes(boat_boxes(detections)), sequence_frames(ticks)), site.zones)
+
+    return _check_and_publish(find_tracks, ticks, site, publisher, segment)
 
 
 def run_video_crossings(
@@ -100,13 +106,20 @@ def run_video_crossings(
     Set `thumbnails` if the pictures are smaller copies of the view on which the zones were drawn.
     """
     ticks, detections = as_camera_tables(detect_objects(downsample_frames(frames), detector))
-    _check_site(site, ticks, publisher)
-    tracked = motion_tracks(detections, sequence_frames(ticks))
-    return _publish_tracks(track_sightings(tracked, site.zones, enlarge=thumbnails), site, publisher, segment)
+
+    def find_tracks() -> DataFrame:
+        return track_sightings(motion_tracks(detections, sequence_frames(ticks)), site.zones, enlarge=thumbnails)
+
+    return _check_and_publish(find_tracks, ticks, site, publisher, segment)
 
 
 def run_tracker_traffic(
-    track_boxes: DataFrame, ticks: DataFrame, site: Site, publisher: Publisher, output_dir: str, segment: str = "tracker"
+    track_boxes: DataFrame,
+    ticks: DataFrame,
+    site: Site,
+    publisher: Publisher,
+    output_dir: str,
+    segment: str = "tracker",
 ) -> DataFrame:
     """Publish the crossings of cameras that track on their own, then recount `hourly_traffic` from the ship log.
 
@@ -128,14 +141,13 @@ def start_live_crossings(frames: DataFrame, site: Site, publisher: Publisher, ru
 
     Each batch publishes its events under a segment named after its checkpoint and number. A replayed batch thus
     replaces its lines, while another stream that shares the log keeps its own. The events are also kept, with their
-    camera and tick, in `PUBLISHED_EVENTS`.
+    camera and tick, in `CAMERA_EVENTS`.
     """
-    site.report_calibration(publisher)
-    gate = DetectionGate(site.zones, run, "live_crossings")
+    gate = LiveGate(follow_detections, site.zones, run, "live_crossings")
     stream_id = run.identity(frames.sparkSession, gate.name)
 
     def emit(events: DataFrame, batch_id: int) -> None:
         published = site.publish(events, publisher, f"{stream_id}-{batch_id:010d}")
-        PUBLISHED_EVENTS.append_batch(published.records, batch_id, run)
+        CAMERA_EVENTS.append_batch(published.records, batch_id, run)
 
     return gate.start(frames, emit)

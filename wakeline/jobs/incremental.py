@@ -4,39 +4,45 @@ Each update rewrites only the partitions that its lines fall into. Each can be r
 with the same result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import floor_div, utc_day, utc_hour
+from wakeline.functions.columns import floor_div, sums
+from wakeline.functions.times import DAY, micros, period_number, utc_day, utc_hour
 from wakeline.operators.events import parse_messages, placed
 from wakeline.operators.traffic import HOUR_KEY, TRAFFIC_DDL, add_up_traffic, hourly_traffic
 from wakeline.operators.weather import EVENT_WEATHER, weather_by_hour, with_hourly_weather
 from wakeline.plans.joins import lookup
 from wakeline.schemas import CONDITIONS_DDL, SHIPS, WEATHER
+from wakeline.sources import files
 from wakeline.sources.partitioned import PartitionedTable
 
-POSITIONS_PER_PARTITION = 10**10
 
-_KEPT = "'kept' AS origin"
+def _as_created(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("origin", F.lit("kept"))
 
 
-def _upsert(stored: DataFrame, incoming: DataFrame, keys: list[str], wins: str) -> DataFrame:
+def _upsert(stored: DataFrame, incoming: DataFrame, keys: list[str], wins: Column) -> DataFrame:
     """Insert the incoming rows, or let them replace stored ones where `wins` holds for `new` against `old`.
 
     `origin` compares with the table as it was created: `kept`, `replaced` or `added`.
     """
-    values = [name for name in incoming.columns if name not in keys]
-    paired = stored.select(*keys, F.struct(*values).alias("old"), "origin").join(
-        incoming.select(*keys, F.struct(*values).alias("new")), keys, "full"
+    values = F.struct(*(name for name in incoming.columns if name not in keys))
+    is_taken = F.isnotnull("new") & (F.isnull("old") | wins)
+    result = {
+        "row": F.when(is_taken, F.col("new")).otherwise(F.col("old")),
+        "origin": F.when(is_taken, F.expr("if(origin != 'added', 'replaced', 'added')")).otherwise(F.col("origin")),
+    }
+    return (
+        stored.select(*keys, values.alias("old"), "origin")
+        .join(incoming.select(*keys, values.alias("new")), keys, "full")
+        .withColumns(result)
+        .select(*keys, "row.*", "origin")
     )
-    is_taken = f"new IS NOT NULL AND (old IS NULL OR {wins})"
-    origin = f"if({is_taken}, if(origin != 'added', 'replaced', 'added'), origin)"
-    return paired.select(*keys, *named(row=f"if({is_taken}, new, old)", origin=origin)).select(*keys, "row.*", "origin")
 
 
 def _archived(events: DataFrame) -> DataFrame:
-    return events.select(*SHIPS.archive_columns).distinct().selectExpr("*", _KEPT)
+    return events.select(*SHIPS.archive_columns).distinct()
 
 
 def _usable_lines(messages: DataFrame) -> DataFrame:
@@ -44,27 +50,43 @@ def _usable_lines(messages: DataFrame) -> DataFrame:
 
 
 def _merge_by_position(archived: DataFrame, lines: DataFrame) -> DataFrame:
-    return _upsert(archived, lines, ["seq"], wins="true")
+    return _upsert(archived, lines, ["seq"], wins=F.lit(True))
 
 
 def merged_events(events: DataFrame, messages: DataFrame) -> DataFrame:
     """The rows that a `ShipArchive` of `events` has after merging `messages`, without storing anything."""
-    return _merge_by_position(_archived(events), _usable_lines(messages))
+    return _merge_by_position(_as_created(_archived(events)), _usable_lines(messages))
 
 
 class ShipArchive:
     """The ship events, one row per log position. A new log touches only the last ranges of positions."""
 
-    def __init__(self, spark: SparkSession, path: str, positions_per_partition: int = POSITIONS_PER_PARTITION) -> None:
-        seq_range = F.expr(floor_div("seq", positions_per_partition))
-        self.table = PartitionedTable(spark, path, f"{SHIPS.archive_ddl}, origin string", "seq_range bigint", seq_range)
+    MAX_FIRST_RANGES = 1000
+    MIN_RANGE_LENGTH = 500_000
 
-    def create(self, events: DataFrame) -> None:
-        self.table.create(_archived(events))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._range_length_file = f"{path}/_range_length"
+
+    def _table(self, range_length: int | None = None) -> PartitionedTable:
+        length = range_length or int(files.read_text(self.spark, self._range_length_file))
+        schema = f"{SHIPS.archive_ddl}, origin string"
+        return PartitionedTable(self.spark, self.path, schema, "seq_range bigint", floor_div(F.col("seq"), length))
+
+    def create(self, events: DataFrame, range_length: int | None = None) -> None:
+        """Store the events in partitions of `range_length` positions; by default that follows their number."""
+        if range_length is None:
+            span = events.agg(F.max("seq") / self.MAX_FIRST_RANGES - F.min("seq") / self.MAX_FIRST_RANGES).first()[0]
+            range_length = max(int(span or 0), self.MIN_RANGE_LENGTH)
+        self._table(range_length).create(_as_created(_archived(events)))
+        files.write_text(self.spark, self._range_length_file, str(range_length))
 
     def merge(self, messages: DataFrame) -> None:
         """Let each line with a time and a location replace the row at its position, or add it."""
-        self.table.update(_usable_lines(messages), _merge_by_position)
+        self._table().update(_usable_lines(messages), _merge_by_position)
+
+    def read(self) -> DataFrame:
+        return self._table().read()
 
 
 class HourlyWeather:
@@ -72,21 +94,25 @@ class HourlyWeather:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"hour timestamp, location string, seq bigint, ts timestamp, {CONDITIONS_DDL}, origin string"
-        self.table = PartitionedTable(spark, path, schema, "day date", utc_day("hour"))
+        self._table = PartitionedTable(spark, path, schema, "day date", utc_day("hour"))
 
     def create(self, readings: DataFrame) -> None:
-        self.table.create(weather_by_hour(placed(readings)).selectExpr("*", _KEPT))
+        self._table.create(_as_created(weather_by_hour(placed(readings))))
 
     def upsert(self, messages: DataFrame) -> None:
+        """Add each line's hour, or replace its stored reading if the line is newer."""
         latest = weather_by_hour(placed(parse_messages(messages, WEATHER)))
-        is_newer = "(new.ts, new.seq) > (old.ts, old.seq)"
-        self.table.update(latest, lambda stored, readings: _upsert(stored, readings, HOUR_KEY, is_newer))
+        is_newer = F.expr("(new.ts, new.seq) > (old.ts, old.seq)")
+        self._table.update(latest, lambda stored, readings: _upsert(stored, readings, HOUR_KEY, is_newer))
 
     def upsert_daily(self, messages: DataFrame) -> None:
         """Catch up on a log in one load per UTC day of arrival."""
-        arrival_day = utc_day("logged_at")
-        for (day,) in sorted(messages.select(arrival_day).distinct().collect()):
-            self.upsert(messages.where(arrival_day == day))
+        for (day,) in sorted(messages.select(period_number(DAY, "logged_at")).distinct().collect()):
+            start, end = (F.timestamp_micros(F.lit(number * micros(DAY))) for number in (day, day + 1))
+            self.upsert(messages.where((F.col("logged_at") >= start) & (F.col("logged_at") < end)))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class HourlyTraffic:
@@ -94,56 +120,63 @@ class HourlyTraffic:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{TRAFFIC_DDL}, last_seq bigint, added_events bigint"
-        self.table = PartitionedTable(spark, path, schema, "day date", utc_day("hour"))
+        self._table = PartitionedTable(spark, path, schema, "day date", utc_day("hour"))
 
     def create(self, events: DataFrame) -> None:
-        self.table.create(hourly_traffic(events, last_seq="max(seq)", added_events="0L"))
+        self._table.create(hourly_traffic(events, F.max("seq").alias("last_seq"), F.expr("0L AS added_events")))
 
     def refresh(self, messages: DataFrame) -> DataFrame:
         """Count the lines beyond the stored position. Returns the table with this call's share as `added_events`."""
-        self.table.recover()
-        position = self.table.read().agg(F.max("last_seq")).first()[0]
-        is_new = "IS NOT NULL" if position is None else f"> {position}"
-        new_events = parse_messages(messages.where(f"seq {is_new}"), SHIPS)
+        self._table.recover()
+        position = self._table.read().agg(F.max("last_seq")).first()[0]
+
+        def is_new(column: str) -> Column:
+            return F.lit(True) if position is None else F.col(column) > position
 
         def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
             both = stored.withColumn("added_events", F.lit(0)).unionByName(counts)
-            return add_up_traffic(both, last_seq="max(last_seq)", added_events="sum(added_events)")
+            return add_up_traffic(both, F.max("last_seq").alias("last_seq"), *sums("added_events"))
 
-        self.table.update(hourly_traffic(new_events, last_seq="max(seq)", added_events="count(*)"), add)
-        added_now = F.expr(f"if(last_seq {is_new}, added_events, 0)")
-        return self.table.read().withColumn("added_events", added_now).drop("last_seq")
+        new_events = parse_messages(messages.where(is_new("seq")), SHIPS)
+        new_counts = hourly_traffic(new_events, F.max("seq").alias("last_seq"), F.count("*").alias("added_events"))
+        self._table.update(new_counts, add)
+        added_now = F.when(is_new("last_seq"), F.col("added_events")).otherwise(0)
+        return self._table.read().withColumn("added_events", added_now).drop("last_seq")
 
 
 class EnrichedEvents:
     """Ship events with the last reading of their hour; `revised` marks those that late weather has changed."""
 
     _OWN = ("seq", "ts", "location", "event")
+    _WEATHER = ("weather_ts", "weather_seq", *EVENT_WEATHER)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
             "seq bigint, ts timestamp, location string, event string, weather_seq bigint, weather_ts timestamp, "
             f"{CONDITIONS_DDL}, revised boolean"
         )
-        self.table = PartitionedTable(spark, path, schema, "day date", utc_day())
+        self._table = PartitionedTable(spark, path, schema, "day date", utc_day())
 
     def create(self, events: DataFrame, readings: DataFrame) -> None:
         enriched = with_hourly_weather(events.select(*self._OWN, utc_hour().alias("hour")), readings)
-        self.table.create(enriched.drop("hour").withColumn("revised", F.lit(False)))
+        self._table.create(enriched.drop("hour").withColumn("revised", F.lit(False)))
 
     def backfill(self, messages: DataFrame, readings: DataFrame) -> None:
         """Apply the weather lines whose positions are not among the `readings` that the table was built from."""
         overlap = readings.where(F.col("seq") >= messages.agg(F.min("seq")).scalar()).select("seq").distinct()
         late = weather_by_hour(placed(parse_messages(messages.join(overlap, "seq", "anti"), WEATHER)))
-        self.table.update(late, self._revise)
+        self._table.update(late, self._revise)
 
     def _revise(self, stored: DataFrame, late: DataFrame) -> DataFrame:
-        old = F.struct("weather_ts", "weather_seq", *EVENT_WEATHER).alias("old")
-        new = F.struct(*named(weather_ts="ts", weather_seq="seq"), *EVENT_WEATHER).alias("new")
-        events = stored.select(*self._OWN, "revised", old, utc_hour().alias("hour"))
-        is_newer = "new IS NOT NULL AND (new.weather_ts, new.weather_seq) > (old.weather_ts, old.weather_seq)"
+        late = late.withColumnsRenamed({"ts": "weather_ts", "seq": "weather_seq"})
+        reading = F.struct(*self._WEATHER)
+        events = stored.select(*self._OWN, "revised", reading.alias("old"), utc_hour().alias("hour"))
+        is_newer = F.expr("new IS NOT NULL AND (new.weather_ts, new.weather_seq) > (old.weather_ts, old.weather_seq)")
         return (
-            lookup(events, late.select(*HOUR_KEY, new), HOUR_KEY)
-            .select(*self._OWN, *named(weather=f"if({is_newer}, new, old)", revised=f"revised OR {is_newer}"))
-            .select(*self._OWN, "weather.*", "revised")
+            lookup(events, late.select(*HOUR_KEY, reading.alias("new")), HOUR_KEY)
+            .withColumn("weather", F.when(is_newer, F.col("new")).otherwise(F.col("old")))
+            .select(*self._OWN, "weather.*", (F.col("revised") | is_newer).alias("revised"))
         )
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*self._OWN, "weather_seq", *EVENT_WEATHER, "revised")

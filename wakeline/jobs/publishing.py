@@ -6,18 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
 from wakeline.operators.events import complete_envelopes, encode_events
 from wakeline.operators.registry import with_topics
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import SHIPS, Feed, feed_named
 from wakeline.sources.broker import Broker, TableBroker
 from wakeline.sources.logs import append_log, new_segment
+from wakeline.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
-MESSAGE_KEY = "coalesce(nullif(location, ''), stream)"
-
 
 @dataclass(frozen=True)
 class Published:
@@ -27,6 +25,12 @@ class Published:
     broker_error: Exception | None = None
 
 
+def with_message_keys(records: DataFrame) -> DataFrame:
+    """Set `message_key` to the records' own, or where that is absent or empty to their location, else their stream."""
+    choices = [F.nullif(name, F.lit("")) for name in ("message_key", "location") if name in records.columns]
+    return records.withColumn("message_key", F.coalesce(*choices, "stream"))
+
+
 @dataclass(frozen=True)
 class Publisher:
     """Where records go: one log per feed under `log_dir` and, if given, a broker."""
@@ -42,44 +46,42 @@ class Publisher:
     def log_of(self, feed: Feed) -> str:
         return f"{self.log_dir}/{feed.name}"
 
-    def report_path(self, name: str) -> str:
-        """Where a job lists what it could not publish."""
-        return f"{self.log_dir}/reports/{name}"
+    def publish(self, records: DataFrame, feed: Feed, segment: str | None = None) -> Published:
+        """Log each record's `value` in the order of the rows, then send it to its `topic`.
 
-    def publish(
-        self, lines: DataFrame, feed: Feed, routed: DataFrame | None = None, segment: str | None = None
-    ) -> Published:
-        """Log the `value` of `lines` in their order, then send them. They are read twice, so materialize them.
-
-        Messages go to their `topic`, keyed by `message_key` if there is such a column and else by location or
-        stream. Pass `routed` if the topics come from a later join. A retry under the same `segment` replaces the
-        lines of the first try.
+        The records are computed once, so the log and the broker get the same. A retry under the same `segment`
+        replaces the lines of the first try.
         """
         segment = segment or new_segment()
-        append_log(lines, self.log_of(feed), segment)
-        records = lines if routed is None else routed
-        own_key = "nullif(message_key, '')" if "message_key" in records.columns else "NULL"
-        records = records.withColumn("message_key", F.expr(f"coalesce({own_key}, {MESSAGE_KEY})"))
-        if self.broker is None:
-            return Published(records)
-        messages = records.select("topic", *named(key="binary(message_key)", value="binary(value)"))
-        try:
-            self.broker.send(messages, f"{segment}-{feed.name}")
-        except Exception as error:
-            log.error("The %s records of segment %s are logged but were not sent: %s", feed.name, segment, error)
-            return Published(records, error)
+        records = materialize(with_message_keys(records))
+        append_log(records, self.log_of(feed), segment)
+        if self.broker is not None:
+            messages = records.selectExpr("topic", "binary(message_key) AS key", "binary(value) AS value")
+            try:
+                self.broker.send(messages, f"{segment}-{feed.name}")
+            except Exception as error:
+                log.error("The %s records of segment %s are logged but were not sent: %s", feed.name, segment, error)
+                return Published(records, error)
         return Published(records)
 
+    def report(self, findings: DataFrame, name: str) -> DataFrame:
+        """Store faults that must not stop a job as the table `reports/<name>`, and warn if there are any."""
+        path = f"{self.log_dir}/reports/{name}"
+        stored = replace_table(findings, path)
+        if not stored.isEmpty():
+            log.warning("There are %s; they are listed in %s", name.replace("_", " "), path)
+        return stored
+
 
 def publish_events(messages: DataFrame, feed_name: str, harbors: DataFrame, publisher: Publisher) -> Published:
-    """Publish the JSON objects among `messages` (`seq`, `logged_at`, `value`) with complete envelopes, in order."""
+    """Publish the JSON objects among `messages` in the order of `seq`, with complete envelopes."""
     feed = feed_named(feed_name)
-    lines = materialize(complete_envelopes(messages.sort("seq"), feed))
-    return publisher.publish(lines, feed, with_topics(lines, feed, harbors))
+    records = materialize(with_topics(complete_envelopes(messages, feed), feed, harbors))
+    return publisher.publish(records.sort("seq"), feed)
 
 
 def export_ship_log(events: DataFrame, folder: str) -> DataFrame:
     """Append the ship archive to a log in the wire format, each position once and in order, for replay or hand-over."""
-    lines = materialize(encode_events(events.distinct().sort("seq"), SHIPS).select("seq", "timestamp", "value"))
+    lines = encode_events(materialize(events.distinct().sort("seq")), SHIPS).select("seq", "timestamp", "value")
     append_log(lines, folder)
     return lines

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import sums
 from wakeline.functions.times import utc_hour
 from wakeline.operators.events import parse_messages
 from wakeline.operators.traffic import add_up_traffic
@@ -32,8 +32,8 @@ def run_streaming_analytics(
 
 def current_state(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Hourly traffic beside the number of enriched events stored for that hour and the location's occupancy."""
-    enriched = SHIP_WEATHER.read(spark, run).select(utc_hour().alias("hour"), "location", *named(enriched_rows="1"))
-    both = HOURLY_TRAFFIC.read(spark, run).unionByName(enriched, allowMissingColumns=True)
-    hours = add_up_traffic(both, enriched_rows="count(enriched_rows)")
-    occupancy = OCCUPANCY.read(spark, run).select(*named(place="location"), "occupancy")
+    enriched = SHIP_WEATHER.read(spark, run).groupBy(utc_hour().alias("hour"), "location").count()
+    both = HOURLY_TRAFFIC.table.read(spark, run).unionByName(enriched, allowMissingColumns=True)
+    hours = add_up_traffic(both, *sums("count")).withColumnRenamed("count", "enriched_rows")
+    occupancy = OCCUPANCY.read(spark, run).selectExpr("location AS place", "occupancy")
     return hours.join(occupancy, F.expr("location <=> place"), "left").drop("place")

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.jobs.publishing import Published, Publisher
-from wakeline.jobs.reporting import report
 from wakeline.operators.events import encode_events
 from wakeline.operators.polls import POLL_KEY, poll_outcomes, weather_events
-from wakeline.operators.registry import with_default_topics
 from wakeline.operators.verification import verify_latest_weather
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import materialize
@@ -31,26 +29,18 @@ def run_weather_ingest(
     harbors: DataFrame, service: WeatherService, publisher: Publisher, harbor_id: str | None = None
 ) -> IngestResult:
     """Fetch, normalise, publish and verify the weather of all harbors, or of one. No harbor's fault stops another."""
+    spark = harbors.sparkSession
     chosen = F.lit(True) if harbor_id is None else F.col("harbor_id") == harbor_id
     harbors = harbors.where(chosen)
     if harbor_id is not None and harbors.isEmpty():
         raise ValueError(f"Unknown harbor {harbor_id!r}")
 
-    topics = with_default_topics(harbors).select("harbor_id", F.col(WEATHER.topic_column).alias("topic"))
-    polls = weather_events(poll_outcomes(service.ask(harbors).where(chosen), harbors))
-    polls = materialize(polls.join(topics, "harbor_id", "left"))
-    lines = encode_events(polls.where("skipped IS NULL").drop("skipped"), WEATHER)
-    published = publisher.publish(lines.sort(*POLL_KEY), WEATHER, routed=lines)
-
-    skipped = polls.where("skipped IS NOT NULL").select(*POLL_KEY, "skipped")
-    checked = verify_latest_weather(read_log(harbors.sparkSession, publisher.log_of(WEATHER)), harbors)
-    reports = run_together(
-        harbors.sparkSession,
-        lambda: report(skipped, "Polls without a weather event", publisher.report_path("skipped_polls")),
-        lambda: report(
-            checked.where("status != 'ok'"),
-            "Harbors whose last weather record is missing or incomplete",
-            publisher.report_path("unverified_harbors"),
-        ),
+    polls = materialize(weather_events(poll_outcomes(service.ask(harbors).where(chosen), harbors)))
+    events = polls.where("skipped IS NULL").drop("skipped").sort(*POLL_KEY)
+    published, skipped = run_together(
+        spark,
+        lambda: publisher.publish(encode_events(events, WEATHER), WEATHER),
+        lambda: publisher.report(polls.where("skipped IS NOT NULL").select(*POLL_KEY, "skipped"), "skipped_polls"),
     )
-    return IngestResult(published, *reports)
+    checked = verify_latest_weather(read_log(spark, publisher.log_of(WEATHER)), harbors)
+    return IngestResult(published, skipped, publisher.report(checked.where("status != 'ok'"), "unverified_harbors"))

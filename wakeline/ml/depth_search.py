@@ -1,13 +1,11 @@
 """Choosing the depth of the suitability tree by cross-validation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
 from wakeline.functions.times import DAY, period_number
 from wakeline.ml.features import LABEL
 from wakeline.ml.tree import SuitabilityTree, fit_tree
@@ -15,7 +13,17 @@ from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import materialize
 from wakeline.sources.tables import small_table
 
-_RESULT = "max_depth int, fold int, train_size long, test_size long, accuracy double, mean_accuracy double, best boolean"
+_PREDICTIONS = "max_depth int, fold int, train_size bigint, leaf int, prediction bigint"
+
+
+def _predictions(trees: Sequence[SuitabilityTree], depths: Sequence[int]) -> Iterator[tuple]:
+    """For each fold's tree, leaf and depth, what the tree predicts for the leaf's rows if it is cut at that depth."""
+    for fold, tree in enumerate(trees):
+        nodes = dict(tree.root.walk())
+        for leaf in (node_id for node_id, node in nodes.items() if not node.feature):
+            for depth in depths:
+                ancestor = leaf >> max(leaf.bit_length() - 1 - depth, 0)
+                yield depth, fold, tree.root.rows, leaf, nodes[ancestor].prediction
 
 
 def search_depth(examples: DataFrame, depths: Sequence[int] = (2, 4, 6, 8), folds: int = 3) -> DataFrame:
@@ -24,28 +32,23 @@ def search_depth(examples: DataFrame, depths: Sequence[int] = (2, 4, 6, 8), fold
     Folds are whole days, because neighbouring hours are so alike that they would flatter the tree. Each fold needs
     one fit only: a shallower greedy tree is the top of the deepest.
     """
+    spark = examples.sparkSession
     fold_of_day = F.pmod(period_number(DAY, "hour"), F.lit(folds)).cast("int")
     examples = materialize(examples.where("hour IS NOT NULL").withColumn("fold", fold_of_day))
-    fits = (partial(fit_tree, examples.where(f"fold != {fold}"), max(depths)) for fold in range(folds))
-    trees = run_together(examples.sparkSession, *fits)
-
-    hits = {}
-    for depth in depths:
-        cut = (SuitabilityTree(tree.root.truncated(depth)).prediction_sql() for tree in trees)
-        by_fold = " ".join(f"WHEN {fold} THEN {prediction}" for fold, prediction in enumerate(cut))
-        hits[f"hits_{depth}"] = f"count_if({LABEL} = CASE fold {by_fold} END)"
-    tested = examples.groupBy("fold").agg(*named(size="count(*)", **hits)).collect()
-
-    overall = sum(fold.size for fold in tested)
-    accuracy = {
-        depth: {fold.fold: fold[f"hits_{depth}"] / fold.size for fold in tested if fold.size < overall}
-        for depth in sorted(depths)
-    }
-    means = {depth: fmean(by_fold.values()) for depth, by_fold in accuracy.items() if by_fold}
-    best = max(means, key=means.get, default=None)
-    rows = [
-        (depth, fold.fold, overall - fold.size, fold.size, accuracy[depth].get(fold.fold), means.get(depth), depth == best)
-        for depth in depths
-        for fold in tested
-    ]
-    return small_table(examples.sparkSession, rows, _RESULT)
+    fits = (partial(fit_tree, examples.where(F.col("fold") != fold), max(depths)) for fold in range(folds))
+    trees = run_together(spark, *fits)
+
+    leaf = F.coalesce(*(F.when(F.col("fold") == fold, tree.leaf_id()) for fold, tree in enumerate(trees)))
+    hits = F.sum(F.when(F.col(LABEL) == F.col("prediction"), F.col("count")).otherwise(0))
+    accuracy = F.when(F.col("train_size") > 0, hits / F.sum("count"))
+    by_merit = Window.orderBy(F.desc_nulls_last("mean_accuracy"), "max_depth")
+    all_folds = Window.partitionBy("max_depth").orderBy("fold").rowsBetween(-folds, folds)
+    return (
+        examples.groupBy("fold", leaf.alias("leaf"), LABEL)
+        .count()
+        .join(small_table(spark, _predictions(trees, depths), _PREDICTIONS), ["fold", "leaf"])
+        .groupBy("max_depth", "fold", "train_size")
+        .agg(F.sum("count").alias("test_size"), accuracy.alias("accuracy"))
+        .withColumn("mean_accuracy", F.avg("accuracy").over(all_folds))
+        .withColumn("best", (F.rank().over(by_merit) == 1) & F.isnotnull("mean_accuracy"))
+    )

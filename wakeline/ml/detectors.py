@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wakeline.operators.detections import BOAT_CLASS
-from wakeline.operators.pictures import Box, Tiling, map_pictures
+from wakeline.operators.pictures import DEFAULT_TILING, Box, Tiling, map_pictures
 
 BRIGHT_LEVEL = 200
 
@@ -59,7 +59,7 @@ class ContrastDetector:
     min_pixels: int = 9
 
     @classmethod
-    def fit(cls, frames: DataFrame, tiling: Tiling = Tiling()) -> "ContrastDetector":
+    def fit(cls, frames: DataFrame, tiling: Tiling = DEFAULT_TILING) -> "ContrastDetector":
         """Learn the contrast that best parts water from boats (Otsu, 1979) from a histogram of all pixels."""
 
         def histogram(picture: np.ndarray) -> list[tuple[int, int]]:

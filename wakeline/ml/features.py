@@ -1,18 +1,19 @@
 """The features of the suitability model, and the split into training and test rows."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import measured
 from wakeline.operators.suitability import MEASUREMENTS
-from wakeline.plans.ordered import SlicedWindow, running_sum, total
+from wakeline.plans.ordered import SlicedWindow, earlier
 
 FEATURES = (*MEASUREMENTS, "weather_code", "is_day")
 LABEL = "rule_suitable"
 SEED = 42
-TEST_SHARE = 0.25
+TEST_SHARE = Decimal("0.25")
 
 # The rule lets a missing measurement pass, so the models read it as its value on a calm, clear night.
 CALM = {
@@ -38,27 +39,32 @@ def require_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> Non
 def labelled_examples(hours: DataFrame) -> DataFrame:
     """The labelled hours with their features as doubles. NaN becomes null, and nothing is filled in."""
     require_features(hours)
-    features = named(**{name: f"nanvl(double({name}), NULL)" for name in FEATURES})
-    return hours.where(f"{LABEL} IS NOT NULL").select("hour", "location", *features, LABEL)
+    features = (measured(name).alias(name) for name in FEATURES)
+    return hours.where(F.isnotnull(LABEL)).select("hour", "location", *features, LABEL)
 
 
-def stratified_split(
-    examples: DataFrame, strata: Sequence[str] = (LABEL,), test_share: float = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add `split`: in each stratum exactly `test_share` of the rows, rounded up, are `test` and the rest `train`.
-
-    Rows are drawn in the order of a seeded hash of their hour and location, so the split does not depend on row
-    order or partitioning. Ranges of that hash are the slices in which a stratum is ranked.
-    """
-    draw = F.xxhash64(F.lit(seed), "hour", "location")
-    drawn = examples.withColumns({"draw": draw, "slice": F.shiftright(draw, 64 - _DRAW_SLICE_BITS)})
-    ranked = SlicedWindow(strata, ["draw", "hour", "location"]).apply(drawn, rank=running_sum("1"), size=total("1"))
-    return ranked.select(*examples.columns, *named(split=f"if(rank <= ceil(size * {test_share}BD), 'test', 'train')"))
+def draw(seed: int = SEED) -> Column:
+    """A pseudo-random number for each hour and location that does not depend on row order or partitioning."""
+    return F.xxhash64(F.lit(seed), "hour", "location")
 
 
-SPLIT_SIZES = {"train_size": "count_if(split = 'train')", "test_size": "count_if(split = 'test')"}
+def stratified_split(examples: DataFrame, test_share: Decimal = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add `split`: of each label's rows exactly `test_share`, rounded up, are `test` and the rest `train`.
 
-
-def split_sizes(examples: DataFrame) -> dict[str, int]:
-    """The numbers of training and test rows."""
-    return examples.agg(*named(**SPLIT_SIZES)).first().asDict()
+    Rows are taken in the order of their `draw`. Ranges of it are the slices in which a label's rows are ranked.
+    """
+    in_order = SlicedWindow([LABEL], "slice", ["draw", "hour", "location"])
+    drawn = examples.withColumns({"draw": draw(seed), "slice": F.shiftright(draw(seed), 64 - _DRAW_SLICE_BITS)})
+    counted = in_order.carry(
+        drawn,
+        rows_before=F.sum(F.count("*")).over(earlier(in_order.slices)),
+        label_rows=F.sum(F.count("*")).over(Window.partitionBy(LABEL)),
+    )
+    rank = F.row_number().over(in_order.rows) + F.zeroifnull("rows_before")
+    split = F.when(rank <= F.ceil(F.col("label_rows") * test_share), "test").otherwise("train")
+    return counted.select(*examples.columns, split.alias("split"))
+
+
+def split_sizes() -> list[Column]:
+    """The aggregates `train_size` and `test_size`."""
+    return [F.count_if(F.col("split") == part).alias(f"{part}_size") for part in ("train", "test")]

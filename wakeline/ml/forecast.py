@@ -5,13 +5,14 @@ weekend. The usual traffic is an aggregate, so it scales with the number of loca
 locations and come from a Poisson regression with the usual traffic as its offset.
 """
 
+from datetime import timedelta
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import double_literal, named
-from wakeline.functions.times import HOUR, utc_clock
+from wakeline.functions.times import DAY, micros, utc_clock
 from wakeline.plans.scratch import materialize
 
 # Indicators whose effect on departures is learned. Being 0 or 1, they need no care for missing measurements.
@@ -28,59 +29,55 @@ _PRIOR_HOURS = 0.5
 
 
 def _usual_traffic(training: DataFrame) -> DataFrame:
-    """Per location: its mean departures as `baseline`, and a map from hour of day to a smoothed mean."""
-    neighbours = f"map(-1, {_NEIGHBOUR_WEIGHT}D, 0, 1D, 1, {_NEIGHBOUR_WEIGHT}D)"
-    smoothed = f"(slot.departures + {_PRIOR_HOURS}D * baseline) / (slot.hours + {_PRIOR_HOURS}D)"
+    """Per location: its mean departures as `baseline`, and a map `by_hour` from hour of day to a smoothed mean."""
+
+    def smoothed(_: Column, slot: Column) -> Column:
+        return (slot["departures"] + F.col("baseline") * _PRIOR_HOURS) / (slot["hours"] + _PRIOR_HOURS)
+
+    weight = F.when(F.col("shift") == 0, 1.0).otherwise(_NEIGHBOUR_WEIGHT)
+    slots = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct("departures", "hours"))))
     return (
-        training.groupBy("location", *named(hour_of_day="hour(clock)"))
-        .agg(*named(departures="sum(departures)", hours="count(*)"))
-        .selectExpr("*", f"explode({neighbours}) AS (shift, weight)")
-        .groupBy("location", *named(hour_of_day="pmod(hour_of_day + shift, 24)"))
-        .agg(*named(departures="sum(weight * departures)", hours="sum(weight * hours)"))
+        training.withColumn("shift", F.expr("explode(array(-1, 0, 1))"))
+        .groupBy("location", F.expr("pmod(hour(clock) + shift, 24) AS hour_of_day"))
+        .agg(F.sum(weight * F.col("departures")).alias("departures"), F.sum(weight).alias("hours"))
         .groupBy("location")
-        .agg(
-            *named(
-                baseline="sum(departures) / sum(hours)",
-                slots="map_from_entries(collect_list((hour_of_day, struct(departures, hours))))",
-            )
-        )
-        .select("location", "baseline", *named(by_hour=f"transform_values(slots, (key, slot) -> {smoothed})"))
+        .agg((F.sum("departures") / F.sum("hours")).alias("baseline"), slots.alias("slots"))
+        .select("location", "baseline", F.transform_values("slots", smoothed).alias("by_hour"))
     )
 
 
-def _fit_factor(training: DataFrame) -> str:
-    """SQL text for the factor by which an hour's indicators change its `usual` traffic.
+def _fit_factor(training: DataFrame) -> Column:
+    """The factor by which an hour's indicators change its `usual` traffic.
 
-    Sums per combination of indicators are sufficient for a Poisson model, so the regression sees only those.
+    Sums per combination of indicators are sufficient for a Poisson model, so the regression sees only those few rows.
     """
-    sums = training.groupBy(*_INDICATORS).agg(*named(label="double(sum(departures))", usual="sum(usual)"))
-    cells = materialize(sums.where("usual > 0").coalesce(1))
+    totals = training.groupBy(*_INDICATORS).agg(F.sum("departures").alias("label"), F.sum("usual").alias("usual"))
+    cells = materialize(totals.where("usual > 0").coalesce(1))
     if cells.isEmpty():
-        return "1D"
-    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=1e-4, tol=1e-4)
-    model = regression.fit(
-        cells.withColumns({"features": array_to_vector(F.array(*_INDICATORS)), "offset": F.log("usual")})
-    )
+        return F.lit(1.0)
+    examples = cells.withColumns({"features": array_to_vector(F.array(*_INDICATORS)), "offset": F.log("usual")})
+    model = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=1e-4, tol=1e-4).fit(examples)
     # Rounding removes the noise of floating-point sums, so equal input gives equal predictions.
-    terms = zip(["1", *_INDICATORS], [model.intercept, *model.coefficients])
-    return f"exp({' + '.join(f'{double_literal(round(weight, 4))} * {name}' for name, weight in terms)})"
+    weights = dict(zip(_INDICATORS, model.coefficients.toArray().round(4).tolist(), strict=True))
+    return F.exp(sum((F.col(name) * weight for name, weight in weights.items()), F.lit(round(model.intercept, 4))))
 
 
-def forecast_departures(hours: DataFrame, horizon_hours: int = 72) -> DataFrame:
-    """Learn from all but the last `horizon_hours` of `observed_hours`, and predict those.
+def forecast_departures(hours: DataFrame, horizon: timedelta = 3 * DAY) -> DataFrame:
+    """Learn from all but the last `horizon` of `observed_hours`, and predict those.
 
     Returns their true `departures`, the location's training mean as `baseline`, and `predicted`.
     """
+    indicators = (F.expr(condition).cast("int").alias(name) for name, condition in _INDICATORS.items())
     timed = hours.withColumn("clock", utc_clock("hour"))
-    indicators = named(**{name: f"int({condition})" for name, condition in _INDICATORS.items()})
     hours = materialize(timed.select("hour", "location", "departures", "clock", *indicators))
     latest = hours.agg(F.max(F.unix_micros("hour"))).first()[0] or 0
-    is_training = F.unix_micros("hour") <= latest - horizon_hours * HOUR
+    is_training = F.unix_micros("hour") <= latest - micros(horizon)
 
     expected = (
         hours.join(materialize(_usual_traffic(hours.where(is_training))), "location", "left")
         .fillna({"baseline": 0.0})
         .withColumn("usual", F.expr("coalesce(try_element_at(by_hour, hour(clock)), baseline)"))
     )
-    predicted = f"usual * {_fit_factor(expected.where(is_training))}"
-    return expected.where(~is_training).select("hour", "location", "departures", "baseline", *named(predicted=predicted))
+    predicted = F.col("usual") * _fit_factor(expected.where(is_training))
+    tested = expected.where(~is_training)
+    return tested.select("hour", "location", "departures", "baseline", predicted.alias("predicted"))

@@ -4,14 +4,15 @@ A location has at most one example per hour, under 9,000 a year however often it
 inside one task while Spark spreads the locations.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
-from wakeline.ml.features import CALM, FEATURES, LABEL, stratified_split
+from wakeline.ml.features import CALM, FEATURES, LABEL, TEST_SHARE, draw
 from wakeline.ml.tree import MAX_DEPTH, Node, SuitabilityTree
 
 MIN_TRAINING_ROWS = 20
@@ -59,6 +60,32 @@ def _predict(node: Node, values: np.ndarray) -> np.ndarray:
     return np.where(goes_left, _predict(node.left, values), _predict(node.right, values))
 
 
+def _held_out(labels: np.ndarray) -> np.ndarray:
+    """Mark the first `TEST_SHARE` of each label's rows, rounded up."""
+    held_out = np.zeros(len(labels), bool)
+    for label in np.unique(labels):
+        rows = np.flatnonzero(labels == label)
+        held_out[rows[: math.ceil(len(rows) * TEST_SHARE)]] = True
+    return held_out
+
+
+def _fit_location(rows: pa.Table, max_depth: int, min_rows: int, limits: SmallCraftLimits) -> pa.Table:
+    rows = rows.sort_by("draw")
+    values, labels = np.column_stack([rows[name].to_numpy() for name in FEATURES]), rows[LABEL].to_numpy()
+    test = _held_out(labels)
+    result = {"location": rows["location"][0].as_py(), "train_size": int((~test).sum()), "test_size": int(test.sum())}
+    result["trained"] = result["train_size"] >= min_rows
+    if result["trained"]:
+        root = grow_tree(values[~test], labels[~test], max_depth)
+        result |= {
+            "depth": root.depth,
+            "root_feature": root.feature,
+            "accuracy": np.mean(_predict(root, values[test]) == labels[test]),
+            "model": SuitabilityTree(root, limits).to_json(),
+        }
+    return pa.Table.from_pylist([result], _RESULT)
+
+
 def fit_local_trees(
     examples: DataFrame,
     max_depth: int = MAX_DEPTH,
@@ -71,17 +98,12 @@ def fit_local_trees(
     """
 
     def fit(rows: pa.Table) -> pa.Table:
-        values = np.column_stack([rows[name].to_numpy() for name in FEATURES])
-        labels, held_out = rows[LABEL].to_numpy(), rows["held_out"].to_numpy()
-        sizes = {"train_size": int((~held_out).sum()), "test_size": int(held_out.sum())}
-        result = {"location": rows["location"][0].as_py(), **sizes, "trained": sizes["train_size"] >= min_rows}
-        if result["trained"]:
-            root = grow_tree(values[~held_out], labels[~held_out], max_depth)
-            accuracy = np.mean(_predict(root, values[held_out]) == labels[held_out])
-            model = SuitabilityTree(root, limits).to_json()
-            result |= {"depth": root.depth, "root_feature": root.feature, "accuracy": accuracy, "model": model}
-        return pa.Table.from_pylist([result], _RESULT)
-
-    split = stratified_split(examples.dropna(subset=["hour", "location"]), ["location", LABEL])
-    rows = split.fillna(CALM).select("location", *FEATURES, LABEL, F.expr("split = 'test' AS held_out"))
-    return rows.groupBy("location").applyInArrow(fit, from_arrow_schema(_RESULT))
+        return _fit_location(rows, max_depth, min_rows, limits)
+
+    return (
+        examples.where("hour IS NOT NULL AND location IS NOT NULL")
+        .fillna(CALM)
+        .select("location", *FEATURES, LABEL, draw().alias("draw"))
+        .groupBy("location")
+        .applyInArrow(fit, from_arrow_schema(_RESULT))
+    )

@@ -2,59 +2,62 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.ml.features import LABEL, SPLIT_SIZES
+from wakeline.ml.features import LABEL, split_sizes
 
 CLASSES = (0, 1)
 
 
-def _cell_counts(actual: str, predicted: str, among: str = "true") -> dict[str, str]:
-    """Aggregates `n<actual><predicted>` for the four cells of the confusion matrix."""
-    return {
-        f"n{truth}{guess}": f"count_if({among} AND {actual} = {truth} AND {predicted} = {guess})"
-        for truth, guess in product(CLASSES, CLASSES)
-    }
-
-
 def confusion_matrix(scored: DataFrame, actual: str = LABEL, predicted: str = "predicted_suitable") -> DataFrame:
     """The four cells for the `test` rows of a split table, with both split sizes and the accuracy."""
-    counts = scored.agg(*named(**_cell_counts(actual, predicted, "split = 'test'"), **SPLIT_SIZES))
-    cells = ", ".join(
-        f"struct({truth}L AS actual, {guess}L AS predicted, n{truth}{guess} AS hours, n{truth}0 + n{truth}1 AS support)"
-        for truth, guess in product(CLASSES, CLASSES)
+    truth, guess = F.when(F.col("split") == "test", F.col(actual)), F.col(predicted)
+    cells = (
+        F.struct(
+            F.lit(row).cast("long").alias("actual"),
+            F.lit(column).cast("long").alias("predicted"),
+            F.count_if((truth == row) & (guess == column)).alias("hours"),
+            F.count_if(truth == row).alias("support"),
+        )
+        for row, column in product(CLASSES, CLASSES)
     )
-    return counts.selectExpr(f"inline(array({cells}))", *SPLIT_SIZES, "try_divide(n00 + n11, test_size) AS accuracy")
+    counts = scored.agg(F.array(*cells).alias("cells"), *split_sizes(), F.count_if(truth == guess).alias("hits"))
+    return counts.selectExpr("inline(cells)", "train_size", "test_size", "try_divide(hits, test_size) AS accuracy")
 
 
 def classification_report(scored: DataFrame, actual: str = LABEL, predicted: str = "predicted_suitable") -> DataFrame:
     """Precision, recall, F1 and support for each class that occurs, their two averages, and the accuracy.
 
-    A division by zero gives 0.
+    Rows without a true class are left out. A division by zero gives 0.
     """
+    truth, guess = F.col(actual), F.col(predicted)
+    classes = (
+        F.struct(
+            F.lit(str(label)).alias("class"),
+            F.count_if((truth == label) & (guess == label)).alias("hits"),
+            F.count_if(truth == label).alias("support"),
+            F.count_if(guess == label).alias("guesses"),
+        )
+        for label in CLASSES
+    )
 
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
+    def mean_ratio(part: str, whole: str) -> Column:
+        ratio = F.zeroifnull(F.try_divide(F.expr(part), F.expr(whole)))
+        return F.sum(ratio * F.col("weight")) / F.sum("weight")
 
-    classes = ", ".join(
-        f"struct('{c}' AS class, n{c}{c} AS hits, n{c}0 + n{c}1 AS support, n0{c} + n1{c} AS guesses)" for c in CLASSES
-    )
-    measures = {
-        "precision": ratio("hits", "guesses"),
-        "recall": ratio("hits", "support"),
-        "f1": ratio("2 * hits", "support + guesses"),
-    }
-    weights = "map(class, 1L, 'macro avg', 1L, 'weighted avg', support)"
     return (
-        scored.agg(*named(**_cell_counts(actual, predicted)))
-        .selectExpr(f"inline(array({classes}))", f"{ratio('n00 + n11', 'n00 + n01 + n10 + n11')} AS accuracy")
+        scored.where(truth.isNotNull())
+        .agg(F.array(*classes).alias("classes"), F.avg(truth.eqNullSafe(guess).cast("int")).alias("accuracy"))
+        .select(F.inline("classes"), "accuracy")
         .where("support + guesses > 0")
-        .select("*", F.explode(F.expr(weights)).alias("entry", "weight"))
+        .selectExpr("*", "explode(map(class, 1L, 'macro avg', 1L, 'weighted avg', support)) AS (entry, weight)")
         .groupBy("entry")
         .agg(
-            *named(**{name: f"sum(weight * {sql}) / sum(weight)" for name, sql in measures.items()}),
-            *named(support="sum(support)", accuracy="max(accuracy)"),
+            mean_ratio("hits", "guesses").alias("precision"),
+            mean_ratio("hits", "support").alias("recall"),
+            mean_ratio("2 * hits", "support + guesses").alias("f1"),
+            F.sum("support").alias("support"),
+            F.max("accuracy").alias("accuracy"),
         )
     )

@@ -1,19 +1,19 @@
-"""The suitability tree: fitted with MLlib, stored as JSON and applied as one SQL expression.
+"""The suitability tree: fitted with MLlib, stored as JSON and applied as one column expression.
 
 As an expression, scoring stays inside generated code and works unchanged on streams.
 """
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import double_literal, named
+from wakeline.functions.columns import measured, sums
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
 from wakeline.ml.features import CALM, FEATURES, LABEL, SEED, labelled_examples, require_features, stratified_split
 from wakeline.plans.scratch import materialize
@@ -23,7 +23,8 @@ from wakeline.sources.tables import small_table
 MAX_DEPTH = 4
 
 _BINS = 256
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 100_000
+_MAX_TASKS = 4096
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class Node:
 
     @property
     def probability(self) -> float:
-        return self.suitable / self.rows if self.rows else 0.0
+        """The share of suitable rows, to four places."""
+        return round(self.suitable / max(self.rows, 1), 4)
 
     @property
     def prediction(self) -> int:
@@ -48,7 +50,7 @@ class Node:
     @property
     def impurity(self) -> float:
         """Gini impurity, weighted by the node's rows."""
-        return 2 * self.suitable * (1 - self.probability)
+        return 2 * self.suitable * (1 - self.suitable / max(self.rows, 1))
 
     @property
     def depth(self) -> int:
@@ -61,12 +63,6 @@ class Node:
             yield from self.left.walk(2 * node_id)
             yield from self.right.walk(2 * node_id + 1)
 
-    def truncated(self, depth: int) -> "Node":
-        """The tree that the same greedy fit gives when it stops at `depth`."""
-        if not self.feature or depth == 0:
-            return Node(self.rows, self.suitable)
-        return replace(self, left=self.left.truncated(depth - 1), right=self.right.truncated(depth - 1))
-
     @classmethod
     def from_dict(cls, values: dict) -> "Node":
         return cls(**values | {side: cls.from_dict(values[side]) for side in ("left", "right") if values[side]})
@@ -80,24 +76,29 @@ class SuitabilityTree:
     limits: SmallCraftLimits = DEFAULT_LIMITS
     features: dict[str, float] = field(default_factory=CALM.copy)
 
-    def _at_leaf(self, values: dict[int, str], node: Node, node_id: int = 1) -> str:
-        """SQL text that sends a row down the tree and gives the entry of `values` for its leaf."""
-        if not node.feature:
-            return values[node_id]
-        value = f"coalesce(nanvl(double({node.feature}), NULL), {double_literal(self.features[node.feature])})"
-        left, right = self._at_leaf(values, node.left, 2 * node_id), self._at_leaf(values, node.right, 2 * node_id + 1)
-        return f"if({value} <= {double_literal(node.threshold)}, {left}, {right})"
+    def _at_leaf(self, value_of: Callable[[int, Node], int | float]) -> Column:
+        """Send a row down the tree and give `value_of(id, node)` for its leaf."""
+        used = {node.feature for _, node in self.root.walk() if node.feature}
+        filled = {name: F.coalesce(measured(name), F.lit(self.features[name])) for name in used}
+
+        def descend(node_id: int, node: Node) -> Column:
+            if not node.feature:
+                return F.lit(value_of(node_id, node))
+            left, right = descend(2 * node_id, node.left), descend(2 * node_id + 1, node.right)
+            return F.when(filled[node.feature] <= node.threshold, left).otherwise(right)
+
+        return descend(1, self.root)
 
-    def prediction_sql(self) -> str:
-        """SQL text for the predicted class."""
-        return self._at_leaf({node_id: f"{node.prediction}L" for node_id, node in self.root.walk()}, self.root)
+    def leaf_id(self) -> Column:
+        """The id of the leaf that a row reaches."""
+        return self._at_leaf(lambda node_id, _: node_id)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_suitable` and `suitability_prob`, rounded to four places. Neither is ever null."""
         require_features(rows, list(self.features))
-        chances = {node_id: double_literal(round(node.probability, 4)) for node_id, node in self.root.walk()}
-        scores = named(predicted_suitable=self.prediction_sql(), suitability_prob=self._at_leaf(chances, self.root))
-        return rows.select("*", *scores)
+        probability = self._at_leaf(lambda _, node: node.probability)
+        prediction = (probability > 0.5).cast("long")
+        return rows.withColumns({"predicted_suitable": prediction, "suitability_prob": probability})
 
     def nodes(self, examples: DataFrame) -> DataFrame:
         """The tree as a table, with how many of the labelled `examples` reach each node and how many are suitable."""
@@ -107,14 +108,14 @@ class SuitabilityTree:
             else (node_id, None, None, None, node.prediction)
             for node_id, node in self.root.walk()
         ]
-        schema = "node_id int, feature string, threshold double, missing_left boolean, prediction long"
-        leaf = self._at_leaf({node_id: str(node_id) for node_id, _ in self.root.walk()}, self.root)
+        schema = "node_id int, feature string, threshold double, missing_left boolean, prediction bigint"
         reached = (
-            examples.groupBy(*named(leaf=f"int({leaf})"))
-            .agg(*named(hours="count(*)", suitable_hours=f"sum({LABEL})"))
-            .withColumn("levels_up", F.expr(f"explode(sequence(0, {self.root.depth}))"))
-            .groupBy(*named(node_id="shiftright(leaf, levels_up)"))
-            .agg(*named(hours="sum(hours)", suitable_hours="sum(suitable_hours)"))
+            examples.withColumn("leaf", self.leaf_id())
+            .groupBy("leaf")
+            .agg(F.count("*").alias("hours"), F.sum(LABEL).alias("suitable_hours"))
+            .withColumn("node_id", F.explode(F.array(*(F.shiftright("leaf", up) for up in range(self.root.depth + 1)))))
+            .groupBy("node_id")
+            .agg(*sums("hours", "suitable_hours"))
         )
         table = small_table(examples.sparkSession, described, schema).join(reached, "node_id", "left")
         return table.fillna(0, ["hours", "suitable_hours"])
@@ -143,7 +144,7 @@ class SuitabilityTree:
         return list(describe(self.root, []))
 
     def to_json(self) -> str:
-        return json.dumps({"root": self.root, "limits": self.limits, "features": self.features}, default=vars)
+        return json.dumps(self, default=vars)
 
     @classmethod
     def from_json(cls, text: str) -> "SuitabilityTree":
@@ -181,9 +182,9 @@ def fit_tree(
     size = examples.count()
     if size == 0:
         return SuitabilityTree(Node(0, 0), limits)
-    arranged = examples.repartition(math.ceil(size / _ROWS_PER_TASK), "hour", "location")
     training = (
-        arranged.sortWithinPartitions("hour", "location")
+        examples.repartition(min(math.ceil(size / _ROWS_PER_TASK), _MAX_TASKS), "hour", "location")
+        .sortWithinPartitions("hour", "location")
         .fillna(CALM)
         .select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col(LABEL).cast("double").alias("label"))
         .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})

@@ -1,61 +1,84 @@
 """Alerts on changes of the weather, and warnings about boats that left just before it turned."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import floor_div
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
-from wakeline.functions.times import MINUTE, period_number
+from wakeline.functions.times import MINUTE, micros, period_number
 from wakeline.operators.events import placed
-from wakeline.plans.ordered import ROWS_PER_SLICE, SlicedWindow, least_from_here, previous, slice_by_time
-from wakeline.plans.scratch import materialize
+from wakeline.plans.joins import last_per_key
+from wakeline.plans.ordered import SlicedWindow
+
+POSITIONS_PER_SLICE = 1_000_000
+VERDICT_DDL = "seq bigint, location string, ts timestamp, rule_suitable bigint"
 
-_IN_TIME = SlicedWindow(["location"], ["ts"])
+_IN_LOG_ORDER = SlicedWindow(["location"], "slice", ["seq"])
 
 
 def verdicts(readings: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS) -> DataFrame:
     """The position, place, time and label of the readings that have all four."""
-    return readings.select("seq", "location", "ts", limits.label().alias("rule_suitable")).dropna()
+    labelled = placed(readings).select("seq", "location", "ts", limits.label().alias("rule_suitable"))
+    return labelled.where("rule_suitable IS NOT NULL")
+
+
+def _first_logged(labelled: DataFrame) -> DataFrame:
+    """Drop repeats and revisions: of a location's verdicts for one time, the first in the log stays."""
+    instants = labelled.groupBy("location", "ts")
+    return instants.agg(F.min("seq").alias("seq"), F.min_by("rule_suitable", "seq").alias("rule_suitable"))
 
 
-def advancing_readings(labelled: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The `verdicts` that were newer than all logged before them for their location, with their time `slice`.
+def newest_verdicts(labelled: DataFrame) -> DataFrame:
+    """Each location's verdict with the latest time, as it was first logged."""
+    earliness = labelled.withColumn("earliness", -F.col("seq"))
+    return last_per_key(earliness, ["location"], ["ts", "earliness"]).drop("earliness")
 
-    Put the other way: no reading of the same or a later time has a lower position. Repeats, revisions and late
-    readings fail that test.
+
+def state_beginnings(labelled: DataFrame, positions_per_slice: int = POSITIONS_PER_SLICE) -> DataFrame:
+    """The `verdicts` that are their location's first or change its label, with the `slice` of the log they lie in.
+
+    A reading counts only if it is newer than all that were logged before it, so late readings change nothing.
     """
-    first_logged = (
-        slice_by_time(labelled, ["location"], rows_per_slice)
-        .groupBy("location", "slice", "ts")
-        .agg(*named(seq="min(seq)", rule_suitable="min_by(rule_suitable, seq)"))
+    sliced = _first_logged(labelled).withColumn("slice", floor_div(F.col("seq"), positions_per_slice))
+    return (
+        _IN_LOG_ORDER.greatest_before(sliced, newest=F.struct("ts", "rule_suitable"))
+        .where("newest IS NULL OR ts > newest.ts AND rule_suitable != newest.rule_suitable")
+        .drop("newest")
     )
-    return _IN_TIME.apply(first_logged, lowest=least_from_here("seq")).where("seq = lowest").drop("lowest")
 
 
-def state_changes(advancing: DataFrame) -> DataFrame:
-    """The `advancing_readings` that begin a state; `previous_since` is when the state before began, if there was one."""
-    compared = _IN_TIME.apply(advancing, before=previous("rule_suitable"))
-    beginnings = materialize(compared.where("NOT before <=> rule_suitable").drop("before"))
-    return _IN_TIME.apply(beginnings, previous_since=previous("ts")).drop("slice")
+def alerts(beginnings: DataFrame) -> DataFrame:
+    """The `state_beginnings` that end another state, with `previous_since`, when that began. They are read twice."""
+    dated = _IN_LOG_ORDER.greatest_before(beginnings, previous_since=F.col("ts"))
+    return dated.where("previous_since IS NOT NULL").select("seq", "location", "ts", "rule_suitable", "previous_since")
 
 
 def departure_warnings(
-    events: DataFrame, readings: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS, horizon: int = 30 * MINUTE
+    events: DataFrame, readings: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS, horizon: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """Pair each exit with every unsuitable reading of its location in the `horizon` microseconds after it.
+    """Pair each exit with every unsuitable reading of its location within the `horizon` after it.
 
     Rows that repeat a log position count once. Time slots of that length are part of the join key, so an exit meets
     the readings of two slots and not its location's whole history. Works on tables and on watermarked streams.
     """
-    exits = placed(events).where("event = 'exit'").select("seq", "location", "track_id", "ts").distinct()
-    exits = exits.withColumnsRenamed({"seq": "ship_seq", "ts": "exit_ts"})
-    bad = verdicts(readings, limits).where("rule_suitable = 0").drop("rule_suitable").distinct()
-    bad = bad.withColumnsRenamed({"seq": "weather_seq", "ts": "weather_ts", "location": "place"})
-
-    own_slot = period_number(horizon, "exit_ts")
-    follows = f"weather_ts > exit_ts AND weather_ts <= exit_ts + INTERVAL {horizon} MICROSECONDS"
-    pairs = exits.withColumn("exit_slot", F.explode(F.array(own_slot, own_slot + 1))).join(
-        bad.withColumn("slot", period_number(horizon, "weather_ts")),
-        F.expr(f"exit_slot = slot AND location = place AND {follows}"),
+    exits = (
+        placed(events)
+        .where("event = 'exit'")
+        .selectExpr("seq AS ship_seq", "location", "track_id", "ts AS exit_ts")
+        .distinct()
+        .withColumn("exit_slot", period_number(horizon, "exit_ts"))
+    )
+    own_slot = period_number(horizon, "weather_ts")
+    unsuitable = (
+        verdicts(readings, limits)
+        .where("rule_suitable = 0")
+        .selectExpr("seq AS weather_seq", "location AS place", "ts AS weather_ts")
+        .distinct()
+        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
     )
+    is_near = F.expr("exit_slot = slot AND location = place")
+    follows = F.expr(f"weather_ts > exit_ts AND weather_ts <= exit_ts + INTERVAL {micros(horizon)} MICROSECONDS")
+    pairs = exits.join(unsuitable, is_near & follows)
     return pairs.select("ship_seq", "weather_seq", "location", "track_id", "exit_ts", "weather_ts")

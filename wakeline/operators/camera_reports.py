@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import sums
 from wakeline.functions.times import MINUTE, period_start, utc_day, utc_hour
 from wakeline.operators.detections import boat_boxes
 from wakeline.operators.episodes import with_episode
 from wakeline.operators.pictures import FRAMES_PER_SECOND
 from wakeline.operators.registry import at_camera_locations
 from wakeline.operators.ticks import FRAME_KEY
-from wakeline.operators.traffic import DIRECTION_COUNTS, HOUR_KEY
+from wakeline.operators.traffic import HOUR_KEY, direction_counts
 from wakeline.operators.zones import ZONES
 from wakeline.plans.joins import lookup
 
@@ -18,39 +18,36 @@ from wakeline.plans.joins import lookup
 def zone_headcounts(points: DataFrame, ticks: DataFrame, track_boxes: DataFrame) -> DataFrame:
     """Per minute of each camera that runs a tracker, the mean and greatest number of boats per frame in each zone."""
     minute = period_start(MINUTE).alias("minute")
-    boats = points.groupBy(*FRAME_KEY, minute).agg(*named(**{zone: f"count_if(zone = '{zone}')" for zone in ZONES}))
-    frames = ticks.where("error IS NULL").select("camera_id", minute, *named(is_frame="true"))
-    measures = {}
+    boats = points.groupBy(*FRAME_KEY, minute).agg(*(F.count_if(F.col("zone") == zone).alias(zone) for zone in ZONES))
+    frames = ticks.where("error IS NULL").select("camera_id", minute, F.lit(True).alias("is_frame"))
+    measures = [F.count("is_frame").alias("frames")]
     for zone in ZONES:
-        measures[f"mean_{zone}"] = f"coalesce(sum({zone}), 0) / count(is_frame)"
-        measures[f"max_{zone}"] = f"coalesce(max({zone}), 0)"
-    minutes = (
-        frames.unionByName(boats, allowMissingColumns=True)
-        .groupBy("camera_id", "minute")
-        .agg(*named(frames="count(is_frame)", **measures))
-    )
-    return lookup(minutes, track_boxes.select("camera_id").distinct(), ["camera_id"], "semi")
+        measures += [(F.sum(zone) / F.count("is_frame")).alias(f"mean_{zone}"), F.max(zone).alias(f"max_{zone}")]
+    both = frames.unionByName(boats, allowMissingColumns=True).fillna(0, ZONES)
+    minutes = both.groupBy("camera_id", "minute").agg(*measures)
+    return lookup(minutes, track_boxes.select("camera_id").distinct(), ["camera_id"], "inner")
 
 
 def track_heatmap(points: DataFrame, cell_pixels: int = 32) -> DataFrame:
     """Per camera and grid cell: its points, those that no zone covers, and the episodes that pass through."""
-    cell = named(cell_x=f"int(floor(foot_x / {cell_pixels}))", cell_y=f"int(floor(foot_y / {cell_pixels}))")
+    cell = {f"cell_{axis}": F.floor(F.col(f"foot_{axis}") / cell_pixels).cast("int") for axis in "xy"}
     return (
-        with_episode(points.select("*", *cell), ["cell_x", "cell_y", "zone"])
-        .groupBy("camera_id", "cell_x", "cell_y", "track_id", "first_tick")
-        .agg(*named(points="count(*)", unzoned_points="count_if(zone = 'unknown')"))
-        .groupBy("camera_id", "cell_x", "cell_y")
-        .agg(*named(points="sum(points)", unzoned_points="sum(unzoned_points)", episodes="count(*)"))
+        with_episode(points.withColumns(cell), [*cell, "zone"])
+        .groupBy("camera_id", *cell, "track_id", "first_tick")
+        .agg(F.count("*").alias("points"), F.count_if(F.col("zone") == "unknown").alias("unzoned_points"))
+        .groupBy("camera_id", *cell)
+        .agg(*sums("points", "unzoned_points"), F.count("*").alias("episodes"))
     )
 
 
 def crossings_by_weather(events: DataFrame, resolved_cameras: DataFrame, hours: DataFrame) -> DataFrame:
     """Each camera's arrivals and departures in `suitable`, `unsuitable` and `unknown` weather, by labelled `hours`."""
-    hourly = events.groupBy("camera_id", utc_hour().alias("hour")).agg(*named(**DIRECTION_COUNTS))
-    labelled = lookup(at_camera_locations(hourly, resolved_cameras), hours.select(*HOUR_KEY, "rule_suitable"), HOUR_KEY)
-    weather = "CASE rule_suitable WHEN 1 THEN 'suitable' WHEN 0 THEN 'unsuitable' ELSE 'unknown' END"
-    return labelled.groupBy("camera_id", *named(weather=weather), "location").agg(
-        *named(arrivals="sum(enters)", departures="sum(exits)", hours="count(*)")
+    hourly = events.groupBy("camera_id", utc_hour().alias("hour")).agg(*direction_counts())
+    weather = F.expr("CASE rule_suitable WHEN 1 THEN 'suitable' WHEN 0 THEN 'unsuitable' ELSE 'unknown' END AS weather")
+    return (
+        lookup(at_camera_locations(hourly, resolved_cameras), hours.select(*HOUR_KEY, "rule_suitable"), HOUR_KEY)
+        .groupBy("camera_id", weather, "location")
+        .agg(F.sum("enters").alias("arrivals"), F.sum("exits").alias("departures"), F.count("*").alias("hours"))
     )
 
 
@@ -63,14 +60,12 @@ def detector_health(
         ticks.join(with_boats.withColumn("has_boat", F.lit(True)), FRAME_KEY, "left")
         .groupBy("camera_id", utc_day().alias("day"))
         .agg(
-            *named(
-                frames="count(*)",
-                failed_frames="count(error)",
-                empty_frames="count_if(error IS NULL AND has_boat IS NULL)",
-                slow_frames=f"count_if(inference_ms > 1000D / {per_second})",
-                mean_ms="avg(inference_ms)",
-                max_ms="max(inference_ms)",
-            )
+            F.count("*").alias("frames"),
+            F.count("error").alias("failed_frames"),
+            F.count_if(F.isnull("error") & F.isnull("has_boat")).alias("empty_frames"),
+            F.count_if(F.col("inference_ms") > 1000 / per_second).alias("slow_frames"),
+            F.avg("inference_ms").alias("mean_ms"),
+            F.max("inference_ms").alias("max_ms"),
         )
     )
 
@@ -78,11 +73,11 @@ def detector_health(
 def latency_quantiles(ticks: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Detector latency per frame size, by UTC day and (with a null day) overall, within `1 / accuracy` of each rank."""
     size = ["width", "height"]
-    quantiles = f"percentile_approx(inference_ms, array(0.5, 0.95, 0.99), {accuracy})"
+    quantiles = F.percentile_approx("inference_ms", [0.5, 0.95, 0.99], accuracy)
     return (
         ticks.where("inference_ms IS NOT NULL")
         .withColumn("day", utc_day())
         .groupingSets([[*size, "day"], size], *size, "day")
-        .agg(*named(n="count(*)", q=quantiles, max_ms="max(inference_ms)"))
-        .select(*size, "day", "n", *named(p50="q[0]", p95="q[1]", p99="q[2]"), "max_ms")
+        .agg(F.count("*").alias("n"), quantiles.alias("q"), F.max("inference_ms").alias("max_ms"))
+        .selectExpr(*size, "day", "n", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99", "max_ms")
     )

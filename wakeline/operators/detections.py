@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import double_literal, named
-from wakeline.functions.geometry import CORNERS, HAS_AREA, area, intersection, intersection_over_union
+from wakeline.functions.geometry import CORNERS, area, has_area, intersection, intersection_over_union
 from wakeline.operators.ticks import FRAME_KEY
 from wakeline.plans.graphs import connected_components
 from wakeline.plans.grid import covering_pairs, uncovered
-from wakeline.plans.scratch import materialize
 
 # The class id of boats among the COCO categories, and the score from which a detection is trusted.
 BOAT_CLASS = 8
@@ -18,37 +16,41 @@ MIN_SCORE = 0.35
 
 BOX_COLUMNS = ["det_id", "camera_id", "tick", *CORNERS, "score"]
 
-_BEST_BOX = {"det_id": "min_by(det_id, (-score, det_id))", "score": "max(score)"}
 
-
-def boat_boxes(detections: DataFrame, min_score: float = MIN_SCORE, classes: Sequence[int] = (BOAT_CLASS,)) -> DataFrame:
+def boat_boxes(
+    detections: DataFrame, min_score: float = MIN_SCORE, classes: Sequence[int] = (BOAT_CLASS,)
+) -> DataFrame:
     """Keep confident boats and move their corners from the tile to whole pixels of the frame."""
     boats = detections.where(F.col("class_id").isin(*classes) & (F.col("score") >= min_score))
     corners = {name: F.expr(f"int({name} + tile_{name[0]})") for name in CORNERS}
     return boats.withColumns(corners).drop("tile_x", "tile_y", "class_id")
 
 
+def _best_box() -> list[Column]:
+    """Aggregates for the id and score of the best box: the one with the highest score, then the lowest id."""
+    return [F.expr("min_by(det_id, (-score, det_id)) AS det_id"), F.max("score").alias("score")]
+
+
 def _distinct_boxes(boxes: DataFrame) -> DataFrame:
     """Reduce boxes with equal corners to the best of them, so that re-sent copies never meet in a join.
 
     `boxes` counts the copies. Boxes without area overlap nothing, not even their copies, and all stay.
     """
-    same_box = [*FRAME_KEY, *CORNERS, F.expr(f"if({HAS_AREA}, NULL, det_id)").alias("_alone")]
-    return boxes.groupBy(*same_box).agg(*named(**_BEST_BOX, boxes="count(*)")).drop("_alone")
+    same_box = [*FRAME_KEY, *CORNERS, F.when(~has_area(), F.col("det_id")).alias("_alone")]
+    return boxes.groupBy(*same_box).agg(*_best_box(), F.count("*").alias("boxes")).drop("_alone")
 
 
-def _require_half(share: float) -> str:
+def _require_half(share: float) -> None:
     if share < 0.5:
         raise ValueError(f"Boxes are matched by their centres, which needs an overlap of at least 0.5, not {share}")
-    return double_literal(share)
 
 
 def merge_boxes(boxes: DataFrame, min_iou: float = 0.5) -> DataFrame:
     """Drop each box that a better one (by score, then lower id) of its frame overlaps by `min_iou` or more."""
-    outranked = "(b.score > a.score OR b.score = a.score AND b.det_id < a.det_id)"
-    overlapped = f"{intersection_over_union('a', 'b')} >= {_require_half(min_iou)}"
+    _require_half(min_iou)
+    is_outranked = F.expr("b.score > a.score OR b.score = a.score AND b.det_id < a.det_id")
     distinct = _distinct_boxes(boxes).select(*BOX_COLUMNS)
-    return uncovered(distinct, FRAME_KEY, f"{outranked} AND {overlapped}")
+    return uncovered(distinct, FRAME_KEY, is_outranked & (intersection_over_union("a", "b") >= min_iou))
 
 
 def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -57,15 +59,20 @@ def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
     Two boxes belong together if `min_share` of the smaller lies in the larger, and so on through chains of any
     length. The result has the id and score of the best piece, and counts the pieces in `boxes`.
     """
-    distinct = materialize(_distinct_boxes(boxes))
-    is_smaller = f"({area('a')} < {area('b')} OR {area('a')} = {area('b')} AND a.det_id < b.det_id)"
-    is_covered = f"{intersection('a', 'b')} >= {_require_half(min_share)} * {area('a')}"
-    matches = covering_pairs(distinct.where(HAS_AREA), FRAME_KEY, f"{is_smaller} AND {is_covered}")
-    edges = matches.select("a.tick", "a.camera_id", *named(source="a.det_id", target="b.det_id"))
-    groups = connected_components(edges, FRAME_KEY).withColumnRenamed("node", "det_id")
+    _require_half(min_share)
+    shared = intersection("a", "b")
+    is_piece_of = (area("a") <= area("b")) & (shared > 0) & (shared >= area("a") * min_share)
+    matches = covering_pairs(_distinct_boxes(boxes), FRAME_KEY, F.expr("a.det_id = b.det_id") | is_piece_of)
+    links = matches.selectExpr("a.det_id AS node", "b.det_id AS neighbour", "a.*").drop("det_id", "cell_x", "cell_y")
     return (
-        distinct.join(groups, "det_id", "left")
-        .groupBy(F.coalesce("component", "det_id"), *FRAME_KEY)
-        .agg(*named(**_BEST_BOX, x1="min(x1)", y1="min(y1)", x2="max(x2)", y2="max(y2)", boxes="sum(boxes)"))
+        connected_components(links, FRAME_KEY)
+        .withColumnRenamed("node", "det_id")
+        .groupBy("component", *FRAME_KEY)
+        .agg(
+            *_best_box(),
+            *(F.min(name).alias(name) for name in ("x1", "y1")),
+            *(F.max(name).alias(name) for name in ("x2", "y2")),
+            F.sum("boxes").alias("boxes"),
+        )
         .select(*BOX_COLUMNS, "boxes")
     )

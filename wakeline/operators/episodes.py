@@ -1,52 +1,54 @@
 """Splitting tracks into episodes: runs of successive frames in which a track id is seen.
 
 A moored boat can be one track for weeks, so tracks are never sorted whole. Points are ordered within blocks of
-ticks, which gives pieces of episodes; only the first and last piece of a block can belong to something longer.
+frames, which gives pieces of episodes; only a piece that touches its block's border can belong to something longer.
 The points must come from frames that went through `sequence_frames`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import all_present, named
 from wakeline.operators.ticks import DISPLAY_WIDTH, in_good_frames, with_feet
+from wakeline.plans.joins import broadcast_if_small
+from wakeline.plans.ordered import earlier
+from wakeline.plans.scratch import materialize
 
 TRACK_KEY = ["camera_id", "track_id"]
 
-# A summary maps each column to two pieces of SQL: its value for one point, and how to combine such values.
-Summary = dict[str, tuple[str, str]]
 
+class Measure(NamedTuple):
+    """A column of an episode as two SQL aggregates: one over points, and one that merges the results of pieces."""
 
-def at_ends(**values: str) -> Summary:
-    """A summary with `first_<name>` and `last_<name>`: each value at the first and at the last point."""
-    firsts = {f"first_{name}": (sql, f"min_by(first_{name}, first_tick)") for name, sql in values.items()}
-    return firsts | {f"last_{name}": (sql, f"max_by(last_{name}, last_tick)") for name, sql in values.items()}
+    of_points: str
+    of_pieces: str
 
 
-SPAN: Summary = {
-    "first_tick": ("tick", "min(first_tick)"),
-    "last_tick": ("tick", "max(last_tick)"),
-    **at_ends(ts="ts"),
-    "points": ("1L", "sum(points)"),
-    "closing_tick": ("next_tick", "max_by(closing_tick, last_tick)"),
-    "closing_ts": ("next_ts", "max_by(closing_ts, last_tick)"),
-}
+def at_first_point(**columns: str) -> dict[str, Measure]:
+    """Measures with the value that each column has at an episode's first point."""
+    return {name: Measure(f"min_by({value}, tick)", f"min_by({name}, first_tick)") for name, value in columns.items()}
+
 
-_IN_BLOCK = "PARTITION BY track_id, camera_id, block ORDER BY tick"
-_AT_BORDER: Summary = {"at_border": ("opens_block OR next_block != block", "bool_or(at_border)")}
+def at_last_point(**columns: str) -> dict[str, Measure]:
+    """Measures with the value that each column has at an episode's last point."""
+    return {name: Measure(f"max_by({value}, tick)", f"max_by({name}, last_tick)") for name, value in columns.items()}
 
 
-def _combined(summary: Summary) -> list[Column]:
-    return named(**{name: combine for name, (_, combine) in summary.items()})
+SPAN = {
+    "first_tick": Measure("min(tick)", "min(first_tick)"),
+    "last_tick": Measure("max(tick)", "max(last_tick)"),
+    **at_first_point(first_ts="ts"),
+    **at_last_point(last_ts="ts"),
+    "points": Measure("count(*)", "sum(points)"),
+    **at_last_point(closing_tick="next_tick", closing_ts="next_ts"),
+}
 
 
-def summarize(points: DataFrame, keys: list[str], summary: Summary | None = None) -> DataFrame:
-    """One row per key with the columns of `SPAN` and of `summary`."""
-    summary = SPAN | (summary or {})
-    singles = points.select(*keys, *named(**{name: value for name, (value, _) in summary.items()}))
-    return singles.groupBy(*keys).agg(*_combined(summary))
+def of_points(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that compute measures from points."""
+    return [F.expr(f"{measure.of_points} AS {name}") for name, measure in measures.items()]
 
 
 def track_points(track_boxes: DataFrame, frames: DataFrame, display_width: int | None = DISPLAY_WIDTH) -> DataFrame:
@@ -54,63 +56,69 @@ def track_points(track_boxes: DataFrame, frames: DataFrame, display_width: int |
     return with_feet(in_good_frames(track_boxes.distinct(), frames), display_width)
 
 
-def _in_pieces(points: DataFrame, in_block: str = _IN_BLOCK) -> DataFrame:
-    """Add `piece`, the tick since which the track has been seen without a break, looking no further than its block."""
-    expected = points.select("*", *named(expected_tick=f"lag(next_tick) OVER ({in_block})"))
-    piece = f"max(if(expected_tick = tick, NULL, tick)) OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-    return expected.select(*points.columns, *named(piece=piece, opens_block="expected_tick IS NULL"))
+def _track_in_block() -> WindowSpec:
+    return Window.partitionBy(F.xxhash64(*TRACK_KEY, "block"), *TRACK_KEY, "block").orderBy("frame_index")
+
+
+def _piece_position() -> list[Column]:
+    return [F.max("frame_index").alias("last_index"), F.bool_or("at_border").alias("at_border")]
 
 
-def _in_episodes(pieces: DataFrame, neighbours: WindowSpec) -> DataFrame:
-    """Add `episode`, the first tick of the run of adjoining pieces that a piece belongs to."""
-    adjoining = pieces.withColumn("continues", F.lag("closing_tick").over(neighbours).eqNullSafe(F.col("piece")))
-    return adjoining.withColumn("episode", F.max(F.expr("if(continues, NULL, piece)")).over(neighbours))
+def _episode_number(neighbours: WindowSpec) -> Column:
+    """The frames so far that no piece covers. It is the same for adjoining pieces, and only for those."""
+    return F.col("last_index") - F.sum("points").over(neighbours.orderBy("last_index"))
 
 
-def episodes(points: DataFrame, summary: Summary | None = None) -> DataFrame:
-    """One row per episode with the columns of `SPAN` and of `summary`.
+def episodes(points: DataFrame, measures: Mapping[str, Measure] | None = None) -> DataFrame:
+    """One row per episode with the columns of `SPAN` and any further `measures`.
 
     `closing_tick` is the first frame without the track, or null while the episode is still open.
     """
-    summary = summary or {}
-    pieces = summarize(_in_pieces(points), [*TRACK_KEY, "block", "piece"], summary | _AT_BORDER)
-    neighbours = Window.partitionBy(*TRACK_KEY, "inside_block").orderBy("piece")
-    joined = _in_episodes(pieces.withColumn("inside_block", F.expr("if(at_border, NULL, block)")), neighbours)
-    whole = joined.groupBy(*TRACK_KEY, "inside_block", "episode").agg(*_combined(SPAN | summary))
-    return whole.drop("inside_block", "episode")
+    measures = SPAN | dict(measures or {})
+    return (
+        points.repartition(*TRACK_KEY, "block")
+        .withColumn("piece", F.col("frame_index") - F.row_number().over(_track_in_block()))
+        .groupBy(*TRACK_KEY, "block", "piece")
+        .agg(*of_points(measures), *_piece_position())
+        .withColumn("inside_block", F.expr("if(at_border, NULL, block)"))
+        .withColumn("episode", _episode_number(Window.partitionBy(*TRACK_KEY, "inside_block")))
+        .groupBy(*TRACK_KEY, "inside_block", "episode")
+        .agg(*(F.expr(f"{measure.of_pieces} AS {name}") for name, measure in measures.items()))
+        .drop("inside_block", "episode")
+    )
 
 
-def with_episode(points: DataFrame, columns: Sequence[str], **last_tick_where: str) -> DataFrame:
-    """Every point's track, ticks and `columns`, with the `first_tick` of its episode.
+def with_episode(points: DataFrame, columns: Sequence[str], **last_tick_where: Column) -> DataFrame:
+    """Every point's track, tick and `columns`, with the `first_tick` of its episode.
 
-    Each `name="condition"` adds the latest earlier tick of the same episode at which the condition held.
+    Each `name=condition` adds the latest earlier tick of the same episode at which the condition held.
     """
-    marks = {name: f"if({condition}, tick, NULL)" for name, condition in last_tick_where.items()}
-    points = points.select(*TRACK_KEY, "block", "tick", "next_tick", "next_block", *columns)
-    # The pieces are needed twice. Sorting by `columns` too keeps both uses alike, so they share all shuffles so far.
-    in_block = ", ".join([_IN_BLOCK, "next_block", *columns])
-    local = _in_pieces(points.where(all_present(*TRACK_KEY, "block")), in_block)
-
-    summary = _AT_BORDER | {name: (mark, f"max({name})") for name, mark in marks.items()}
-    pieces = summarize(local, [*TRACK_KEY, "block", "piece"], summary).where("at_border")
-    neighbours = Window.partitionBy(*TRACK_KEY).orderBy("piece")
-    before = (F.max(name).over(neighbours.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in marks)
-    carried = (
-        _in_episodes(pieces, neighbours)
-        .withColumn("carried", F.struct("piece", "episode", *before))
-        .where("continues")
-        .select(*TRACK_KEY, "block", "carried")
+    in_block = _track_in_block()
+    marks = {name: F.when(condition, F.col("tick")) for name, condition in last_tick_where.items()}
+    in_pieces = materialize(
+        points.select(*TRACK_KEY, "block", "frame_index", "at_border", "tick", *columns)
+        .withColumn("index_before", F.lag("frame_index").over(in_block))
+        .withColumn("piece", F.max(F.expr("if(index_before + 1 = frame_index, NULL, tick)")).over(in_block))
+        .withColumns({name: F.max(mark).over(earlier(in_block)) for name, mark in marks.items()})
+        .withColumns({name: F.when(F.col(name) >= F.col("piece"), F.col(name)) for name in marks})
+        .drop("block", "index_before")
     )
 
-    earlier = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    latest = {name: f"greatest({name}, carried.{name})" for name in marks}
-    return (
-        local.select("*", *named(**{name: f"max({mark}) OVER ({earlier})" for name, mark in marks.items()}))
-        .join(carried, [*TRACK_KEY, "block"], "left")
-        .withColumn("first_tick", F.expr("if(piece = carried.piece, carried.episode, piece)"))
-        .select(
-            *points.columns,
-            "first_tick",
-            *named(**{name: f"if({tick} >= first_tick, {tick}, NULL)" for name, tick in latest.items()}),
-        )
+    earlier_pieces = earlier(Window.partitionBy(*TRACK_KEY, "episode").orderBy("piece"))
+    so_far = [F.min("piece").over(earlier_pieces).alias("first_tick")]
+    so_far += [F.max(name).over(earlier_pieces).alias(name) for name in marks]
+    continuations = (
+        in_pieces.groupBy(*TRACK_KEY, "piece")
+        .agg(F.count("*").alias("points"), *_piece_position(), *(F.max(marks[name]).alias(name) for name in marks))
+        .where("at_border")
+        .withColumn("episode", _episode_number(Window.partitionBy(*TRACK_KEY)))
+        .select(*TRACK_KEY, "piece", F.struct(*so_far).alias("carried"))
+        .where("carried.first_tick IS NOT NULL")
+    )
+    return in_pieces.join(broadcast_if_small(continuations), [*TRACK_KEY, "piece"], "left").select(
+        *TRACK_KEY,
+        "tick",
+        *columns,
+        F.coalesce("carried.first_tick", "piece").alias("first_tick"),
+        *(F.coalesce(name, f"carried.{name}").alias(name) for name in marks),
     )

@@ -3,38 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import evaluated_once, named
-from wakeline.functions.json_lines import encode_record, last_member, object_members, parse_strictly, unescaped
+from wakeline.functions.columns import evaluated_once
+from wakeline.functions.json_lines import (
+    encode_record,
+    has_value,
+    is_empty_object,
+    json_double,
+    json_int,
+    unescaped,
+    with_json_object,
+)
 from wakeline.functions.times import format_instant, parse_instant
 from wakeline.plans.joins import lookup
-from wakeline.schemas import SHIPS, Feed
+from wakeline.schemas import SHIPS, Feed, ddl_of
 
+_READERS = {"string": F.col, "int": json_int, "double": json_double}
 
-def _decode(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's fields, `ts` and `has_bad_number` to each message; all are null unless it is one JSON object.
 
-    One typed parse settles a line that it accepts in full and whose only closing brace is its last character. The
-    others get a second look, for text after the object and for numbers that were rejected or overridden.
-    """
-    as_parsed = {name: f"_typed.{name}" for name in feed.fields}
-    verified, rejected = dict(as_parsed), []
-    for name, kind in feed.numeric_fields.items():
-        written = last_member("members", name)
-        verified[name] = f"if(try_cast({written} AS {kind}) = _typed.{name}, _typed.{name}, NULL)"
-        rejected.append(f"{written} IS NOT NULL AND {verified[name]} IS NULL")
-
-    def record(fields: dict[str, str], has_bad_number: str) -> str:
-        members = ", ".join(f"{value} AS {name}" for name, value in fields.items())
-        return f"struct({members}, {has_bad_number} AS has_bad_number)"
-
-    is_plain = "_typed IS NOT NULL AND _typed._error IS NULL AND value = substring_index(value, '}', 1) || '}'"
-    checked = f"if(members IS NULL, NULL, {record(verified, ' OR '.join(rejected))})"
-    second_look = f"transform(array({object_members('value')}), members -> {checked})"
-    typed = parse_strictly("string(value)", f"{feed.ddl}, _error string", columnNameOfCorruptRecord="_error")
+def _decode(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's typed fields, `ts`, and `_record`, which has the numbers as they were written."""
+    as_written = ddl_of(feed.fields | dict.fromkeys(feed.numeric_fields, "variant"))
     return (
-        messages.withColumns({"value": F.expr("string(value)"), "_typed": F.expr(typed)})
-        .withColumn("_record", F.expr(f"if({is_plain}, array({record(as_parsed, 'false')}), {second_look})"))
-        .select(*messages.columns, F.inline_outer("_record"))
+        with_json_object(messages, "_record", "value", as_written)
+        .withColumns({name: _READERS[kind](f"_record.{name}") for name, kind in feed.fields.items()})
+        .withColumn("value", F.col("value").cast("string"))
         .withColumn("ts", evaluated_once(parse_instant("timestamp")))
     )
 
@@ -45,13 +37,13 @@ def parse_messages(messages: DataFrame, feed: Feed, keep_value: bool = False) ->
     No row is lost. A mistyped field is null and leaves the others intact; a line that is not one JSON object is
     null throughout. Works on streams too.
     """
-    parsed = _decode(messages, feed).drop("has_bad_number")
+    parsed = _decode(messages, feed).drop("_record")
     return parsed if keep_value else parsed.drop("value")
 
 
 def ensure_ts(events: DataFrame) -> DataFrame:
     """Derive `ts` from the text `timestamp` for tables that were stored without it."""
-    return events if "ts" in events.columns else events.withColumn("ts", F.expr(parse_instant("timestamp")))
+    return events if "ts" in events.columns else events.withColumn("ts", parse_instant("timestamp"))
 
 
 def placed(events: DataFrame) -> DataFrame:
@@ -61,20 +53,21 @@ def placed(events: DataFrame) -> DataFrame:
 
 def validate_messages(messages: DataFrame, feed: Feed, harbors: DataFrame) -> DataFrame:
     """Parse messages, keeping `value`, and add the `reason` why each is faulty; it is null for good ones."""
+    rejected_numbers = [has_value(f"_record.{name}") & F.isnull(name) for name in feed.numeric_fields]
     faults = {
-        "blank": r"value IS NULL OR btrim(value, ' \t') = ''",
-        "not_object": "has_bad_number IS NULL",
-        "bad_number": "has_bad_number",
-        "no_location": "location IS NULL OR location = ''",
-        "bad_time": "ts IS NULL",
-        "wrong_stream": f"stream != '{feed.name}'",
-        "bad_event": "(event IN ('enter', 'exit')) IS NOT TRUE" if feed == SHIPS else "false",
-        "unknown_location": "registered IS NULL",
+        "blank": F.expr(r"value IS NULL OR btrim(value, ' \t') = ''"),
+        "not_object": F.isnull("_record"),
+        "bad_number": F.array_contains(F.array(*rejected_numbers), True),
+        "no_location": F.expr("location IS NULL OR location = ''"),
+        "bad_time": F.isnull("ts"),
+        "wrong_stream": F.col("stream") != feed.name,
+        "bad_event": F.expr("(event IN ('enter', 'exit')) IS NOT TRUE") if feed == SHIPS else F.lit(False),
+        "unknown_location": F.isnull("registered"),
     }
-    first_fault = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
-    names = harbors.select(*named(location="name", registered="true")).distinct()
+    first_fault = F.coalesce(*(F.when(condition, reason) for reason, condition in faults.items()))
+    names = harbors.selectExpr("name AS location", "true AS registered").distinct()
     checked = lookup(_decode(messages, feed), names, ["location"])
-    return checked.select(*messages.columns, *feed.fields, "ts", *named(reason=f"CASE {first_fault} END"))
+    return checked.select(*messages.columns, *feed.fields, "ts", first_fault.alias("reason"))
 
 
 def encode_events(events: DataFrame, feed: Feed) -> DataFrame:
@@ -85,26 +78,24 @@ def encode_events(events: DataFrame, feed: Feed) -> DataFrame:
 def complete_envelopes(messages: DataFrame, feed: Feed) -> DataFrame:
     """Keep the lines that are JSON objects and give them the keys `timestamp` and `stream` where these are absent.
 
-    The time is `logged_at` and the stream is the feed. Keys that are present stay as they are, even if null, as do
-    keys that the feed does not know. `location`, `timestamp` and `stream` are also returned as columns.
+    The time is `logged_at`, or now if there is no such column, and the stream is the feed. Keys that are present stay
+    as they are, even if null, as do keys that the feed does not know. `location`, `timestamp` and `stream` are also
+    returned as columns.
     """
-    records = (
-        messages.withColumn("value", F.col("value").cast("string"))
-        .withColumn("_members", evaluated_once(object_members("value")))
-        .where("_members IS NOT NULL")
-        .withColumns({"_line": unescaped("value"), "_timestamp": format_instant("logged_at"), "_stream": F.lit(feed.name)})
-    )
-    shown, added = {}, []
-    for key in ("timestamp", "stream"):
-        is_present = f"map_contains_key(_members, '{key}')"
-        shown[key] = f"if({is_present}, {last_member('_members', key)}, _{key})"
-        added.append(f"""if({is_present}, NULL, '"{key}": "' || _{key} || '"')""")
-
-    line = r"btrim(_line, ' \t\r\n')"
-    own_members = f"if(size(_members) = 0, NULL, substr({line}, 2, length({line}) - 2))"
-    completed = f"'{{' || concat_ws(', ', {own_members}, {', '.join(added)}) || '}}'"
-    kept = [name for name in messages.columns if name != "value"]
-    return records.select(*kept, *named(location=last_member("_members", "location"), **shown, value=completed))
+    if "logged_at" not in messages.columns:
+        messages = messages.withColumn("logged_at", F.current_timestamp())
+    texts = messages.withColumn("value", F.expr(r"btrim(string(value), ' \t\r\n')"))
+    records = with_json_object(texts, "_record", "value", "location string, timestamp variant, stream variant")
+    records = records.where("_record IS NOT NULL").withColumn("value", unescaped("value"))
+
+    members = [F.when(~is_empty_object("value"), F.expr("substr(value, 2, length(value) - 2)"))]
+    columns = {"location": F.col("_record.location")}
+    for key, default in {"timestamp": format_instant("logged_at"), "stream": F.lit(feed.name)}.items():
+        written = F.col(f"_record.{key}")
+        members.append(F.when(written.isNull(), F.concat(F.lit(f'"{key}": "'), default, F.lit('"'))))
+        columns[key] = F.when(written.isNull(), default).otherwise(written.cast("string"))
+    columns["value"] = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+    return records.withColumns(columns).drop("_record")
 
 
 def compact_events(events: DataFrame) -> DataFrame:
@@ -116,8 +107,8 @@ def compact_events(events: DataFrame) -> DataFrame:
     content = [name for name in events.columns if name != "seq"]
     return (
         events.groupBy("seq", *content)
-        .agg(*named(copies="count(*)"))
+        .count()
         .groupBy(*content)
-        .agg(*named(seq="min(seq)", deliveries="count(*)", copies="sum(copies)"))
+        .agg(F.min("seq").alias("seq"), F.count("*").alias("deliveries"), F.sum("count").alias("copies"))
         .select(*events.columns, "deliveries", "copies")
     )

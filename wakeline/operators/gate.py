@@ -5,30 +5,31 @@ after having been inside. Points in neither zone keep a sighting alive but decid
 four ticks per sighting, its first and last in each zone, so the gate is an aggregate and not a loop over frames.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.operators.episodes import TRACK_KEY, Summary, episodes, summarize, track_points, with_episode
-from wakeline.operators.ticks import ALONG_CAMERA, with_block
+from wakeline.functions.columns import sums
+from wakeline.operators.episodes import TRACK_KEY, Measure, episodes, of_points, track_points, with_episode
+from wakeline.operators.ticks import ALONG_CAMERA, with_tick_range
+from wakeline.operators.traffic import counter_steps
 from wakeline.operators.zones import classify_zones
-from wakeline.plans.ordered import running_sum
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import CROSSING_COLUMNS, CROSSING_DDL
 
 EVENT_COLUMNS = ["camera_id", "tick", "ts", *CROSSING_COLUMNS]
 EVENT_DDL = f"camera_id string, tick bigint, ts timestamp, {CROSSING_DDL}"
 
-ZONE_VISITS: Summary = {
-    "first_mouth": ("if(zone = 'mouth', tick, NULL)", "min(first_mouth)"),
-    "last_mouth": ("if(zone = 'mouth', tick, NULL)", "max(last_mouth)"),
-    "first_inner": ("if(zone = 'inner', tick, NULL)", "min(first_inner)"),
-    "last_inner": ("if(zone = 'inner', tick, NULL)", "max(last_inner)"),
-    "inner_ts": ("ts", "min_by(inner_ts, first_inner)"),
+ZONE_VISITS = {
+    "first_mouth": Measure("min(if(zone = 'mouth', tick, NULL))", "min(first_mouth)"),
+    "last_mouth": Measure("max(if(zone = 'mouth', tick, NULL))", "max(last_mouth)"),
+    "first_inner": Measure("min(if(zone = 'inner', tick, NULL))", "min(first_inner)"),
+    "last_inner": Measure("max(if(zone = 'inner', tick, NULL))", "max(last_inner)"),
+    "inner_ts": Measure("min_by(ts, if(zone = 'inner', tick, NULL))", "min_by(inner_ts, first_inner)"),
 }
 
 _CAME_IN = "first_mouth < first_inner"
 _WENT_OUT = "last_mouth > last_inner"
+_CHANGES_ZONE = "zone != 'unknown' AND zone != zone_from"
 
 
 def zoned_points(track_boxes: DataFrame, frames: DataFrame, zones: DataFrame) -> DataFrame:
@@ -43,72 +44,76 @@ def sightings(points: DataFrame) -> DataFrame:
 
 def gate_events(seen: DataFrame, *kept: str) -> DataFrame:
     """The enters and exits of sightings, with their `kept` columns. One that is still open gives no exit yet."""
-
-    def event(name: str, tick: str, ts: str, origin: str, goal: str) -> str:
-        return f"struct({tick} AS tick, {ts} AS ts, '{name}' AS event, '{origin}' AS zone_from, '{goal}' AS zone_to)"
-
-    entering = f"if({_CAME_IN}, {event('enter', 'first_inner', 'inner_ts', 'mouth', 'inner')}, NULL)"
-    leaving = f"if({_WENT_OUT}, {event('exit', 'closing_tick', 'closing_ts', 'inner', 'mouth')}, NULL)"
-    return seen.selectExpr(*TRACK_KEY, *kept, f"inline(array({entering}, {leaving}))").where("tick IS NOT NULL")
+    enter = "struct(first_inner AS tick, inner_ts AS ts, 'enter' AS event, 'mouth' AS zone_from, 'inner' AS zone_to)"
+    leave = "struct(closing_tick AS tick, closing_ts AS ts, 'exit' AS event, 'inner' AS zone_from, 'mouth' AS zone_to)"
+    events = F.array(F.when(F.expr(_CAME_IN), F.expr(enter)), F.when(F.expr(_WENT_OUT), F.expr(leave)))
+    return seen.select(*TRACK_KEY, *kept, F.inline(events)).where("tick IS NOT NULL")
 
 
 def with_totals(events: DataFrame) -> DataFrame:
-    """Add each camera's counters as of the end of the event's tick, so that events of one tick agree."""
-    counted = ALONG_CAMERA.apply(
-        materialize(with_block(events)),
-        enter_total=running_sum("int(event = 'enter')"),
-        exit_total=running_sum("int(event = 'exit')"),
-    )
-    return counted.select(*events.columns, *named(enter_total="int(enter_total)", exit_total="int(exit_total)"))
+    """Add each camera's counters as of the end of the event's tick, so that events of one tick agree.
+
+    The events are read twice.
+    """
+    steps = counter_steps()
+    counted = ALONG_CAMERA.running_sums(with_tick_range(events), **steps)
+    return counted.select(*events.columns, *(F.col(name).cast("int") for name in steps))
 
 
 def gate_crossings(points: DataFrame) -> DataFrame:
     """From zoned points to enter and exit events with running totals."""
-    return with_totals(gate_events(sightings(points))).select(*EVENT_COLUMNS)
+    return with_totals(materialize(gate_events(sightings(points)))).select(*EVENT_COLUMNS)
 
 
-def _with_zone_history(points: DataFrame) -> DataFrame:
+def _with_zone_history(points: DataFrame, *kept: str) -> DataFrame:
     """Add the episode's `first_tick`, and `from_tick` and `zone_from` of its previous point in a known zone."""
-    traced = with_episode(points, ["ts", "zone"], mouth_before="zone = 'mouth'", inner_before="zone = 'inner'")
-    from_tick = "greatest(mouth_before, inner_before)"
-    zone_from = f"CASE {from_tick} WHEN mouth_before THEN 'mouth' WHEN inner_before THEN 'inner' END"
-    return traced.select("*", *named(from_tick=from_tick, zone_from=zone_from))
-
-
-_CHANGES_ZONE = "zone != 'unknown' AND zone != zone_from"
+    zone = F.col("zone")
+    zone_from = F.expr("CASE from_tick WHEN mouth_before THEN 'mouth' WHEN inner_before THEN 'inner' END")
+    return (
+        with_episode(points, ["zone", *kept], mouth_before=zone == "mouth", inner_before=zone == "inner")
+        .withColumn("from_tick", F.greatest("mouth_before", "inner_before"))
+        .withColumn("zone_from", zone_from)
+    )
 
 
 def zone_transitions(points: DataFrame) -> DataFrame:
     """Every move between the mouth and the inner basin within an episode."""
-    moves = _with_zone_history(points).where(_CHANGES_ZONE)
-    return moves.select(*TRACK_KEY, "tick", "ts", "first_tick", "from_tick", "zone_from", *named(zone_to="zone"))
+    moves = _with_zone_history(points, "ts").where(_CHANGES_ZONE)
+    return moves.selectExpr(*TRACK_KEY, "tick", "ts", "first_tick", "from_tick", "zone_from", "zone AS zone_to")
 
 
 def track_phases(points: DataFrame) -> DataFrame:
     """The `phase` at each point in a known zone: `approaching`, `inside` or `leaving`."""
-    phase = "CASE WHEN zone = 'inner' THEN 'inside' WHEN inner_before IS NULL THEN 'approaching' ELSE 'leaving' END"
+    in_mouth = F.when(F.isnull("inner_before"), "approaching").otherwise("leaving")
+    phase = F.when(F.col("zone") == "inner", "inside").otherwise(in_mouth)
     known = _with_zone_history(points).where("zone != 'unknown'")
-    return known.select(*TRACK_KEY, "tick", "first_tick", "zone", *named(phase=phase))
+    return known.select(*TRACK_KEY, "tick", "first_tick", "zone", phase.alias("phase"))
+
+
+def _outcome() -> Column:
+    came_in, went_out = F.expr(_CAME_IN), F.expr(_WENT_OUT)
+    return (
+        F.when(F.isnull("first_inner") & F.isnull("first_mouth"), "unzoned")
+        .when(F.isnull("first_inner"), "passed_by")
+        .when(F.isnull("first_mouth"), "stayed_inside")
+        .when(came_in & went_out, "round_trip")
+        .when(came_in, "arrived")
+        .when(went_out, "left")
+        .otherwise("turned_back")
+    )
 
 
 def passage_outcomes(points: DataFrame) -> DataFrame:
     """Per camera, how many episodes ended in which way, open ones included."""
-    changes = {"zone_changes": (f"if({_CHANGES_ZONE}, 1L, 0L)", "sum(zone_changes)")}
-    traced = _with_zone_history(points).withColumnRenamed("first_tick", "episode")
-    outcome = f"""
-        CASE WHEN first_inner IS NULL THEN if(first_mouth IS NULL, 'unzoned', 'passed_by')
-             WHEN first_mouth IS NULL THEN 'stayed_inside'
-             WHEN {_CAME_IN} THEN if({_WENT_OUT}, 'round_trip', 'arrived')
-             ELSE if({_WENT_OUT}, 'left', 'turned_back') END"""
     return (
-        summarize(traced, [*TRACK_KEY, "episode"], ZONE_VISITS | changes)
-        .groupBy("camera_id", F.expr(outcome).alias("outcome"))
+        _with_zone_history(points, "ts", "next_tick")
+        .groupBy(*TRACK_KEY, "first_tick")
         .agg(
-            *named(
-                episodes="count(*)",
-                open_episodes="count_if(closing_tick IS NULL)",
-                points="sum(points)",
-                zone_changes="sum(zone_changes)",
-            )
+            *of_points(ZONE_VISITS),
+            F.count_if(F.isnull("next_tick")).alias("open_episodes"),
+            F.count("*").alias("points"),
+            F.count_if(F.expr(_CHANGES_ZONE)).alias("zone_changes"),
         )
+        .groupBy("camera_id", _outcome().alias("outcome"))
+        .agg(F.count("*").alias("episodes"), *sums("open_episodes", "points", "zone_changes"))
     )

@@ -1,109 +1,124 @@
 """Operators that walk through each location's ship events in time order.
 
-None of them sorts a whole location in one task: they use sliced windows or fixed time slots.
+None of them sorts a whole location in one task: events are ordered within an hour or a short slot, and only one row
+per hour or slot is ordered along the location.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import HOUR, MINUTE, SECOND, period_number
+from wakeline.functions.columns import sums
+from wakeline.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, period_number, utc_hour
 from wakeline.operators.events import placed
-from wakeline.operators.traffic import DIRECTION_COUNTS, crossings
-from wakeline.plans.ordered import ROWS_PER_SLICE, SlicedWindow, following, previous, running_sum, slice_by_time
+from wakeline.operators.traffic import HOUR_KEY, crossings, direction_counts, counter_steps
+from wakeline.plans.ordered import SlicedWindow
+from wakeline.plans.scratch import materialize
 
 CROSSING_KEY = ["location", "ts", "event", "track_id"]
 
 
-def running_occupancy(events: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def distinct_crossings(events: DataFrame) -> DataFrame:
+    """Each crossing once, however often it was stored or re-sent."""
+    return crossings(events).select(*CROSSING_KEY).distinct()
+
+
+def running_occupancy(events: DataFrame) -> DataFrame:
     """Rebuild the counters and occupancy at every instant with a crossing, counting re-sent events once."""
-    instants = (
-        slice_by_time(crossings(events).select(*CROSSING_KEY), ["location"], rows_per_slice)
-        .distinct()
-        .groupBy("location", "slice", "ts")
-        .agg(*named(**DIRECTION_COUNTS))
-    )
-    totals = SlicedWindow(["location"], ["ts"]).apply(
-        instants, enter_total=running_sum("enters"), exit_total=running_sum("exits")
+    totals = counter_steps()
+    return (
+        SlicedWindow(["location"], "hour", ["ts"])
+        .running_sums(distinct_crossings(events).withColumn("hour", utc_hour()), **totals)
+        .groupBy(*HOUR_KEY, "ts", *totals)
+        .agg(*direction_counts())
+        .selectExpr("location", "ts", "enters", "exits", *totals, "enter_total - exit_total AS occupancy")
     )
-    return totals.drop("slice").withColumn("occupancy", F.expr("enter_total - exit_total"))
 
 
-def counter_runs(events: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def _is_restart(before: Column, after: Column) -> Column:
+    """1 if either counter of a struct has fallen, else 0."""
+    has_fallen = (after["enter_total"] < before["enter_total"]) | (after["exit_total"] < before["exit_total"])
+    return F.when(has_fallen, 1).otherwise(0)
+
+
+def _run_aggregates() -> list[Column]:
+    greatest = (F.max(name).alias(name) for name in ("enter_total", "exit_total"))
+    return [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *sums("records"), *greatest]
+
+
+def counter_runs(events: DataFrame) -> DataFrame:
     """Split each location's history wherever a counter falls, which marks a gate restart.
 
     One row per run. `unseen` is how many events the counters report beyond the records that arrived.
     """
-    in_order = SlicedWindow(["location"], ["ts", "enter_total", "exit_total"])
-    counted = placed(events).dropna(subset=["enter_total", "exit_total"])
-    # Records that tie in the order have equal counters, so they always share a run and can be one row.
-    states = (
-        slice_by_time(counted.select(*CROSSING_KEY, "enter_total", "exit_total"), ["location"], rows_per_slice)
+    in_order = SlicedWindow(["location"], "hour", ["ts", "enter_total", "exit_total"])
+    counters = F.struct("enter_total", "exit_total")
+    lowest = F.expr("struct(min(enter_total) AS enter_total, min(exit_total) AS exit_total) AS opening")
+    pieces = (
+        placed(events)
+        .where("enter_total IS NOT NULL AND exit_total IS NOT NULL")
+        .select(*CROSSING_KEY, "enter_total", "exit_total")
         .distinct()
-        .groupBy("location", "slice", *in_order.order)
-        .agg(*named(records="count(*)"))
+        .withColumns({"hour": utc_hour(), "first_ts": F.col("ts"), "last_ts": F.col("ts"), "records": F.lit(1)})
+        .withColumn("restart", _is_restart(F.lag(counters).over(in_order.rows), counters))
+        .withColumn("piece_no", F.sum("restart").over(in_order.rows))
+        .groupBy(*HOUR_KEY, "piece_no")
+        .agg(*_run_aggregates(), lowest)
     )
-    compared = in_order.apply(states, before=previous("struct(enter_total, exit_total)"))
-    continues = "enter_total >= before.enter_total AND exit_total >= before.exit_total"
-    numbered = in_order.apply(compared, run_no=running_sum(f"if({continues}, 0, 1)"))
-    runs = numbered.groupBy("location", "run_no").agg(
-        *named(
-            first_ts="min(ts)",
-            last_ts="max(ts)",
-            records="sum(records)",
-            enter_total="max(enter_total)",
-            exit_total="max(exit_total)",
+    pieces = materialize(pieces)
+    restarts_so_far = F.sum(F.expr("restart + last_piece_no")).over(in_order.slices)
+    hours = (
+        pieces.groupBy(*HOUR_KEY)
+        .agg(
+            F.min_by("opening", "piece_no").alias("opening"),
+            F.max_by(counters, "piece_no").alias("closing"),
+            F.max("piece_no").alias("last_piece_no"),
         )
+        .withColumn("restart", _is_restart(F.lag("closing").over(in_order.slices), F.col("opening")))
+        .select(*HOUR_KEY, (restarts_so_far - F.col("last_piece_no") + 1).alias("first_run_no"))
     )
-    return runs.select(
-        "*", *named(occupancy="bigint(enter_total) - exit_total", unseen="bigint(enter_total) + exit_total - records")
+    return (
+        pieces.join(hours, HOUR_KEY)
+        .groupBy("location", F.expr("first_run_no + piece_no AS run_no"))
+        .agg(*_run_aggregates())
+        .withColumn("occupancy", F.expr("bigint(enter_total) - exit_total"))
+        .withColumn("unseen", F.expr("bigint(enter_total) + exit_total - records"))
     )
 
 
-def round_trips(events: DataFrame, max_stay: int = HOUR, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Pair each enter with an exit of the same track that directly follows it within `max_stay` microseconds."""
-    track = ["location", "track_id"]
-    tracked = crossings(events).where("track_id IS NOT NULL").select(*CROSSING_KEY)
-    # A step orders a track's events in one number: twice the time, plus one for an exit.
-    steps = (
-        slice_by_time(tracked, track, rows_per_slice)
-        .select(*track, "slice", *named(step="unix_micros(ts) * 2 + int(event = 'exit')"))
-        .distinct()
-    )
-    entered, exited = "shiftright(step, 1)", "shiftright(next_step, 1)"
+def round_trips(events: DataFrame, max_stay: timedelta = HOUR, slice_length: timedelta = 3 * HOUR) -> DataFrame:
+    """Pair each enter with an exit of the same track that directly follows it within `max_stay`.
+
+    A track's history is cut into slices of `slice_length`, each of which also sees the `max_stay` that follows it.
+    """
+    own_slice = period_number(slice_length)
+    in_time = Window.partitionBy("track_id", "slice", "location").orderBy("ts", "event")
+    exited_at = F.lead(F.when(F.col("event") == "exit", F.col("ts"))).over(in_time)
+    stay = micros_between("ts", "exited_at")
     return (
-        SlicedWindow(track, ["step"])
-        .apply(steps, next_step=following("step"))
-        .where(f"step & 1 = 0 AND next_step & 1 = 1 AND {exited} - {entered} <= {max_stay}")
-        .select(
-            *track,
-            *named(
-                entered_at=f"timestamp_micros({entered})",
-                exited_at=f"timestamp_micros({exited})",
-                stay_seconds=f"({exited} - {entered}) / {SECOND}",
-            ),
-        )
+        distinct_crossings(events.where("track_id IS NOT NULL"))
+        .withColumn("slice", F.explode(F.sequence(period_number(slice_length, shift=-max_stay), own_slice)))
+        .withColumn("exited_at", exited_at)
+        .where((F.col("event") == "enter") & (F.col("slice") == own_slice) & (stay <= micros(max_stay)))
+        .withColumn("stay_seconds", stay / micros(SECOND))
+        .selectExpr("location", "track_id", "ts AS entered_at", "exited_at", "stay_seconds")
     )
 
 
-def traffic_bursts(events: DataFrame, max_pause: int = 10 * MINUTE) -> DataFrame:
-    """Group each location's crossings into spells without a pause of more than `max_pause` microseconds.
+def traffic_bursts(events: DataFrame, max_pause: timedelta = 10 * MINUTE) -> DataFrame:
+    """Group each location's crossings into spells without a pause of more than `max_pause`.
 
     Crossings within one slot of that length always share a burst, so only one row per slot is put in order.
     """
-    slots = (
-        crossings(events)
-        .select(*CROSSING_KEY)
-        .distinct()
-        .groupBy("location", period_number(max_pause).alias("slot"))
-        .agg(*named(first_ts="min(ts)", last_ts="max(ts)", **DIRECTION_COUNTS))
-    )
     in_time = Window.partitionBy("location").orderBy("slot")
-    pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_time))
     return (
-        slots.withColumn("starts", pause > max_pause)
+        distinct_crossings(events)
+        .groupBy("location", period_number(max_pause).alias("slot"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *direction_counts())
+        .withColumn("starts", micros_between(F.lag("last_ts").over(in_time), "first_ts") > micros(max_pause))
         .withColumn("burst", F.count_if("starts").over(in_time))
         .groupBy("location", "burst")
-        .agg(*named(first_ts="min(first_ts)", last_ts="max(last_ts)", enters="sum(enters)", exits="sum(exits)"))
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *sums("enters", "exits"))
         .drop("burst")
     )

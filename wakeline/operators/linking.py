@@ -1,65 +1,71 @@
 """Tracking by overlap: linking the boxes of successive frames into tracks, and tracks into gate sightings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import double_literal, named
 from wakeline.functions.geometry import CORNERS, intersection_over_union
-from wakeline.operators.episodes import summarize
+from wakeline.operators.episodes import SPAN, at_last_point, of_points
 from wakeline.operators.gate import ZONE_VISITS
-from wakeline.operators.ticks import FRAME_COLUMNS, FRAME_KEY, in_good_frames, with_block, with_feet
+from wakeline.operators.ticks import FRAME_KEY, in_good_frames, with_feet, with_tick_range
 from wakeline.operators.zones import classify_zones
 from wakeline.plans.graphs import resolve_chains
 from wakeline.plans.grid import with_overlapping
 from wakeline.plans.joins import first_choices
-from wakeline.plans.ordered import SlicedWindow, running_sum
+from wakeline.plans.ordered import SlicedWindow
 from wakeline.plans.scratch import materialize
 
-BOX_KEY = ["det_id", "camera_id"]
+BLOCK_KEY = ["camera_id", "block"]
 
-# What a tracked box keeps of its frame: enough to place it in a zone and to close its track.
-FRAME_CONTEXT = [*FRAME_COLUMNS, "block", "next_tick", "next_ts"]
+# All that `link_tracks` needs to know about a frame.
+LINKING_COLUMNS = [*FRAME_KEY, "error", "next_tick", "block"]
 
 
 def name_tracks(boxes: DataFrame) -> DataFrame:
-    """Replace `parent_det_id` by `first_det_id`, the id of the track's earliest box, and the box's `point_no`."""
-    chains = resolve_chains(boxes, ["camera_id"], ["det_id"], "block", "tick")
-    own = [name for name in boxes.columns if name != "parent_det_id"]
-    return chains.select(*own, *named(first_det_id="root_det_id", point_no="depth + 1"))
+    """Replace each box's `parent` by `first_det_id`, the id of its track's earliest box, and its `point_no`."""
+    chains = resolve_chains(boxes.withColumnRenamed("det_id", "node"), BLOCK_KEY, ["tick"])
+    named = chains.withColumnsRenamed({"node": "det_id", "root": "first_det_id"})
+    return named.withColumn("point_no", F.col("depth") + 1).drop("depth")
 
 
 def link_tracks(boxes: DataFrame, frames: DataFrame, min_iou: float = 0.2) -> DataFrame:
     """Link boxes of successive frames that overlap each other best, by at least `min_iou`, into tracks.
 
-    `frames` comes from `sequence_frames`. A failed or empty frame ends all tracks of its camera.
+    `frames` comes from `sequence_frames`, and the boxes take on its columns. A failed or empty frame ends all tracks
+    of its camera.
     """
-    framed = materialize(in_good_frames(boxes.drop("score"), frames.select(*FRAME_CONTEXT)))
-    moved_on = framed.select(*BOX_KEY, *CORNERS, *named(tick="next_tick"))
+    framed = materialize(in_good_frames(boxes.drop("score"), frames.drop("frame_index", "at_border")))
+    moved_on = framed.selectExpr("det_id", "camera_id", *CORNERS, "next_tick AS tick")
     overlap = intersection_over_union("a", "b")
-    candidates = with_overlapping(framed, moved_on, FRAME_KEY, f"{overlap} >= {double_literal(min_iou)}").select(
+    candidates = with_overlapping(framed, moved_on, FRAME_KEY, overlap >= min_iou).select(
         *(f"a.{name}" for name in framed.columns),
-        *named(parent_det_id="b.det_id", overlap=f"if(b.det_id IS NULL, 0D, {overlap})"),
+        F.col("b.det_id").alias("parent"),
+        F.when(F.isnotnull("b.det_id"), overlap).alias("overlap"),
     )
     # Rivals for a box share a frame, so one shuffle by block serves both rankings and the naming of the tracks.
     choices = first_choices(
-        candidates.repartition("camera_id", "block"),
-        own_key=[*BOX_KEY, "block"],
-        own_order=[F.desc("overlap"), "parent_det_id"],
-        partner_key=["parent_det_id", "camera_id", "block"],
+        candidates.repartition(*BLOCK_KEY),
+        own_key=["det_id", *BLOCK_KEY],
+        own_order=[F.desc_nulls_last("overlap"), "parent"],
+        partner_key=["parent", *BLOCK_KEY],
         partner_order=[F.desc("overlap"), "det_id"],
     )
-    return name_tracks(choices.select(*framed.columns, *named(parent_det_id="if(is_mutual, parent_det_id, NULL)")))
+    return name_tracks(choices.selectExpr(*framed.columns, "if(is_mutual, parent, NULL) AS parent"))
 
 
 def track_sightings(tracked: DataFrame, zones: DataFrame, enlarge: bool = False) -> DataFrame:
-    """One gate sighting per track, keyed by `first_det_id`. For `enlarge`, see `with_feet`."""
-    points = classify_zones(with_feet(tracked, enlarge=enlarge), zones)
-    last_box = {"last_det_id": ("det_id", "max_by(last_det_id, last_tick)")}
-    return summarize(points, ["camera_id", "first_det_id"], ZONE_VISITS | last_box)
+    """One gate sighting per track, keyed by `first_det_id`, with its last box. For `enlarge`, see `with_feet`."""
+    in_frame_pixels = tracked.withColumns({f"frame_{name}": F.col(name) for name in CORNERS})
+    points = classify_zones(with_feet(in_frame_pixels, enlarge=enlarge), zones)
+    last_box = at_last_point(det_id="det_id", width="width", **{name: f"frame_{name}" for name in CORNERS})
+    return points.groupBy("camera_id", "first_det_id").agg(*of_points(SPAN | ZONE_VISITS | last_box))
 
 
-def number_tracks(sightings: DataFrame, counts: str = "true") -> DataFrame:
-    """Add `track_id`: how many of the camera's tracks for which `counts` holds have begun up to this one."""
-    in_order = SlicedWindow(["camera_id"], ["first_tick", "first_det_id"], "block")
-    numbered = in_order.apply(materialize(with_block(sightings, "first_tick")), track_id=running_sum(f"int({counts})"))
-    return numbered.select(*sightings.columns, *named(track_id="int(track_id)"))
+def number_tracks(seen: DataFrame, counts: Column | None = None) -> DataFrame:
+    """Add `track_id`: how many of the camera's sightings, or of those that `counts` picks, began up to this one.
+
+    The sightings are read twice.
+    """
+    step = F.lit(1) if counts is None else counts.cast("int")
+    in_order = SlicedWindow(["camera_id"], "tick_range", ["first_tick", "first_det_id"])
+    numbered = in_order.running_sums(with_tick_range(seen, "first_tick"), track_id=step)
+    return numbered.select(*seen.columns, F.col("track_id").cast("int"))

@@ -9,22 +9,23 @@ A stretch first replays the end of the previous one to learn the speeds there, a
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wakeline.functions.columns import named
-from wakeline.functions.geometry import CORNERS, HAS_AREA
-from wakeline.functions.times import SECOND
+from wakeline.functions.columns import floor_div
+from wakeline.functions.geometry import CORNERS, has_area
 from wakeline.operators.detections import MIN_SCORE, boat_boxes, fuse_boxes
-from wakeline.operators.linking import FRAME_CONTEXT, name_tracks
+from wakeline.operators.linking import name_tracks
 from wakeline.operators.ticks import in_good_frames
+from wakeline.plans.chunks import map_chunks, with_arrays
 from wakeline.plans.scratch import materialize
 
-_FINDINGS = "parent_det_id long, missed_frames int, speed_x double, speed_y double, joins_stretch boolean, is_tail boolean"
+_FINDINGS = "parent long, missed_frames int, speed_x double, speed_y double, joins_stretch boolean, is_tail boolean"
+_MAX_PIXEL = 2.0**31
 
 
 @dataclass(frozen=True)
@@ -39,96 +40,145 @@ class TrackerSettings:
     max_missed_seconds: float = 10.0
     position_gain: float = 0.7
     speed_gain: float = 0.2
-    stretch_frames: int = 2048
-    replayed_frames: int = 64
+    stretch_frames: int = 1024
+    replayed_frames: int = 48
 
     def __post_init__(self) -> None:
         if not self.max_missed_frames < self.replayed_frames <= self.stretch_frames:
             raise ValueError("Need max_missed_frames < replayed_frames <= stretch_frames")
 
 
+DEFAULT_TRACKER = TrackerSettings()
+
+
 def _overlaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Intersection over union of every box in `a` with every box in `b`."""
-    sides = np.maximum(np.minimum(a[:, None, 2:], b[:, 2:]) - np.maximum(a[:, None, :2], b[:, :2]), 0)
-    shared = sides[..., 0] * sides[..., 1]
-    area_a, area_b = ((box[:, 2] - box[:, 0]) * (box[:, 3] - box[:, 1]) for box in (a, b))
-    return shared / (area_a[:, None] + area_b - shared)
-
-
-def _assign(overlap: np.ndarray, is_faint: np.ndarray, settings: TrackerSettings) -> dict[int, int]:
-    """Give each detection (column) at most one track (row): confident ones first, then by falling overlap."""
-    tracks, boxes = np.nonzero(overlap >= np.where(is_faint, settings.faint_iou, settings.confident_iou))
-    order = np.lexsort((-overlap[tracks, boxes], is_faint[boxes]))
-    track_of, taken = {}, set()
-    for track, box in zip(tracks[order].tolist(), boxes[order].tolist()):
-        if box not in track_of and track not in taken:
-            track_of[box] = track
-            taken.add(track)
-    return track_of
-
-
-def _track_stretch(stretch: pa.Table, settings: TrackerSettings) -> pa.Table:
-    """Run the tracker over one stretch. A live track is just the row of its latest box, where its state is kept."""
-    stretch = stretch.sort_by([("frame_index", "ascending"), ("det_id", "ascending")])
-    frame, replayed = stretch["frame_index"].to_numpy(), stretch["replayed"].to_numpy()
-    micros = stretch["ts"].cast(pa.int64()).to_numpy()
-    is_faint = stretch["score"].to_numpy() < settings.confident_score
-    estimate = np.column_stack([stretch[name].to_numpy() for name in CORNERS]).astype(float)
-    speed, steps, parent = np.zeros_like(estimate), np.zeros(len(frame), int), np.full(len(frame), -1)
-
-    live = np.empty(0, int)
-    for rows in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(frame)) + 1):
-        elapsed = (micros[rows[0]] - micros[live]) / SECOND
-        recent = (frame[rows[0]] - frame[live] - 1 <= settings.max_missed_frames) & (elapsed <= settings.max_missed_seconds)
-        live, elapsed = live[recent], np.maximum(elapsed[recent, None], 0)
-        predicted = estimate[live] + speed[live] * elapsed
-        track_of = _assign(_overlaps(predicted, estimate[rows]), is_faint[rows], settings)
-
-        matched, tracks = rows[list(track_of)], list(track_of.values())
-        error = estimate[matched] - predicted[tracks]
-        centre_error = (error + error[:, [2, 3, 0, 1]]) / 2
-        parent[matched] = live[tracks]
-        steps[matched] = steps[live[tracks]] + 1
+    """Intersection over union of two arrays of boxes, row by row."""
+    shared = np.maximum(np.minimum(a[:, 2:], b[:, 2:]) - np.maximum(a[:, :2], b[:, :2]), 0).prod(axis=1)
+    return shared / ((a[:, 2:] - a[:, :2]).prod(axis=1) + (b[:, 2:] - b[:, :2]).prod(axis=1) - shared)
+
+
+def _assign(tracks: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """Which of the pairs, given best first, a greedy one-to-one assignment takes."""
+    taken, undecided = np.zeros(len(tracks), bool), np.arange(len(tracks))
+    while len(undecided):
+        firsts = (np.unique(side[undecided], return_index=True)[1] for side in (tracks, boxes))
+        taken[undecided[np.intersect1d(*firsts, assume_unique=True)]] = True
+        undecided = undecided[~np.isin(tracks[undecided], tracks[taken]) & ~np.isin(boxes[undecided], boxes[taken])]
+    return taken
+
+
+class _Tracker:
+    """Tracks all stretches of a chunk side by side: first their first frames, then their second, and so on.
+
+    A track is known by the row of its latest box, which holds its filtered position and speed.
+    """
+
+    def __init__(self, chunk: pa.Table, settings: TrackerSettings) -> None:
+        self.settings = settings
+        camera = chunk["camera_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        self.stretch = np.cumsum(np.r_[False, (np.diff(camera) != 0) | (np.diff(chunk["stretch"].to_numpy()) != 0)])
+        self.frame = chunk["frame_index"].to_numpy()
+        self.micros = chunk["ts"].cast(pa.int64()).to_numpy()
+        self.is_faint = chunk["score"].to_numpy() < settings.confident_score
+        self.position = np.column_stack([chunk[name].to_numpy() for name in CORNERS]).astype(float)
+        self.speed = np.zeros((len(chunk), 2))
+        self.age = np.zeros(len(chunk), int)
+        self.parent = np.full(len(chunk), -1)
+
+    def _place(self, rows: np.ndarray, boxes: np.ndarray, shift: np.ndarray | float = 0) -> np.ndarray:
+        """A number that sorts boxes by the stretch of their row, then from left to right."""
+        centre = np.clip((boxes[:, 0] + boxes[:, 2]) / 2 + shift, -_MAX_PIXEL, _MAX_PIXEL)
+        return self.stretch[rows] * 4 * _MAX_PIXEL + centre
+
+    def run(self) -> None:
+        rows = np.arange(len(self.frame))
+        step = self.frame - self.frame[np.searchsorted(self.stretch, self.stretch)]
+        rows = np.lexsort((self._place(rows, self.position), step))
+        live = np.empty(0, int)
+        for boxes in np.split(rows, np.flatnonzero(np.diff(step[rows])) + 1):
+            live = live[step[boxes[0]] - step[live] - 1 <= self.settings.max_missed_frames]
+            missed = np.delete(live, self._continue(live, boxes))
+            live = np.concatenate([missed, boxes[(self.parent[boxes] >= 0) | ~self.is_faint[boxes]]])
+
+    def _neighbours(self, live: np.ndarray, predicted: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a position in `live` and a box that lies near enough along x to overlap its prediction well."""
+        reach = (predicted[:, 2] - predicted[:, 0]) / (2 * min(self.settings.confident_iou, self.settings.faint_iou))
+        places = self._place(boxes, self.position[boxes])
+        first, end = (np.searchsorted(places, self._place(live, predicted, side * reach)) for side in (-1, 1))
+        tracks = np.repeat(np.arange(len(live)), end - first)
+        return tracks, boxes[first[tracks] + np.arange(len(tracks)) - np.searchsorted(tracks, tracks)]
+
+    def _continue(self, live: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """Assign one frame of each stretch to the live tracks. Returns the positions in `live` that got a box."""
+        settings = self.settings
+        same_frame = boxes[np.searchsorted(self.stretch[boxes], self.stretch[live]).clip(max=len(boxes) - 1)]
+        seconds = np.maximum(self.micros[same_frame] - self.micros[live], 0)[:, None] / 1e6
+        predicted = self.position[live] + np.tile(self.speed[live] * seconds, 2)
+
+        tracks, boxes = self._neighbours(live, predicted, boxes)
+        overlap = _overlaps(predicted[tracks], self.position[boxes])
+        fits = overlap >= np.where(self.is_faint[boxes], settings.faint_iou, settings.confident_iou)
+        fits &= seconds[tracks, 0] <= settings.max_missed_seconds
+        pairs = np.lexsort((boxes, live[tracks], -overlap, self.is_faint[boxes], ~fits))[: fits.sum()]
+        pairs = pairs[_assign(tracks[pairs], boxes[pairs])]
+
+        tracks, boxes = tracks[pairs], boxes[pairs]
+        self._correct(live[tracks], boxes, predicted[tracks], seconds[tracks])
+        return tracks
+
+    def _correct(self, tracks: np.ndarray, boxes: np.ndarray, predicted: np.ndarray, seconds: np.ndarray) -> None:
+        """Move each track on to its box, blending the prediction with what was seen."""
+        error = self.position[boxes] - predicted
+        speed_error = (error[:, :2] + error[:, 2:]) / 2 / np.where(seconds > 0, seconds, np.inf)
+        self.parent[boxes], self.age[boxes] = tracks, self.age[tracks] + 1
         # A young track has no speed to trust yet, so it averages its first measurements.
-        gain = np.maximum(1 / steps[matched, None], settings.speed_gain)
-        speed[matched] = speed[live[tracks]] + gain * centre_error / np.where(elapsed > 0, elapsed, np.inf)[tracks]
-        estimate[matched] = predicted[tracks] + settings.position_gain * error
-        live = np.concatenate([np.delete(live, tracks), rows[(parent[rows] >= 0) | ~is_faint[rows]]])
-
-    linked = parent >= 0
-    findings = {
-        "parent_det_id": stretch["det_id"].take(pa.array(parent, mask=~linked)),
-        "missed_frames": np.where(linked, frame - frame[parent] - 1, 0).astype(np.int32),
-        "speed_x": speed[:, 0],
-        "speed_y": speed[:, 1],
-        "joins_stretch": linked & replayed[parent],
-        "is_tail": ~np.isin(np.arange(len(frame)), parent),
-    }
-    result = pa.table(dict(zip(stretch.column_names, stretch.columns)) | findings)
-    return result.filter(~replayed & (linked | ~is_faint))
-
-
-def motion_tracks(detections: DataFrame, frames: DataFrame, settings: TrackerSettings = TrackerSettings()) -> DataFrame:
+        gain = np.maximum(1 / self.age[boxes, None], self.settings.speed_gain)
+        self.speed[boxes] = self.speed[tracks] + gain * speed_error
+        self.position[boxes] = predicted + self.settings.position_gain * error
+
+
+def _track_chunk(chunk: pa.Table, settings: TrackerSettings) -> pa.Table:
+    tracker = _Tracker(chunk, settings)
+    tracker.run()
+    parent, is_linked, replayed = tracker.parent, tracker.parent >= 0, chunk["replayed"].to_numpy()
+    tracked = with_arrays(
+        chunk,
+        parent=chunk["det_id"].take(pa.array(parent, mask=~is_linked)),
+        missed_frames=np.where(is_linked, tracker.frame - tracker.frame[parent] - 1, 0).astype(np.int32),
+        speed_x=tracker.speed[:, 0],
+        speed_y=tracker.speed[:, 1],
+        joins_stretch=is_linked & replayed[parent],
+        is_tail=~np.isin(np.arange(len(chunk)), parent),
+    )
+    return tracked.filter(~replayed & (is_linked | ~tracker.is_faint))
+
+
+def motion_tracks(detections: DataFrame, frames: DataFrame, settings: TrackerSettings = DEFAULT_TRACKER) -> DataFrame:
     """Fuse raw tile detections and track them; `frames` comes from `sequence_frames`.
 
     Returns every confident box and the faint ones that continue a track, with `first_det_id` and `point_no`, the
     `missed_frames` bridged to reach the box, and the estimated speed in pixels per second.
     """
-    boxes = fuse_boxes(boat_boxes(detections, settings.faint_score).where(HAS_AREA)).drop("boxes")
-    own = f"frame_index div {settings.stretch_frames}"
-    upcoming = f"(frame_index + {settings.replayed_frames}) div {settings.stretch_frames}"
+    boxes = fuse_boxes(boat_boxes(detections, settings.faint_score).where(has_area())).drop("boxes")
+    own = floor_div(F.col("frame_index"), settings.stretch_frames)
+    upcoming = floor_div(F.col("frame_index") + settings.replayed_frames, settings.stretch_frames)
     stretches = (
-        in_good_frames(boxes, frames.select(*FRAME_CONTEXT, "frame_index"))
-        .withColumn("stretch", F.expr(f"explode(sequence({own}, {upcoming}))"))
-        .withColumn("replayed", F.expr(f"stretch != {own}"))
+        in_good_frames(boxes, frames.drop("at_border"))
+        .withColumn("stretch", F.explode(F.sequence(own, upcoming)))
+        .withColumn("replayed", F.col("stretch") != own)
     )
-    schema = StructType([*stretches.schema.toNullable(), *StructType.fromDDL(_FINDINGS)])
-    tracked = stretches.groupBy("camera_id", "stretch").applyInArrow(lambda rows: _track_stretch(rows, settings), schema)
+    track = partial(_track_chunk, settings=settings)
+    order = ["camera_id", "stretch", "frame_index", "det_id"]
+    tracked = map_chunks(stretches, ["camera_id", "stretch"], order, track, _FINDINGS, split_groups=False)
     tracked = materialize(tracked.drop("stretch", "replayed", "frame_index"))
 
     # Two stretches can disagree about the frames they share. A link between them holds only if the earlier
     # stretch also ended a track at that box, so a track never forks.
-    tails = tracked.where("is_tail").select("camera_id", *named(parent_det_id="det_id", confirmed="det_id"))
-    joining = tracked.where("joins_stretch").join(tails, ["camera_id", "parent_det_id"], "left")
-    joining = joining.drop("parent_det_id").withColumnRenamed("confirmed", "parent_det_id")
+    tails = tracked.where("is_tail").selectExpr("det_id AS parent", "det_id AS confirmed")
+    joining = (
+        tracked.where("joins_stretch")
+        .join(tails, "parent", "left")
+        .withColumns({"parent": F.col("confirmed"), "missed_frames": F.expr("if(confirmed IS NULL, 0, missed_frames)")})
+        .drop("confirmed")
+    )
     return name_tracks(tracked.where("NOT joins_stretch").unionByName(joining).drop("joins_stretch", "is_tail"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import SECOND, floor_div
+from wakeline.functions.columns import floor_div
+from wakeline.functions.times import SECOND, micros
 from wakeline.plans.scratch import materialize
 
 CHANNELS = 3
@@ -49,17 +49,20 @@ class Tiling:
             yield x, y, picture[y : y + self.size, x : x + self.size]
 
 
+DEFAULT_TILING = Tiling()
+
+
 def valid_frames(frames: DataFrame) -> DataFrame:
     """Drop frames whose `data` is missing or too short for their size, and cut the padding off the others."""
-    size = f"bigint(width) * height * {CHANNELS}"
-    return frames.where(f"length(data) >= {size}").withColumn("data", F.expr(f"substring(data, 1, int({size}))"))
+    size = F.col("width").cast("double") * F.col("height") * CHANNELS
+    return frames.where(F.length("data") >= size).withColumn("data", F.substring("data", F.lit(1), size.cast("int")))
 
 
 def downsample_frames(frames: DataFrame, per_second: int = FRAMES_PER_SECOND) -> DataFrame:
     """Keep each camera's first valid frame in every 1 / `per_second` of a second; `skipped` counts the others."""
-    slot = F.expr(floor_div(f"unix_micros(ts) * {per_second}", SECOND))
+    slot = floor_div(F.unix_micros("ts") * per_second, micros(SECOND))
     first = F.min_by(F.struct(*frames.columns), F.struct("ts", "frame_no")).alias("frame")
-    slots = valid_frames(frames).groupBy(slot, "camera_id").agg(first, *named(skipped="count(*) - 1"))
+    slots = valid_frames(frames).groupBy(slot, "camera_id").agg(first, (F.count("*") - 1).alias("skipped"))
     return slots.select("frame.*", "skipped")
 
 
@@ -97,7 +100,7 @@ def map_pictures(frames: DataFrame, compute: Callable[[np.ndarray], Iterable[tup
     return valid_frames(frames).mapInArrow(partial(_map_batches, compute=compute, added=to_arrow_schema(added)), schema)
 
 
-def tile_frames(frames: DataFrame, tiling: Tiling = Tiling(), with_pixels: bool = True) -> DataFrame:
+def tile_frames(frames: DataFrame, tiling: Tiling = DEFAULT_TILING, with_pixels: bool = True) -> DataFrame:
     """One row per tile of each valid frame, with its place, size, `byte_sum` and, if wanted, its `pixels`."""
 
     def describe(picture: np.ndarray) -> Iterator[tuple]:
@@ -109,7 +112,7 @@ def tile_frames(frames: DataFrame, tiling: Tiling = Tiling(), with_pixels: bool
     return tiles if with_pixels else tiles.drop("pixels")
 
 
-def detect_objects(frames: DataFrame, detector: Detector, tiling: Tiling = Tiling()) -> DataFrame:
+def detect_objects(frames: DataFrame, detector: Detector, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
     """Apply a detector to every tile. One row per valid frame with `boxes`, `inference_ms` and `error`.
 
     If the detector fails on a tile, its frame gets the error and no boxes; other frames are not affected.
@@ -133,6 +136,8 @@ def detect_objects(frames: DataFrame, detector: Detector, tiling: Tiling = Tilin
 
 def as_camera_tables(detected: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Run `detect_objects` once and present its result as the tables `ticks` and `detections`."""
-    frames = materialize(detected.withColumnRenamed("frame_no", "tick"))
-    boxes = frames.select("camera_id", "tick", F.inline("boxes")).withColumn("det_id", F.monotonically_increasing_id())
-    return frames.drop("boxes"), materialize(boxes)
+    frames = detected.withColumnRenamed("frame_no", "tick")
+    boxes = frames.select("*", F.posexplode_outer("boxes").alias("box_no", "box")).drop("boxes")
+    stored = materialize(boxes.withColumn("det_id", F.monotonically_increasing_id()))
+    ticks = stored.where("box_no IS NULL OR box_no = 0").drop("box_no", "box", "det_id")
+    return ticks, stored.where("box IS NOT NULL").select("det_id", "camera_id", "tick", "box.*")

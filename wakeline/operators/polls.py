@@ -1,60 +1,55 @@
 """From the attempts made at the two weather services to weather events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import evaluated_once, named
-from wakeline.functions.json_lines import object_members, parse_strictly
+from wakeline.functions.json_lines import is_empty_object, json_double, with_json_object
 from wakeline.functions.times import parse_instant
+from wakeline.plans.ordered import earlier
 from wakeline.schemas import CONDITION_COLUMNS, WEATHER, ddl_of
 
 POLL_KEY = ["polled_at", "harbor_id"]
-ENDPOINTS = ("forecast", "marine")
+ENDPOINTS = ["forecast", "marine"]
 
-_CURRENT_FIELDS = {"time": "string", "is_day": "double", **dict.fromkeys(WEATHER.numeric_fields, "double")}
+_CURRENT_KEYS = ("time", "is_day", *WEATHER.numeric_fields)
+
+
+def _answers(attempts: DataFrame) -> DataFrame:
+    """Per poll and endpoint, the attempts up to the first good one, and that one's body."""
+    in_turn = Window.partitionBy(*POLL_KEY, "endpoint").orderBy("attempt")
+    return (
+        with_json_object(attempts.repartition(*POLL_KEY), "object", "body", "reason string")
+        .withColumn("good_body", F.expr("if(status < 400 AND object IS NOT NULL, body, NULL)"))
+        .withColumn("earlier_answers", F.count("good_body").over(earlier(in_turn)))
+        .where("earlier_answers = 0")
+        .groupBy(*POLL_KEY)
+        .pivot("endpoint", ENDPOINTS)
+        .agg(F.count("attempt").alias("attempts"), F.max("good_body").alias("body"))
+    )
 
 
 def poll_outcomes(attempts: DataFrame, harbors: DataFrame) -> DataFrame:
     """One row per poll: its `outcome`, and per endpoint the attempts used and the accepted body.
 
     An endpoint is asked until it answers with a status below 400 and a JSON object. Marine counts only after a
-    forecast with content, and nothing counts for a harbor that is not registered. The harbor's `location` and
-    `timezone` are added for `weather_events`.
+    forecast with content, and nothing counts for a harbor that is not registered. The harbor's `location`,
+    `timezone` and `weather_topic` are added for the steps that follow.
     """
-    members = f"if(status < 400, array_size(map_keys({object_members('body')})), NULL)"
-    judged = attempts.withColumn("members", F.expr(members))
-    findings = {}
-    for endpoint in ENDPOINTS:
-        asked = f"endpoint = '{endpoint}'"
-        findings[endpoint] = f"min(struct(attempt, members, body)) FILTER (WHERE {asked} AND members IS NOT NULL)"
-        findings[f"{endpoint}_tries"] = f"collect_set(attempt) FILTER (WHERE {asked})"
-    registry = harbors.select("harbor_id", *named(location="name"), "timezone")
-    polls = judged.groupBy(*POLL_KEY).agg(*named(**findings)).join(registry, "harbor_id", "left")
-
-    is_asked = {"forecast": "location IS NOT NULL", "marine": "location IS NOT NULL AND forecast.members > 0"}
-    used = {name: f"size(filter({name}_tries, n -> n <= coalesce({name}.attempt, n)))" for name in ENDPOINTS}
-    outcome = """
-        CASE WHEN location IS NULL THEN 'unknown_harbor'
-             WHEN coalesce(forecast.members, 0) = 0 THEN 'forecast_failed'
-             WHEN coalesce(marine.members, 0) = 0 THEN 'forecast_only'
-             ELSE 'complete' END"""
-    return polls.select(
-        "harbor_id",
-        "polled_at",
-        *named(outcome=outcome),
-        *named(**{f"{name}_attempts": f"if({is_asked[name]}, {used[name]}, 0)" for name in ENDPOINTS}),
-        *named(**{f"{name}_body": f"if({is_asked[name]}, {name}.body, NULL)" for name in ENDPOINTS}),
-        "location",
-        "timezone",
+    registry = harbors.selectExpr("harbor_id", "name AS location", "timezone", "weather_topic")
+    is_lacking = {name: F.isnull(f"{name}_body") | is_empty_object(f"{name}_body") for name in ENDPOINTS}
+    outcome = (
+        F.when(F.isnull("location"), "unknown_harbor")
+        .when(is_lacking["forecast"], "forecast_failed")
+        .when(is_lacking["marine"], "forecast_only")
+        .otherwise("complete")
     )
-
-
-def _with_current(polls: DataFrame, endpoint: str) -> DataFrame:
-    """Add an answer's `current` object twice: typed, and as a map that tells absent keys from null ones."""
-    for column, kind in {endpoint: f"struct<{ddl_of(_CURRENT_FIELDS)}>", f"{endpoint}_keys": "map<string,string>"}.items():
-        current = parse_strictly(f"{endpoint}_body", f"current {kind}") + ".current"
-        polls = polls.withColumn(column, evaluated_once(current))
-    return polls
+    is_asked = {"forecast": F.isnotnull("location"), "marine": F.isnotnull("location") & ~is_lacking["forecast"]}
+    used, accepted = [], []
+    for name, asked in is_asked.items():
+        used.append(F.when(asked, F.col(f"{name}_attempts")).otherwise(0).cast("int").alias(f"{name}_attempts"))
+        accepted.append(F.when(asked, F.col(f"{name}_body")).alias(f"{name}_body"))
+    polls = _answers(attempts).join(registry, "harbor_id", "left")
+    return polls.select("harbor_id", "polled_at", outcome.alias("outcome"), *used, *accepted, *registry.columns[1:])
 
 
 def weather_events(polls: DataFrame) -> DataFrame:
@@ -63,18 +58,21 @@ def weather_events(polls: DataFrame) -> DataFrame:
     Marine values are laid over the forecast's key by key, nulls and the time included. A time without an offset is
     the harbor's local time. An absent precipitation means none; an explicit null stays unknown.
     """
+    current = f"current struct<{ddl_of(dict.fromkeys(_CURRENT_KEYS, 'variant'))}>"
     for endpoint in ENDPOINTS:
-        polls = _with_current(polls, endpoint)
-    merged = {name: f"if(map_contains_key(marine_keys, '{name}'), marine.{name}, forecast.{name})" for name in _CURRENT_FIELDS}
-    reports_rain = " OR ".join(f"map_contains_key({endpoint}_keys, 'precipitation')" for endpoint in ENDPOINTS)
-    current = polls.select(*POLL_KEY, "outcome", "location", "timezone", *named(**merged, reports_rain=reports_rain))
+        polls = with_json_object(polls, endpoint, f"{endpoint}_body", current)
+    merged = F.struct(*(F.expr(f"coalesce(marine.current.{k}, forecast.current.{k}) AS {k}") for k in _CURRENT_KEYS))
+    numbers = {name: json_double(f"current.{name}") for name in _CURRENT_KEYS if name != "time"}
+    read = polls.withColumn("current", merged).withColumns(numbers | {"time": F.expr("string(current.time)")})
 
-    conditions = {name: name for name in CONDITION_COLUMNS} | {
-        "precipitation": "if(reports_rain, precipitation, 0D)",
-        "weather_code": "if(weather_code % 1 = 0, try_cast(weather_code AS int), NULL)",
-        "day_or_night": "CASE is_day WHEN 1 THEN 'day' WHEN 0 THEN 'night' END",
+    event = {
+        "stream": F.lit(WEATHER.name),
+        "ts": parse_instant("time", "timezone"),
+        "precipitation": F.expr("if(current.precipitation IS NULL, 0D, precipitation)"),
+        "weather_code": F.expr("if(weather_code % 1 = 0, try_cast(weather_code AS int), NULL)"),
+        "day_or_night": F.expr("CASE is_day WHEN 1 THEN 'day' WHEN 0 THEN 'night' END"),
+        "topic": F.coalesce("weather_topic", F.lit(WEATHER.default_topic)),
     }
-    skipped = "CASE WHEN outcome IN ('unknown_harbor', 'forecast_failed') THEN outcome WHEN ts IS NULL THEN 'no_time' END"
-    return current.withColumn("ts", F.expr(parse_instant("time", "timezone"))).select(
-        "harbor_id", "polled_at", *named(stream=f"'{WEATHER.name}'"), "location", "ts", *named(**conditions, skipped=skipped)
-    )
+    has_no_answer = F.col("outcome").isin("unknown_harbor", "forecast_failed")
+    skipped = F.when(has_no_answer, F.col("outcome")).when(F.isnull("ts"), "no_time").alias("skipped")
+    return read.withColumns(event).select(*POLL_KEY, "stream", "location", "ts", *CONDITION_COLUMNS, "topic", skipped)

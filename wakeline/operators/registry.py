@@ -6,7 +6,6 @@ The registry grows with the number of harbors, so nothing here forces a broadcas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
 from wakeline.plans.joins import lookup
 from wakeline.schemas import FEEDS, Feed
 
@@ -15,11 +14,11 @@ DEFAULT_HARBOR = "hb_main"
 
 def harbors_by_name(harbors: DataFrame, *columns: str) -> DataFrame:
     """One row per `location`. Where retired entries repeat a name, the smallest harbor id counts."""
-    return harbors.groupBy(*named(location="name")).agg(*(F.min_by(name, "harbor_id").alias(name) for name in columns))
+    by_name = harbors.groupBy(F.col("name").alias("location"))
+    return by_name.agg(*(F.min_by(name, "harbor_id").alias(name) for name in columns))
 
 
-def with_default_topics(harbors: DataFrame) -> DataFrame:
-    """The registry with each feed's default topic where a harbor names none."""
+def _with_default_topics(harbors: DataFrame) -> DataFrame:
     return harbors.fillna({feed.topic_column: feed.default_topic for feed in FEEDS.values()})
 
 
@@ -28,16 +27,17 @@ def resolve_cameras(cameras: DataFrame, harbors: DataFrame, default_harbor: str
 
     A camera without a harbor id belongs to the default harbor. Its own location overrides the harbor's name.
     """
-    harbor_id = F.coalesce(F.expr("nullif(harbor_id, '')"), F.lit(default_harbor))
-    joined = cameras.withColumn("harbor_id", harbor_id).join(with_default_topics(harbors), "harbor_id", "left")
-    return joined.select(
-        "camera_id",
-        "harbor_id",
-        *named(
-            status="if(name IS NULL, 'unknown_harbor', 'ok')",
-            location="if(name IS NULL, NULL, coalesce(location, name))",
-        ),
-        *(feed.topic_column for feed in FEEDS.values()),
+    return (
+        cameras.withColumn("harbor_id", F.coalesce(F.expr("nullif(harbor_id, '')"), F.lit(default_harbor)))
+        .join(_with_default_topics(harbors), "harbor_id", "left")
+        .selectExpr(
+            "camera_id",
+            "harbor_id",
+            "if(name IS NULL, 'unknown_harbor', 'ok') AS status",
+            "if(name IS NULL, NULL, coalesce(location, name)) AS location",
+            "ship_topic",
+            "weather_topic",
+        )
     )
 
 
@@ -54,7 +54,7 @@ def unplaced_cameras(rows: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def with_topics(records: DataFrame, feed: Feed, harbors: DataFrame, default_harbor: str = DEFAULT_HARBOR) -> DataFrame:
     """Add the `topic` of the harbor named by `location`; records of unknown places go to the default harbor's."""
-    registry = with_default_topics(harbors).select("harbor_id", "name", *named(topic=feed.topic_column))
+    registry = _with_default_topics(harbors).withColumnRenamed(feed.topic_column, "topic")
     fallback = registry.where(F.col("harbor_id") == default_harbor).select("topic").scalar()
     routed = lookup(records, harbors_by_name(registry, "topic"), ["location"])
     return routed.withColumn("topic", F.coalesce("topic", fallback, F.lit(feed.default_topic)))

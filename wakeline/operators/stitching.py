@@ -1,65 +1,66 @@
 """Reconnecting episodes of one boat that an occlusion, a failed frame or a new track id has separated."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import SECOND, floor_div
-from wakeline.operators.episodes import at_ends, episodes
+from wakeline.functions.times import SECOND, micros, micros_between, period_number, utc_day
+from wakeline.operators.episodes import at_first_point, at_last_point, episodes
 from wakeline.plans.graphs import resolve_chains
-from wakeline.plans.grid import CELL_KEY, in_cell_of, in_covered_cells
+from wakeline.plans.grid import CELL_KEY, cell_of, in_covered_cells
 from wakeline.plans.joins import first_choices
 from wakeline.plans.scratch import materialize
 
-_EPISODE = ["track_id", "first_tick"]
-_TICKS_KEPT_TOGETHER = 1_000_000
+_FEET = at_first_point(first_x="foot_x", first_y="foot_y") | at_last_point(last_x="foot_x", last_y="foot_y")
 
 
-def _distinct_ends(seen: DataFrame, end: str) -> DataFrame:
+def _distinct_ends(seen: DataFrame, end: str, name: str) -> DataFrame:
     """Where and when episodes begin or end. Of those that share both, only the one that wins ties can be joined."""
-    place = [f"{end}_{name}" for name in ("tick", "ts", "x", "y")]
-    return seen.groupBy(*place, "camera_id").agg(F.min(F.struct("first_tick", "track_id")).alias(f"{end}_of"))
+    place = [f"{end}_{column}" for column in ("tick", "ts", "x", "y")]
+    return seen.groupBy(*place, "camera_id").agg(F.min(F.struct("first_tick", "track_id", "node")).alias(name))
 
 
-def _continuations(seen: DataFrame, max_gap: int, max_distance: float) -> DataFrame:
-    """Pairs of an ending and a beginning episode within reach of each other, found by time slot and grid cell."""
+def _continuations(seen: DataFrame, max_gap: timedelta, max_distance: float) -> DataFrame:
+    """Pairs of an `earlier` and a `later` episode within reach of each other, found by time slot and grid cell."""
     slot = 4 * max_gap
-    ended, began = "unix_micros(last_ts)", "unix_micros(first_ts)"
     reach = (f"last_{axis} {sign} {max_distance}" for sign in "-+" for axis in "xy")
-    endings = in_covered_cells(_distinct_ends(seen, "last"), *reach).withColumn(
-        "slot", F.expr(f"explode(sequence({floor_div(ended, slot)}, {floor_div(f'{ended} + {max_gap}', slot)}))")
-    )
-    beginnings = in_cell_of(_distinct_ends(seen, "first"), "first_x", "first_y").withColumn(
-        "slot", F.expr(floor_div(began, slot))
+    slots_in_reach = F.sequence(period_number(slot, "last_ts"), period_number(slot, "last_ts", shift=max_gap))
+    endings = in_covered_cells(_distinct_ends(seen, "last", "earlier"), *reach)
+    beginnings = _distinct_ends(seen, "first", "later").withColumns(
+        {"slot": period_number(slot, "first_ts"), "cell_x": cell_of("first_x"), "cell_y": cell_of("first_y")}
     )
     return (
-        endings.join(beginnings, ["slot", "camera_id", *CELL_KEY])
+        endings.withColumn("slot", F.explode(slots_in_reach))
+        .join(beginnings, ["slot", "camera_id", *CELL_KEY])
+        .where("first_tick > last_tick")
+        .where(micros_between("last_ts", "first_ts").between(0, micros(max_gap)))
         .withColumn("squared_distance", F.expr("pow(first_x - last_x, 2) + pow(first_y - last_y, 2)"))
-        .where(f"first_tick > last_tick AND {began} - {ended} BETWEEN 0 AND {max_gap}")
-        .where(f"squared_distance <= {max_distance**2}")
-        .select("camera_id", "squared_distance", *named(earlier="last_of", later="first_of"))
+        .where(F.col("squared_distance") <= max_distance**2)
+        .selectExpr("squared_distance", "earlier", "later", "earlier.node AS parent", "later.node AS node")
     )
 
 
-def stitch_tracks(points: DataFrame, max_gap: int = 3 * SECOND, max_distance: float = 60) -> DataFrame:
+def stitch_tracks(points: DataFrame, max_gap: timedelta = 3 * SECOND, max_distance: float = 60) -> DataFrame:
     """Chain episodes that are each other's nearest continuation and predecessor.
 
-    A continuation begins within `max_gap` microseconds and `max_distance` pixels of where an episode ended. Returns
-    each episode with the first episode of its chain and its `piece_no` there.
+    A continuation begins within `max_gap` and `max_distance` pixels of where an episode ended. Returns each episode
+    with the first episode of its chain and its `piece_no` there.
     """
-    seen = episodes(points, at_ends(x="foot_x", y="foot_y")).drop("points", "closing_tick", "closing_ts")
-    seen = materialize(seen)
+    ends = episodes(points, _FEET).drop("points", "closing_tick", "closing_ts")
+    seen = materialize(ends.withColumn("node", F.monotonically_increasing_id()))
     choices = first_choices(
         _continuations(seen, max_gap, max_distance),
-        own_key=["camera_id", "later"],
+        own_key=["node"],
         own_order=["squared_distance", "earlier"],
-        partner_key=["camera_id", "earlier"],
+        partner_key=["parent"],
         partner_order=["squared_distance", "later"],
     )
-    parent = named(**{f"parent_{name}": f"earlier.{name}" for name in _EPISODE})
-    joins = choices.where("is_mutual").select("camera_id", "later.*", *parent)
-
-    nodes = seen.select("camera_id", *_EPISODE).join(joins, ["camera_id", *_EPISODE], "left")
-    block = F.expr(floor_div("first_tick", _TICKS_KEPT_TOGETHER))
-    chains = resolve_chains(nodes, ["camera_id"], _EPISODE, block, "first_tick")
-    return chains.select("camera_id", *_EPISODE, "root_track_id", "root_first_tick", *named(piece_no="depth + 1"))
+    nodes = seen.select("node", "camera_id", "track_id", "first_tick", utc_day("first_ts").alias("day"))
+    joined = nodes.join(choices.where("is_mutual").select("node", "parent"), "node", "left")
+    roots = seen.selectExpr("node AS root", "track_id AS root_track_id", "first_tick AS root_first_tick")
+    return (
+        resolve_chains(joined, ["camera_id", "day"], ["first_tick"])
+        .join(roots, "root")
+        .selectExpr("camera_id", "track_id", "first_tick", "root_track_id", "root_first_tick", "depth + 1 AS piece_no")
+    )

@@ -6,11 +6,12 @@ Everything after `label_hours` works on one row per location and hour, so window
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
+from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import measured, sums
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
 from wakeline.functions.times import HOUR, period_number, utc_hour
 from wakeline.operators.events import placed
@@ -36,8 +37,7 @@ def label_hours(readings: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS)
 
 def with_traffic(hours: DataFrame, events: DataFrame) -> DataFrame:
     """Add `departures` and `arrivals` to weather hours. Traffic in other hours is left out."""
-    joined = hours.join(hourly_departures(events), HOUR_KEY, "left")
-    return joined.fillna(0, ["departures", "arrivals"])
+    return hours.join(hourly_departures(events), HOUR_KEY, "left").fillna(0, ["departures", "arrivals"])
 
 
 def observed_hours(readings: DataFrame, events: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -65,27 +65,34 @@ def suitable_departures(
 
 def suitability_summary(hours: DataFrame, verdict: str = "rule_suitable") -> DataFrame:
     """Per location, how often the weather is suitable and how many times more boats leave when it is (`lift`)."""
+    is_suitable = F.col(verdict) == 1
     summary = hours.groupBy("location").agg(
-        *named(
-            hours="count(*)",
-            suitable_hours=f"count_if({verdict} = 1)",
-            unsuitable_hours=f"count_if({verdict} = 0)",
-            labels=f"coalesce(bigint(max({verdict}) - min({verdict})) + 1, 0)",
-            suitable_rate=f"avg(departures) FILTER (WHERE {verdict} = 1)",
-            unsuitable_rate=f"avg(departures) FILTER (WHERE {verdict} = 0)",
-        )
+        F.count("*").alias("hours"),
+        F.count_if(is_suitable).alias("suitable_hours"),
+        F.count_if(~is_suitable).alias("unsuitable_hours"),
+        F.avg(F.when(is_suitable, F.col("departures"))).alias("suitable_rate"),
+        F.avg(F.when(~is_suitable, F.col("departures"))).alias("unsuitable_rate"),
+    )
+    return summary.selectExpr(
+        "location",
+        "hours",
+        "suitable_hours",
+        "unsuitable_hours",
+        "least(suitable_hours, 1) + least(unsuitable_hours, 1) AS labels",
+        "suitable_rate",
+        "unsuitable_rate",
+        "try_divide(suitable_rate, unsuitable_rate) AS lift",
     )
-    return summary.withColumn("lift", F.try_divide("suitable_rate", "unsuitable_rate"))
 
 
 def unsuitable_causes(hours: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS) -> DataFrame:
     """Per location and failed condition: its hours, those in which it failed alone, and the boats that left anyway."""
-    failed = ", ".join(f"if({fails}, '{cause}', NULL)" for cause, fails in limits.violations().items())
+    causes = F.array(*(F.when(fails, cause) for cause, fails in limits.violations().items()))
     return (
-        hours.withColumn("causes", F.expr(f"array_compact(array({failed}))"))
+        hours.withColumn("causes", F.array_compact(causes))
         .withColumn("cause", F.explode("causes"))
         .groupBy("location", "cause")
-        .agg(*named(hours="count(*)", sole_hours="count_if(size(causes) = 1)", departures="sum(departures)"))
+        .agg(F.count("*").alias("hours"), F.count_if(F.size("causes") == 1).alias("sole_hours"), *sums("departures"))
     )
 
 
@@ -99,14 +106,12 @@ def suitable_spells(hours: DataFrame) -> DataFrame:
         .withColumn("spell", F.col("hour_no") - F.row_number().over(in_time))
         .groupBy("location", "spell")
         .agg(
-            *named(
-                first_hour="min(hour)",
-                last_hour="max(hour)",
-                hours="count(*)",
-                daylight_hours="sum(is_day)",
-                departures="sum(departures)",
-                ended_by="if(bool_or(next_bad_no = hour_no + 1), 'weather', 'no_data')",
-            )
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.count("*").alias("hours"),
+            F.sum("is_day").alias("daylight_hours"),
+            F.sum("departures").alias("departures"),
+            F.expr("if(bool_or(next_bad_no = hour_no + 1), 'weather', 'no_data') AS ended_by"),
         )
         .drop("spell")
     )
@@ -120,32 +125,48 @@ def limit_sweep(
 ) -> DataFrame:
     """Suitable hours and their departures under other wave and wind limits; the gust limit moves with the wind's.
 
-    All settings are counted in one pass, without repeating any row.
+    An hour suits a setting if it passes both limits on their own, so all settings are counted in one pass.
     """
     gust_ratio = limits.max_gust / limits.max_wind
-    labels, settings = {}, []
-    for number, (wave, wind) in enumerate(product(wave_limits_cm, wind_limits)):
-        label = f"label_{number}"
-        labels[label] = replace(limits, max_wave=wave / 100, max_wind=wind, max_gust=gust_ratio * wind).label()
-        leaving = f"coalesce(sum(departures * {label}), 0)"
-        settings.append(
-            f"struct({wave} AS wave_limit_cm, {wind} AS wind_limit, coalesce(sum({label}), 0) AS suitable_hours, "
-            f"{leaving} AS departures, try_divide({leaving}, sum(departures)) AS departure_share)"
+    waves_only, wind_only = replace(limits, max_wind=inf, max_gust=inf), replace(limits, max_wave=inf)
+    rules = {f"wave_{cm}": replace(waves_only, max_wave=cm / 100) for cm in wave_limits_cm}
+    rules |= {f"wind_{wind}": replace(wind_only, max_wind=wind, max_gust=gust_ratio * wind) for wind in wind_limits}
+    alike_hours = (
+        hours.withColumns({name: rule.label() for name, rule in rules.items()})
+        .groupBy(*rules)
+        .agg(F.count("*").alias("hours"), *sums("departures"))
+    )
+    settings = (
+        F.expr(
+            f"""struct(
+                {cm} AS wave_limit_cm,
+                {wind} AS wind_limit,
+                coalesce(sum(hours * wave_{cm} * wind_{wind}), 0) AS suitable_hours,
+                coalesce(sum(departures * wave_{cm} * wind_{wind}), 0) AS departures
+            )"""
         )
-    totals = hours.withColumns(labels).agg(*named(settings=f"array({', '.join(settings)})"))
-    return totals.select(F.inline("settings"))
+        for cm, wind in product(wave_limits_cm, wind_limits)
+    )
+    return (
+        alike_hours.agg(F.array(*settings).alias("settings"), F.sum("departures").alias("all_departures"))
+        .select(F.inline("settings"), "all_departures")
+        .withColumn("departure_share", F.try_divide("departures", "all_departures"))
+        .drop("all_departures")
+    )
 
 
 def weather_traffic_correlation(hours: DataFrame) -> DataFrame:
     """Per location and measurement, its Pearson correlation with hourly departures and the least-squares slope."""
-    pairs = hours.unpivot(["location", "departures"], list(MEASUREMENTS), "measure", "value").select(
-        "location", "measure", *named(x="nanvl(value, NULL)", y="if(nanvl(value, NULL) IS NULL, NULL, departures)")
-    )
-    both_vary = "min(x) < max(x) AND min(y) < max(y)"
-    return pairs.groupBy("location", "measure").agg(
-        *named(
-            hours="count(x)",
-            correlation=f"if({both_vary}, try_divide(covar_pop(x, y), sqrt(var_pop(x)) * sqrt(var_pop(y))), NULL)",
-            slope=f"if({both_vary}, try_divide(covar_pop(x, y), var_pop(x)), NULL)",
+    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
+    covariance = F.when(both_vary, F.covar_pop("x", "y"))
+    return (
+        hours.unpivot(["location", "departures"], list(MEASUREMENTS), "measure", "value")
+        .withColumn("x", measured("value"))
+        .withColumn("y", F.expr("if(x IS NULL, NULL, departures)"))
+        .groupBy("location", "measure")
+        .agg(
+            F.count("x").alias("hours"),
+            F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y")).alias("correlation"),
+            F.try_divide(covariance, F.var_pop("x")).alias("slope"),
         )
     )

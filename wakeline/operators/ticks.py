@@ -3,39 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import floor_div
 from wakeline.functions.geometry import CORNERS
-from wakeline.functions.times import floor_div
-from wakeline.plans.ordered import SlicedWindow, following, running_sum
+from wakeline.plans.ordered import SlicedWindow, earlier
 
 # The tick comes first because sorts compare a number much faster than camera ids with a common beginning.
 FRAME_KEY = ["tick", "camera_id"]
 FRAME_COLUMNS = [*FRAME_KEY, "ts", "width", "error"]
 
-# Ordered work is split into blocks of this many tick numbers: about 18 minutes at 15 frames a second.
-TICKS_PER_BLOCK = 16_384
+# Ordered work on a camera is split into blocks of this many frames: about 18 minutes at 15 frames a second.
+FRAMES_PER_BLOCK = 16_384
 
 # Zones are drawn on pictures shrunk to this width.
 DISPLAY_WIDTH = 854
 
-ALONG_CAMERA = SlicedWindow(["camera_id"], ["tick"], "block")
+ALONG_CAMERA = SlicedWindow(["camera_id"], "tick_range", ["tick"])
 
 
-def with_block(rows: DataFrame, tick: str = "tick", ticks_per_block: int = TICKS_PER_BLOCK) -> DataFrame:
-    """Add the `block` of tick numbers that a row falls in."""
-    return rows.withColumn("block", F.expr(floor_div(tick, ticks_per_block)))
+def with_tick_range(rows: DataFrame, tick: str = "tick", length: int = FRAMES_PER_BLOCK) -> DataFrame:
+    """Add the `tick_range` that a row falls in, for slicing a window along the camera."""
+    return rows.withColumn("tick_range", floor_div(F.col(tick), length))
 
 
-def sequence_frames(ticks: DataFrame, ticks_per_block: int = TICKS_PER_BLOCK) -> DataFrame:
-    """Relate each frame to its camera's next one, failed or not, whatever the holes in the numbering.
+def sequence_frames(ticks: DataFrame, frames_per_block: int = FRAMES_PER_BLOCK) -> DataFrame:
+    """Put each camera's frames in order, failed or not, whatever the holes in their numbering.
 
-    Adds `block`, `frame_index` (from 1), and `next_tick`, `next_ts` and `next_block`, which are null at the end.
+    Adds `frame_index` (from 0, without holes), its `block`, whether it is the block's first or last frame
+    (`at_border`), and `next_tick` and `next_ts`, which are null at the camera's last frame.
     """
-    return ALONG_CAMERA.apply(
-        with_block(ticks.select(*FRAME_COLUMNS), ticks_per_block=ticks_per_block),
-        frame_index=running_sum("1"),
-        next_tick=following("tick"),
-        next_ts=following("ts"),
-        next_block=following("block"),
+    rows, ranges = ALONG_CAMERA.rows, ALONG_CAMERA.slices
+    carried = ALONG_CAMERA.carry(
+        with_tick_range(ticks.select(*FRAME_COLUMNS), length=frames_per_block),
+        frames_before=F.sum(F.count("*")).over(earlier(ranges)),
+        tick_after=F.lead(F.min("tick")).over(ranges),
+        ts_after=F.lead(F.min_by("ts", "tick")).over(ranges),
+    )
+    return carried.select(
+        *FRAME_COLUMNS,
+        (F.row_number().over(rows) + F.expr("coalesce(frames_before, 0) - 1")).alias("frame_index"),
+        F.coalesce(F.lead("tick").over(rows), "tick_after").alias("next_tick"),
+        F.coalesce(F.lead("ts").over(rows), "ts_after").alias("next_ts"),
+    ).selectExpr(
+        "*",
+        f"frame_index div {frames_per_block} AS block",
+        f"frame_index % {frames_per_block} IN (0, {frames_per_block - 1}) AS at_border",
     )
 
 
@@ -50,9 +61,10 @@ def with_feet(boxes: DataFrame, display_width: int | None = DISPLAY_WIDTH, enlar
     Corners and foot of frames wider than `display_width` are shrunk to it; None or 0 keeps frame pixels. With
     `enlarge`, narrower frames are scaled up as well, for clips that are thumbnails of the camera's view.
     """
-    scale = "1D"
-    if display_width:
-        scale = f"({display_width}D / width)" if enlarge else f"least({display_width}D / width, 1D)"
-    columns = {name: f"int(int({name}) * {scale})" for name in CORNERS}
-    columns |= {"foot_x": f"(bigint(x1) + bigint(x2)) / 2D * {scale}", "foot_y": f"bigint(y2) * {scale}"}
-    return boxes.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    scale = display_width / F.col("width") if display_width else F.lit(1.0)
+    columns = {name: F.expr(f"int(int({name}) * _scale)") for name in CORNERS} | {
+        "foot_x": F.expr("(bigint(x1) + bigint(x2)) / 2 * _scale"),
+        "foot_y": F.expr("bigint(y2) * _scale"),
+    }
+    scaled = boxes.withColumn("_scale", scale if enlarge else F.least(scale, F.lit(1.0)))
+    return scaled.withColumns(columns).drop("_scale")

@@ -4,43 +4,47 @@ Events are first reduced to one row per location and hour. Every later window ru
 follows the calendar and not the traffic of a busy harbor.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import HOUR, MINUTE, period_number, period_start, utc_clock, utc_day, utc_hour
+from wakeline.functions.columns import sums
+from wakeline.functions.times import HOUR, MINUTE, micros, period_number, period_start, utc_clock, utc_day, utc_hour
 from wakeline.operators.events import placed
 from wakeline.operators.registry import harbors_by_name
 from wakeline.plans.joins import lookup
 
 HOUR_KEY = ["hour", "location"]
-DIRECTION_COUNTS = {"enters": "count_if(event = 'enter')", "exits": "count_if(event = 'exit')"}
 
 TRAFFIC_DDL = "hour timestamp, location string, enters bigint, exits bigint, events bigint"
 OCCUPANCY_DDL = "location string, enter_total int, exit_total int, occupancy int"
 
-_CUBE_LEVEL = "array('location_day', 'location', 'day', 'all')[int(grouping_id())]"
 _SKETCH_LOG2_ENTRIES = 13
 
 
+def direction_counts() -> list[Column]:
+    """The aggregates `enters` and `exits`."""
+    return [F.expr("count_if(event = 'enter') AS enters"), F.expr("count_if(event = 'exit') AS exits")]
+
+
+def counter_steps() -> dict[str, Column]:
+    """What an event adds to each of the gate's two counters."""
+    return {"enter_total": F.expr("int(event = 'enter')"), "exit_total": F.expr("int(event = 'exit')")}
+
+
 def crossings(events: DataFrame) -> DataFrame:
     """The enters and exits that have a time and a location."""
     return placed(events).where("event IN ('enter', 'exit')")
 
 
-def hourly_traffic(events: DataFrame, **extra: str) -> DataFrame:
-    """Enters, exits and all rows per UTC hour and location; null is a group like any other.
-
-    `extra` names further SQL aggregates to compute alongside.
-    """
+def hourly_traffic(events: DataFrame, *extra: Column) -> DataFrame:
+    """Enters, exits and all rows per UTC hour and location, beside any `extra` aggregates. Null is a group too."""
     hours = events.withColumn("hour", utc_hour()).groupBy(*HOUR_KEY)
-    return hours.agg(*named(**DIRECTION_COUNTS, events="count(*)", **extra))
+    return hours.agg(*direction_counts(), F.count("*").alias("events"), *extra)
 
 
-def add_up_traffic(partial_counts: DataFrame, **extra: str) -> DataFrame:
+def add_up_traffic(partial_counts: DataFrame, *extra: Column) -> DataFrame:
     """Combine results of `hourly_traffic` over separate parts of the events."""
-    sums = {name: f"sum({name})" for name in (*DIRECTION_COUNTS, "events")}
-    return partial_counts.groupBy(*HOUR_KEY).agg(*named(**sums, **extra))
+    return partial_counts.groupBy(*HOUR_KEY).agg(*sums("enters", "exits", "events"), *extra)
 
 
 def hourly_crossings(events: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def hourly_crossings(events: DataFrame) -> DataFrame:
 
 def hourly_departures(events: DataFrame) -> DataFrame:
     """Departures beside arrivals for each hour and location with a crossing."""
-    return hourly_crossings(events).select(*HOUR_KEY, *named(departures="exits", arrivals="enters"))
+    return hourly_crossings(events).selectExpr(*HOUR_KEY, "exits AS departures", "enters AS arrivals")
 
 
 def occupancy(events: DataFrame) -> DataFrame:
@@ -59,31 +63,40 @@ def occupancy(events: DataFrame) -> DataFrame:
     This is a net flow: it can be negative and does not see gate restarts. Applied to its own results over parts
     of the events, it gives the result for the whole.
     """
-    totals = events.groupBy("location").agg(*named(enter_total="max(enter_total)", exit_total="max(exit_total)"))
-    return totals.withColumn("occupancy", F.expr("enter_total - exit_total"))
+    return (
+        events.groupBy("location")
+        .agg(F.max("enter_total").alias("enter_total"), F.max("exit_total").alias("exit_total"))
+        .withColumn("occupancy", F.expr("enter_total - exit_total"))
+    )
+
+
+def _by_location_and_day(rows: DataFrame, **measures: Column) -> DataFrame:
+    """Aggregate per location and day, per location, per day and overall; `level` says which."""
+    level = F.expr("array('location_day', 'location', 'day', 'all')[int(grouping_id())] AS level")
+    levels = rows.cube("location", "day").agg(level, *(value.alias(name) for name, value in measures.items()))
+    return levels.select("level", "location", "day", *measures)
 
 
 def traffic_rollup(events: DataFrame) -> DataFrame:
     """Crossings per location and day, per location, per day and overall."""
-    measures = {
-        "enters": "sum(enters)",
-        "exits": "sum(exits)",
-        "net": "sum(enters - exits)",
-        "active_hours": "count(*)",
-        "peak_crossings": "max(crossings)",
-    }
-    levels = hourly_crossings(events).withColumn("day", utc_day("hour")).cube("location", "day")
-    return levels.agg(*named(level=_CUBE_LEVEL, **measures)).select("level", "location", "day", *measures)
+    return _by_location_and_day(
+        hourly_crossings(events).withColumn("day", utc_day("hour")),
+        enters=F.sum("enters"),
+        exits=F.sum("exits"),
+        net=F.sum("enters") - F.sum("exits"),
+        active_hours=F.count("*"),
+        peak_crossings=F.max("crossings"),
+    )
 
 
 def local_traffic_profile(events: DataFrame, harbors: DataFrame) -> DataFrame:
     """Crossings by weekday (1 is Monday) and hour on each harbor's own clock, and their share of its traffic."""
-    minutes = crossings(events).groupBy("location", period_start(MINUTE).alias("minute")).agg(*named(**DIRECTION_COUNTS))
-    zoned = lookup(minutes, harbors_by_name(harbors, "timezone"), ["location"], "inner")
+    minutes = crossings(events).groupBy("location", period_start(MINUTE).alias("minute")).agg(*direction_counts())
     return (
-        zoned.withColumn("clock", F.convert_timezone(F.lit("UTC"), F.col("timezone"), utc_clock("minute")))
-        .groupBy("location", *named(weekday="weekday(clock) + 1", local_hour="hour(clock)"))
-        .agg(*named(enters="sum(enters)", exits="sum(exits)"))
+        lookup(minutes, harbors_by_name(harbors, "timezone"), ["location"], "inner")
+        .withColumn("clock", F.convert_timezone(F.lit("UTC"), F.col("timezone"), utc_clock("minute")))
+        .groupBy("location", (F.weekday("clock") + 1).alias("weekday"), F.hour("clock").alias("local_hour"))
+        .agg(*sums("enters", "exits"))
         .withColumn("share", F.expr("(enters + exits) / sum(enters + exits) OVER (PARTITION BY location)"))
     )
 
@@ -91,7 +104,7 @@ def local_traffic_profile(events: DataFrame, harbors: DataFrame) -> DataFrame:
 def busiest_hours(events: DataFrame, places: int = 5) -> DataFrame:
     """Each location's hours with the most crossings, numbered by `place`; ties go to the earlier hour."""
     ranking = Window.partitionBy("location").orderBy(F.desc("crossings"), "hour")
-    return hourly_crossings(events).withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
+    return hourly_crossings(events).withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
 
 
 def gapless_hours(events: DataFrame) -> DataFrame:
@@ -101,14 +114,12 @@ def gapless_hours(events: DataFrame) -> DataFrame:
         hourly_crossings(events)
         .withColumn("hour_no", period_number(HOUR, "hour"))
         .withColumn("next_no", F.lead("hour_no").over(in_time))
-        .withColumn("later", F.expr("explode(sequence(0L, coalesce(next_no - hour_no - 1, 0L)))"))
+        .withColumn("filled_no", F.expr("explode(sequence(hour_no, coalesce(next_no - 1, hour_no)))"))
         .select(
             "location",
-            *named(
-                hour=f"timestamp_micros((hour_no + later) * {HOUR})",
-                enters="if(later = 0, enters, 0)",
-                exits="if(later = 0, exits, 0)",
-            ),
+            F.timestamp_micros(F.col("filled_no") * micros(HOUR)).alias("hour"),
+            F.expr("if(filled_no = hour_no, enters, 0) AS enters"),
+            F.expr("if(filled_no = hour_no, exits, 0) AS exits"),
         )
     )
 
@@ -116,23 +127,21 @@ def gapless_hours(events: DataFrame) -> DataFrame:
 def rolling_traffic(events: DataFrame) -> DataFrame:
     """The gapless hourly series with totals over each hour and the 23 before it."""
     last_day = Window.partitionBy("location").orderBy("hour").rowsBetween(-23, Window.currentRow)
-    totals = {f"{name}_24h": F.sum(name).over(last_day) for name in DIRECTION_COUNTS}
-    return gapless_hours(events).withColumns(totals).withColumn("net_24h", F.expr("enters_24h - exits_24h"))
+    return (
+        gapless_hours(events)
+        .withColumns({"enters_24h": F.sum("enters").over(last_day), "exits_24h": F.sum("exits").over(last_day)})
+        .withColumn("net_24h", F.expr("enters_24h - exits_24h"))
+    )
 
 
 def traffic_surges(events: DataFrame, min_crossings: int = 5, factor: float = 2.0) -> DataFrame:
     """Hours with more than `factor` times the location's median crossings for that time of day."""
-    same_time_of_day = Window.partitionBy("location", F.hour(utc_clock("hour")))
+    same_time = Window.partitionBy("location", F.hour(utc_clock("hour")))
     return (
         gapless_hours(events)
-        .select("location", "hour", *named(crossings="enters + exits"))
-        .withColumns(
-            {
-                "baseline": F.median("crossings").over(same_time_of_day),
-                "baseline_days": F.count("*").over(same_time_of_day),
-            }
-        )
-        .where(f"crossings >= {min_crossings} AND crossings > {factor} * baseline")
+        .selectExpr("location", "hour", "enters + exits AS crossings")
+        .withColumns({"baseline": F.median("crossings").over(same_time), "baseline_days": F.count("*").over(same_time)})
+        .where((F.col("crossings") >= min_crossings) & (F.col("crossings") > F.col("baseline") * factor))
     )
 
 
@@ -141,13 +150,12 @@ def daily_track_sketches(events: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so it is exact for small sets and ignores row order and repeats.
     """
-    sketch = f"theta_sketch_agg(xxhash64(location, track_id), {_SKETCH_LOG2_ENTRIES})"
+    sketch = F.theta_sketch_agg(F.xxhash64("location", "track_id"), _SKETCH_LOG2_ENTRIES)
     days = crossings(events).where("track_id IS NOT NULL").groupBy("location", utc_day().alias("day"))
-    return days.agg(*named(crossings="count(*)", sketch=sketch))
+    return days.agg(F.count("*").alias("crossings"), sketch.alias("sketch"))
 
 
 def distinct_tracks(sketches: DataFrame) -> DataFrame:
     """Estimate distinct tracks per location and day, per location, per day and overall from the daily sketches."""
-    tracks = f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_LOG2_ENTRIES}))"
-    levels = sketches.cube("location", "day").agg(*named(level=_CUBE_LEVEL, crossings="sum(crossings)", tracks=tracks))
-    return levels.select("level", "location", "day", "crossings", "tracks")
+    tracks = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG2_ENTRIES))
+    return _by_location_and_day(sketches, crossings=F.sum("crossings"), tracks=tracks)

@@ -3,25 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wakeline.functions.columns import evaluated_once, named
-from wakeline.functions.json_lines import last_member, object_members
+from wakeline.functions.json_lines import with_json_object
 from wakeline.plans.joins import last_per_key
+from wakeline.schemas import ddl_of
 
 REQUIRED_FIELDS = ("timestamp", "temperature_2m", "wave_height")
 
 
 def last_records(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Each location's last record in log order, whatever its time, with the raw text of `fields`."""
-    records = lines.select("seq", evaluated_once(object_members("value")).alias("members"))
-    texts = records.select("seq", *named(**{name: last_member("members", name) for name in ("location", *fields)}))
-    return last_per_key(texts.where("location IS NOT NULL"), ["location"], ["seq"])
+    records = with_json_object(lines, "record", "value", ddl_of(dict.fromkeys(["location", *fields], "string")))
+    return last_per_key(records.select("seq", "record.*").where("location IS NOT NULL"), ["location"], ["seq"])
 
 
 def verify_latest_weather(lines: DataFrame, harbors: DataFrame) -> DataFrame:
     """One row per harbor whose `status` is `ok`, `no_record`, or `missing_fields` with their names in `missing`."""
-    absent = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in REQUIRED_FIELDS)
-    latest = last_records(lines).select("location", "seq", "timestamp", *named(missing=f"concat_ws(',', {absent})"))
-    status = "CASE WHEN missing IS NULL THEN 'no_record' WHEN missing = '' THEN 'ok' ELSE 'missing_fields' END"
-    checked = harbors.select("harbor_id", *named(location="name")).join(latest, "location", "left")
-    return checked.select("harbor_id", "location", *named(status=status), "seq", "timestamp", "missing")
+    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_FIELDS))
+    status = F.when(F.isnull("missing"), "no_record").when(F.col("missing") == "", "ok").otherwise("missing_fields")
+    return (
+        harbors.selectExpr("harbor_id", "name AS location")
+        .join(last_records(lines).withColumn("missing", missing), "location", "left")
+        .select("harbor_id", "location", status.alias("status"), "seq", "timestamp", "missing")
+    )

@@ -1,17 +1,17 @@
 """Weather readings: reducing them, reporting on them and attaching them to ship events."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import DAY, HOUR, MINUTE, period_number, utc_day, utc_hour
+from wakeline.functions.columns import all_present, floor_div, measured, sums
+from wakeline.functions.times import HOUR, MINUTE, micros, micros_between, period_number, utc_day, utc_hour
 from wakeline.operators.events import placed
-from wakeline.operators.traffic import DIRECTION_COUNTS, HOUR_KEY, crossings
+from wakeline.operators.traffic import HOUR_KEY, crossings, direction_counts
 from wakeline.plans.joins import last_per_key, lookup
-from wakeline.plans.ordered import ROWS_PER_SLICE, SlicedWindow, greatest_so_far, slice_by_time
-from wakeline.schemas import CONDITION_COLUMNS, CROSSING_COLUMNS, SHIPS, WEATHER, ddl_of
+from wakeline.schemas import CONDITION_COLUMNS, CROSSING_COLUMNS, CROSSING_DDL, WEATHER, ddl_of
 
 # Of two readings, the later one counts; at equal times, the one logged later.
 RECENCY = ["ts", "seq"]
@@ -27,17 +27,22 @@ EVENT_WEATHER = (
     "day_or_night",
     "precipitation",
 )
-SHIP_WEATHER_DDL = "ts timestamp, " + ddl_of(
-    {name: (SHIPS.fields | WEATHER.fields)[name] for name in ("location", *CROSSING_COLUMNS, *EVENT_WEATHER)}
+SHIP_WEATHER_DDL = (
+    f"ts timestamp, location string, {CROSSING_DDL}, {ddl_of({name: WEATHER.fields[name] for name in EVENT_WEATHER})}"
 )
 
 QUANTILE_MEASURES = ("wave_height", "wind_speed_10m", "wind_gusts_10m", "visibility")
 
 
 def weather_by_hour(readings: DataFrame, columns: Sequence[str] = CONDITION_COLUMNS) -> DataFrame:
-    """The latest reading of each UTC hour and location, taken whole: its gaps are not filled from earlier ones."""
-    hours = readings.select(utc_hour().alias("hour"), "location", "seq", "ts", *columns)
-    return last_per_key(hours, HOUR_KEY, RECENCY)
+    """The latest reading of each UTC hour and location, taken whole: its gaps are not filled from earlier ones.
+
+    In a table without log positions, the values themselves decide between readings of equal time.
+    """
+    recency = RECENCY
+    if "seq" not in readings.columns:
+        readings, recency = readings.withColumn("seq", F.lit(None).cast("long")), ["ts", *columns]
+    return last_per_key(readings.select(utc_hour().alias("hour"), "location", "seq", "ts", *columns), HOUR_KEY, recency)
 
 
 def latest_weather(readings: DataFrame) -> DataFrame:
@@ -58,110 +63,116 @@ def ship_weather(events: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def ship_weather_asof(
-    events: DataFrame, readings: DataFrame, max_age: int = HOUR, rows_per_slice: int = ROWS_PER_SLICE
+    events: DataFrame, readings: DataFrame, max_age: timedelta = HOUR, slice_length: timedelta = 3 * HOUR
 ) -> DataFrame:
-    """Give each logged event the newest reading at or before it, if that is at most `max_age` microseconds old.
+    """Give each logged event the newest reading at or before it, if that is at most `max_age` old.
 
-    Events and readings form one timeline along which the newest reading is carried, so no pairs are built.
+    Events and readings form one timeline along which the newest reading is carried, so no pairs are built. The
+    timeline is cut into slices of `slice_length`, and a reading joins every slice in which it is still fresh.
     """
     own = ["seq", "ts", "location", "event"]
-    logged = events.select(*own)
-    revised = last_per_key(placed(readings).select("ts", "location", "seq", *EVENT_WEATHER), ["ts", "location"], ["seq"])
-    reading = F.struct(*named(weather_ts="ts", weather_seq="seq"), *EVENT_WEATHER).alias("reading")
-    timeline = placed(logged).distinct().unionByName(revised.select("ts", "location", reading), allowMissingColumns=True)
+    own_slice, last_fresh_slice = period_number(slice_length), period_number(slice_length, shift=max_age)
+    # Events without a place or a time match nothing. Their positions spread them over all tasks.
+    event_slice = F.when(all_present("location", "ts"), own_slice).otherwise(F.col("seq"))
+    logged = events.select(*own).distinct().withColumn("slice", event_slice)
+
+    revised = last_per_key(placed(readings).select(*RECENCY, "location", *EVENT_WEATHER), ["ts", "location"], ["seq"])
+    reading = F.struct(F.col("seq").alias("weather_seq"), F.col("ts").alias("weather_ts"), *EVENT_WEATHER)
+    offered = revised.select(
+        "ts", "location", reading.alias("reading"), F.explode(F.sequence(own_slice, last_fresh_slice)).alias("slice")
+    )
 
-    carried = SlicedWindow(["location"], ["ts"]).apply(
-        slice_by_time(timeline, ["location"], rows_per_slice), newest=greatest_so_far("reading")
+    readings_first = Window.partitionBy("slice", "location").orderBy("ts", F.asc_nulls_first("seq"))
+    so_far = readings_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        logged.unionByName(offered, allowMissingColumns=True)
+        .withColumn("newest", F.last("reading", ignorenulls=True).over(so_far))
+        .where("seq IS NOT NULL")
+        .withColumn("weather", F.when(micros_between("newest.weather_ts", "ts") <= micros(max_age), F.col("newest")))
+        .select(*own, "weather.*")
     )
-    fresh = f"if(unix_micros(ts) - unix_micros(newest.weather_ts) <= {max_age}, newest, NULL)"
-    matched = carried.where("reading IS NULL").select(*own, *named(weather=fresh))
-    unplaced = logged.where("ts IS NULL OR location IS NULL").distinct()
-    weather = (f"weather.{name}" for name in ("weather_seq", "weather_ts", *EVENT_WEATHER))
-    return matched.unionByName(unplaced, allowMissingColumns=True).select(*own, *weather)
 
 
 def daily_harbor_report(readings: DataFrame, events: DataFrame) -> DataFrame:
     """Each location's UTC day: traffic beside temperature range, waves, gusts and the prevailing weather code."""
-    measures = ["temperature_2m", "wave_height", "wind_gusts_10m"]
-    known = placed(readings).select(
-        "ts", "location", "seq", "weather_code", *named(**{name: f"nanvl({name}, NULL)" for name in measures})
-    )
+    measures = (measured(name).alias(name) for name in ("temperature_2m", "wave_height", "wind_gusts_10m"))
+    known = placed(readings).select("ts", "location", "seq", "weather_code", *measures)
     per_code = (
         last_per_key(known, ["ts", "location"], ["seq"])
         .groupBy("location", utc_day().alias("day"), "weather_code")
         .agg(
-            *named(
-                readings="count(*)",
-                min_temperature="min(temperature_2m)",
-                max_temperature="max(temperature_2m)",
-                wave_sum="sum(wave_height)",
-                waves="count(wave_height)",
-                max_wave="max(wave_height)",
-                max_gust="max(wind_gusts_10m)",
-            )
+            F.count("*").alias("readings"),
+            F.min("temperature_2m").alias("min_temperature"),
+            F.max("temperature_2m").alias("max_temperature"),
+            F.sum("wave_height").alias("wave_sum"),
+            F.count("wave_height").alias("waves"),
+            F.max("wave_height").alias("max_wave"),
+            F.max("wind_gusts_10m").alias("max_gust"),
         )
     )
-    traffic = crossings(events).groupBy("location", utc_day().alias("day")).agg(*named(**DIRECTION_COUNTS))
+    traffic = crossings(events).groupBy("location", utc_day().alias("day")).agg(*direction_counts())
+    frequency = F.when(F.isnotnull("weather_code"), F.struct("readings", "weather_code"))
     return (
         per_code.unionByName(traffic, allowMissingColumns=True)
         .groupBy("location", "day")
         .agg(
-            *named(
-                **{name: f"coalesce(sum({name}), 0)" for name in ("enters", "exits", "readings")},
-                min_temperature="min(min_temperature)",
-                max_temperature="max(max_temperature)",
-                mean_wave="try_divide(sum(wave_sum), sum(waves))",
-                max_wave="max(max_wave)",
-                max_gust="max(max_gust)",
-                main_code="max_by(weather_code, (readings, weather_code)) FILTER (WHERE weather_code IS NOT NULL)",
-            )
+            *sums("enters", "exits", "readings"),
+            F.min("min_temperature").alias("min_temperature"),
+            F.max("max_temperature").alias("max_temperature"),
+            F.try_divide(F.sum("wave_sum"), F.sum("waves")).alias("mean_wave"),
+            F.max("max_wave").alias("max_wave"),
+            F.max("max_gust").alias("max_gust"),
+            F.max_by("weather_code", frequency).alias("main_code"),
         )
     )
 
 
-def weather_outages(readings: DataFrame, events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
-    """Pauses of more than `max_pause` microseconds in a location's readings, and the ship events inside them.
+def weather_outages(readings: DataFrame, events: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFrame:
+    """Pauses of more than `max_pause` in a location's readings, and the number of ship events inside them.
 
     No such pause fits into one slot of that length, so only each slot's first and last time is put in order. An
     event is compared with the outages of its own day, of which there is at most one per slot.
     """
-    in_time = Window.partitionBy("location").orderBy("slot")
-    pause = "unix_micros(first_after) - unix_micros(last_before)"
+    pause = micros_between("last_before", "first_after")
     outage = ["location", "last_before", "first_after"]
     outages = (
         placed(readings)
         .groupBy("location", period_number(max_pause).alias("slot"))
-        .agg(*named(first_after="min(ts)", last_ts="max(ts)"))
-        .withColumn("last_before", F.lag("last_ts").over(in_time))
-        .where(f"{pause} > {max_pause}")
+        .agg(F.min("ts").alias("first_after"), F.max("ts").alias("last_ts"))
+        .withColumn("last_before", F.lag("last_ts").over(Window.partitionBy("location").orderBy("slot")))
+        .where(pause > micros(max_pause))
         .select(*outage)
     )
-    days = F.explode(F.sequence(period_number(DAY, "last_before"), period_number(DAY, "first_after")))
+    outage_days = outages.withColumn("day", F.explode(F.sequence(utc_day("last_before"), utc_day("first_after"))))
     missed = (
         placed(events)
-        .select("location", "ts", period_number(DAY).alias("day"))
-        .join(outages.withColumn("day", days), ["location", "day"])
+        .select("location", "ts", utc_day().alias("day"))
+        .join(outage_days, ["location", "day"])
         .where("ts > last_before AND ts < first_after")
         .select(*outage, "ts")
     )
-    counted = outages.unionByName(missed, allowMissingColumns=True).groupBy(*outage).agg(*named(events="count(ts)"))
-    return counted.select(*outage, *named(minutes=f"({pause}) div {MINUTE}"), "events")
+    return (
+        outages.unionByName(missed, allowMissingColumns=True)
+        .groupBy(*outage, floor_div(pause, micros(MINUTE)).alias("minutes"))
+        .agg(F.count("ts").alias("events"))
+    )
 
 
 def weather_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Typical and extreme values per location and measure, each within `1 / accuracy` of its rank."""
-    summaries = {
-        name: f"struct(count(nanvl({name}, NULL)) AS n, "
-        f"percentile_approx(nanvl({name}, NULL), array(0.05, 0.5, 0.95, 0.99), {accuracy}) AS q)"
+    summaries = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(measured(name)).alias("n"),
+            F.percentile_approx(measured(name), [0.05, 0.5, 0.95, 0.99], accuracy).alias("q"),
+        )
         for name in QUANTILE_MEASURES
-    }
-    stacked = ", ".join(f"'{name}', {name}" for name in QUANTILE_MEASURES)
+    )
     return (
         readings.where("location IS NOT NULL")
         .groupBy("location")
-        .agg(*named(**summaries))
-        .selectExpr("location", f"explode(map({stacked})) AS (measure, summary)")
-        .select("location", "measure", "summary.*")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("location", F.inline("summaries"))
         .where("n > 0")
-        .select("location", "measure", "n", *named(p05="q[0]", p50="q[1]", p95="q[2]", p99="q[3]"))
+        .selectExpr("location", "measure", "n", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95", "q[3] AS p99")
     )

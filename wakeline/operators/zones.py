@@ -1,87 +1,35 @@
-"""Placing points in each camera's zone polygons.
-
-The picture is divided into horizontal strips, and each strip into cells. For every strip, two bit masks say which
-cells a zone's outline touches and which of the others lie inside. Most points are settled by those two bits; only
-a point near an outline is tested exactly, and only against the edges in its strip.
-"""
+"""Placing points in each camera's zone polygons."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.geometry import polygon_edges, polygon_holds
+from wakeline.functions.geometry import polygon_holds, polygon_outline
+from wakeline.plans.joins import lookup
 
 # The zones of a gate; where they overlap, the first wins.
-ZONES = ("mouth", "inner")
-
-_STRIP_PIXELS = 32
-_CELL_PIXELS = 16
-# The first and the last strip or cell extend for ever.
-_LAST = 61
-
-
-def _index_of(position: str, pixels: int) -> str:
-    return f"int(least(greatest(({position}) / {pixels}D, 0D), {_LAST}D))"
-
-
-def _strip_of_zone(edges: str) -> str:
-    """SQL text for `(edges, touched, inside)`: a polygon as seen from within the strip in column `strip`."""
-    top = f"strip * {_STRIP_PIXELS}D"
-    highest, lowest = "least(e.ya, e.yb)", "greatest(e.ya, e.yb)"
-    reaches = f"strip BETWEEN {_index_of(highest, _STRIP_PIXELS)} AND {_index_of(lowest, _STRIP_PIXELS)}"
-    enters = f"if(strip = 0, {highest}, greatest({highest}, {top}))"
-    leaves = f"if(strip = {_LAST}, {lowest}, least({lowest}, {top} + {_STRIP_PIXELS}))"
-    ends = ", ".join(
-        f"if(e.ya = e.yb, {level_end}, e.xa + (e.xb - e.xa) * ({y} - e.ya) / (e.yb - e.ya))"
-        for y, level_end in ((enters, "e.xa"), (leaves, "e.xb"))
-    )
-    # A pixel of margin keeps rounding errors from leaving out a touched cell.
-    left_of_edge = f"(shiftleft(1L, {_index_of(f'least({ends}) - 1', _CELL_PIXELS)}) - 1)"
-    through_edge = f"(shiftleft(2L, {_index_of(f'greatest({ends}) + 1', _CELL_PIXELS)}) - 1)"
-    crosses_top = f"(e.ya > {top}) != (e.yb > {top})"
-    near = f"filter({edges}, e -> {reaches})"
-    return (
-        f"struct({near} AS edges, "
-        f"aggregate({near}, 0L, (cells, e) -> cells | ({through_edge} ^ {left_of_edge})) AS touched, "
-        f"aggregate({near}, 0L, (cells, e) -> if({crosses_top}, cells ^ {left_of_edge}, cells)) AS inside)"
-    )
-
-
-def _zones_by_strip(zones: DataFrame) -> DataFrame:
-    outlines = {zone: f"first({polygon_edges('vertices')}) FILTER (WHERE zone = '{zone}')" for zone in ZONES}
-    strips = f"explode(sequence({_index_of('top', _STRIP_PIXELS)}, {_index_of('bottom', _STRIP_PIXELS)}))"
-    return (
-        zones.where(F.col("zone").isin(*ZONES) & (F.size("vertices") > 0))
-        .groupBy("camera_id")
-        .agg(*named(**outlines, top="min(array_min(vertices.y))", bottom="max(array_max(vertices.y))"))
-        .withColumn("strip", F.expr(strips))
-        .select("camera_id", "strip", *named(**{zone: _strip_of_zone(zone) for zone in ZONES}))
-    )
+ZONES = ["mouth", "inner"]
 
 
 def classify_zones(points: DataFrame, zones: DataFrame, x: str = "foot_x", y: str = "foot_y") -> DataFrame:
     """Add the `zone` of each point: `mouth`, `inner` or `unknown`. Outlines belong to their polygon.
 
-    The strip is part of the join key, which also spreads the points of a busy camera.
+    Each point meets the one row that holds its camera's polygons, so no point is repeated or regrouped.
     """
-
-    def holds(zone: str) -> str:
-        exactly = polygon_holds(f"{zone}.edges", x, y)
-        return f"if(getbit({zone}.touched, cell) = 1, {exactly}, getbit({zone}.inside, cell) = 1)"
-
-    is_finite = f"{x} * 0 + {y} * 0 = 0"
-    placed = points.select(
-        "*", *named(strip=f"if({is_finite}, {_index_of(y, _STRIP_PIXELS)}, -1)", cell=_index_of(x, _CELL_PIXELS))
+    outlines = (
+        zones.groupBy("camera_id")
+        .pivot("zone", ZONES)
+        .agg(F.first("vertices"))
+        .withColumns({zone: polygon_outline(zone) for zone in ZONES})
     )
-    tests = " ".join(f"WHEN {holds(zone)} THEN '{zone}'" for zone in ZONES)
-    joined = placed.join(_zones_by_strip(zones), ["camera_id", "strip"], "left")
-    return joined.select(*points.columns, *named(zone=f"CASE {tests} ELSE 'unknown' END"))
+    found = F.coalesce(*(F.when(polygon_holds(zone, x, y), zone) for zone in ZONES), F.lit("unknown"))
+    return lookup(points, outlines, ["camera_id"]).select(*points.columns, found.alias("zone"))
 
 
 def validate_zones(cameras: DataFrame, zones: DataFrame) -> DataFrame:
     """Check each calibration point against its camera's polygons; `camera_ok` says whether all of them pass."""
-    points = cameras.select("camera_id", F.posexplode("calibration")).select(
-        "camera_id", *named(point_no="pos + 1"), "col.*"
+    listed = cameras.select("camera_id", F.posexplode("calibration"))
+    return (
+        classify_zones(listed.selectExpr("camera_id", "pos + 1 AS point_no", "col.*"), zones, "x", "y")
+        .withColumn("ok", F.expr("zone <=> expected_zone"))
+        .withColumn("camera_ok", F.bool_and("ok").over(Window.partitionBy("camera_id")))
     )
-    checked = classify_zones(points, zones, "x", "y").withColumn("ok", F.expr("zone <=> expected_zone"))
-    return checked.withColumn("camera_ok", F.bool_and("ok").over(Window.partitionBy("camera_id")))

@@ -1,15 +1,24 @@
-"""Submitting independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+"""Keeping all cores busy when one Spark action or one input would leave them idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions concurrently and return their results. A failure is raised once all have ended."""
+    """Run independent actions concurrently and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan's rows out to all cores if its splits would use under half of them; a large scan is left alone.
+
+    For tables that compress so well that one split is much work. The `keys` should be unique.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -1,23 +1,23 @@
 """Chains and connected groups of any size.
 
-Nearly all links join rows that lie close together in a camera's timeline. Both algorithms therefore sort related
-rows next to each other and contract whatever falls into one Arrow batch, which has a fixed greatest size. Only the
-few links that cross batches are left to iterate on. No chain, frame or camera has to fit into a task.
+Nearly all links join rows that lie close together in a camera's timeline. Both algorithms therefore shuffle related
+rows next to each other and settle what falls into one chunk of bounded size. Only the few links that leave a chunk
+are followed by iterated joins, so no chain, frame or camera has to fit into a task's memory.
+
+Rows are identified by the bigint column `node`.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wakeline.functions.columns import named
-from wakeline.plans.joins import lookup
-from wakeline.plans.scratch import materialize, materialize_counting
+from wakeline.plans.chunks import CHUNK_ROWS, map_chunks, with_arrays
+from wakeline.plans.joins import broadcast_if_small, lookup
+from wakeline.plans.scratch import materialize
 
 
 def _follow_pointers(pointer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,87 +28,102 @@ def _follow_pointers(pointer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pointer, steps
 
 
-def _contract_chains(
-    batches: Iterator[pa.RecordBatch], scope: Sequence[str], key: Sequence[str], ancestor: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Point each row at its chain's first row or, if that is in another batch, at its nearest ancestor there."""
+def _contract_chains(chunk: pa.Table) -> pa.Table:
+    """Point each row at its chain's first row or, if that is elsewhere, at its nearest ancestor outside the chunk."""
+    parent = pc.index_in(chunk["parent"], chunk["node"]).fill_null(-1).to_numpy()
+    head, steps = _follow_pointers(np.where(parent < 0, np.arange(len(chunk)), parent))
+    outside = chunk["parent"].take(head)
+    unsettled = outside.is_valid().to_numpy()
+    root = pc.coalesce(outside, chunk["node"].take(head))
+    return with_arrays(chunk, root=root, depth=steps + unsettled, unsettled=unsettled)
+
+
+def _as_targets(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("node").alias("root"), F.struct("root", "depth", "unsettled").alias("onward"))
+
+
+def _jump(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Move each row's pointer on to where its target points. A chain's first row points to itself."""
+    moved = {
+        "root": F.coalesce("onward.root", "root"),
+        "depth": F.expr("depth + coalesce(onward.depth, 0)"),
+        "unsettled": F.expr("onward.unsettled IS TRUE"),
+    }
+    return rows.join(targets, "root", "left").withColumns(moved).drop("onward")
 
-    def index(batch: pa.RecordBatch, names: Sequence[str]) -> pd.MultiIndex:
-        return pd.MultiIndex.from_frame(batch.select([*scope, *names]).to_pandas())
 
-    for batch in batches:
-        parent = index(batch, key).get_indexer(index(batch, ancestor))
-        head, steps = _follow_pointers(np.where(parent < 0, np.arange(len(parent)), parent))
-        leaves_batch = parent[head] < 0
-        columns = {name: batch[name].take(head) if name in ancestor else batch[name] for name in batch.schema.names}
-        yield pa.RecordBatch.from_pydict({**columns, "depth": steps + leaves_batch, "_settled": ~leaves_batch})
+def _settle(rows: DataFrame) -> DataFrame:
+    """Pointer doubling: each pass halves the longest way that is left to a chain's first row."""
+    rows = materialize(rows)
+    while not rows.where("unsettled").isEmpty():
+        rows = materialize(_jump(rows, _as_targets(rows)))
+    return rows
 
 
 def resolve_chains(
-    nodes: DataFrame, scope: Sequence[str], key: Sequence[str], block: Column | str, order: str
+    nodes: DataFrame, locality: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Find the first row of each row's chain.
+    """Replace `parent`, which is null at a chain's first row, by that row's id `root` and the `depth` below it.
+
+    `locality` and `order` only say which rows to keep together; they never change the result.
+    """
+    added = "root bigint, depth bigint, unsettled boolean"
+    chains = materialize(map_chunks(nodes, locality, order, _contract_chains, added, chunk_rows).drop("parent"))
+    outside = chains.where("unsettled").select(F.col("root").alias("node"))
+    if not outside.isEmpty():
+        pointers = chains.select("node", "root", "depth", "unsettled")
+        crossing_points = _settle(pointers.join(broadcast_if_small(outside.distinct()), "node", "semi"))
+        chains = _jump(chains, broadcast_if_small(_as_targets(crossing_points)))
+    return chains.drop("unsettled")
+
+
+def _label_links(chunk: pa.Table) -> pa.Table:
+    """Label each node with the least one that the chunk connects it to.
 
-    `key` identifies a row within `scope`, and the columns `parent_<key>` name its predecessor, or are null. They
-    are replaced by `root_<key>` and `depth`, the number of links to the root. `block` and `order` only say which
-    rows to keep together. Chains that cross batches are closed by pointer doubling on the crossing points alone.
+    Of the links between different nodes, only those stay that reach a node whose own row is in another chunk.
     """
-    root = [f"root_{name}" for name in key]
-    pointing = nodes.withColumns({f"root_{name}": F.coalesce(f"parent_{name}", name) for name in key})
-    pointing = pointing.drop(*(f"parent_{name}" for name in key))
-    schema = StructType(list(pointing.schema.toNullable())).add("depth", "long").add("_settled", "boolean")
-    arranged = pointing.repartition(*scope, block).sortWithinPartitions(F.xxhash64(*scope, block), order)
-    contract = partial(_contract_chains, scope=scope, key=key, ancestor=root)
-    contracted, unsettled = materialize_counting(arranged.mapInArrow(contract, schema), "NOT _settled")
-
-    def jump(rows: DataFrame, via: DataFrame) -> DataFrame:
-        """Move every unsettled row's pointer on to where its target in `via` points."""
-        onward = F.struct(*root, "depth", "_settled").alias("_onward")
-        targets = via.select(*scope, *named(**dict(zip(root, key))), onward)
-        updates = {name: F.col(f"_onward.{name}") for name in (*root, "_settled")}
-        moved = rows.where("NOT _settled").join(targets, [*scope, *root])
-        moved = moved.withColumns({**updates, "depth": F.expr("depth + _onward.depth")}).drop("_onward")
-        return rows.where("_settled").unionByName(moved)
-
-    if not unsettled:
-        return contracted.drop("_settled")
-    wanted = contracted.where("NOT _settled").select(*scope, *named(**dict(zip(key, root)))).distinct()
-    crossing_points = contracted.select(*scope, *key, *root, "depth", "_settled").join(wanted, [*scope, *key], "semi")
-    crossing_points, unsettled = materialize_counting(crossing_points, "NOT _settled")
-    while unsettled:
-        crossing_points, unsettled = materialize_counting(jump(crossing_points, crossing_points), "NOT _settled")
-    return jump(contracted, crossing_points).drop("_settled")
-
-
-def _contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of a batch of edges with the least node that the batch connects it to."""
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["source"], batch["target"]]), return_inverse=True)
-        source, target = ends.reshape(2, -1)
-        least = np.arange(len(nodes))
-        while not np.array_equal(left := least[source], right := least[target]):
-            np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-            least, _ = _follow_pointers(least)
-        yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[least]})
-
-
-def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
-    """For each `node` of the undirected edges `(source, target)`, the least node connected to it, as `component`.
-
-    Edges that agree in the `locality` columns are kept together, unless they are too many for one task. A node that
-    gets different labels in different batches proves those labels connected, which is a far smaller problem of the
-    same kind.
+    nodes, ends = np.unique(np.concatenate([chunk["node"], chunk["neighbour"]]), return_inverse=True)
+    source, target = ends.reshape(2, -1)
+    least = np.arange(len(nodes))
+    while not np.array_equal(left := least[source], right := least[target]):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        least, _ = _follow_pointers(least)
+    is_own_row = source == target
+    is_here = np.zeros(len(nodes), bool)
+    is_here[source[is_own_row]] = True
+    return with_arrays(chunk, component=nodes[least[source]]).filter(is_own_row | ~(is_here[source] & is_here[target]))
+
+
+def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their `root`, if they have one."""
+    renamed = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def _least_connected(edges: DataFrame) -> DataFrame:
+    """Map each `node` of the edges `(a, b)` that is connected to a lesser one to the least such, its `root`.
+
+    Every node is hooked to its least neighbour, the resulting trees are contracted, and the rest is solved alike.
+    """
+    edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+    if edges.isEmpty():
+        return hooks
+    roots = _settle(hooks.selectExpr("*", "1L AS depth", "true AS unsettled")).select("node", "root")
+    rest = _least_connected(_relabel(_relabel(edges, "a", roots), "b", roots))
+    return materialize(_relabel(roots, "root", rest).unionByName(rest))
+
+
+def connected_components(links: DataFrame, locality: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Label nodes with their `component`, the least node that undirected links to a `neighbour` connect them to.
+
+    Every node needs one link to itself. Those rows are returned, with whatever other columns they have. `locality`
+    only says which rows to keep together; it never changes the result.
     """
-    arranged = edges.hint("rebalance", *locality).sortWithinPartitions(*locality) if locality else edges.sort("target")
-    labels = materialize(arranged.select("source", "target").mapInArrow(_contract_edges, "node long, component long"))
-    least = labels.groupBy("node").agg(*named(component="min(component)", greatest="max(component)"))
-    least, disputes = materialize_counting(least, "component != greatest")
-    undisputed = least.drop("greatest")
-    if not disputes:
-        return undisputed
-
-    disputed = least.where("component != greatest").select("node", *named(target="component"))
-    equal_labels = labels.join(disputed, "node").where("component != target")
-    merged = connected_components(equal_labels.select(*named(source="component"), "target").distinct())
-    merged = merged.select(*named(component="node", merged="component"))
-    return lookup(undisputed, merged, ["component"]).select("node", *named(component="coalesce(merged, component)"))
+    labelled = materialize(map_chunks(links, locality, [], _label_links, "component bigint", chunk_rows))
+    nodes, bridges = labelled.where("node = neighbour").drop("neighbour"), labelled.where("node != neighbour")
+    if bridges.isEmpty():
+        return nodes
+    reached = bridges.selectExpr("explode(array(node, neighbour)) AS node", "component AS a").distinct()
+    same_component = reached.join(nodes.selectExpr("node", "component AS b"), "node")
+    return _relabel(nodes, "component", _least_connected(same_component))

@@ -5,66 +5,62 @@ The joins name their sides `a` and `b` and produce each pair once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import all_present, named
+from wakeline.functions.columns import all_present
 
-CELL_BITS = 8
+CELL_PIXELS = 256
 CELLS_PER_AXIS = 32
 CELL_KEY = ("cell_x", "cell_y")
 
 
-def cell_of(position: str) -> str:
-    """SQL text for a position's cell. The outer cells extend for ever, so a wild coordinate cannot multiply rows."""
-    return f"int(least(greatest(shiftright(bigint({position}), {CELL_BITS}), 0), {CELLS_PER_AXIS - 1}))"
-
-
-def in_cell_of(rows: DataFrame, x: str, y: str) -> DataFrame:
-    """Add the cell that holds a point."""
-    return rows.select("*", *named(cell_x=cell_of(x), cell_y=cell_of(y)))
+def cell_of(position: str) -> Column:
+    """The cell of a position (SQL). The outer cells extend for ever, so a wild coordinate cannot multiply rows."""
+    return F.expr(f"int(least(greatest(({position}) / {CELL_PIXELS}D, 0D), {CELLS_PER_AXIS - 1}D))")
 
 
 def in_covered_cells(rows: DataFrame, x1: str = "x1", y1: str = "y1", x2: str = "x2", y2: str = "y2") -> DataFrame:
     """Repeat each row for every cell that its rectangle touches."""
-    across = rows.select("*", *named(cell_x=f"explode(sequence({cell_of(x1)}, {cell_of(x2)}))"))
-    return across.select("*", *named(cell_y=f"explode(sequence({cell_of(y1)}, {cell_of(y2)}))"))
+    across = rows.withColumn("cell_x", F.explode(F.sequence(cell_of(x1), cell_of(x2))))
+    return across.withColumn("cell_y", F.explode(F.sequence(cell_of(y1), cell_of(y2))))
 
 
-def _join_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
-    same_cell = " AND ".join(f"a.{name} = b.{name}" for name in (*keys, *CELL_KEY))
+def _join_cells(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
+    same_cell = F.expr(" AND ".join(f"a.{name} = b.{name}" for name in (*keys, *CELL_KEY)))
     a, b = (in_covered_cells(side.where(all_present(*keys))) for side in (a, b))
     # Inside `coalesce`, no part of the condition is pushed down to one side, so a self-join shares its one shuffle.
-    return a.alias("a").join(b.alias("b"), F.expr(f"{same_cell} AND coalesce({condition}, false)"), how)
+    return a.alias("a").join(b.alias("b"), same_cell & F.coalesce(condition, F.lit(False)), how)
 
 
-def _is_cell_of(x: str, y: str) -> str:
-    return f"(a.cell_x = {cell_of(x)} AND a.cell_y = {cell_of(y)})"
+def _is_cell_of(x: str, y: str) -> Column:
+    return (F.col("a.cell_x") == cell_of(x)) & (F.col("a.cell_y") == cell_of(y))
 
 
-_AT_CENTRE = _is_cell_of("(bigint(a.x1) + a.x2) div 2", "(bigint(a.y1) + a.y2) div 2")
+def _is_centre_cell() -> Column:
+    return _is_cell_of("a.x1 / 2 + a.x2 / 2", "a.y1 / 2 + a.y2 / 2")
 
 
-def covering_pairs(boxes: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+def covering_pairs(boxes: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """The pairs of boxes that meet a condition under which `b` covers the centre of `a`.
 
     That is so whenever `b` covers at least half of `a`.
     """
-    return _join_cells(boxes, boxes, keys, f"{_AT_CENTRE} AND ({condition})", "inner")
+    return _join_cells(boxes, boxes, keys, _is_centre_cell() & condition, "inner")
 
 
-def uncovered(boxes: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+def uncovered(boxes: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """The boxes that are the `a` of none of the `covering_pairs`."""
     # A box's copies in the cells without its centre always find a partner, themselves, and so drop out.
-    return _join_cells(boxes, boxes, keys, f"NOT {_AT_CENTRE} OR ({condition})", "anti").drop(*CELL_KEY)
+    return _join_cells(boxes, boxes, keys, ~_is_centre_cell() | condition, "anti").drop(*CELL_KEY)
 
 
-def with_overlapping(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+def with_overlapping(a: DataFrame, b: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """Pair boxes that meet a condition under which they overlap. No `a` is lost.
 
     A pair counts in the one cell that holds the top left corner of the shared area. An `a` that has no pair in the
     cell of its own top left corner appears there with a null `b`, whatever it finds in other cells.
     """
     at_shared_corner = _is_cell_of("greatest(a.x1, b.x1)", "greatest(a.y1, b.y1)")
-    joined = _join_cells(a, b, keys, f"{at_shared_corner} AND ({condition})", "left")
-    return joined.where(f"b.cell_x IS NOT NULL OR {_is_cell_of('a.x1', 'a.y1')}")
+    joined = _join_cells(a, b, keys, at_shared_corner & condition, "left")
+    return joined.where(F.isnotnull("b.cell_x") | _is_cell_of("a.x1", "a.y1"))

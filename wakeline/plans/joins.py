@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.plans.scratch import materialize
+
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, in which any key (null too) may be hot, to a table with at most one row per key.
@@ -18,6 +22,15 @@ def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_key")
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize and count narrow rows. Up to `max_rows` are marked for broadcast; more are joined by shuffle.
+
+    For a side that the planner would take for huge, so that it would shuffle the other before finding out.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row that sorts last by `order`; nulls sort first.
 

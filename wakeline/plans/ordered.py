@@ -1,135 +1,60 @@
 """Ordered windows over a key's whole history that never bring that history into one task.
 
-A plain window sorts all rows of a location or camera together. Here each history is cut into slices that are
-windowed in parallel. One summary row per slice then carries totals and neighbours across the cuts, so the result
+A plain window sorts all rows of a location or camera together. Here each history is cut into slices, such as hours,
+that are windowed in parallel. One summary row per slice carries totals and neighbours across the cuts, so the result
 is exactly that of the plain window.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.functions.times import DAY, period_number
 
-ROWS_PER_SLICE = 500_000
-MAX_SPLIT_DAYS = 100_000
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window that come before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
-class Scan:
-    """One window function in four pieces of SQL.
+class SlicedWindow:
+    """A window by `keys` in `order`. The `slice` column must never fall along the order; it and the keys are not null.
 
-    `{forward}` and `{backward}` stand for the window in either direction, `{position}` for a row's sort key,
-    `{summary}` for a slice's summary, and `{within}` and `{across}` for the results of the two levels.
+    Each method reads its rows twice, so they should be materialized or come straight from a scan or a shuffle.
     """
 
-    within: str
-    summary: str
-    across: str
-    combine: str = "coalesce({within}, {across})"
-
-
-def running_sum(value: str) -> Scan:
-    """The sum of `value` up to this row, including rows that tie with it in the order."""
-    return Scan(
-        within=f"sum({value}) OVER ({{forward}})",
-        summary=f"sum({value})",
-        across="sum({summary}) OVER ({forward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        combine="{within} + coalesce({across}, 0)",
-    )
-
-
-def total(value: str) -> Scan:
-    """The sum of `value` over all rows of the key."""
-    return Scan(
-        within="NULL",
-        summary=f"sum({value})",
-        across="sum({summary}) OVER ({forward} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        combine="{across}",
-    )
-
-
-def greatest_so_far(value: str) -> Scan:
-    """The greatest non-null `value` up to this row, including rows that tie with it in the order."""
-    return Scan(
-        within=f"max({value}) OVER ({{forward}})",
-        summary=f"max({value})",
-        across="max({summary}) OVER ({forward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        combine="greatest({within}, {across})",
-    )
-
-
-def least_from_here(value: str) -> Scan:
-    """The least non-null `value` of this row and all later ones."""
-    return Scan(
-        within=f"min({value}) OVER ({{backward}})",
-        summary=f"min({value})",
-        across="min({summary}) OVER ({backward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        combine="least({within}, {across})",
-    )
-
-
-def previous(value: str) -> Scan:
-    """`value` of the row before, null at the first. The value must never be null and the order must have no ties."""
-    return Scan(f"lag({value}) OVER ({{forward}})", f"max_by({value}, {{position}})", "lag({summary}) OVER ({forward})")
-
-
-def following(value: str) -> Scan:
-    """`value` of the next row, null at the last. The value must never be null and the order must have no ties."""
-    return Scan(
-        f"lead({value}) OVER ({{forward}})", f"min_by({value}, {{position}})", "lead({summary}) OVER ({forward})"
-    )
-
-
-def _directions(partition: Sequence[str], order: Sequence[str]) -> dict[str, str]:
-    start = f"PARTITION BY {', '.join(partition)} ORDER BY "
-    return {"forward": start + ", ".join(order), "backward": start + ", ".join(f"{name} DESC" for name in order)}
-
-
-@dataclass(frozen=True)
-class SlicedWindow:
-    """A window by `keys` in `order`. Keys must not be null, and the `slice` column must never fall along the order."""
-
     keys: Sequence[str]
+    slice: str
     order: Sequence[str]
-    slice: str = "slice"
 
-    def apply(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. `rows` is read twice, so materialize it first if it is costly."""
-        slice_key = [*self.keys, self.slice]
-        position = self.order[0] if len(self.order) == 1 else f"struct({', '.join(self.order)})"
-        over_rows, over_slices = _directions(slice_key, self.order), _directions(self.keys, [self.slice])
-
-        within, summaries, across, results = {}, {}, {}, {}
-        for name, scan in scans.items():
-            local, carried = f"_{name}_within", f"_{name}_across"
-            within[local] = scan.within.format(**over_rows)
-            summaries[carried] = scan.summary.format(position=position)
-            across[carried] = scan.across.format(summary=carried, **over_slices)
-            results[name] = scan.combine.format(within=local, across=carried)
-
-        carries = rows.groupBy(*slice_key).agg(*named(**summaries)).select(*slice_key, *named(**across))
-        return rows.select("*", *named(**within)).join(carries, slice_key).select(*rows.columns, *named(**results))
-
-
-def slice_by_time(rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Add a `slice` that grows with `ts`: the UTC day, or a part of it where a key has too many rows that day.
-
-    The list of days to split is broadcast, so it is held to the `MAX_SPLIT_DAYS` fullest. Any others stay one
-    slice each; where the cuts fall never changes a result.
-    """
-    day_key = [*keys, "_day"]
-    dated = rows.withColumn("_day", period_number(DAY))
-    split_days = (
-        dated.groupBy(*day_key)
-        .agg(*named(_rows="count(*)", _first="min(unix_micros(ts))", _last="max(unix_micros(ts))"))
-        .where(f"_rows > {rows_per_slice}")
-        .orderBy(F.desc("_rows"), *day_key)
-        .limit(MAX_SPLIT_DAYS)
-        .select(*day_key, *named(_width=f"ceil((_last - _first + 1) / ceil(_rows / {rows_per_slice}))"))
-    )
-    slice_start = f"unix_micros(ts) - pmod(unix_micros(ts), {DAY}) % coalesce(_width, {DAY})"
-    return dated.join(F.broadcast(split_days), day_key, "left").select(*rows.columns, *named(slice=slice_start))
+    @property
+    def rows(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(self.slice, *self.keys).orderBy(*self.order)
+
+    @property
+    def slices(self) -> WindowSpec:
+        """The slices of one key, in order."""
+        return Window.partitionBy(*self.keys).orderBy(self.slice)
+
+    def carry(self, rows: DataFrame, **carried: Column) -> DataFrame:
+        """Tell every row something about its key's other slices.
+
+        Each value is a function over `slices` of an aggregate of one slice, such as `lead(min("ts")).over(slices)`.
+        """
+        slice_key = [self.slice, *self.keys]
+        summaries = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in carried.items()))
+        return rows.join(summaries, slice_key).select(*rows.columns, *carried)
+
+    def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the sum of each value up to this row, including the rows that tie with it in the order."""
+        before = {name: F.sum(F.sum(value)).over(earlier(self.slices)) for name, value in values.items()}
+        sums = {name: F.sum(value).over(self.rows) + F.coalesce(name, F.lit(0)) for name, value in values.items()}
+        return self.carry(rows, **before).withColumns(sums)
+
+    def greatest_before(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the greatest of each value among the earlier rows; null at the first."""
+        before = {name: F.max(F.max(value)).over(earlier(self.slices)) for name, value in values.items()}
+        greatest = {name: F.greatest(F.max(value).over(earlier(self.rows)), name) for name, value in values.items()}
+        return self.carry(rows, **before).withColumns(greatest)

@@ -1,26 +1,34 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIRST_USE = threading.Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself, and removes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="wakeline-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the deployment names in `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
-    return context.getCheckpointDir()
+    with _FIRST_USE:
+        return _local_folder().name
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,15 +44,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, and count the rows that meet a condition in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS found")))
-    # Adaptive execution drops a plan that turns out to be empty, and its observation with it.
-    counted = observation._jo.getRow()
-    return stored, counted.getLong(0) if counted.size() else 0
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written. Lost partitions are recomputed."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CORNERS
-from wakeline.jobs.crossings import PUBLISHED_COLUMNS, Site, run_detection_crossings, run_video_crossings
+from wakeline.jobs.crossings import CAMERA_EVENTS, Site, run_detection_crossings, run_video_crossings
 from wakeline.jobs.publishing import Publisher
 from wakeline.ml.detectors import ContrastDetector, bright_box
 from wakeline.operators import camera_reports, linking, motion, pictures
@@ -53,7 +53,7 @@ def fuse_tile_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged boxes linked from frame to frame into tracks."""
-    frames = sequence_frames(load(spark, data_dir, "ticks"))
+    frames = sequence_frames(load(spark, data_dir, "ticks")).select(*linking.LINKING_COLUMNS)
     return linking.link_tracks(merge_tile_detections(spark, data_dir), frames).select(*_TRACKED_BOX)
 
 
@@ -79,7 +79,7 @@ def detection_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     detections, ticks = load_all(spark, data_dir, "detections", "ticks")
     publisher = Publisher.to_folder(new_work_folder(spark, "detection-crossings"))
     published = run_detection_crossings(detections, ticks, Site.load(spark, data_dir), publisher)
-    return published.records.select(*PUBLISHED_COLUMNS)
+    return published.records.select(*CAMERA_EVENTS.columns)
 
 
 def video_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def video_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = Publisher.to_folder(new_work_folder(spark, "video-crossings"))
     detector = ContrastDetector.fit(frames)
     published = run_video_crossings(frames, detector, Site.load(spark, data_dir), publisher, thumbnails=True)
-    return published.records.select(*PUBLISHED_COLUMNS)
+    return published.records.select(*CAMERA_EVENTS.columns)

@@ -3,38 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs.incremental import EnrichedEvents, HourlyTraffic, HourlyWeather, ShipArchive, merged_events
-from wakeline.operators.weather import EVENT_WEATHER
 from wakeline.plans.scratch import new_work_folder
-from wakeline.sources.tables import load, load_all
+from wakeline.schemas import SHIPS, WEATHER
+from wakeline.sources.logs import load_log
+from wakeline.sources.tables import load
 
 
 def merge_ship_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ship archive after the new log was merged into it by position."""
     archive = ShipArchive(spark, new_work_folder(spark, "ship-archive"))
     archive.create(load(spark, data_dir, "ship_events"))
-    archive.merge(load(spark, data_dir, "ship_log"))
-    return archive.table.read()
+    archive.merge(load_log(spark, data_dir, SHIPS))
+    return archive.read()
 
 
 def upsert_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's latest reading after the weather log was loaded day by day."""
     hourly = HourlyWeather(spark, new_work_folder(spark, "hourly-weather"))
     hourly.create(load(spark, data_dir, "weather_readings"))
-    hourly.upsert_daily(load(spark, data_dir, "weather_log"))
-    return hourly.table.read()
+    hourly.upsert_daily(load_log(spark, data_dir, WEATHER))
+    return hourly.read()
 
 
 def refresh_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic after the lines beyond the archive were added to it."""
     counts = HourlyTraffic(spark, new_work_folder(spark, "hourly-traffic"))
     counts.create(load(spark, data_dir, "ship_events"))
-    return counts.refresh(load(spark, data_dir, "ship_log"))
+    return counts.refresh(load_log(spark, data_dir, SHIPS))
 
 
 def backfill_ship_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched ship events after late weather has revised them."""
     readings = load(spark, data_dir, "weather_readings")
     enriched = EnrichedEvents(spark, new_work_folder(spark, "enriched-events"))
-    enriched.create(merged_events(*load_all(spark, data_dir, "ship_events", "ship_log")), readings)
-    enriched.backfill(load(spark, data_dir, "weather_log"), readings)
-    return enriched.table.read().select("seq", "ts", "location", "event", "weather_seq", *EVENT_WEATHER, "revised")
+    enriched.create(merged_events(load(spark, data_dir, "ship_events"), load_log(spark, data_dir, SHIPS)), readings)
+    enriched.backfill(load_log(spark, data_dir, WEATHER), readings)
+    return enriched.read()

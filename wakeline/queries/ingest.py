@@ -14,25 +14,25 @@ from wakeline.operators.polls import poll_outcomes
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import new_work_folder
 from wakeline.schemas import SHIPS, WEATHER, Feed
-from wakeline.sources.logs import read_events
+from wakeline.sources.logs import load_log
 from wakeline.sources.tables import load, load_all, table_path
 from wakeline.sources.weather_service import RecordedService
 
 
 def _for_both_logs(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
-    ships, weather = load_all(spark, data_dir, "ship_log", "weather_log")
-    first, second = run_together(spark, partial(job, ships, SHIPS), partial(job, weather, WEATHER))
-    return first.unionByName(second)
+    jobs = (partial(job, load_log(spark, data_dir, feed), feed) for feed in (SHIPS, WEATHER))
+    ships, weather = run_together(spark, *jobs)
+    return ships.unionByName(weather)
 
 
 def parse_ship_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ship log as typed events; bad lines stay as rows of nulls."""
-    return read_events(spark, table_path(data_dir, "ship_log"), SHIPS)
+    return batch_analytics.read_events(spark, table_path(data_dir, "ship_log"), SHIPS)
 
 
 def parse_weather_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather log as typed readings; bad lines stay as rows of nulls."""
-    return read_events(spark, table_path(data_dir, "weather_log"), WEATHER)
+    return batch_analytics.read_events(spark, table_path(data_dir, "weather_log"), WEATHER)
 
 
 def batch_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def publish(messages: DataFrame, feed: Feed) -> DataFrame:
         records = publishing.publish_events(messages, feed.name, harbors, publisher).records
-        return records.select(F.lit(feed.name).alias("feed"), "seq", "topic", "message_key", "stream", "timestamp", "value")
+        named = records.withColumn("feed", F.lit(feed.name))
+        return named.select("feed", "seq", "topic", "message_key", "stream", "timestamp", "value")
 
     return _for_both_logs(spark, data_dir, publish)
 
@@ -68,16 +69,18 @@ def export_ship_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and the accepted answers of every recorded poll."""
     responses, harbors = load_all(spark, data_dir, "weather_responses", "harbors")
-    return poll_outcomes(RecordedService(responses).ask(harbors), harbors).drop("location", "timezone")
+    polls = poll_outcomes(RecordedService(responses).ask(harbors), harbors)
+    return polls.drop("location", "timezone", "weather_topic")
 
 
 def weather_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the recorded answers into weather events, publish and verify them, and return them."""
     responses, harbors = load_all(spark, data_dir, "weather_responses", "harbors")
-    result = run_weather_ingest(harbors, RecordedService(responses), Publisher.to_folder(new_work_folder(spark, "ingest")))
+    publisher = Publisher.to_folder(new_work_folder(spark, "weather-ingest"))
+    result = run_weather_ingest(harbors, RecordedService(responses), publisher)
     return result.published.records.select("harbor_id", "polled_at", *WEATHER.fields)
 
 
 def verify_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each harbor's last logged weather record is complete."""
-    return verification.verify_latest_weather(*load_all(spark, data_dir, "weather_log", "harbors"))
+    return verification.verify_latest_weather(load_log(spark, data_dir, WEATHER), load(spark, data_dir, "harbors"))

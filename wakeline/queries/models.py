@@ -16,6 +16,7 @@ from wakeline.operators.suitability import label_hours, label_readings, observed
 from wakeline.operators.weather import weather_by_hour
 from wakeline.plans.scratch import materialize, new_work_folder
 from wakeline.schemas import WEATHER
+from wakeline.sources.logs import load_log
 from wakeline.sources.tables import load, load_all, replace_table, small_table
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def train_and_save(spark: SparkSession, data_dir: str) -> str:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled hours with their eight features, divided into training and test rows."""
     examples = materialize(features.stratified_split(features.labelled_examples(_hours(spark, data_dir))))
-    log.info("Split sizes: %s", features.split_sizes(examples))
+    log.info("Split sizes: %s", examples.agg(*features.split_sizes()).first().asDict())
     return examples
 
 
@@ -62,14 +63,14 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the new weather log, scored by a saved and reloaded tree."""
     model = SuitabilityTree.load(spark, train_and_save(spark, data_dir))
-    hours = weather_by_hour(placed(parse_messages(load(spark, data_dir, "weather_log"), WEATHER)))
+    hours = weather_by_hour(placed(parse_messages(load_log(spark, data_dir, WEATHER), WEATHER)))
     scored = model.score(label_readings(hours, model.limits))
     return scored.select("hour", "location", "seq", "rule_suitable", "predicted_suitable", "suitability_prob")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of a baseline that looks only at the waves."""
-    waves_pass = F.expr(f"if({DEFAULT_LIMITS.violations()['wave_height']}, 0, 1)")
+    waves_pass = F.when(DEFAULT_LIMITS.violations()["wave_height"], 0).otherwise(1)
     return metrics.classification_report(_hours(spark, data_dir).withColumn("predicted_suitable", waves_pass))
 
 

@@ -18,6 +18,7 @@ WITH members AS (
     FROM log_lines LEFT JOIN maps USING (feed, seq)
 )
 SELECT * EXCLUDE (t),
-       try_cast(t.day || ' ' || t.clock || ':' || rpad(t.seconds, 2, '0') || '.' || rpad(t.fraction, 6, '0') AS TIMESTAMP)
+       try_cast(t.day || ' ' || t.clock || ':' || rpad(t.seconds, 2, '0') || '.' || rpad(t.fraction, 6, '0')
+                AS TIMESTAMP)
        - to_minutes(coalesce(try_cast(t.sign || t.hours AS INT) * 60 + try_cast(t.sign || t.minutes AS INT), 0)) AS ts
 FROM timed

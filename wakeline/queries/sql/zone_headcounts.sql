@@ -1,6 +1,7 @@
 -- uses: camera_frames, classify_zones
 WITH counted AS (
-    SELECT camera_id, tick, ts, count(*) FILTER (zone = 'mouth') AS in_mouth, count(*) FILTER (zone = 'inner') AS in_inner
+    SELECT camera_id, tick, ts, count(*) FILTER (zone = 'mouth') AS in_mouth,
+           count(*) FILTER (zone = 'inner') AS in_inner
     FROM camera_frames LEFT JOIN classify_zones USING (camera_id, tick)
     WHERE error IS NULL AND camera_id IN (SELECT camera_id FROM track_boxes) GROUP BY ALL
 )

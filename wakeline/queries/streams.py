@@ -8,19 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.jobs.crossings import PUBLISHED_EVENTS, Site, start_live_crossings
+from wakeline.jobs.crossings import CAMERA_EVENTS, Site, start_live_crossings
 from wakeline.jobs.publishing import Publisher
 from wakeline.jobs.streaming_analytics import current_state, run_streaming_analytics
 from wakeline.operators.events import parse_messages
 from wakeline.plans.scratch import new_work_folder
 from wakeline.queries.models import train_and_save
 from wakeline.schemas import SHIPS, WEATHER
-from wakeline.sources.tables import load, load_all, read_or_empty, table_path
+from wakeline.sources.tables import load, load_all, table_path
 from wakeline.streaming import gate, ships, weather
 from wakeline.streaming.replay import Replay
+from wakeline.streaming.tables import StreamTable
 
 
-def _replay(spark: SparkSession, data_dir: str, *tables: str, order: str = "seq") -> tuple[Replay, *tuple[DataFrame, ...]]:
+def _replay(
+    spark: SparkSession, data_dir: str, *tables: str, order: str = "seq"
+) -> tuple[Replay, *tuple[DataFrame, ...]]:
     """A new replay, followed by one stream per table."""
     replay = Replay(spark, new_work_folder(spark, "replay"))
     return replay, *(replay.stream(rows, order) for rows in load_all(spark, data_dir, *tables))
@@ -28,7 +31,8 @@ def _replay(spark: SparkSession, data_dir: str, *tables: str, order: str = "seq"
 
 def _replay_frames(spark: SparkSession, data_dir: str, boxes: str) -> tuple[Replay, DataFrame]:
     replay = Replay(spark, new_work_folder(spark, "replay"))
-    return replay, replay.stream(gate.frame_rows(*load_all(spark, data_dir, "ticks", boxes)), "tick")
+    ticks = load(spark, data_dir, "ticks")
+    return replay, replay.stream(gate.frame_rows(ticks, load(spark, data_dir, boxes)), "tick", paced_by=ticks)
 
 
 def streaming_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(ships.start_archive, parse_messages(weather_messages, WEATHER), WEATHER),
     )
     events, readings = (
-        read_or_empty(spark, replay.run.table(feed.name), feed.archive_ddl).drop("day").withColumn("feed", F.lit(feed.name))
+        StreamTable(feed.name, feed.archive_ddl).read(spark, replay.run).withColumn("feed", F.lit(feed.name))
         for feed in (SHIPS, WEATHER)
     )
     both = events.unionByName(readings, allowMissingColumns=True)
@@ -77,7 +81,7 @@ def stream_ship_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_ship_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely crossing of the ship log once; the other lines go to a side table."""
-    replay, messages = _replay(spark, data_dir, "ship_log", order="unix_micros(logged_at)")
+    replay, messages = _replay(spark, data_dir, "ship_log", order="logged_at")
     replay.play(partial(ships.start_distinct_crossings, messages), partial(ships.start_rejected_lines, messages))
     return ships.CROSSINGS.read(spark, replay.run)
 
@@ -105,7 +109,7 @@ def stream_suitability_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_departure_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boats that left within half an hour before an unsuitable reading."""
-    replay, events, readings = _replay(spark, data_dir, "ship_events", "weather_readings", order="unix_micros(ts)")
+    replay, events, readings = _replay(spark, data_dir, "ship_events", "weather_readings", order="ts")
     replay.play(partial(weather.start_departure_warnings, events, readings))
     return weather.WARNINGS.read(spark, replay.run)
 
@@ -129,4 +133,4 @@ def live_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enters and exits published live from raw detections."""
     replay, frames = _replay_frames(spark, data_dir, "detections")
     replay.play(partial(start_live_crossings, frames, Site.load(spark, data_dir), Publisher.to_folder(replay.work_dir)))
-    return PUBLISHED_EVENTS.read(spark, replay.run)
+    return CAMERA_EVENTS.read(spark, replay.run)

@@ -10,18 +10,15 @@ def ddl_of(fields: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream of JSON records: its typed fields, their order on the wire, and where it is sent."""
+    """A stream of JSON records: its typed fields, their order on the wire, and where it is kept and sent."""
 
     name: str
     fields: dict[str, str]
     wire_order: tuple[str, ...]
+    log_table: str
     topic_column: str
     default_topic: str
 
-    @property
-    def ddl(self) -> str:
-        return ddl_of(self.fields)
-
     @property
     def numeric_fields(self) -> dict[str, str]:
         return {name: kind for name, kind in self.fields.items() if kind != "string"}
@@ -66,6 +63,7 @@ SHIPS = Feed(
     name="ships",
     fields=_ENVELOPE_FIELDS | _CROSSING_FIELDS,
     wire_order=("location", "timestamp", *CROSSING_COLUMNS, "stream"),
+    log_table="ship_log",
     topic_column="ship_topic",
     default_topic="ship-events",
 )
@@ -73,6 +71,7 @@ WEATHER = Feed(
     name="weather",
     fields=_ENVELOPE_FIELDS | _CONDITION_FIELDS,
     wire_order=(*_ENVELOPE_FIELDS, *CONDITION_COLUMNS),
+    log_table="weather_log",
     topic_column="weather_topic",
     default_topic="weather-events",
 )

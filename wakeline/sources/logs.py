@@ -1,7 +1,8 @@
 """JSON-line logs.
 
-A log is a file, or a folder whose files are in log order when sorted by path. Each append adds one subfolder, a
-segment, so earlier lines are never touched.
+A log is a text file, or a folder whose files are in log order when sorted by path. Each append adds one subfolder,
+a segment, so earlier lines are never touched. A path that ends in `.parquet` is a table of recorded messages instead,
+whose rows bring their position and their time of arrival.
 """
 
 import uuid
@@ -10,38 +11,54 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import named
-from wakeline.operators.events import parse_messages
+from wakeline.plans.concurrent import spread
+from wakeline.plans.joins import broadcast_if_small
 from wakeline.schemas import MESSAGE_DDL, Feed
+from wakeline.sources.tables import table_path
+
+FILES_PER_BATCH = 10_000
+
+
+def _is_recorded(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a log as `value`, for work that does not depend on their order."""
+    """The lines of a text log as `value`, for work that does not depend on their order."""
     return spark.read.text(path, recursiveFileLookup=True)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a log as `value`, with their position as `seq`.
+    """The lines of a log as `value`, with their position from 1 as `seq`.
 
-    A path that ends in `.parquet` is a table of recorded messages, which bring their positions. Text files are
-    numbered by counting the lines of each input split first; only those counts are put in order.
+    Text files are numbered by counting the lines of each input split first; only those counts are put in order.
     """
-    if path.endswith(".parquet"):
-        return spark.read.schema(MESSAGE_DDL).parquet(path).select("seq", "value")
-    split = {"file": "_metadata.file_path", "offset": "_metadata.file_block_start"}
-    lines = read_lines(spark, path).select("value", *named(**split, row="monotonically_increasing_id()"))
-    through_split = F.sum("lines").over(Window.orderBy(*split))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(*named(lines="count(*)", last_row="max(row)"))
-        .select(*split, (through_split - F.col("last_row")).alias("shift"))
+    if _is_recorded(path):
+        return spread(spark.read.schema(MESSAGE_DDL).parquet(path), "seq")
+    split = ["file_path", "file_block_start"]
+    lines = read_lines(spark, path).select(
+        "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row")
     )
-    return lines.join(shifts, list(split)).select(*named(seq="row + shift"), "value")
+    lines_so_far = F.sum(F.count("*")).over(Window.orderBy(*split))
+    shifts = lines.groupBy(*split).agg((lines_so_far - F.max("row")).alias("shift"))
+    return lines.join(broadcast_if_small(shifts), split).selectExpr("row + shift AS seq", "value")
+
 
+def load_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's recorded messages among the input tables."""
+    return read_log(spark, table_path(data_dir, feed.log_table))
 
-def read_events(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """A log as typed events, one per line."""
-    return parse_messages(read_log(spark, path), feed)
+
+def stream_log(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Follow a log folder as a stream of `seq`, `logged_at` and `value`, standing in for a broker.
+
+    Text lines take their time and position from their file's, so `seq` orders files but not the lines of one file.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    if _is_recorded(folder):
+        return reader.schema(MESSAGE_DDL).parquet(folder)
+    written = F.col("_metadata.file_modification_time")
+    return reader.text(folder).select(F.unix_micros(written).alias("seq"), written.alias("logged_at"), "value")
 
 
 def new_segment() -> str:

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +12,7 @@ from wakeline.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -22,33 +22,27 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Open several input tables."""
     return [load(spark, data_dir, name) for name in names]
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A handful of values, such as a model's nodes, as a relation that needs no Python worker to scan."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None if its folder is missing or holds no data file yet."""
-    if not files.exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" or "Unable to infer schema" in str(error):
-            return None
-        raise
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored table with a known schema; one that was not written yet has no rows."""
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, [], schema)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table with its own schema, or None if its folder is missing or holds no data file yet."""
+    return spark.read.parquet(path) if read_or_empty(spark, path, "any_column int").inputFiles() else None
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of an earlier table and return the stored copy."""
     rows.write.mode("overwrite").parquet(path)

@@ -37,7 +37,13 @@ MARINE_VARIABLES = ("wave_height",)
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 _ATTEMPT = pa.schema(
-    {"harbor_id": pa.string(), "endpoint": pa.string(), "attempt": pa.int32(), "status": pa.int32(), "body": pa.string()}
+    {
+        "harbor_id": pa.string(),
+        "endpoint": pa.string(),
+        "attempt": pa.int32(),
+        "status": pa.int32(),
+        "body": pa.string(),
+    }
 )
 
 
@@ -57,6 +63,7 @@ class RecordedService:
 
 
 def http_get(url: str, parameters: dict, timeout: float) -> tuple[int, str]:
+    """The default transport. An error status is an answer like any other; only a failure to get one raises."""
     try:
         response = urlopen(f"{url}?{urlencode(parameters)}", timeout=timeout)
     except HTTPError as error_response:

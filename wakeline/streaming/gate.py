@@ -4,23 +4,24 @@ The stream holds frame rows: one per box, with its frame's columns, and one with
 frame. A frame's rows must arrive in one batch, and a camera's frames in tick order from batch to batch; frames at or
 before a camera's last processed tick are ignored. Only a frame ends a track, never a pause or a restart.
 
-Each batch runs the batch operators on its frames plus each camera's last frame from before. A track that reaches
-back into that frame takes over what was known about it. Nothing else is remembered but the cameras' counters.
+Each batch runs the batch operators on its frames, with the boats that were last in view put before them. A sighting
+that begins with such a boat takes over what was known about it. Nothing else is remembered but each camera's counters.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import sums
+from wakeline.functions.geometry import CORNERS
 from wakeline.operators.detections import boat_boxes, merge_boxes
 from wakeline.operators.gate import EVENT_COLUMNS, EVENT_DDL, gate_events, sightings, with_totals, zoned_points
 from wakeline.operators.linking import link_tracks, number_tracks, track_sightings
 from wakeline.operators.ticks import FRAME_COLUMNS, FRAME_KEY, sequence_frames
+from wakeline.operators.traffic import counter_steps
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import materialize
 from wakeline.streaming.runs import StreamRun
@@ -28,11 +29,14 @@ from wakeline.streaming.tables import CarriedState, StreamTable
 
 GATE_EVENTS = StreamTable("gate_events", EVENT_DDL)
 
-_MERGE_VISITS = {"first_mouth": "least", "first_inner": "least", "last_mouth": "greatest", "last_inner": "greatest"}
-
-# A row of carried state belongs to a camera and fills one of three columns: `frame_row`, `counters` or `open_track`.
-_COUNTERS = "last_tick long, tracks int, enters int, exits int"
-_OPEN_TRACK = "tick long, box_id long, track_id int, " + ", ".join(f"{name} long" for name in _MERGE_VISITS)
+# Per camera: its last tick, its highest track id and its totals.
+_COUNTERS = "camera_id string, tick bigint, track_id int, enter_total int, exit_total int"
+# Per boat in a camera's last frame: that frame, the boat's box if it was detected here, and its zone visits.
+_IN_VIEW = (
+    "camera_id string, tick bigint, ts timestamp, width int, det_id bigint, x1 int, y1 int, x2 int, y2 int, "
+    "track_id int, first_mouth bigint, first_inner bigint, last_mouth bigint, last_inner bigint"
+)
+_MERGE_VISITS = {"first_mouth": F.least, "first_inner": F.least, "last_mouth": F.greatest, "last_inner": F.greatest}
 
 
 def frame_rows(ticks: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -45,105 +49,99 @@ def unpack_frames(messages: DataFrame) -> DataFrame:
     return messages.select(*FRAME_COLUMNS, F.inline_outer("boxes"))
 
 
-class LiveGate(ABC):
-    """What the two kinds of camera share; they differ in how boxes become sightings."""
-
-    def __init__(self, zones: DataFrame, run: StreamRun, name: str) -> None:
-        self.zones, self.run, self.name = zones, run, name
-
-    @abstractmethod
-    def _sightings(self, boxes: DataFrame, frames: DataFrame) -> DataFrame:
-        """Gate sightings, with `first_box` and `last_box` to identify them within their first and last frame."""
+@dataclass(frozen=True)
+class Step:
+    """What one batch has to work with: its boxes, its sequenced frames, the carried state and the zones."""
 
-    @abstractmethod
-    def _numbered(self, resumed: DataFrame) -> DataFrame:
-        """The sightings with their lasting `track_id`."""
+    boxes: DataFrame
+    frames: DataFrame
+    in_view: DataFrame
+    counters: DataFrame
+    zones: DataFrame
 
-    def start(self, rows: DataFrame, emit: Callable[[DataFrame, int], object]) -> StreamingQuery:
-        """Call `emit(events, batch_id)` with the events that each batch of frame rows causes."""
-        schema = StructType.fromDDL(f"camera_id string, counters struct<{_COUNTERS}>, open_track struct<{_OPEN_TRACK}>")
-        state = CarriedState(self.run.checkpoint(self.name), schema.add("frame_row", rows.drop("camera_id").schema))
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            events, carried = self.advance(batch, state.before(batch.sparkSession, batch_id))
-            run_together(batch.sparkSession, lambda: emit(events, batch_id), lambda: state.save(carried, batch_id))
+def _with_counters(rows: DataFrame, counters: DataFrame) -> DataFrame:
+    """Add the camera's `counters` from before the batch; they are null for a new camera."""
+    return rows.join(counters.select("camera_id", F.struct("*").alias("counters")), "camera_id", "left")
 
-        return self.run.for_each_batch(rows, self.name, handle)
 
-    def advance(self, batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """One step: the batch's events and the state to carry on."""
-        last_frames, counters, open_tracks = (
-            carried.where(f"{part} IS NOT NULL").select("camera_id", part)
-            for part in ("frame_row", "counters", "open_track")
-        )
-        is_new = "counters IS NULL OR tick > counters.last_tick"
-        new_rows = batch.join(counters, "camera_id", "left").where(is_new).drop("counters")
-        rows = new_rows.unionByName(last_frames.select("camera_id", "frame_row.*"))
-
-        frames = materialize(sequence_frames(rows.select(*FRAME_COLUMNS).distinct()))
-        seen = self._sightings(rows.drop(*set(FRAME_COLUMNS) - set(FRAME_KEY)), frames)
-        seen = materialize(self._numbered(_resume(seen, open_tracks).join(counters, "camera_id", "left")))
-
-        new_events = gate_events(seen, "counters").where(is_new)
-        totals = {f"{way}_total": F.expr(f"{way}_total + coalesce(counters.{way}s, 0)") for way in ("enter", "exit")}
-        events = with_totals(new_events).withColumns(totals).select(*EVENT_COLUMNS)
-
-        final_frames = frames.where("next_tick IS NULL").select(*FRAME_KEY)
-        frame_row = F.struct(*batch.drop("camera_id").columns).alias("frame_row")
-        open_track = F.struct(*named(tick="last_tick", box_id="last_box"), "track_id", *_MERGE_VISITS).alias("open_track")
-        state = (
-            _advance_counters(counters, final_frames, seen, new_events)
-            .unionByName(rows.join(final_frames, FRAME_KEY, "semi").select("camera_id", frame_row), True)
-            .unionByName(seen.where("closing_tick IS NULL").select("camera_id", open_track), True)
-        )
-        return events, state
+def _not_seen_before(rows: DataFrame) -> DataFrame:
+    return rows.where("counters IS NULL OR tick > counters.tick")
 
 
-def _resume(seen: DataFrame, open_tracks: DataFrame) -> DataFrame:
-    """Extend the sightings that begin at a carried box by what was known about that box's track."""
-    carried = open_tracks.select("*", *named(first_tick="open_track.tick", first_box="open_track.box_id"))
-    visits = {name: F.expr(f"{merge}({name}, open_track.{name})") for name, merge in _MERGE_VISITS.items()}
-    return seen.join(carried, ["camera_id", "first_tick", "first_box"], "left").withColumns(visits)
+def _resume(seen: DataFrame, step: Step, carried_id: str, first_id: str) -> DataFrame:
+    """Extend the sightings that begin at a carried box by what was known about that boat `earlier`."""
+    earlier = F.struct("track_id", *_MERGE_VISITS).alias("earlier")
+    carried = step.in_view.select("camera_id", "tick", carried_id, earlier)
+    key = ["camera_id", "first_tick", first_id]
+    visits = {name: merge(name, f"earlier.{name}") for name, merge in _MERGE_VISITS.items()}
+    resumed = seen.join(carried.toDF(*key, "earlier"), key, "left").withColumns(visits)
+    return materialize(_with_counters(resumed, step.counters))
 
 
-def _advance_counters(counters: DataFrame, final_frames: DataFrame, seen: DataFrame, events: DataFrame) -> DataFrame:
-    """Each camera's last tick, highest track id and totals after a batch."""
-    facts = final_frames
-    for more in (counters, seen.select("camera_id", "track_id"), events.select("camera_id", "event")):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    advanced = named(
-        last_tick="max(tick)",
-        tracks="greatest(max(counters.tracks), max(track_id), 0)",
-        enters="int(coalesce(max(counters.enters), 0) + count_if(event = 'enter'))",
-        exits="int(coalesce(max(counters.exits), 0) + count_if(event = 'exit'))",
-    )
-    return facts.groupBy("camera_id").agg(F.struct(*advanced).alias("counters"))
+def follow_tracks(step: Step) -> DataFrame:
+    """The sightings of cameras that run their own tracker, whose boxes are rows of `track_boxes`."""
+    carried = step.in_view.select(*FRAME_KEY, "track_id")
+    boxes = step.boxes.where("track_id IS NOT NULL").unionByName(carried, allowMissingColumns=True)
+    return _resume(sightings(zoned_points(boxes, step.frames, step.zones)), step, "track_id", "track_id")
 
 
-class TrackerGate(LiveGate):
-    """For cameras that run their own tracker: the boxes are rows of `track_boxes`."""
+def follow_detections(step: Step) -> DataFrame:
+    """The sightings of cameras whose boxes are rows of `detections`, which are merged, linked and numbered here."""
+    carried = step.in_view.select(*FRAME_KEY, "det_id", *CORNERS)
+    boxes = merge_boxes(boat_boxes(step.boxes)).unionByName(carried, allowMissingColumns=True)
+    seen = _resume(track_sightings(link_tracks(boxes, step.frames), step.zones), step, "det_id", "first_det_id")
+    lasting_id = F.expr("coalesce(earlier.track_id, track_id + coalesce(counters.track_id, 0))")
+    return materialize(number_tracks(seen, counts=F.isnull("earlier")).withColumn("track_id", lasting_id))
 
-    def _sightings(self, boxes: DataFrame, frames: DataFrame) -> DataFrame:
-        seen = sightings(zoned_points(boxes.where("track_id IS NOT NULL"), frames, self.zones))
-        return seen.select("*", *named(first_box="bigint(track_id)", last_box="bigint(track_id)"))
 
-    def _numbered(self, resumed: DataFrame) -> DataFrame:
-        return resumed
+def _advance(counters: DataFrame, rows: DataFrame, seen: DataFrame, events: DataFrame) -> DataFrame:
+    """The counters after a batch with these frame rows, sightings and events."""
+    steps = counter_steps()
+    news = rows.select(*FRAME_KEY), seen.select("camera_id", "track_id"), events.withColumns(steps)
+    for facts in news:
+        counters = counters.unionByName(facts, allowMissingColumns=True)
+    highest = (F.max(name).alias(name) for name in ("tick", "track_id"))
+    return counters.groupBy("camera_id").agg(*highest, *sums(*steps))
 
 
-class DetectionGate(LiveGate):
-    """For cameras that only detect: the boxes are rows of `detections`, which are merged and tracked here."""
+@dataclass(frozen=True)
+class LiveGate:
+    """A streaming query `name` that gates the sightings of `follow_tracks` or `follow_detections`."""
 
-    def _sightings(self, boxes: DataFrame, frames: DataFrame) -> DataFrame:
-        seen = track_sightings(link_tracks(merge_boxes(boat_boxes(boxes)), frames), self.zones)
-        return seen.select("*", *named(first_box="first_det_id", last_box="last_det_id"))
+    follow: Callable[[Step], DataFrame]
+    zones: DataFrame
+    run: StreamRun
+    name: str
 
-    def _numbered(self, resumed: DataFrame) -> DataFrame:
-        lasting = "coalesce(open_track.track_id, track_id + coalesce(counters.tracks, 0))"
-        return number_tracks(resumed, counts="open_track IS NULL").withColumn("track_id", F.expr(lasting))
+    def start(self, rows: DataFrame, emit: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """Call `emit(events, batch_id)` with the events that each batch of frame rows causes."""
+        return self.run.for_each_batch(rows, self.name, lambda batch, batch_id: self.process(batch, batch_id, emit))
+
+    def process(self, batch: DataFrame, batch_id: int, emit: Callable[[DataFrame, int], object]) -> None:
+        """Emit one batch's events and save the state for the next. Processing the latest batch again is harmless."""
+        spark = batch.sparkSession
+        counter_state = CarriedState(f"{self.run.checkpoint(self.name)}/counters", _COUNTERS)
+        view_state = CarriedState(f"{self.run.checkpoint(self.name)}/in_view", _IN_VIEW)
+        counters, in_view = counter_state.before(spark, batch_id), view_state.before(spark, batch_id)
+
+        rows = _not_seen_before(_with_counters(batch, counters)).drop("counters")
+        ticks = rows.unionByName(in_view, allowMissingColumns=True).select(*FRAME_COLUMNS).distinct()
+        boxes = rows.drop("ts", "width", "error")
+        seen = self.follow(Step(boxes, sequence_frames(ticks), in_view, counters, self.zones))
+
+        events = _not_seen_before(gate_events(seen, "counters"))
+        totals = {name: F.col(name) + F.zeroifnull(f"counters.{name}") for name in counter_steps()}
+        still_in_view = seen.where("closing_tick IS NULL").withColumnsRenamed({"last_tick": "tick", "last_ts": "ts"})
+        run_together(
+            spark,
+            lambda: emit(with_totals(events).withColumns(totals).select(*EVENT_COLUMNS), batch_id),
+            lambda: counter_state.save(_advance(counters, rows, seen, events), batch_id),
+            lambda: view_state.save(still_in_view, batch_id),
+        )
 
 
 def start_gate(rows: DataFrame, zones: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append the enters and exits in a stream of tracked frame rows to `GATE_EVENTS`."""
-    gate = TrackerGate(zones, run, GATE_EVENTS.name)
+    gate = LiveGate(follow_tracks, zones, run, GATE_EVENTS.name)
     return gate.start(rows, lambda events, batch_id: GATE_EVENTS.append_batch(events, batch_id, run))

@@ -20,30 +20,34 @@ class Replay:
     spark: SparkSession
     work_dir: str
     batches: int = 3
-    _sources: dict[str, tuple[DataFrame, str]] = field(default_factory=dict, init=False)
+    _cuts: dict[str, Callable[[], None]] = field(default_factory=dict, init=False)
 
     @property
     def run(self) -> StreamRun:
         return StreamRun(f"{self.work_dir}/tables", f"{self.work_dir}/checkpoints", drain=True)
 
-    def stream(self, rows: DataFrame, order: str) -> DataFrame:
-        """A stream on which the rows will arrive by the numeric SQL expression `order`; ties arrive together."""
-        folder = f"{self.work_dir}/source-{len(self._sources)}"
-        self._sources[folder] = rows, order
+    def stream(self, rows: DataFrame, order: str, paced_by: DataFrame | None = None) -> DataFrame:
+        """A stream on which the rows will arrive by the number or time `order`; ties arrive together, nulls first.
+
+        The batches are equal shares of the rows, or of a cheaper table `paced_by` that has the same column.
+        """
+        folder = f"{self.work_dir}/source-{len(self._cuts)}"
+        self._cuts[folder] = partial(self._cut, rows, order, paced_by or rows, folder)
         files.make_folder(self.spark, f"{folder}/inbox")
         return self.spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
 
-    def _cut(self, folder: str, rows: DataFrame, order: str) -> None:
+    def _cut(self, rows: DataFrame, order: str, paced_by: DataFrame, folder: str) -> None:
+        position = F.col(order).cast("long")
         shares = [step / self.batches for step in range(1, self.batches + 1)]
-        ends = rows.agg(F.percentile_approx(F.expr(order), shares, 100)).first()[0] or []
-        batch = " + ".join(["0", *(f"if({order} > {end}, 1, 0)" for end in ends[:-1])])
-        rows.withColumn("batch", F.expr(batch)).write.partitionBy("batch").parquet(f"{folder}/waiting")
+        ends = paced_by.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+        batch = sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
 
     def deliveries(self) -> Iterator[int]:
         """Deliver the next batch of every stream at each step. Start, or resume, the queries in between."""
-        run_together(self.spark, *(partial(self._cut, folder, *source) for folder, source in self._sources.items()))
+        run_together(self.spark, *self._cuts.values())
         for number in range(self.batches):
-            for folder in self._sources:
+            for folder in self._cuts:
                 if files.exists(self.spark, waiting := f"{folder}/waiting/batch={number}"):
                     files.move(self.spark, waiting, f"{folder}/inbox/{number}")
             yield number

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.times import DAY, HOUR, MINUTE, period_number, utc_day
+from wakeline.functions.times import DAY, HOUR, MINUTE, micros, micros_between, period_number, utc_day
 from wakeline.operators.events import ensure_ts, parse_messages
 from wakeline.operators.history import CROSSING_KEY
 from wakeline.operators.traffic import OCCUPANCY_DDL, TRAFFIC_DDL, add_up_traffic, hourly_traffic, occupancy
@@ -79,25 +80,28 @@ def start_views(events: DataFrame, views: Sequence[LiveView], run: StreamRun) ->
     return run.for_each_batch(events, "-".join(view.table.name for view in views), add_batch)
 
 
-def _judged(messages: DataFrame, max_lateness: int) -> DataFrame:
+def _judged(messages: DataFrame, max_lateness: timedelta) -> DataFrame:
     """Parsed ship lines with `accepted`, which depends on the line alone and never on batches or the clock."""
-    in_time = f"abs(unix_micros(logged_at) - unix_micros(ts)) <= {max_lateness}"
-    accepted = f"(location IS NOT NULL AND event IN ('enter', 'exit') AND {in_time}) IS TRUE"
-    return parse_messages(messages, SHIPS, keep_value=True).withColumn("accepted", F.expr(accepted))
+    is_crossing = F.expr("location IS NOT NULL AND event IN ('enter', 'exit')")
+    is_in_time = F.abs(micros_between("ts", "logged_at")) <= micros(max_lateness)
+    accepted = F.coalesce(is_crossing & is_in_time, F.lit(False))
+    return parse_messages(messages, SHIPS, keep_value=True).withColumn("accepted", accepted)
 
 
-def start_distinct_crossings(messages: DataFrame, run: StreamRun, max_lateness: int = MAX_LATENESS) -> StreamingQuery:
-    """Append each crossing once to the table `crossings`; `messages` must come in the order of `logged_at`.
+def start_distinct_crossings(
+    messages: DataFrame, run: StreamRun, max_lateness: timedelta = MAX_LATENESS
+) -> StreamingQuery:
+    """Append each crossing once to `CROSSINGS`; `messages` must come in the order of `logged_at`.
 
-    Only lines logged within `max_lateness` microseconds of their own time count. All copies of a crossing thus
-    arrive within twice that span, after which it is forgotten.
+    Only lines logged within `max_lateness` of their own time count. All copies of a crossing thus arrive within
+    twice that span, after which it is forgotten.
     """
-    memory = f"{2 * max_lateness + MINUTE} microseconds"
+    memory = f"{micros(2 * max_lateness + MINUTE)} microseconds"
     accepted = _judged(messages, max_lateness).where("accepted").select(*CROSSING_KEY, "logged_at")
     once = accepted.withWatermark("logged_at", memory).dropDuplicatesWithinWatermark(CROSSING_KEY)
     return CROSSINGS.append_stream(once, run)
 
 
-def start_rejected_lines(messages: DataFrame, run: StreamRun, max_lateness: int = MAX_LATENESS) -> StreamingQuery:
-    """Append the lines that `start_distinct_crossings` does not accept to a side table."""
+def start_rejected_lines(messages: DataFrame, run: StreamRun, max_lateness: timedelta = MAX_LATENESS) -> StreamingQuery:
+    """Append the lines that `start_distinct_crossings` does not accept to `REJECTED_LINES`."""
     return REJECTED_LINES.append_stream(_judged(messages, max_lateness).where("NOT accepted"), run)

@@ -17,39 +17,44 @@ class StreamTable:
     name: str
     schema: str
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names)
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def append_stream(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.append(self._own_columns(rows), self.name)
+        """Start a query that appends each row exactly once."""
+        return run.append(rows.select(*self.columns), self.name)
 
     def append_batch(self, rows: DataFrame, batch_id: int, run: StreamRun) -> None:
         """Write the rows as their micro-batch's own partition, which a replay overwrites."""
-        self._own_columns(rows).write.mode("overwrite").parquet(f"{run.table(self.name)}/batch_id={batch_id}")
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{run.table(self.name)}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, run: StreamRun) -> DataFrame:
-        return read_or_empty(spark, run.table(self.name), self.schema).drop("batch_id")
+        """All rows appended so far."""
+        return read_or_empty(spark, run.table(self.name), self.schema).select(*self.columns)
 
 
 @dataclass(frozen=True)
 class CarriedState:
-    """Rows that each micro-batch hands to the next, kept inside the query's checkpoint folder.
+    """Rows that each micro-batch hands to the next, kept in a `folder` inside the query's checkpoint.
 
     Spark's keyed state would run all of a hot key's batch through one task. State kept as a table can be joined to
-    the batch, so the batch operators apply unchanged. Batches write to two folders in turn: only the latest batch
+    the batch, so the batch operators apply unchanged. Batches write to two subfolders in turn: only the latest batch
     is ever replayed, and the state it began with is still there.
     """
 
-    checkpoint: str
-    schema: StructType
+    folder: str
+    schema: str
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.checkpoint}/carried/{batch_id % 2}"
+    def _after(self, batch_id: int) -> str:
+        return f"{self.folder}/{batch_id % 2}"
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a batch begins with."""
         if batch_id == 0:
             return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(self._folder(batch_id - 1))
+        return spark.read.schema(self.schema).parquet(self._after(batch_id - 1))
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        rows.to(self.schema.toNullable()).write.mode("overwrite").parquet(self._folder(batch_id))
+        """Store the rows that a batch ends with."""
+        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(self._after(batch_id))

@@ -1,15 +1,23 @@
 """Streams of weather readings: current conditions, hourly suitability, alerts, warnings and model scores."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wakeline.functions.columns import named
+from wakeline.functions.columns import sums
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
-from wakeline.functions.times import MINUTE, utc_day, utc_hour
+from wakeline.functions.times import MINUTE, micros, utc_day, utc_hour
 from wakeline.ml.tree import SuitabilityTree
-from wakeline.operators.alerts import advancing_readings, departure_warnings, state_changes, verdicts
+from wakeline.operators.alerts import (
+    VERDICT_DDL,
+    alerts,
+    departure_warnings,
+    newest_verdicts,
+    state_beginnings,
+    verdicts,
+)
 from wakeline.operators.events import placed
 from wakeline.operators.suitability import label_readings
 from wakeline.operators.traffic import HOUR_KEY, crossings
@@ -22,25 +30,26 @@ from wakeline.sources.partitioned import PartitionedTable
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import CarriedState, StreamTable
 
-_VERDICT_DDL = "seq bigint, location string, ts timestamp, rule_suitable bigint"
-
-ALERTS = StreamTable("suitability_alerts", f"{_VERDICT_DDL}, previous_since timestamp")
+ALERTS = StreamTable("suitability_alerts", f"{VERDICT_DDL}, previous_since timestamp")
 WARNINGS = StreamTable(
     "departure_warnings",
     "ship_seq bigint, weather_seq bigint, location string, track_id int, exit_ts timestamp, weather_ts timestamp",
 )
-SCORES = StreamTable("scored_weather", f"{_VERDICT_DDL}, predicted_suitable bigint, suitability_prob double")
+SCORES = StreamTable("scored_weather", f"{VERDICT_DDL}, predicted_suitable bigint, suitability_prob double")
 
 _LOCATION_BUCKETS = 8
 
 
 def latest_weather_table(spark: SparkSession, run: StreamRun) -> PartitionedTable:
+    """The current conditions, one row per location."""
     schema = f"location string, seq bigint, ts timestamp, {CONDITIONS_DDL}, rule_suitable bigint"
     bucket = F.pmod(F.hash("location"), F.lit(_LOCATION_BUCKETS))
     return PartitionedTable(spark, run.table("latest_weather"), schema, "bucket int", bucket)
 
 
-def start_latest_weather(readings: DataFrame, run: StreamRun, limits: SmallCraftLimits = DEFAULT_LIMITS) -> StreamingQuery:
+def start_latest_weather(
+    readings: DataFrame, run: StreamRun, limits: SmallCraftLimits = DEFAULT_LIMITS
+) -> StreamingQuery:
     """Keep each location's newest reading in `latest_weather_table`; a late, older one never overwrites it."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -53,6 +62,7 @@ def start_latest_weather(readings: DataFrame, run: StreamRun, limits: SmallCraft
 
 
 def hourly_suitability_table(spark: SparkSession, run: StreamRun) -> PartitionedTable:
+    """The label and the traffic of each hour and location."""
     schema = (
         "hour timestamp, location string, weather_ts timestamp, weather_seq bigint, rule_suitable bigint, "
         "departures bigint, arrivals bigint, batch_id bigint"
@@ -61,10 +71,9 @@ def hourly_suitability_table(spark: SparkSession, run: StreamRun) -> Partitioned
 
 
 def _combine_hours(rows: DataFrame) -> DataFrame:
-    newest = "max(struct(weather_ts, weather_seq, rule_suitable))"
-    totals = {"departures": "coalesce(sum(departures), 0)", "arrivals": "coalesce(sum(arrivals), 0)"}
-    combined = rows.groupBy(*HOUR_KEY).agg(*named(reading=newest, **totals, batch_id="max(batch_id)"))
-    return combined.select(*HOUR_KEY, "reading.*", *totals, "batch_id")
+    newest = F.max(F.struct("weather_ts", "weather_seq", "rule_suitable")).alias("reading")
+    combined = rows.groupBy(*HOUR_KEY).agg(newest, *sums("departures", "arrivals"), F.max("batch_id").alias("batch_id"))
+    return combined.select(*HOUR_KEY, "reading.*", "departures", "arrivals", "batch_id")
 
 
 def _add_hours_once(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -79,16 +88,15 @@ def start_hourly_suitability(
 
     The table is the only state, so old hours cost no memory and can still be revised.
     """
-    hour = utc_hour().alias("hour")
-    traffic = crossings(events).select(
-        hour, "location", *named(departures="bigint(event = 'exit')", arrivals="bigint(event = 'enter')")
+    traffic = crossings(events).selectExpr(
+        "ts", "location", "bigint(event = 'exit') AS departures", "bigint(event = 'enter') AS arrivals"
     )
-    weather = label_readings(placed(readings), limits).select(
-        hour, "location", *named(weather_ts="ts", weather_seq="seq"), "rule_suitable"
+    weather = label_readings(placed(readings), limits).selectExpr(
+        "ts", "location", "ts AS weather_ts", "seq AS weather_seq", "rule_suitable"
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = _combine_hours(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        changes = _combine_hours(batch.withColumns({"hour": utc_hour(), "batch_id": F.lit(batch_id).cast("long")}))
         hourly_suitability_table(batch.sparkSession, run).update(changes, _add_hours_once)
 
     return run.for_each_batch(traffic.unionByName(weather, allowMissingColumns=True), "hourly_suitability", upsert)
@@ -100,17 +108,17 @@ def start_alerts(readings: DataFrame, run: StreamRun, limits: SmallCraftLimits =
     Two readings per location are carried on and put before the next batch: the one that began its present state,
     and the newest.
     """
-    state = CarriedState(run.checkpoint(ALERTS.name), StructType.fromDDL(_VERDICT_DDL))
+    state = CarriedState(f"{run.checkpoint(ALERTS.name)}/verdicts", VERDICT_DDL)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted = materialize(advancing_readings(batch.unionByName(state.before(spark, batch_id))))
-        changes = state_changes(accepted)
-        newest, beginning = (last_per_key(rows.select(*batch.columns), ["location"], ["ts"]) for rows in (accepted, changes))
+        known = batch.unionByName(state.before(spark, batch_id))
+        beginnings = materialize(state_beginnings(known))
+        present_states = last_per_key(beginnings.drop("slice"), ["location"], ["ts"])
         run_together(
             spark,
-            lambda: ALERTS.append_batch(changes.where("previous_since IS NOT NULL"), batch_id, run),
-            lambda: state.save(newest.union(beginning), batch_id),
+            lambda: ALERTS.append_batch(alerts(beginnings), batch_id, run),
+            lambda: state.save(newest_verdicts(known).unionByName(present_states), batch_id),
         )
 
     return run.for_each_batch(verdicts(readings, limits), ALERTS.name, alert)
@@ -121,14 +129,15 @@ def start_departure_warnings(
     readings: DataFrame,
     run: StreamRun,
     limits: SmallCraftLimits = DEFAULT_LIMITS,
-    max_disorder: int = 10 * MINUTE,
+    max_disorder: timedelta = 10 * MINUTE,
 ) -> StreamingQuery:
     """Append `departure_warnings` to a table, from two streams that each come in time order.
 
-    A row may trail its own stream by less than `max_disorder` microseconds. One stream may run any distance ahead of
-    the other, because rows are forgotten only once both have passed them.
+    A row may trail its own stream by less than `max_disorder`. One stream may run any distance ahead of the other,
+    because rows are forgotten only once both have passed them.
     """
-    events, readings = (rows.withWatermark("ts", f"{max_disorder} microseconds") for rows in (events, readings))
+    delay = f"{micros(max_disorder)} microseconds"
+    events, readings = events.withWatermark("ts", delay), readings.withWatermark("ts", delay)
     return WARNINGS.append_stream(departure_warnings(events, readings, limits), run)
 
 
