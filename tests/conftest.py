@@ -3,6 +3,20 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_rows import odd_tables
+from tests.support import write_tables
+
+# The tests run thousands of tiny plans, so compiling quickly matters more than compiling well.
+QUICK_START = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -11,9 +25,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -27,5 +41,10 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

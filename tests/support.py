@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
+import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,16 @@ from wakeline.sources.tables import table_path
 
 MIDNIGHT = datetime(2026, 1, 1, tzinfo=UTC)
 NAN = float("nan")
+CALM_READING = {
+    "wave_height": 0.2,
+    "temperature_2m": 18.0,
+    "precipitation": 0.0,
+    "weather_code": 0,
+    "visibility": 20_000.0,
+    "wind_speed_10m": 3.0,
+    "day_or_night": "day",
+    "wind_gusts_10m": 5.0,
+}
 
 
 def at(hours=0, minutes=0, seconds=0, microseconds=0):
@@ -23,6 +36,30 @@ def at(hours=0, minutes=0, seconds=0, microseconds=0):
     return MIDNIGHT + timedelta(hours=hours, minutes=minutes, seconds=seconds, microseconds=microseconds)
 
 
+def reading(seq, location, ts, **changes):
+    """A calm weather reading, but for the changes."""
+    return {"seq": seq, "stream": "weather", "location": location, "ts": ts, **CALM_READING, **changes}
+
+
+def ship(seq, location, ts, event="enter", **more):
+    return {"seq": seq, "stream": "ships", "location": location, "ts": ts, "event": event, "track_id": seq, **more}
+
+
+def harbor(harbor_id, name, **more):
+    return {"harbor_id": harbor_id, "name": name, "latitude": 50.0, "longitude": -4.0, "timezone": "UTC", **more}
+
+
+def line_of(record):
+    """An archive row as a log line."""
+    fields = {key: value for key, value in record.items() if key not in ("seq", "ts")}
+    return json.dumps({**fields, "timestamp": record["ts"] and record["ts"].isoformat()})
+
+
+def logged(records):
+    """Archive rows as messages that arrived on time."""
+    return [{"seq": record["seq"], "logged_at": record["ts"], "value": line_of(record)} for record in records]
+
+
 def arrow_table(schema, records):
     return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema))))
 
@@ -39,24 +76,30 @@ def write_tables(folder, **records):
     return str(folder)
 
 
+def log_lines(folder):
+    """The lines of a text log, in order."""
+    return [line for part in sorted(Path(folder).rglob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
 def dicts(frame):
     """The rows as dicts with time-zone-aware times."""
     return frame.toArrow().to_pylist()
 
 
-def _order(row):
-    """A sort key for rows with nulls, in which floats decide last and only roughly."""
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)]
-
-
 def tuples(frame, *columns):
     """The rows, or the given columns of them, as sorted tuples with nulls first."""
     found = [tuple(row.values()) for row in dicts(frame.select(*columns or frame.columns))]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def _order(row):
+    """A sort key for rows with nulls, in which floats decide last and only roughly."""
+    exact = [0.0 if isinstance(value, float) else value for value in row]
+    return repr(exact), [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+
+
 def _comparable(result):
+    result = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in result]
     return pa.table(columns, result.column_names)
 
@@ -69,12 +112,12 @@ def _same(left, right):
 
 def assert_same_rows(actual, expected):
     """Two DataFrames or Arrow tables have the same columns, types and rows, in any row order."""
-    actual, expected = (_comparable(side if isinstance(side, pa.Table) else side.toArrow()) for side in (actual, expected))
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
-    ordered = (sorted(zip(*side.to_pydict().values()), key=_order) for side in (actual, expected))
-    for found, wanted in zip(*ordered):
+    actual, expected = _comparable(actual), _comparable(expected)
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    ordered = (sorted(zip(*side.to_pydict().values(), strict=True), key=_order) for side in (actual, expected))
+    for found, wanted in zip(*ordered, strict=True):
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
@@ -91,6 +134,13 @@ def stated(folder, name):
     return duck(folder, sql.statement(name))
 
 
+def plan_of(frame):
+    """The physical plan as text; once the frame was collected, the one that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

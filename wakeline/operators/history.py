@@ -24,12 +24,12 @@ def distinct_crossings(events: DataFrame) -> DataFrame:
     return crossings(events).select(*CROSSING_KEY).distinct()
 
 
-def running_occupancy(events: DataFrame) -> DataFrame:
-    """Rebuild the counters and occupancy at every instant with a crossing, counting re-sent events once."""
+def running_occupancy(counted: DataFrame) -> DataFrame:
+    """Rebuild each location's counters and occupancy at every instant with a crossing. Every row counts."""
     totals = counter_steps()
     return (
         SlicedWindow(["location"], "hour", ["ts"])
-        .running_sums(distinct_crossings(events).withColumn("hour", utc_hour()), **totals)
+        .running_sums(counted.withColumn("hour", utc_hour()), **totals)
         .groupBy(*HOUR_KEY, "ts", *totals)
         .agg(*direction_counts())
         .selectExpr("location", "ts", "enters", "exits", *totals, "enter_total - exit_total AS occupancy")

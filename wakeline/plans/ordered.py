@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import all_present
+
 
 def earlier(window: WindowSpec) -> WindowSpec:
     """The rows of an ordered window that come before the current one."""
@@ -44,6 +46,8 @@ class SlicedWindow:
         Each value is a function over `slices` of an aggregate of one slice, such as `lead(min("ts")).over(slices)`.
         """
         slice_key = [self.slice, *self.keys]
+        # The join would imply this filter for one side only. Stated for both, it lets them share earlier shuffles.
+        rows = rows.where(all_present(*slice_key))
         summaries = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in carried.items()))
         return rows.join(summaries, slice_key).select(*rows.columns, *carried)
 

@@ -1,23 +1,22 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FIRST_USE = threading.Lock()
 
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
+def _new_local_folder() -> str:
     """A folder that this process makes for itself, and removes when it ends."""
-    return tempfile.TemporaryDirectory(prefix="wakeline-", ignore_cleanup_errors=True)
+    folder = tempfile.mkdtemp(prefix="wakeline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    with _FIRST_USE:
-        return _local_folder().name
+    context.setCheckpointDir(_new_local_folder())
+    return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,7 +12,7 @@ from wakeline.ml.depth_search import search_depth
 from wakeline.ml.local_trees import fit_local_trees
 from wakeline.ml.tree import SuitabilityTree, train_on_hours
 from wakeline.operators.events import parse_messages, placed
-from wakeline.operators.suitability import label_hours, label_readings, observed_hours
+from wakeline.operators.suitability import label_hours, label_readings, observed_hours, suitable_departures
 from wakeline.operators.weather import weather_by_hour
 from wakeline.plans.scratch import materialize, new_work_folder
 from wakeline.schemas import WEATHER
@@ -93,3 +93,11 @@ def forecast_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 def suitability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the tree, and return every hour with its label, its prediction and its traffic."""
     return run_suitability(spark, data_dir, output_dir=new_work_folder(spark, "suitability")).hourly
+
+
+def predicted_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boats that left in hours which the trained tree finds suitable, with that weather."""
+    hours = materialize(_hours(spark, data_dir))
+    model, _ = train_on_hours(hours)
+    events = load(spark, data_dir, "ship_events")
+    return suitable_departures(events, model.score(hours), "predicted_suitable", add_weather=True)

@@ -8,10 +8,11 @@ from wakeline.jobs.crossings import Site, run_tracker_traffic
 from wakeline.jobs.publishing import Publisher
 from wakeline.operators import camera_reports, gate, stitching, zones
 from wakeline.operators.episodes import episodes, track_points
-from wakeline.operators.registry import resolve_cameras
+from wakeline.operators.history import running_occupancy
+from wakeline.operators.registry import at_camera_locations, resolve_cameras
 from wakeline.operators.suitability import label_hours
 from wakeline.operators.ticks import in_good_frames, sequence_frames
-from wakeline.plans.scratch import new_work_folder
+from wakeline.plans.scratch import materialize, new_work_folder
 from wakeline.sources.tables import load, load_all
 
 _POINT_KEY = ["camera_id", "tick", "track_id"]
@@ -94,6 +95,13 @@ def camera_crossings_by_weather(spark: SparkSession, data_dir: str) -> DataFrame
     return camera_reports.crossings_by_weather(events, resolve_camera_locations(spark, data_dir), hours)
 
 
+def camera_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's counters and occupancy over time from all its cameras together."""
+    events = gate.gate_events(gate.sightings(_sequenced_points(spark, data_dir)))
+    located = at_camera_locations(events, resolve_camera_locations(spark, data_dir))
+    return running_occupancy(materialize(located.select("location", "ts", "event")))
+
+
 def tracker_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trackers' crossings to a ship log and return the hourly traffic counted from it."""
     boxes, ticks = load_all(spark, data_dir, "track_boxes", "ticks")

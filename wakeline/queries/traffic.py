@@ -65,7 +65,7 @@ def dedup_ship_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters and occupancy over time, rebuilt from the events so that gate restarts do not matter."""
-    return history.running_occupancy(load(spark, data_dir, "ship_events"))
+    return history.running_occupancy(history.distinct_crossings(load(spark, data_dir, "ship_events")))
 
 
 def counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,16 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams checkpoint in every batch and would otherwise fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# A decoded picture has megabytes, so the default of 4,096 rows per read would not fit into memory.
+PICTURE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 
 def get_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, sizes and `spark.checkpoint.dir` come from the deployment."""

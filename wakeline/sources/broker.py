@@ -21,32 +21,36 @@ class KafkaBroker:
     """A Kafka cluster; the session needs the `spark-sql-kafka-0-10` package. Delivery is at least once."""
 
     bootstrap_servers: str
-    client_id: str = "wakeline"
+    starting_offsets: str = "latest"
+    messages_per_batch: int = 10_000_000
 
-    def send(self, messages: DataFrame, segment: str) -> None:
-        options = {
+    def write_options(self) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            "kafka.client.id": self.client_id,
             "kafka.acks": "all",
             "kafka.retries": "3",
             "kafka.linger.ms": "50",
         }
-        messages.write.format("kafka").options(**options).save()
-
-    def subscribe(
-        self, spark: SparkSession, topics: Sequence[str], starting_offsets: str = "latest", batch_size: int = 10_000_000
-    ) -> DataFrame:
-        """Stream topics as `seq`, `logged_at` and `value`; a backlog is worked off in batches of `batch_size`.
 
-        `seq` is the offset. Messages are keyed by location, so it orders the messages of each location.
-        """
-        options = {
+    def read_options(self, topics: Sequence[str]) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
-            "startingOffsets": starting_offsets,
-            "maxOffsetsPerTrigger": str(batch_size),
+            "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
         }
-        records = spark.readStream.format("kafka").options(**options).load()
+
+    def send(self, messages: DataFrame, segment: str) -> None:
+        messages.write.format("kafka").options(**self.write_options()).save()
+
+    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Stream topics as `seq`, `logged_at` and `value`.
+
+        `seq` is the offset. Messages are keyed by location, so it orders the messages of each location. A busy
+        location therefore fills one Kafka partition, which several tasks then read in ranges.
+        """
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        records = reader.options(**self.read_options(topics)).load()
         return records.selectExpr("offset AS seq", "timestamp AS logged_at", "value")
 
 

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StructType
 
-from wakeline.functions.columns import sums
+from wakeline.functions.columns import all_present, evaluated_once, sums
 from wakeline.functions.geometry import CORNERS
 from wakeline.operators.detections import boat_boxes, merge_boxes
 from wakeline.operators.gate import EVENT_COLUMNS, EVENT_DDL, gate_events, sightings, with_totals, zoned_points
@@ -24,6 +25,7 @@ from wakeline.operators.ticks import FRAME_COLUMNS, FRAME_KEY, sequence_frames
 from wakeline.operators.traffic import counter_steps
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import materialize
+from wakeline.schemas import TABLES
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import CarriedState, StreamTable
 
@@ -44,9 +46,16 @@ def frame_rows(ticks: DataFrame, boxes: DataFrame) -> DataFrame:
     return ticks.select(*FRAME_COLUMNS).join(boxes, FRAME_KEY, "left")
 
 
-def unpack_frames(messages: DataFrame) -> DataFrame:
-    """Messages of one frame each, with an array `boxes`, as frame rows."""
-    return messages.select(*FRAME_COLUMNS, F.inline_outer("boxes"))
+def parse_frames(messages: DataFrame, box_table: str) -> DataFrame:
+    """JSON messages as frame rows. Each is a row of `ticks` with an array `boxes` of rows of the table `box_table`.
+
+    A message that names no frame is skipped, like a frame that was lost.
+    """
+    box = StructType([field for field in StructType.fromDDL(TABLES[box_table]) if field.name not in FRAME_KEY])
+    schema = StructType.fromDDL(TABLES["ticks"]).add("boxes", ArrayType(box))
+    frames = messages.select(evaluated_once(F.from_json(F.col("value").cast("string"), schema)).alias("frame"))
+    readable = frames.select("frame.*").where(all_present(*FRAME_KEY, "ts", "width"))
+    return readable.select(*FRAME_COLUMNS, F.inline_outer("boxes"))
 
 
 @dataclass(frozen=True)
