@@ -15,7 +15,7 @@ from wakeline.jobs.crossings import run_detection_crossings, run_tracker_traffic
 from wakeline.jobs.publishing import Publisher, export_ship_log, publish_events, with_message_keys
 from wakeline.jobs.suitability import MODEL_FILE, run_suitability
 from wakeline.jobs.weather_ingest import run_weather_ingest
-from wakeline.ml.detectors import ContrastDetector
+from wakeline.ml.detectors import PixelDetector
 from wakeline.ml.tree import SuitabilityTree
 from wakeline.operators.polls import poll_outcomes
 from wakeline.queries.catalog import QUERIES
@@ -253,6 +253,6 @@ def test_a_filmed_arrival_and_departure_are_published(spark, publisher):
         return {**camera, "frame_no": number, "ts": at(seconds=number / 10), "data": picture.tobytes()}
 
     frames = table(spark, "frames", map(frame, range(20)))
-    published = run_video_crossings(frames, ContrastDetector.fit(frames), site(spark), publisher)
+    published = run_video_crossings(frames, PixelDetector.fit(frames), site(spark), publisher)
     assert tuples(published.records, "tick", "event") == [(12, "enter"), (18, "exit")]
     assert Counter(json.loads(line)["location"] for line in log_lines(publisher.log_of(SHIPS))) == {"Cove": 2}

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import MIDNIGHT, at, dicts, duck, table, tuples
-from wakeline.ml.detectors import ContrastDetector, OnnxDetector
+from wakeline.ml.detectors import OnnxDetector, PixelDetector
 from wakeline.operators.pictures import Tiling, detect_objects, downsample_frames, tile_frames
 from wakeline.queries.catalog import QUERIES
 from wakeline.sources.tables import load
@@ -86,19 +86,19 @@ def test_a_failing_detector_costs_only_its_frame(spark):
     assert outcomes == {0: (0, None), 1: (3, None), 2: (0, "RuntimeError: out of memory")}
 
 
-def test_the_contrast_detector_finds_dim_boats_in_frames_that_it_was_not_fitted_to(spark):
+def test_a_detector_trained_on_bright_boats_finds_dim_ones_in_held_out_frames(spark):
     rng = np.random.default_rng(1)
 
-    def scene():
-        picture = (np.linspace(90, 10, 60)[:, None, None] + rng.integers(0, 8, (60, 120, 3))).astype(np.uint8)
+    def scene(hull):
+        picture = (np.linspace(0.6 * hull, 10, 60)[:, None, None] + rng.integers(0, 8, (60, 120, 3))).astype(np.uint8)
         corners = [(x + rng.integers(30), rng.integers(50)) for x in (0, 60)]
         for x, y in corners:
-            picture[y : y + 8, x : x + 20] = 150
+            picture[y : y + 8, x : x + 20] = hull
         picture[rng.integers(60), 55] = 255
         return picture, [(x, y, x + 20, y + 8) for x, y in corners]
 
-    detector = ContrastDetector.fit(table(spark, "frames", (frame_row(n, scene()[0]) for n in range(20))))
-    for picture, boats in (scene() for _ in range(20)):
+    detector = PixelDetector.fit(table(spark, "frames", (frame_row(n, scene(220)[0]) for n in range(20))))
+    for picture, boats in (scene(150) for _ in range(20)):
         assert sorted(box[:4] for box in detector(picture)) == boats
 
 

@@ -14,7 +14,7 @@ from wakeline.jobs.publishing import Publisher, publish_events
 from wakeline.jobs.streaming_analytics import run_streaming_analytics
 from wakeline.jobs.suitability import run_suitability
 from wakeline.jobs.weather_ingest import run_weather_ingest
-from wakeline.ml.detectors import ContrastDetector, OnnxDetector
+from wakeline.ml.detectors import OnnxDetector, PixelDetector
 from wakeline.ml.tree import MAX_DEPTH
 from wakeline.queries.catalog import QUERIES
 from wakeline.schemas import FEEDS, SHIPS, WEATHER, Feed
@@ -79,7 +79,7 @@ def detection_crossings(spark: SparkSession, args: Namespace) -> None:
 def video_crossings(spark: SparkSession, args: Namespace) -> None:
     """Publish the enters and exits found in decoded frames."""
     frames, site = load(spark, args.tables, "frames"), Site.load(spark, args.tables)
-    detector = OnnxDetector(args.model) if args.model else ContrastDetector.fit(frames)
+    detector = OnnxDetector(args.model) if args.model else PixelDetector.fit(frames)
     crossings.run_video_crossings(frames, detector, site, _publisher(args), args.thumbnails, args.segment)
 
 
@@ -175,7 +175,7 @@ def build_parser() -> ArgumentParser:
     for command in (detecting, filming):
         _add_publishing_options(command)
         command.add_argument("--segment", help="name of the log segment; a rerun under the same name replaces it")
-    filming.add_argument("--model", help="ONNX file of a trained network; by default a detector is fitted to the clips")
+    filming.add_argument("--model", help="ONNX file of a trained network; by default a detector is trained here")
     filming.add_argument("--thumbnails", action="store_true", help="the frames are smaller copies of the camera's view")
 
     command = add(live_crossings)

@@ -1,8 +1,7 @@
 """Camera jobs: from frames, detections or tracker boxes to published enter and exit events."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +57,11 @@ class Site:
         """Report the cameras whose events cannot be published because their harbor is not known."""
         return publisher.report(unplaced_cameras(ticks, self.resolved_cameras), "unplaced_cameras")
 
+    def check(self, ticks: DataFrame, publisher: Publisher) -> None:
+        """Write both reports."""
+        reports = partial(self.report_calibration, publisher), partial(self.report_unplaced, ticks, publisher)
+        run_together(ticks.sparkSession, *reports)
+
     def publish(self, events: DataFrame, publisher: Publisher, segment: str | None = None) -> Published:
         """Publish gate events as ship records of their camera's location, timed by the frame that caused them."""
         located = at_camera_locations(events, self.resolved_cameras).withColumnRenamed(SHIPS.topic_column, "topic")
@@ -65,17 +69,9 @@ class Site:
         return publisher.publish(encode_events(in_order, SHIPS), SHIPS, segment)
 
 
-def _check_and_publish(
-    find_tracks: Callable[[], DataFrame], ticks: DataFrame, site: Site, publisher: Publisher, segment: str | None
-) -> Published:
-    """Report on the site while the tracks' sightings are found, then number, gate and publish those."""
-    *_, seen = run_together(
-        ticks.sparkSession,
-        lambda: site.report_calibration(publisher),
-        lambda: site.report_unplaced(ticks, publisher),
-        lambda: materialize(find_tracks()),
-    )
-    return site.publish(with_totals(materialize(gate_events(number_tracks(seen)))), publisher, segment)
+def _publish_tracks(seen: DataFrame, site: Site, publisher: Publisher, segment: str | None) -> Published:
+    events = gate_events(number_tracks(materialize(seen)))
+    return site.publish(with_totals(materialize(events)), publisher, segment)
 
 
 def run_detection_crossings(
@@ -83,14 +79,12 @@ def run_detection_crossings(
 ) -> Published:
     """Filter, merge and track raw tile detections, count the tracks at the gate and publish the events.
 
-    Calibration misses and cameras without a harbor are reported before anything is published, and stop nothing.
-    Name the log `segment` to make a rerun replace its events instead of adding them again.
+    Calibration misses and cameras without a harbor are reported first and stop nothing. Name the log `segment` to
+    make a rerun replace its events instead of adding them again.
     """
-
-    def find_tracks() -> DataFrame:
-        return track_sightings(link_tracks(merge_boxes(boat_boxes(detections)), sequence_frames(ticks)), site.zones)
-
-    return _check_and_publish(find_tracks, ticks, site, publisher, segment)
+    site.check(ticks, publisher)
+    tracked = link_tracks(merge_boxes(boat_boxes(detections)), sequence_frames(ticks))
+    return _publish_tracks(track_sightings(tracked, site.zones), site, publisher, segment)
 
 
 def run_video_crossings(
@@ -106,11 +100,9 @@ def run_video_crossings(
     Set `thumbnails` if the pictures are smaller copies of the view on which the zones were drawn.
     """
     ticks, detections = as_camera_tables(detect_objects(downsample_frames(frames), detector))
-
-    def find_tracks() -> DataFrame:
-        return track_sightings(motion_tracks(detections, sequence_frames(ticks)), site.zones, enlarge=thumbnails)
-
-    return _check_and_publish(find_tracks, ticks, site, publisher, segment)
+    site.check(ticks, publisher)
+    tracked = motion_tracks(detections, sequence_frames(ticks))
+    return _publish_tracks(track_sightings(tracked, site.zones, enlarge=thumbnails), site, publisher, segment)
 
 
 def run_tracker_traffic(

@@ -4,6 +4,8 @@ Each update rewrites only the partitions that its lines fall into. Each can be r
 with the same result.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from wakeline.schemas import CONDITIONS_DDL, SHIPS, WEATHER
 from wakeline.sources import files
 from wakeline.sources.partitioned import PartitionedTable
 
+_ALL_POSITIONS = 2**62
+
 
 def _as_created(rows: DataFrame) -> DataFrame:
     return rows.withColumn("origin", F.lit("kept"))
@@ -58,12 +62,17 @@ def merged_events(events: DataFrame, messages: DataFrame) -> DataFrame:
     return _merge_by_position(_as_created(_archived(events)), _usable_lines(messages))
 
 
+def _fitting_range_length(events: DataFrame, min_rows: int = 500_000, max_ranges: int = 1000) -> int:
+    """How many log positions hold enough events to be worth a partition. An empty archive gets one range for all."""
+    rows, lowest, highest = events.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    if lowest == highest:
+        return _ALL_POSITIONS
+    return min(math.ceil((highest - lowest) / rows) * max(min_rows, rows // max_ranges), _ALL_POSITIONS)
+
+
 class ShipArchive:
     """The ship events, one row per log position. A new log touches only the last ranges of positions."""
 
-    MAX_FIRST_RANGES = 1000
-    MIN_RANGE_LENGTH = 500_000
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         self._range_length_file = f"{path}/_range_length"
@@ -74,10 +83,8 @@ class ShipArchive:
         return PartitionedTable(self.spark, self.path, schema, "seq_range bigint", floor_div(F.col("seq"), length))
 
     def create(self, events: DataFrame, range_length: int | None = None) -> None:
-        """Store the events in partitions of `range_length` positions; by default that follows their number."""
-        if range_length is None:
-            span = events.agg(F.max("seq") / self.MAX_FIRST_RANGES - F.min("seq") / self.MAX_FIRST_RANGES).first()[0]
-            range_length = max(int(span or 0), self.MIN_RANGE_LENGTH)
+        """Store the events in partitions of `range_length` positions; by default that follows their density."""
+        range_length = range_length or _fitting_range_length(events)
         self._table(range_length).create(_as_created(_archived(events)))
         files.write_text(self.spark, self._range_length_file, str(range_length))
 

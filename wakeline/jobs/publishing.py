@@ -1,6 +1,7 @@
 """Publishing records: first to their feed's log, which is the record of truth, then to the broker."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,15 +47,22 @@ class Publisher:
     def log_of(self, feed: Feed) -> str:
         return f"{self.log_dir}/{feed.name}"
 
-    def publish(self, records: DataFrame, feed: Feed, segment: str | None = None) -> Published:
+    def publish(
+        self,
+        records: DataFrame,
+        feed: Feed,
+        segment: str | None = None,
+        route: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Published:
         """Log each record's `value` in the order of the rows, then send it to its `topic`.
 
-        The records are computed once, so the log and the broker get the same. A retry under the same `segment`
-        replaces the lines of the first try.
+        The records are computed once, so the log and the broker get the same. If they have no topic yet, `route`
+        adds it once their order no longer matters. A retry under the same `segment` replaces the first try's lines.
         """
         segment = segment or new_segment()
-        records = materialize(with_message_keys(records))
+        records = materialize(records)
         append_log(records, self.log_of(feed), segment)
+        records = with_message_keys(route(records) if route else records)
         if self.broker is not None:
             messages = records.selectExpr("topic", "binary(message_key) AS key", "binary(value) AS value")
             try:
@@ -76,8 +84,8 @@ class Publisher:
 def publish_events(messages: DataFrame, feed_name: str, harbors: DataFrame, publisher: Publisher) -> Published:
     """Publish the JSON objects among `messages` in the order of `seq`, with complete envelopes."""
     feed = feed_named(feed_name)
-    records = materialize(with_topics(complete_envelopes(messages, feed), feed, harbors))
-    return publisher.publish(records.sort("seq"), feed)
+    records = complete_envelopes(messages.sort("seq"), feed)
+    return publisher.publish(records, feed, route=lambda logged: with_topics(logged, feed, harbors))
 
 
 def export_ship_log(events: DataFrame, folder: str) -> DataFrame:

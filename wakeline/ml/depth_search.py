@@ -1,7 +1,7 @@
 """Choosing the depth of the suitability tree by cross-validation."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,14 +38,16 @@ def search_depth(examples: DataFrame, depths: Sequence[int] = (2, 4, 6, 8), fold
     fits = (partial(fit_tree, examples.where(F.col("fold") != fold), max(depths)) for fold in range(folds))
     trees = run_together(spark, *fits)
 
-    leaf = F.coalesce(*(F.when(F.col("fold") == fold, tree.leaf_id()) for fold, tree in enumerate(trees)))
+    reached = (
+        examples.where(F.col("fold") == fold).withColumn("leaf", tree.leaf_id()).groupBy("fold", "leaf", LABEL).count()
+        for fold, tree in enumerate(trees)
+    )
     hits = F.sum(F.when(F.col(LABEL) == F.col("prediction"), F.col("count")).otherwise(0))
     accuracy = F.when(F.col("train_size") > 0, hits / F.sum("count"))
     by_merit = Window.orderBy(F.desc_nulls_last("mean_accuracy"), "max_depth")
     all_folds = Window.partitionBy("max_depth").orderBy("fold").rowsBetween(-folds, folds)
     return (
-        examples.groupBy("fold", leaf.alias("leaf"), LABEL)
-        .count()
+        reduce(DataFrame.union, reached)
         .join(small_table(spark, _predictions(trees, depths), _PREDICTIONS), ["fold", "leaf"])
         .groupBy("max_depth", "fold", "train_size")
         .agg(F.sum("count").alias("test_size"), accuracy.alias("accuracy"))

@@ -1,17 +1,22 @@
 """Boat detectors for `wakeline.operators.pictures.detect_objects`. Any function of the same shape will do."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.operators.detections import BOAT_CLASS
-from wakeline.operators.pictures import DEFAULT_TILING, Box, Tiling, map_pictures
+from wakeline.operators.pictures import Box, Tiling, map_pictures
+from wakeline.plans.scratch import materialize
 
 BRIGHT_LEVEL = 200
 
-_LEVELS = 256
+_LEVEL_STEP = 8
+_STEPS = 256 // _LEVEL_STEP
 
 
 def _whiteness(tile: np.ndarray) -> np.ndarray:
@@ -28,12 +33,25 @@ def bright_box(tile: np.ndarray) -> Iterator[Box]:
         yield x1, y1, x2, y2, np.count_nonzero(bright) / ((x2 - x1) * (y2 - y1)), BOAT_CLASS
 
 
-def _contrast(tile: np.ndarray) -> np.ndarray:
-    """How much whiter each pixel is than the water in its row, whose shade changes with distance."""
-    whiteness = _whiteness(tile)
+def _features(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pixel's `solid` whiteness, and that of the `water` in its row, whose shade changes with distance.
+
+    The solid whiteness is that of the pixel's best 2 x 2 square, so hulls keep theirs while glints lose it.
+    """
+    whiteness = _whiteness(picture)
+    pairs = np.minimum(whiteness[:-1], whiteness[1:])
+    squares = np.pad(np.minimum(pairs[:, :-1], pairs[:, 1:]), 1)
+    beside = np.maximum(squares[:-1], squares[1:])
     dark_rank = whiteness.shape[1] // 4
-    water = np.partition(whiteness, dark_rank, axis=1)[:, dark_rank, None]
-    return np.maximum(whiteness, water) - water
+    return np.maximum(beside[:, :-1], beside[:, 1:]), np.sort(whiteness, kind="stable")[:, dark_rank, None]
+
+
+def _count_pixels(picture: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """How many pixels have each pair of `_features`, in steps of `_LEVEL_STEP`."""
+    solid, water = (feature.astype(np.uint16) // _LEVEL_STEP for feature in _features(picture))
+    counts = np.bincount((solid * _STEPS + water).ravel())
+    for cell in np.flatnonzero(counts).tolist():
+        yield cell // _STEPS * _LEVEL_STEP, cell % _STEPS * _LEVEL_STEP, int(counts[cell])
 
 
 def _blobs(mask: np.ndarray, x: int = 0, y: int = 0) -> Iterator[tuple[int, int, int, int]]:
@@ -52,36 +70,45 @@ def _blobs(mask: np.ndarray, x: int = 0, y: int = 0) -> Iterator[tuple[int, int,
 
 
 @dataclass(frozen=True)
-class ContrastDetector:
-    """Finds shapes that stand out from the water by more than `threshold`. It is trained without labels."""
+class PixelDetector:
+    """A logistic model that tells hull pixels from water. Its boxes are scored by their pixels' mean probability."""
 
-    threshold: int
+    solid_weight: float
+    water_weight: float
+    intercept: float
     min_pixels: int = 9
 
     @classmethod
-    def fit(cls, frames: DataFrame, tiling: Tiling = DEFAULT_TILING) -> "ContrastDetector":
-        """Learn the contrast that best parts water from boats (Otsu, 1979) from a histogram of all pixels."""
-
-        def histogram(picture: np.ndarray) -> list[tuple[int, int]]:
-            counts = sum(np.bincount(_contrast(tile).ravel(), minlength=_LEVELS) for _, _, tile in tiling.cut(picture))
-            return [(level, count) for level, count in enumerate(counts.tolist()) if count]
-
-        per_frame = map_pictures(frames.select("width", "height", "data"), histogram, "level int, pixels long")
-        counts = np.zeros(_LEVELS)
-        for level, pixels in per_frame.groupBy("level").sum("pixels").collect():
-            counts[level] = pixels
-        below, mass = counts.cumsum(), (counts * np.arange(_LEVELS)).cumsum()
-        separation = (mass[-1] * below - mass * below[-1]) ** 2 / np.maximum(below * (below[-1] - below), 1)
-        return cls(int(np.median(np.flatnonzero(separation == separation.max()))))
+    def fit(cls, frames: DataFrame, exposures: Sequence[float] = (1.0, 0.7, 0.5)) -> "PixelDetector":
+        """Train on all pixels of frames that nobody has labelled. Without bright boats in them, it finds nothing.
+
+        Solid bright pixels are taken as hulls. Every example is also shown under weaker `exposures`, so the model
+        learns to rely on contrast and finds boats that are too dim to be called bright.
+        """
+        pixels = map_pictures(frames.select("width", "height", "data"), _count_pixels, "solid int, water int, n long")
+        counts = materialize(pixels.groupBy("solid", "water").agg(F.sum("n").alias("n")).coalesce(1))
+        is_hull = F.col("solid") >= BRIGHT_LEVEL
+        totals = dict(counts.groupBy(is_hull).agg(F.sum("n")).collect())
+        if len(totals) < 2:
+            return cls(0.0, 0.0, -1.0)
+
+        examples = counts.withColumn("exposure", F.explode(F.lit(list(exposures)))).select(
+            array_to_vector(F.expr("array(solid * exposure, water * exposure)")).alias("features"),
+            is_hull.cast("double").alias("label"),
+            (F.col("n") / F.when(is_hull, totals[True]).otherwise(totals[False])).alias("share_of_class"),
+        )
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="share_of_class", regParam=1.0, tol=0.01)
+        model = regression.fit(examples)
+        return cls(*model.coefficients.toArray().round(6).tolist(), round(model.intercept, 6))
 
     def __call__(self, tile: np.ndarray) -> Iterator[Box]:
-        mask = _contrast(tile) > self.threshold
-        # Keep only full 2 x 2 squares, which removes glints; a square stands at its top left pixel.
-        solid = mask[:-1, :-1] & mask[1:, :-1] & mask[:-1, 1:] & mask[1:, 1:]
-        for x1, y1, x2, y2 in _blobs(solid):
-            shape = mask[y1 : y2 + 1, x1 : x2 + 1]
-            if np.count_nonzero(shape) >= self.min_pixels:
-                yield x1, y1, x2 + 1, y2 + 1, shape.mean(), BOAT_CLASS
+        solid, water = _features(tile)
+        logit = solid * np.float32(self.solid_weight) + (water * np.float32(self.water_weight) + self.intercept)
+        for x1, y1, x2, y2 in _blobs(logit > 0):
+            inside = logit[y1:y2, x1:x2]
+            hull = inside[inside > 0]
+            if hull.size >= self.min_pixels:
+                yield x1, y1, x2, y2, np.mean(1 / (1 + np.exp(-hull))), BOAT_CLASS
 
 
 class OnnxDetector:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CORNERS, area, has_area, intersection, intersection_over_union
@@ -26,18 +26,13 @@ def boat_boxes(
     return boats.withColumns(corners).drop("tile_x", "tile_y", "class_id")
 
 
-def _best_box() -> list[Column]:
-    """Aggregates for the id and score of the best box: the one with the highest score, then the lowest id."""
-    return [F.expr("min_by(det_id, (-score, det_id)) AS det_id"), F.max("score").alias("score")]
-
-
 def _distinct_boxes(boxes: DataFrame) -> DataFrame:
-    """Reduce boxes with equal corners to the best of them, so that re-sent copies never meet in a join.
+    """Reduce the re-sent copies of a box to the one with the lowest id, so that they never meet in a join.
 
     `boxes` counts the copies. Boxes without area overlap nothing, not even their copies, and all stay.
     """
-    same_box = [*FRAME_KEY, *CORNERS, F.when(~has_area(), F.col("det_id")).alias("_alone")]
-    return boxes.groupBy(*same_box).agg(*_best_box(), F.count("*").alias("boxes")).drop("_alone")
+    same_box = [*FRAME_KEY, *CORNERS, "score", F.when(~has_area(), F.col("det_id")).alias("_alone")]
+    return boxes.groupBy(*same_box).agg(F.min("det_id").alias("det_id"), F.count("*").alias("boxes")).drop("_alone")
 
 
 def _require_half(share: float) -> None:
@@ -62,14 +57,17 @@ def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
     _require_half(min_share)
     shared = intersection("a", "b")
     is_piece_of = (area("a") <= area("b")) & (shared > 0) & (shared >= area("a") * min_share)
-    matches = covering_pairs(_distinct_boxes(boxes), FRAME_KEY, F.expr("a.det_id = b.det_id") | is_piece_of)
+    # Equal ids would do. With all columns in use on both sides, the self-join needs only one shuffle.
+    is_itself = F.expr("a.det_id = b.det_id AND a.score = b.score AND a.boxes = b.boxes")
+    matches = covering_pairs(_distinct_boxes(boxes), FRAME_KEY, is_itself | is_piece_of)
     links = matches.selectExpr("a.det_id AS node", "b.det_id AS neighbour", "a.*").drop("det_id", "cell_x", "cell_y")
     return (
         connected_components(links, FRAME_KEY)
         .withColumnRenamed("node", "det_id")
         .groupBy("component", *FRAME_KEY)
         .agg(
-            *_best_box(),
+            F.min_by("det_id", F.struct(-F.col("score"), "det_id")).alias("det_id"),
+            F.max("score").alias("score"),
             *(F.min(name).alias(name) for name in ("x1", "y1")),
             *(F.max(name).alias(name) for name in ("x2", "y2")),
             F.sum("boxes").alias("boxes"),

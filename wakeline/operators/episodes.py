@@ -56,8 +56,11 @@ def track_points(track_boxes: DataFrame, frames: DataFrame, display_width: int |
     return with_feet(in_good_frames(track_boxes.distinct(), frames), display_width)
 
 
-def _track_in_block() -> WindowSpec:
-    return Window.partitionBy(F.xxhash64(*TRACK_KEY, "block"), *TRACK_KEY, "block").orderBy("frame_index")
+def _by_track_and_block(points: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The points shuffled by track and block, and the window over those. Its sort begins with a cheap hash."""
+    key = [*TRACK_KEY, "block"]
+    hashed = points.repartition(*key).withColumn("key_hash", F.xxhash64(*key))
+    return hashed, Window.partitionBy("key_hash", *key).orderBy("frame_index")
 
 
 def _piece_position() -> list[Column]:
@@ -75,9 +78,9 @@ def episodes(points: DataFrame, measures: Mapping[str, Measure] | None = None) -
     `closing_tick` is the first frame without the track, or null while the episode is still open.
     """
     measures = SPAN | dict(measures or {})
+    points, in_block = _by_track_and_block(points)
     return (
-        points.repartition(*TRACK_KEY, "block")
-        .withColumn("piece", F.col("frame_index") - F.row_number().over(_track_in_block()))
+        points.withColumn("piece", F.col("frame_index") - F.row_number().over(in_block))
         .groupBy(*TRACK_KEY, "block", "piece")
         .agg(*of_points(measures), *_piece_position())
         .withColumn("inside_block", F.expr("if(at_border, NULL, block)"))
@@ -93,15 +96,14 @@ def with_episode(points: DataFrame, columns: Sequence[str], **last_tick_where: C
 
     Each `name=condition` adds the latest earlier tick of the same episode at which the condition held.
     """
-    in_block = _track_in_block()
+    points, in_block = _by_track_and_block(points)
     marks = {name: F.when(condition, F.col("tick")) for name, condition in last_tick_where.items()}
+    latest_marks = {name: F.max(mark).over(earlier(in_block)) for name, mark in marks.items()}
     in_pieces = materialize(
-        points.select(*TRACK_KEY, "block", "frame_index", "at_border", "tick", *columns)
-        .withColumn("index_before", F.lag("frame_index").over(in_block))
+        points.withColumns({"index_before": F.lag("frame_index").over(in_block), **latest_marks})
         .withColumn("piece", F.max(F.expr("if(index_before + 1 = frame_index, NULL, tick)")).over(in_block))
-        .withColumns({name: F.max(mark).over(earlier(in_block)) for name, mark in marks.items()})
         .withColumns({name: F.when(F.col(name) >= F.col("piece"), F.col(name)) for name in marks})
-        .drop("block", "index_before")
+        .select(*TRACK_KEY, "tick", *columns, "frame_index", "at_border", "piece", *marks)
     )
 
     earlier_pieces = earlier(Window.partitionBy(*TRACK_KEY, "episode").orderBy("piece"))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wakeline.functions.geometry import CORNERS
 from wakeline.jobs.crossings import CAMERA_EVENTS, Site, run_detection_crossings, run_video_crossings
 from wakeline.jobs.publishing import Publisher
-from wakeline.ml.detectors import ContrastDetector, bright_box
+from wakeline.ml.detectors import PixelDetector, bright_box
 from wakeline.operators import camera_reports, linking, motion, pictures
 from wakeline.operators.detections import boat_boxes, fuse_boxes, merge_boxes
 from wakeline.operators.ticks import sequence_frames
+from wakeline.plans.concurrent import spread
 from wakeline.plans.scratch import new_work_folder
 from wakeline.sources.tables import load, load_all, replace_table
 
@@ -17,6 +18,10 @@ _FRAME_KEY = ["camera_id", "frame_no"]
 _TRACKED_BOX = ["det_id", "camera_id", "tick", *CORNERS, "first_det_id", "point_no"]
 
 
+def _spread_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "frames"), *_FRAME_KEY)
+
+
 def downsample_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid frames at no more than 15 a second, and list them with a checksum."""
     kept = pictures.downsample_frames(load(spark, data_dir, "frames")).withColumn("byte_sum", pictures.byte_sum("data"))
@@ -25,12 +30,12 @@ def downsample_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles of every valid frame, with a checksum of their pixels."""
-    return pictures.tile_frames(load(spark, data_dir, "frames").drop("ts"), with_pixels=False).drop("width", "height")
+    return pictures.tile_frames(_spread_frames(spark, data_dir).drop("ts"), with_pixels=False).drop("width", "height")
 
 
 def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bright-pixel detector on every tile, store the outcome of each frame, and return the boxes."""
-    detected = pictures.detect_objects(load(spark, data_dir, "frames"), bright_box)
+    detected = pictures.detect_objects(_spread_frames(spark, data_dir), bright_box)
     stored = replace_table(detected, new_work_folder(spark, "detected-frames"))
     boxes = stored.select(*_FRAME_KEY, F.inline("boxes"), "inference_ms")
     return boxes.withColumns({name: F.col(name).cast("int") for name in CORNERS})
@@ -86,6 +91,6 @@ def video_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a detector on the clips, which are taken as thumbnails, then publish and return their enters and exits."""
     frames = load(spark, data_dir, "frames")
     publisher = Publisher.to_folder(new_work_folder(spark, "video-crossings"))
-    detector = ContrastDetector.fit(frames)
+    detector = PixelDetector.fit(_spread_frames(spark, data_dir))
     published = run_video_crossings(frames, detector, Site.load(spark, data_dir), publisher, thumbnails=True)
     return published.records.select(*CAMERA_EVENTS.columns)
