@@ -5,6 +5,7 @@ import json
 from tests.cameras import box_rows, site_rows, tick_rows
 from tests.support import at, line_of, log_lines, reading, ship, tuples, write_tables
 from wakeline.cli import main
+from wakeline.jobs.suitability import MODEL_FILE
 from wakeline.queries.catalog import QUERIES
 
 
@@ -44,6 +45,26 @@ def test_streamed_logs_feed_the_model_and_agree_with_the_batch_job(spark, tmp_pa
     run(spark, "suitability", tables=live, max_depth=1)
     assert json.loads(capsys.readouterr().out)["accuracy"] == 1
 
+    folders["output"] = watched = tmp_path / "watched"
+    run(spark, "weather-watch", "--drain", ships=ships, weather=weather, model=live / MODEL_FILE, **folders)
+    sizes = {path.name: spark.read.parquet(str(path)).count() for path in watched.iterdir()}
+    assert sizes == {"latest_weather": 1, "hourly_suitability": 12, "suitability_alerts": 11, "scored_weather": 12}
+
+
+def test_an_exported_log_is_continued_checked_and_merged(spark, tmp_path, capsys):
+    tables, ships = write_tables(tmp_path, ship_events=[ship(1, "Cove", at())], **site_rows()), tmp_path / "ships"
+    run(spark, "export", tables=tables, output=ships)
+    logs = {"ship_log": ships, "weather_log": write_log(tmp_path / "weather", [line_of(reading(1, "Cove", at()))])}
+    for number, location in enumerate(["Cove", "Nowhere"], 2):
+        (ships / f"tail-{number}.jsonl").write_text(line_of(ship(number, location, at())))
+        run(spark, "update-tables", tables=tables, output=tmp_path / "out", **logs)
+    archive, traffic = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("ship_archive", "hourly_traffic"))
+    assert tuples(archive, "seq", "track_id") == [(1, 1), (2, 2), (3, 3)]
+    assert tuples(traffic, "location", "events") == [("Cove", 2), ("Nowhere", 1)]
+
+    run(spark, "quarantine", "ships", ships, tables=tables, output=tmp_path / "checked")
+    assert "unknown_location" in capsys.readouterr().out
+
 
 def test_weather_ingest_ends_with_an_error_if_a_harbor_has_no_record(spark, odd_dir, tmp_path):
     assert run(spark, "weather-ingest", "--recorded", harbor="hb_4", tables=odd_dir, output=tmp_path) == 1

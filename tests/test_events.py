@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, dicts, harbor, line_of, ship, table, tuples
 from wakeline.functions.times import format_instant, parse_instant
-from wakeline.operators.events import complete_envelopes, encode_events, ensure_ts, parse_messages, validate_messages
+from wakeline.operators.events import (
+    compact_events,
+    complete_envelopes,
+    encode_events,
+    ensure_ts,
+    parse_messages,
+    validate_messages,
+)
 from wakeline.schemas import SHIPS, WEATHER
 from wakeline.sources.tables import load
 
@@ -97,6 +104,13 @@ def test_encoded_events_parse_back(spark, odd_dir):
     assert_same_rows(parsed.select(*events.columns), events)
 
 
+def test_compacting_twice_removes_nothing_more(spark, odd_dir):
+    events = load(spark, odd_dir, "ship_events")
+    once = compact_events(events)
+    assert sum(copies for (copies,) in tuples(once, "copies")) == events.count()
+    assert tuples(compact_events(once)) == [(*row, 1, 1) for row in tuples(once, *events.columns)]
+
+
 def test_each_fault_is_named(spark):
     good = ship(1, "Cove", at(9))
     lines = {

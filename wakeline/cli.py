@@ -7,17 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs import crossings
-from wakeline.jobs.batch_analytics import run_batch_analytics
+from wakeline.jobs import crossings, incremental
+from wakeline.jobs.batch_analytics import quarantine_bad_lines, run_batch_analytics
 from wakeline.jobs.crossings import Site
-from wakeline.jobs.publishing import Publisher, publish_events
-from wakeline.jobs.streaming_analytics import run_streaming_analytics
+from wakeline.jobs.publishing import Publisher, export_ship_log, publish_events
+from wakeline.jobs.streaming_analytics import run_streaming_analytics, run_weather_watch
 from wakeline.jobs.suitability import run_suitability
 from wakeline.jobs.weather_ingest import run_weather_ingest
 from wakeline.ml.detectors import OnnxDetector, PixelDetector
 from wakeline.ml.tree import MAX_DEPTH
 from wakeline.queries.catalog import QUERIES
-from wakeline.schemas import FEEDS, SHIPS, WEATHER, Feed
+from wakeline.schemas import FEEDS
 from wakeline.session import PICTURE_SETTINGS, get_session
 from wakeline.sources.broker import KafkaBroker
 from wakeline.sources.logs import read_log, stream_log
@@ -53,6 +53,30 @@ def streaming_analytics(spark: SparkSession, args: Namespace) -> None:
     run_streaming_analytics(ships, weather, _stream_run(args), args.console)
 
 
+def weather_watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep current conditions, hourly suitability and weather alerts up to date from both message streams."""
+    ships, weather = _messages(spark, args, args.ships), _messages(spark, args, args.weather)
+    run_weather_watch(ships, weather, _stream_run(args), args.model)
+
+
+def update_tables(spark: SparkSession, args: Namespace) -> None:
+    """Bring the ship archive, hourly weather and hourly traffic up to date from the logs."""
+    logs = read_log(spark, args.ship_log), read_log(spark, args.weather_log)
+    incremental.run_updates(*load_all(spark, args.tables, "ship_events", "weather_readings"), *logs, args.output)
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Store a log's good lines as a table, set the faulty ones aside, and count those by reason."""
+    harbors = load(spark, args.tables, "harbors")
+    faulty = quarantine_bad_lines(read_log(spark, args.log), FEEDS[args.feed], harbors, args.output)
+    faulty.groupBy("reason").count().show()
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Append the ship archive to a JSON-line log."""
+    export_ship_log(load(spark, args.tables, "ship_events"), args.output)
+
+
 def suitability(spark: SparkSession, args: Namespace) -> None:
     """Train the small-craft suitability tree, score every hour and print the model's quality."""
     print(json.dumps(run_suitability(spark, args.tables, args.max_depth, args.save, args.output).metrics, indent=2))
@@ -107,9 +131,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _add_publishing_options(command: ArgumentParser) -> None:
+def _add_folders(command: ArgumentParser) -> None:
     command.add_argument("--tables", required=True, help="folder of input tables")
-    command.add_argument("--output", required=True, help="folder for the logs, reports and result tables")
+    command.add_argument("--output", required=True, help="folder for everything that the job writes")
+
+
+def _add_publishing_options(command: ArgumentParser) -> None:
+    _add_folders(command)
     command.add_argument("--kafka", metavar="SERVERS", help="use this broker; without it, sent messages go to a table")
 
 
@@ -119,8 +147,12 @@ def _add_stream_options(command: ArgumentParser) -> None:
     command.add_argument("--drain", action="store_true", help="process the input that is there, then stop")
 
 
-def _add_source(command: ArgumentParser, feed: Feed) -> None:
-    command.add_argument(f"--{feed.name}", default=feed.default_topic, help="log folder, or topics with --kafka")
+def _add_message_streams(command: ArgumentParser) -> None:
+    for feed in FEEDS.values():
+        command.add_argument(f"--{feed.name}", default=feed.default_topic, help="log folder, or topics with --kafka")
+    command.add_argument("--kafka", metavar="SERVERS", help="read from this broker")
+    command.add_argument("--output", required=True, help="folder for the tables")
+    _add_stream_options(command)
 
 
 def build_parser() -> ArgumentParser:
@@ -146,12 +178,24 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--no-preview", dest="preview", action="store_false", help="do not show the first rows")
 
     command = add(streaming_analytics)
-    _add_source(command, SHIPS)
-    _add_source(command, WEATHER)
-    command.add_argument("--kafka", metavar="SERVERS", help="read from this broker")
-    command.add_argument("--output", required=True, help="folder for the tables")
+    _add_message_streams(command)
     command.add_argument("--console", action="store_true", help="also print both streams")
-    _add_stream_options(command)
+
+    command = add(weather_watch)
+    _add_message_streams(command)
+    command.add_argument("--model", help="file of a saved suitability tree, to score every reading with")
+
+    command = add(update_tables)
+    _add_folders(command)
+    command.add_argument("--ship-log", required=True, help="log whose positions continue those of ship_events")
+    command.add_argument("--weather-log", required=True, help="log whose positions continue those of weather_readings")
+
+    command = add(quarantine)
+    command.add_argument("feed", choices=FEEDS)
+    command.add_argument("log", help="file or folder of JSON lines")
+    _add_folders(command)
+
+    _add_folders(add(export))
 
     command = add(suitability)
     command.add_argument("--tables", required=True, help="output folder of the analytics, or folder of input tables")

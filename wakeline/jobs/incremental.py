@@ -5,6 +5,7 @@ with the same result.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from wakeline.functions.times import DAY, micros, period_number, utc_day, utc_ho
 from wakeline.operators.events import parse_messages, placed
 from wakeline.operators.traffic import HOUR_KEY, TRAFFIC_DDL, add_up_traffic, hourly_traffic
 from wakeline.operators.weather import EVENT_WEATHER, weather_by_hour, with_hourly_weather
+from wakeline.plans.concurrent import run_together
 from wakeline.plans.joins import lookup
 from wakeline.schemas import CONDITIONS_DDL, SHIPS, WEATHER
 from wakeline.sources import files
@@ -187,3 +189,23 @@ class EnrichedEvents:
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._OWN, "weather_seq", *EVENT_WEATHER, "revised")
+
+
+def run_updates(
+    events: DataFrame, readings: DataFrame, ship_log: DataFrame, weather_log: DataFrame, output_dir: str
+) -> None:
+    """Apply both logs to the tables `ship_archive`, `hourly_weather` and `hourly_traffic`.
+
+    The first run creates them from the archives `events` and `readings`, which later runs do not read.
+    """
+    spark, created = events.sparkSession, f"{output_dir}/_created"
+    archive = ShipArchive(spark, f"{output_dir}/ship_archive")
+    weather = HourlyWeather(spark, f"{output_dir}/hourly_weather")
+    traffic = HourlyTraffic(spark, f"{output_dir}/hourly_traffic")
+    if not files.exists(spark, created):
+        sources = (archive, events), (weather, readings), (traffic, events)
+        run_together(spark, *(partial(table.create, rows) for table, rows in sources))
+        files.write_text(spark, created, "")
+    run_together(
+        spark, lambda: archive.merge(ship_log), lambda: weather.upsert(weather_log), lambda: traffic.refresh(ship_log)
+    )

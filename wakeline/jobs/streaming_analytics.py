@@ -1,4 +1,4 @@
-"""The continuous counterpart of the batch analytics."""
+"""Continuous jobs over the ship and weather message streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from wakeline.operators.traffic import add_up_traffic
 from wakeline.schemas import SHIPS, WEATHER
 from wakeline.streaming.runs import StreamRun, supervised
 from wakeline.streaming.ships import HOURLY_TRAFFIC, OCCUPANCY, SHIP_WEATHER, start_archive, start_views, weather_view
+from wakeline.streaming.weather import start_alerts, start_hourly_suitability, start_latest_weather, start_scoring
 
 
 def run_streaming_analytics(
@@ -30,6 +31,22 @@ def run_streaming_analytics(
             queries.append(run.show(weather, WEATHER.name))
 
 
+def run_weather_watch(
+    ship_messages: DataFrame, weather_messages: DataFrame, run: StreamRun, model_path: str | None = None
+) -> None:
+    """Keep `latest_weather`, `hourly_suitability` and `suitability_alerts` current.
+
+    With the path of a saved tree, also append every reading's score to `scored_weather`.
+    """
+    ships, weather = parse_messages(ship_messages, SHIPS), parse_messages(weather_messages, WEATHER)
+    with supervised(run) as queries:
+        queries.append(start_latest_weather(weather, run))
+        queries.append(start_hourly_suitability(ships, weather, run))
+        queries.append(start_alerts(weather, run))
+        if model_path:
+            queries.append(start_scoring(weather, model_path, run))
+
+
 def current_state(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Hourly traffic beside the number of enriched events stored for that hour and the location's occupancy."""
     enriched = SHIP_WEATHER.read(spark, run).groupBy(utc_hour().alias("hour"), "location").count()

@@ -15,7 +15,8 @@ from wakeline.plans.ordered import SlicedWindow
 POSITIONS_PER_SLICE = 1_000_000
 VERDICT_DDL = "seq bigint, location string, ts timestamp, rule_suitable bigint"
 
-_IN_LOG_ORDER = SlicedWindow(["location"], "slice", ["seq"])
+# Lines that were streamed from one text file share a position, and are taken in time order.
+_IN_LOG_ORDER = SlicedWindow(["location"], "slice", ["seq", "ts"])
 
 
 def verdicts(readings: DataFrame, limits: SmallCraftLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -104,6 +104,7 @@ def compact_events(events: DataFrame) -> DataFrame:
     `seq` is the first position, `deliveries` counts positions and `copies` rows. Counting per position first
     spreads an event that was re-sent very often, such as the empty one, over all tasks.
     """
+    events = events.drop("deliveries", "copies")
     content = [name for name in events.columns if name != "seq"]
     return (
         events.groupBy("seq", *content)

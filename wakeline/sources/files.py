@@ -9,16 +9,19 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     system, resolved = _resolve(spark, path)
     return system.exists(resolved)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless it is there."""
     system, resolved = _resolve(spark, path)
     system.mkdirs(resolved)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or a folder."""
     system, resolved = _resolve(spark, source)
     if not system.rename(resolved, _resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")

@@ -1,8 +1,9 @@
 """JSON-line logs.
 
 A log is a text file, or a folder whose files are in log order when sorted by path. Each append adds one subfolder,
-a segment, so earlier lines are never touched. A path that ends in `.parquet` is a table of recorded messages instead,
-whose rows bring their position and their time of arrival.
+a segment, so earlier lines are never touched; they keep their positions as long as new segments sort last, which
+unnamed ones do. A path that ends in `.parquet` is a table of recorded messages instead, whose rows bring their
+position and their time of arrival.
 """
 
 import uuid

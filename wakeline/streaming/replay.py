@@ -12,28 +12,25 @@ from wakeline.sources import files
 from wakeline.streaming.runs import StreamRun, supervised
 
 
-def _session_for_streams(spark: SparkSession) -> SparkSession:
-    """A copy of the session that suits short runs, so that the caller's own settings stay as they are."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    # Every shuffle partition has state stores of its own, and adaptive execution cannot merge them.
+def _short_run_settings(spark: SparkSession) -> dict[str, str]:
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    # The next delivery evicts old state anyway, so no extra batch is needed for that.
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    # A replay can simply be run again, so its state does without a second file for every checksum.
-    session.conf.set("spark.sql.streaming.checkpoint.fileChecksum.enabled", False)
-    return session
+    return {
+        # Every shuffle partition has state stores of its own, and adaptive execution cannot merge them.
+        "spark.sql.shuffle.partitions": str(partitions),
+        # The next delivery evicts old state anyway, so no extra batch is needed for that.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # A replay can simply be run again, so its state does without a second file for every checksum.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
 
 
 class Replay:
     """Delivers unchanged rows of tables to file streams in `batches` steps, working in the new folder `work_dir`."""
 
     def __init__(self, spark: SparkSession, work_dir: str, batches: int = 3) -> None:
-        self.spark, self.work_dir, self.batches = _session_for_streams(spark), work_dir, batches
-        self.run = StreamRun(f"{work_dir}/tables", f"{work_dir}/checkpoints", drain=True)
+        self.spark, self.work_dir, self.batches = spark, work_dir, batches
+        folders = f"{work_dir}/tables", f"{work_dir}/checkpoints"
+        self.run = StreamRun(*folders, drain=True, state_settings=_short_run_settings(spark))
         self._cuts: dict[str, Callable[[], None]] = {}
 
     def stream(self, rows: DataFrame, order: str, paced_by: DataFrame | None = None) -> DataFrame:

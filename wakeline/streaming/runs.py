@@ -1,9 +1,10 @@
 """Starting and supervising streaming queries."""
 
+import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +13,21 @@ from wakeline.sources import files
 from wakeline.sources.logs import new_segment
 
 _POLL_SECONDS = 0.05
+_CHANGING_SETTINGS = threading.Lock()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings while a query starts. It keeps a copy of them, and the session gets its own back."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -19,13 +35,15 @@ class StreamRun:
     """Where streaming queries write their tables and save their positions, and how often they run.
 
     With `drain`, they process the input that is there and stop; otherwise they start a batch every
-    `interval_seconds`. Starting a query again with the same folders resumes it.
+    `interval_seconds`. Starting a query again with the same folders resumes it. `state_settings` are Spark settings,
+    such as the state store's provider, for the queries that keep Spark's own state: those started by `append`.
     """
 
     output_dir: str
     checkpoint_dir: str
     interval_seconds: float = 30
     drain: bool = False
+    state_settings: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
@@ -48,7 +66,8 @@ class StreamRun:
     def append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append each row exactly once to the Parquet table `name`."""
         writer = rows.writeStream.format("parquet").option("path", self.table(name))
-        return self._start(writer.partitionBy(*partition_by), name)
+        with _session_settings(rows.sparkSession, self.state_settings):
+            return self._start(writer.partitionBy(*partition_by), name)
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call `handle(batch, batch_id)`. After a failure, the last batch comes again under the same id."""

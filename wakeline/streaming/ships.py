@@ -55,7 +55,10 @@ SHIP_WEATHER = StreamTable("ship_weather", SHIP_WEATHER_DDL)
 
 
 def _weather_for(batch: DataFrame, weather_table: str) -> DataFrame:
-    """The readings stored by now for the hours of a batch, read from those days' partitions if there are any."""
+    """The readings stored by now for the hours of a batch, read from those days' partitions if there are any.
+
+    Only the batch's distinct hours are collected, so their number follows the calendar and not the traffic.
+    """
     stored = read_if_present(batch.sparkSession, weather_table)
     if stored is None:
         return small_table(batch.sparkSession, [], WEATHER.archive_ddl)
