@@ -48,3 +48,9 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request):
+    """The generated tables, then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -122,9 +122,7 @@ def _routed_by_python(folder, feed):
             yield (feed.name, line["seq"]), (topic, key, record["stream"], record["timestamp"], record)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_every_record_is_completed_and_routed(request, spark, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_record_is_completed_and_routed(spark, folder):
     found = {row[:2]: (*row[2:-1], json.loads(row[-1])) for row in tuples(QUERIES["publish_events_job"](spark, folder))}
     assert found == {key: routed for feed in FEEDS.values() for key, routed in _routed_by_python(folder, feed)}
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, at, dicts, reading, stated, table, tuples
+from tests.support import NAN, assert_same_rows, at, dicts, reading, stated, table, tuples
 from wakeline.functions.rule import DEFAULT_LIMITS
 from wakeline.ml.depth_search import search_depth
 from wakeline.ml.features import FEATURES, labelled_examples, stratified_split
@@ -117,6 +117,19 @@ def test_scores_agree_with_the_rule(spark, data_dir, name):
     assert sum(hits) / len(hits) >= 0.93
 
 
+def test_every_odd_hour_and_line_is_scored_once_with_its_own_values(spark, odd_dir):
+    scores = ("predicted_suitable", "suitability_prob")
+    assert_same_rows(QUERIES["suitability_job"](spark, odd_dir).drop(*scores), stated(odd_dir, "hourly_suitability"))
+
+    parsed = stated(odd_dir, "parse_weather_log").select(["ts", "seq", "location"]).drop_null().to_pylist()
+    lines = sorted(tuple(line.values()) for line in parsed)
+    last_of_hour = {(ts.date(), ts.hour, location): seq for ts, seq, location in lines}
+    streamed = tuples(QUERIES["stream_predict_suitability"](spark, odd_dir), "seq", "rule_suitable", *scores)
+    hourly = tuples(QUERIES["predict_suitability"](spark, odd_dir), "seq", "rule_suitable", *scores)
+    assert [row[0] for row in streamed] == sorted(seq for _, seq, _ in lines)
+    assert hourly == [row for row in streamed if row[0] in last_of_hour.values()]
+
+
 def test_predicted_departures_are_nearly_those_of_the_rule(spark, data_dir):
     predicted = set(tuples(QUERIES["predicted_departures"](spark, data_dir), "location", "track_id"))
     exact = stated(data_dir, "departures_in_suitable_weather").to_pylist()

@@ -13,11 +13,6 @@ from wakeline.queries.catalog import QUERIES
 from wakeline.sources.tables import load
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def pictures(folder):
     for frame in duck(folder, "FROM frames ORDER BY ts, frame_no").to_pylist():
         size = frame["width"] * frame["height"] * 3

@@ -78,10 +78,10 @@ def test_faint_boxes_only_continue_tracks_and_a_long_gap_ends_one(spark):
     assert Counter(row["first_det_id"] for row in found) == {1000: 10, 1040: 5}
 
 
-def test_motion_tracks_never_fork_and_break_less_than_overlap_tracks(spark, data_dir):
+def test_motion_tracks_never_fork_and_break_less_than_overlap_tracks(spark, folder):
     points = defaultdict(list)
-    for track, point_no, tick in tuples(QUERIES["motion_tracks"](spark, data_dir), "first_det_id", "point_no", "tick"):
+    for track, point_no, tick in tuples(QUERIES["motion_tracks"](spark, folder), "first_det_id", "point_no", "tick"):
         points[track].append((point_no, tick))
     for track in points.values():
         assert track == list(enumerate(sorted({tick for _, tick in track}), 1))
-    assert len(points) < len(set(stated(data_dir, "link_tracks")["first_det_id"].to_pylist()))
+    assert 0 < len(points) < len(set(stated(folder, "link_tracks")["first_det_id"].to_pylist()))

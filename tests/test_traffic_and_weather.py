@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, at, dicts, duck, reading, ship, table, tuples
+from tests.support import NAN, assert_same_rows, at, dicts, duck, reading, ship, table, tuples
 from wakeline.functions.rule import DEFAULT_LIMITS
 from wakeline.operators import history, suitability, traffic, weather
 from wakeline.operators.alerts import alerts, state_beginnings, verdicts
@@ -96,11 +96,11 @@ def test_a_counter_that_falls_across_hours_starts_a_run(spark):
     assert tuples(runs, "run_no", "records", "unseen") == [(1, 3, 1), (2, 1, 0), (3, 2, 1)]
 
 
-@pytest.mark.parametrize("positions_per_slice", [1, 3, 100])
-def test_late_and_revised_readings_raise_no_alert(spark, positions_per_slice):
+@pytest.mark.parametrize("slice_length", [None, 3, 100])
+def test_late_and_revised_readings_raise_no_alert(spark, slice_length):
     logged = [(1, 0.2), (2, 0.2), (2, 2.0), (1.5, 2.0), (3, 2.0), (4, 2.0), (3.5, 0.2), (5, 0.2)]
     rows = (reading(seq, "A", at(hour), wave_height=wave) for seq, (hour, wave) in enumerate(logged))
-    raised = alerts(state_beginnings(verdicts(table(spark, "weather_readings", rows)), positions_per_slice))
+    raised = alerts(state_beginnings(verdicts(table(spark, "weather_readings", rows)), slice_length))
     assert tuples(raised) == [(4, "A", at(3), 0, at(1)), (7, "A", at(5), 1, at(3))]
 
 
@@ -116,24 +116,34 @@ def _assert_quantiles(estimates, groups, keys, tolerance):
             assert first <= last and first - slack <= rank <= last + slack
 
 
-def test_weather_quantiles_are_near_their_rank(spark, data_dir):
+def test_weather_quantiles_are_near_their_rank(spark, folder):
     groups = """
         SELECT location, measure, list(value ORDER BY value) AS sorted
         FROM weather_readings UNPIVOT (value FOR measure IN (wave_height, wind_speed_10m, wind_gusts_10m, visibility))
         WHERE location IS NOT NULL AND NOT isnan(value) GROUP BY ALL"""
-    estimates = dicts(QUERIES["weather_quantiles"](spark, data_dir))
-    _assert_quantiles(estimates, duck(data_dir, groups), ["location", "measure"], 0.005)
+    estimates = dicts(QUERIES["weather_quantiles"](spark, folder))
+    _assert_quantiles(estimates, duck(folder, groups), ["location", "measure"], 0.005)
 
 
-def test_latency_quantiles_are_near_their_rank(spark, data_dir):
+def test_latency_quantiles_are_near_their_rank(spark, folder):
     groups = """
         SELECT width, height, make_timestamp(epoch_us(ts))::DATE AS day, list_sort(list(inference_ms)) AS sorted
         FROM ticks WHERE inference_ms IS NOT NULL GROUP BY width, height, ROLLUP (day)"""
-    estimates = dicts(QUERIES["inference_latency_quantiles"](spark, data_dir))
-    _assert_quantiles(estimates, duck(data_dir, groups), ["width", "height", "day"], 0.001)
+    estimates = dicts(QUERIES["inference_latency_quantiles"](spark, folder))
+    _assert_quantiles(estimates, duck(folder, groups), ["width", "height", "day"], 0.001)
 
 
-def test_distinct_tracks_are_estimated_from_daily_sketches(spark):
+def test_few_distinct_tracks_are_counted_exactly(spark, odd_dir):
+    exact = """
+        SELECT ['location_day', 'location', 'day', 'all'][grouping(location, day) + 1] AS level, location, day,
+               count(*) AS crossings, count(DISTINCT (location, track_id)) AS tracks
+        FROM (SELECT *, make_timestamp(epoch_us(ts))::DATE AS day FROM ship_events)
+        WHERE location IS NOT NULL AND ts IS NOT NULL AND track_id IS NOT NULL AND event IN ('enter', 'exit')
+        GROUP BY CUBE (location, day)"""
+    assert_same_rows(QUERIES["distinct_tracks_estimate"](spark, odd_dir), duck(odd_dir, exact))
+
+
+def test_many_distinct_tracks_are_estimated_from_daily_sketches(spark):
     events = spark.range(200_000).selectExpr(
         "if(id % 2 = 0, 'A', 'B') AS location",
         "timestamp_seconds(id div 100000 * 86400) AS ts",

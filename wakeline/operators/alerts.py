@@ -12,7 +12,6 @@ from wakeline.operators.events import placed
 from wakeline.plans.joins import last_per_key
 from wakeline.plans.ordered import SlicedWindow
 
-POSITIONS_PER_SLICE = 1_000_000
 VERDICT_DDL = "seq bigint, location string, ts timestamp, rule_suitable bigint"
 
 # Lines that were streamed from one text file share a position, and are taken in time order.
@@ -37,12 +36,19 @@ def newest_verdicts(labelled: DataFrame) -> DataFrame:
     return last_per_key(earliness, ["location"], ["ts", "earliness"]).drop("earliness")
 
 
-def state_beginnings(labelled: DataFrame, positions_per_slice: int = POSITIONS_PER_SLICE) -> DataFrame:
+def _fitting_slice_length(labelled: DataFrame) -> int:
+    """How many log positions give a few slices per core, however large the holes between them are."""
+    lower, upper = labelled.agg(F.percentile_approx("seq", [0.25, 0.75], 100)).first()[0] or (0, 0)
+    return max((upper - lower) // (2 * labelled.sparkSession.sparkContext.defaultParallelism), 1)
+
+
+def state_beginnings(labelled: DataFrame, slice_length: int | None = None) -> DataFrame:
     """The `verdicts` that are their location's first or change its label, with the `slice` of the log they lie in.
 
     A reading counts only if it is newer than all that were logged before it, so late readings change nothing.
     """
-    sliced = _first_logged(labelled).withColumn("slice", floor_div(F.col("seq"), positions_per_slice))
+    log_slice = floor_div(F.col("seq"), slice_length or _fitting_slice_length(labelled))
+    sliced = _first_logged(labelled).withColumn("slice", log_slice)
     return (
         _IN_LOG_ORDER.greatest_before(sliced, newest=F.struct("ts", "rule_suitable"))
         .where("newest IS NULL OR ts > newest.ts AND rule_suitable != newest.rule_suitable")

@@ -58,7 +58,7 @@ class PartitionedTable:
     def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `changes` falls into by `merge(their stored rows, changes)`.
 
-        `merge` must keep every row in its partition.
+        `merge` must keep every row in its partition. Only the names of the touched partitions are collected.
         """
         self.recover()
         changes = materialize(changes)
