@@ -1,6 +1,5 @@
 """Stored tables that are brought up to date: repeated, reordered and interrupted loads."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, logged, reading, ship, table, tuples
@@ -50,19 +49,22 @@ def test_a_second_refresh_adds_nothing(spark, tmp_path):
     assert tuples(counts.refresh(log), "location", "events", "added_events") == [(None, 2, 0), ("A", 2, 0)]
 
 
-def test_a_refresh_that_stopped_while_publishing_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    def lose_a_partition_and_stop(*_):
-        for part in (tmp_path / "day=2026-01-01").glob("*.parquet"):
-            pq.write_table(pq.ParquetFile(part).read().slice(0, 0), part)
-        raise KeyboardInterrupt
+class InterruptedTable(PartitionedTable):
+    """Stops in the middle of publishing, when one partition has lost its old rows and not yet got the new ones."""
 
+    def _write(self, rows, overwrite_mode):
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{self.path}/day=2026-01-01")
+        raise ConnectionError
+
+
+def test_a_refresh_that_stopped_while_publishing_is_finished_by_the_next(spark, tmp_path):
     counts = HourlyTraffic(spark, str(tmp_path))
     counts.create(table(spark, "ship_events", [ship(1, "A", at()), ship(2, "A", at(24))]))
     log = ship_log(spark, ship(3, "A", at()), ship(4, "A", at(24)))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PartitionedTable, "_write", lose_a_partition_and_stop)
+    counts._table = InterruptedTable(**vars(counts._table))
+    with pytest.raises(ConnectionError):
         counts.refresh(log)
-    assert tuples(counts.refresh(log), "hour", "events") == [(at(), 2), (at(24), 2)]
+    assert tuples(HourlyTraffic(spark, str(tmp_path)).refresh(log), "hour", "events") == [(at(), 2), (at(24), 2)]
 
 
 def test_a_repeated_backfill_leaves_the_same_weather(spark, tmp_path):

@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, settings, table, tuples
+from wakeline.operators.history import round_trips, running_occupancy
+from wakeline.operators.ticks import sequence_frames
 from wakeline.plans.concurrent import run_together, spread
 from wakeline.plans.graphs import connected_components, resolve_chains
 from wakeline.plans.joins import broadcast_if_small, lookup
@@ -61,6 +63,23 @@ def test_components_do_not_depend_on_what_shares_a_chunk(spark, chunk_rows):
     assert tuples(found, "node", "component") == sorted((node, min(group)) for node, group in groups.items())
 
 
+@pytest.mark.parametrize("operator", [sequence_frames, running_occupancy, round_trips])
+def test_the_history_of_a_single_key_is_ordered_by_many_tasks(spark, operator):
+    history = spark.range(400_000).selectExpr(
+        "'only' AS camera_id",
+        "'only' AS location",
+        "1 AS track_id",
+        "id * 10 AS tick",
+        "timestamp_seconds(id * 10) AS ts",
+        "if(id % 2 = 0, 'enter', 'exit') AS event",
+        "640 AS width",
+        "string(NULL) AS error",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = operator(history).withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 5
+
+
 def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
     facts = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     entries = spark.range(2000).groupBy(F.expr("id % 1000 AS key")).count()

@@ -233,8 +233,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in a session of its own unless one is given, and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.job is None:
-        for name, function in QUERIES.items():
-            print(f"{name:32}{function.__doc__}")
+        print("".join(f"{name:32}{function.__doc__}\n" for name, function in QUERIES.items()), end="")
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)

@@ -102,7 +102,8 @@ def compact_events(events: DataFrame) -> DataFrame:
     """One row per event, where rows that differ only in `seq` are the same event.
 
     `seq` is the first position, `deliveries` counts positions and `copies` rows. Counting per position first
-    spreads an event that was re-sent very often, such as the empty one, over all tasks.
+    spreads an event that was re-sent very often, such as the empty one, over all tasks. An archive that was
+    compacted before is counted anew.
     """
     events = events.drop("deliveries", "copies")
     content = [name for name in events.columns if name != "seq"]

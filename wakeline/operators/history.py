@@ -79,7 +79,7 @@ def counter_runs(events: DataFrame) -> DataFrame:
         .select(*HOUR_KEY, (restarts_so_far - F.col("last_piece_no") + 1).alias("first_run_no"))
     )
     return (
-        pieces.join(hours, HOUR_KEY)
+        pieces.join(hours, HOUR_KEY, "left")
         .groupBy("location", F.expr("first_run_no + piece_no AS run_no"))
         .agg(*_run_aggregates())
         .withColumn("occupancy", F.expr("bigint(enter_total) - exit_total"))

@@ -49,7 +49,8 @@ class SlicedWindow:
         # The join would imply this filter for one side only. Stated for both, it lets them share earlier shuffles.
         rows = rows.where(all_present(*slice_key))
         summaries = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in carried.items()))
-        return rows.join(summaries, slice_key).select(*rows.columns, *carried)
+        # An inner join could broadcast the rows to their summaries, of which each key has all in one task.
+        return rows.join(summaries, slice_key, "left").select(*rows.columns, *carried)
 
     def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the sum of each value up to this row, including the rows that tie with it in the order."""
