@@ -100,7 +100,7 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
-def _least_connected(edges: DataFrame) -> DataFrame:
+def least_connected(edges: DataFrame) -> DataFrame:
     """Map each `node` of the edges `(a, b)` that is connected to a lesser one to the least such, its `root`.
 
     Every node is hooked to its least neighbour, the resulting trees are contracted, and the rest is solved alike.
@@ -110,7 +110,7 @@ def _least_connected(edges: DataFrame) -> DataFrame:
     if edges.isEmpty():
         return hooks
     roots = _settle(hooks.selectExpr("*", "1L AS depth", "true AS unsettled")).select("node", "root")
-    rest = _least_connected(_relabel(_relabel(edges, "a", roots), "b", roots))
+    rest = least_connected(_relabel(_relabel(edges, "a", roots), "b", roots))
     return materialize(_relabel(roots, "root", rest).unionByName(rest))
 
 
@@ -126,4 +126,4 @@ def connected_components(links: DataFrame, locality: Sequence[str], chunk_rows:
         return nodes
     reached = bridges.selectExpr("explode(array(node, neighbour)) AS node", "component AS a").distinct()
     same_component = reached.join(nodes.selectExpr("node", "component AS b"), "node")
-    return _relabel(nodes, "component", _least_connected(same_component))
+    return _relabel(nodes, "component", least_connected(same_component))

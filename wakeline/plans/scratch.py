@@ -4,12 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _new_local_folder() -> str:
@@ -43,6 +46,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows now as a Parquet table in the shared folder, which lasts until this application ends.
+
+    For large results. Unlike a checkpoint, the table is compact, its readers skip columns and know its size, and
+    the shuffle files that led to it are freed at once.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, purpose)
+    with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(folder, compression="zstd")
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written. Lost partitions are recomputed."""

@@ -14,6 +14,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, resolved = _resolve(spark, path)
+    return system.getContentSummary(resolved).getLength()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made for itself removed when the application ends."""
+    system, resolved = _resolve(spark, own_folder)
+    system.deleteOnExit(resolved)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless it is there."""
     system, resolved = _resolve(spark, path)
