@@ -123,9 +123,9 @@ def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in (batch[block] for batch in batches for block in blocks(batch["data"])):
         data, offsets = flat_bytes(texts["data"])
         owners = np.repeat(np.arange(len(texts)), texts["wanted"].value_lengths())
-        homes, starts, stops = (field.to_numpy() for field in texts["wanted"].flatten().flatten())
-        shift = (offsets[:-1] - texts["start"].to_numpy())[owners]
-        parts = [data[start:stop].tobytes() for start, stop in zip(starts + shift, stops + shift, strict=True)]
+        homes, starts, stops = texts["wanted"].flatten().flatten()
+        shift = (offsets[:-1] - texts["start"].to_numpy())[owners, None]
+        parts = [data[start:stop].tobytes() for start, stop in np.column_stack([starts, stops]) + shift]
         yield pa.record_batch({"key": texts["key"].take(owners), "start": starts, "data": parts, "home": homes})
 
 
