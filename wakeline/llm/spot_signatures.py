@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import with_results
+from wakeline.llm.corpus import document_key, with_results
 from wakeline.llm.expressions import indices, let
 from wakeline.plans.graphs import least_connected
 from wakeline.plans.joins import lookup
