@@ -48,21 +48,27 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from that of the window before, and those anchors."""
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """Where runs of windows with one anchor start in the concatenated texts, and their anchors.
+
+    In periodic text an anchor outlasts the substring that gave it. Such a run is cut in two where that first happens,
+    so that a run which repeats only within itself still has its anchor counted twice.
+    """
     bases = (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))
     powers, inverses = (np.full(_HASHED_AT_ONCE + window, base, np.uint64).cumprod() for base in bases)
-    places, anchors, last = [], [], None
+    found, last = [], None
     for first in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
         part = data[first : first + _HASHED_AT_ONCE + window - 1]
         sums = np.append(np.uint64(0), (part * powers[: len(part)]).cumsum())
         hashes = (sums[anchor_bytes:] - sums[:-anchor_bytes]) * inverses[: len(sums) - anchor_bytes]
         least = _sliding_minimum(hashes, window - anchor_bytes + 1)
         changes = np.flatnonzero(np.append(least[0] != last, least[1:] != least[:-1]))
-        places.append(first + changes)
-        anchors.append(least[changes])
+        found.append((first + changes, least[changes], first + 1 + np.flatnonzero(hashes[: len(least)] == least)))
         last = least[-1]
-    return np.concatenate(places), np.concatenate(anchors).view(np.int64)
+    changes, anchors, departures = map(np.concatenate, zip(*found, strict=True))
+    runs = np.union1d(changes, offsets[:-1])
+    runs = np.union1d(runs, departures[np.unique(runs.searchsorted(departures), return_index=True)[1]])
+    return runs, anchors.view(np.int64)[changes.searchsorted(runs, "right") - 1]
 
 
 def _located(texts: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> dict:
@@ -75,19 +81,15 @@ def _located(texts: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, sto
 def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     for texts in (batch[block] for batch in batches for block in blocks(batch["data"])):
         data, offsets = flat_bytes(texts["data"])
-        changes, anchors = _anchor_changes(data, window, anchor_bytes)
-        runs = np.union1d(changes, offsets[:-1])
-        window_ends = offsets[offsets.searchsorted(runs, "right")] - window + 1
+        runs, anchors = _anchor_runs(data, offsets, window, anchor_bytes)
+        window_ends = offsets[offsets[:-1].searchsorted(runs, "right")] - window + 1
         ends = np.minimum(np.append(runs[1:], len(data)), window_ends)
         parts = np.maximum(-((runs - ends) // _MAX_PIECE_WINDOWS), 0)
         starts = np.repeat(runs, parts) + _MAX_PIECE_WINDOWS * expand_ranges(0 * parts, parts)
         stops = np.minimum(starts + _MAX_PIECE_WINDOWS, np.repeat(ends, parts)) + window - 1
         raw = data.tobytes()
         digests = [xxh3_64_intdigest(raw[start:stop]) for start, stop in np.column_stack([starts, stops]).tolist()]
-        hashes = {
-            "anchor": anchors[changes.searchsorted(starts, "right") - 1],
-            "digest": np.array(digests, np.uint64).view(np.int64),
-        }
+        hashes = {"anchor": np.repeat(anchors, parts), "digest": np.array(digests, np.uint64).view(np.int64)}
         yield pa.record_batch(_located(texts, offsets, starts, stops) | hashes)
 
 
