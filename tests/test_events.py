@@ -42,6 +42,13 @@ def test_lines_that_are_not_one_object_are_null_throughout(spark):
     assert in_line_order(parsed, "event") == ["exit"] + [None] * 10
 
 
+def test_a_line_cannot_close_the_parser_early_and_a_huge_number_spoils_only_its_field(spark):
+    endings = [",null] trailing", ',{"_seal":"0"}] trailing', ",{}]"]
+    lines = [*('{"location":"a"}' + ending for ending in endings), f'{{"location":"a","track_id":{"7" * 1200}}}']
+    parsed = parse_messages(messages(spark, [*lines, '{"location":"a","_seal":[1]}']), SHIPS)
+    assert in_line_order(parsed, "location", "track_id") == [(None, None)] * 3 + [("a", None)] * 2
+
+
 def _by_python(line):
     try:
         record = json.loads(line)
@@ -138,6 +145,17 @@ def test_envelopes_gain_only_the_keys_that_they_lack(spark):
     assert in_line_order(completed, "timestamp", "stream")[:2] == [tuple(defaults.values()), (None, "radar")]
 
 
+def test_publishing_changes_nothing_but_the_escapes_of_non_ascii_text(spark):
+    members = {
+        r'"location":"\ud83d\udea4","track_id":3.0': '"location":"🚤","track_id":3.0',
+        r'"a":"\u00e9", "b":1e400,"c":0.12345678901234567890123': '"a":"é", "b":1e400,"c":0.12345678901234567890123',
+        r'"a":1,"a":"\uD83D\uDEA4\ufeff"': '"a":1,"a":"🚤\ufeff"',
+        r'"a":"\\u00e9 \\\u00e9 \u0022\n\ud83d \udea4"': r'"a":"\\u00e9 \\é \u0022\n\ud83d \udea4"',
+    }
+    before, after = ([f'{{{part},"timestamp":null,"stream":1E2}}' for part in side] for side in zip(*members.items()))
+    assert in_line_order(complete_envelopes(messages(spark, before), SHIPS), "value") == after
+
+
 def test_envelopes_without_a_time_of_arrival_are_stamped_now(spark):
     before = datetime.now(UTC)
     (record,) = dicts(complete_envelopes(messages(spark, ["{}"]).drop("logged_at"), SHIPS))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import evaluated_once
 
-# Spark's extensions of JSON, switched off.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ESCAPED_SURROGATE = r"\\uD[89AB]"
+# Spark's extensions of JSON, and its limit on the digits of a number, switched off.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "1000000"}
+# The escape of a character beyond ASCII: a pair of surrogates, or one code unit that is none.
+_WIDE_ESCAPE = r"\\u(?i:d[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2}|(?!00[0-7]|d[89a-f])\p{XDigit}{4})"
 
 
 def with_json_object(rows: DataFrame, name: str, text_column: str, fields: str) -> DataFrame:
@@ -18,10 +19,15 @@ def with_json_object(rows: DataFrame, name: str, text_column: str, fields: str)
     Of repeated keys, the last counts. A `string` field takes any value as its text. A `variant` field keeps the
     value's JSON type, and tells an explicit null from an absent key.
     """
-    # Spark's parser stops at the first closing brace. As an array element, the text has to be read to its end.
-    in_array = F.concat(F.lit("["), F.col(text_column).cast("string"), F.lit(",null]"))
-    parsed = rows.withColumn(name, evaluated_once(F.from_json(in_array, f"array<struct<{fields}>>", _STRICT)))
-    return parsed.withColumn(name, F.expr(f"if(size({name}) = 2 AND {name}[1] IS NULL, {name}[0], NULL)"))
+    # Spark's parser stops at the first closing bracket. To reach a further array element that holds the text's own
+    # hash, which the text cannot contain, it has to read the text to its end.
+    text = F.col(text_column).cast("string")
+    seal = F.xxhash64(text).cast("string")
+    in_array = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(in_array, f"array<struct<{fields}, _seal string>>", _STRICT)
+    is_whole = (F.size(name) == 2) & (F.get(name, 1)["_seal"] == seal)
+    parsed = rows.withColumn(name, evaluated_once(elements))
+    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0).dropFields("_seal")))
 
 
 def json_double(variant: str) -> Column:
@@ -51,12 +57,12 @@ def encode_record(columns: Sequence[str]) -> Column:
 
 
 def unescaped(column: str) -> Column:
-    """The same JSON object with `\\uXXXX` escapes written as characters. Lines without any are left as they are."""
-    rewritten = F.get_json_object(column, "$")
-    # That writer keeps number types but escapes characters beyond U+FFFF again, which the variant writer does not.
-    beyond_16_bits = F.coalesce(F.to_json(F.try_parse_json(column)), rewritten)
-    return (
-        F.when(~F.contains(column, F.lit("\\u")), F.col(column))
-        .when(rewritten.rlike(_ESCAPED_SURROGATE), beyond_16_bits)
-        .otherwise(rewritten)
-    )
+    """The same JSON text with the escapes of non-ASCII characters written out. Every other byte stays as it is."""
+
+    def written_out(part: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(part, F.lit("\\u"))), "UTF-16BE")
+        return F.when(part.startswith("\\u") & (F.length(part) > 2), character).otherwise(part)
+
+    parts = F.regexp_extract_all(column, F.lit(rf"{_WIDE_ESCAPE}|\\.|[^\\]+"), 0)
+    rewritten = F.array_join(F.transform(parts, written_out), "")
+    return F.when(F.contains(column, F.lit("\\u")), rewritten).otherwise(F.col(column))
