@@ -1,14 +1,18 @@
 """From a detector's raw boxes, reported tile by tile, to one box per boat and frame."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geometry import CORNERS, area, has_area, intersection, intersection_over_union
+from wakeline.functions.geometry import CORNERS, has_area, intersection_over_union
 from wakeline.operators.ticks import FRAME_KEY
-from wakeline.plans.graphs import connected_components
-from wakeline.plans.grid import covering_pairs, uncovered
+from wakeline.plans.chunks import map_chunks, with_arrays
+from wakeline.plans.graphs import connected_components, least_linked
+from wakeline.plans.grid import CELL_KEY, cell_of, in_covered_cells, uncovered
 
 # The class id of boats among the COCO categories, and the score from which a detection is trusted.
 BOAT_CLASS = 8
@@ -16,6 +20,8 @@ MIN_SCORE = 0.35
 
 BOX_COLUMNS = ["det_id", "camera_id", "tick", *CORNERS, "score"]
 
+_PAIRS_AT_ONCE = 250_000
+
 
 def boat_boxes(
     detections: DataFrame, min_score: float = MIN_SCORE, classes: Sequence[int] = (BOAT_CLASS,)
@@ -48,21 +54,62 @@ def merge_boxes(boxes: DataFrame, min_iou: float = 0.5) -> DataFrame:
     return uncovered(distinct, FRAME_KEY, is_outranked & (intersection_over_union("a", "b") >= min_iou))
 
 
+def _is_piece_of(a: np.ndarray, b: np.ndarray, min_share: float) -> np.ndarray:
+    area_a, area_b = ((boxes[:, 2:] - boxes[:, :2]).prod(axis=1) for boxes in (a, b))
+    shared = np.maximum(np.minimum(a[:, 2:], b[:, 2:]) - np.maximum(a[:, :2], b[:, :2]), 0).prod(axis=1)
+    return (area_a <= area_b) & (shared > 0) & (shared >= area_a * min_share)
+
+
+def _unite_in_cells(chunk: pa.Table, min_share: float) -> pa.Table:
+    """Give each box the first box of its cell that matches connect it to, as `neighbour`.
+
+    A cell's boxes are sorted by their centres along x, and each sweeps the centres within its own width. It leaps
+    over runs of boxes that are already united with it, so a crowd is settled after a few comparisons per box.
+    """
+    corners = np.column_stack([chunk[name].to_numpy() for name in CORNERS]).astype(float)
+    camera = chunk["camera_id"].combine_chunks().dictionary_encode().indices
+    keys = np.column_stack([camera, *(chunk[name] for name in ("tick", *CELL_KEY))])
+    origin = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(axis=1)]) * 2.0**32
+    centres = origin + (corners[:, 0] + corners[:, 2]) / 2
+    upcoming, stop = centres.searchsorted(origin + corners[:, 0]), centres.searchsorted(origin + corners[:, 2], "right")
+    least = np.arange(len(chunk))
+    while len(sweeping := np.flatnonzero(upcoming < stop)):
+        counts = np.minimum(stop[sweeping] - upcoming[sweeping], _PAIRS_AT_ONCE // len(sweeping) + 1)
+        larger = np.repeat(sweeping, counts)
+        smaller = np.repeat(upcoming[sweeping] - (np.cumsum(counts) - counts), counts) + np.arange(len(larger))
+        matches = _is_piece_of(corners[smaller], corners[larger], min_share)
+        least = least_linked(least, smaller[matches], larger[matches])
+        upcoming[sweeping] += counts
+        united = np.flatnonzero((upcoming < stop) & (least.take(upcoming, mode="clip") == least))
+        run_ends = np.append(np.flatnonzero(np.diff(least)) + 1, len(chunk))
+        upcoming[united] = run_ends[run_ends.searchsorted(upcoming[united], "right")]
+    return with_arrays(chunk, neighbour=chunk["node"].take(least))
+
+
+def piece_links(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Links from a box (`node`) to a `neighbour` that connect what `fuse_boxes` joins, and one to itself.
+
+    A box has at most one link per grid cell that it touches, however many boxes it matches.
+    """
+    _require_half(min_share)
+    cell = [*FRAME_KEY, *CELL_KEY]
+    placed = in_covered_cells(_distinct_boxes(boxes).withColumnRenamed("det_id", "node"))
+    placed = placed.withColumn("centre", F.expr("bigint(x1) + x2"))
+    unite = partial(_unite_in_cells, min_share=min_share)
+    united = map_chunks(placed, cell, [*cell, "centre", "node"], unite, "neighbour bigint", split_groups=False)
+    is_first_cell = (F.col("cell_x") == cell_of("x1")) & (F.col("cell_y") == cell_of("y1"))
+    ends = F.array(F.when(is_first_cell, F.col("node")), F.nullif("neighbour", "node"))
+    return united.withColumn("neighbour", F.explode(ends)).where("neighbour IS NOT NULL").drop("centre", *CELL_KEY)
+
+
 def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Join the pieces of a boat that tile borders cut apart into the one box around them all.
 
     Two boxes belong together if `min_share` of the smaller lies in the larger, and so on through chains of any
     length. The result has the id and score of the best piece, and counts the pieces in `boxes`.
     """
-    _require_half(min_share)
-    shared = intersection("a", "b")
-    is_piece_of = (area("a") <= area("b")) & (shared > 0) & (shared >= area("a") * min_share)
-    # Equal ids would do. With all columns in use on both sides, the self-join needs only one shuffle.
-    is_itself = F.expr("a.det_id = b.det_id AND a.score = b.score AND a.boxes = b.boxes")
-    matches = covering_pairs(_distinct_boxes(boxes), FRAME_KEY, is_itself | is_piece_of)
-    links = matches.selectExpr("a.det_id AS node", "b.det_id AS neighbour", "a.*").drop("det_id", "cell_x", "cell_y")
     return (
-        connected_components(links, FRAME_KEY)
+        connected_components(piece_links(boxes, min_share), FRAME_KEY)
         .withColumnRenamed("node", "det_id")
         .groupBy("component", *FRAME_KEY)
         .agg(

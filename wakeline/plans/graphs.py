@@ -77,6 +77,14 @@ def resolve_chains(
     return chains.drop("unsettled")
 
 
+def least_linked(least: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Add links between positions to a labelling of each position with the least one that it is connected to."""
+    while not np.array_equal(left := least[source], right := least[target]):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        least, _ = _follow_pointers(least)
+    return least
+
+
 def _label_links(chunk: pa.Table) -> pa.Table:
     """Label each node with the least one that the chunk connects it to.
 
@@ -84,10 +92,7 @@ def _label_links(chunk: pa.Table) -> pa.Table:
     """
     nodes, ends = np.unique(np.concatenate([chunk["node"], chunk["neighbour"]]), return_inverse=True)
     source, target = ends.reshape(2, -1)
-    least = np.arange(len(nodes))
-    while not np.array_equal(left := least[source], right := least[target]):
-        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-        least, _ = _follow_pointers(least)
+    least = least_linked(np.arange(len(nodes)), source, target)
     is_own_row = source == target
     is_here = np.zeros(len(nodes), bool)
     is_here[source[is_own_row]] = True

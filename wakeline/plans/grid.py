@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import all_present
 
 CELL_PIXELS = 256
-CELLS_PER_AXIS = 32
+EVEN_CELLS = 32
 CELL_KEY = ("cell_x", "cell_y")
 
 
 def cell_of(position: str) -> Column:
-    """The cell of a position (SQL). The outer cells extend for ever, so a wild coordinate cannot multiply rows."""
-    return F.expr(f"int(least(greatest(({position}) / {CELL_PIXELS}D, 0D), {CELLS_PER_AXIS - 1}D))")
+    """The cell of a position (SQL). Far out, cells double in size, so that a wild coordinate adds only a few rows."""
+    cells = F.expr(f"({position}) / {CELL_PIXELS}D")
+    far_out = F.signum(cells) * (EVEN_CELLS + F.log2(F.abs(cells) / EVEN_CELLS))
+    return F.when(F.abs(cells) <= EVEN_CELLS, cells).otherwise(far_out).cast("int")
 
 
 def in_covered_cells(rows: DataFrame, x1: str = "x1", y1: str = "y1", x2: str = "x2", y2: str = "y2") -> DataFrame:
@@ -41,16 +43,8 @@ def _is_centre_cell() -> Column:
     return _is_cell_of("a.x1 / 2 + a.x2 / 2", "a.y1 / 2 + a.y2 / 2")
 
 
-def covering_pairs(boxes: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
-    """The pairs of boxes that meet a condition under which `b` covers the centre of `a`.
-
-    That is so whenever `b` covers at least half of `a`.
-    """
-    return _join_cells(boxes, boxes, keys, _is_centre_cell() & condition, "inner")
-
-
 def uncovered(boxes: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
-    """The boxes that are the `a` of none of the `covering_pairs`."""
+    """The boxes `a` for which no `b` meets a condition under which it covers their centre, as by covering half."""
     # A box's copies in the cells without its centre always find a partner, themselves, and so drop out.
     return _join_cells(boxes, boxes, keys, ~_is_centre_cell() | condition, "anti").drop(*CELL_KEY)
 
