@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.cameras import detection, tick_rows
 from tests.support import assert_same_rows, dicts, stated, table, tuples
-from wakeline.operators.detections import boat_boxes, fuse_boxes, merge_boxes
+from wakeline.operators.detections import boat_boxes, fuse_boxes, merge_boxes, piece_links
 from wakeline.operators.linking import link_tracks
 from wakeline.operators.motion import TrackerSettings, motion_tracks
 from wakeline.operators.ticks import sequence_frames
@@ -37,6 +37,14 @@ def test_pieces_are_fused_along_a_chain_that_leaves_the_grid(spark):
     assert tuples(fuse_boxes(boxes_of(spark, pieces)), "det_id", "x1", "x2", "boxes") == [(801, -500, 9550, 200)]
 
 
+def test_a_crowded_frame_has_links_in_proportion_to_its_boxes(spark):
+    crowd = [detection(n, 0, (n % 100, n // 100, n % 100 + 150, n // 100 + 150)) for n in range(8000)]
+    apart = [detection(10_000 + n, 1, (n % 60 * 4, n // 60 * 4, n % 60 * 4 + 3, n // 60 * 4 + 3)) for n in range(3600)]
+    boxes = boxes_of(spark, crowd + apart)
+    assert piece_links(boxes).count() == 8000 + 7999 + 3600
+    assert Counter(tuples(fuse_boxes(boxes), "tick", "boxes")) == {(0, 8000): 1, (1, 1): 3600}
+
+
 def test_overlaps_below_a_half_are_refused(spark):
     with pytest.raises(ValueError, match="at least 0.5"):
         merge_boxes(boxes_of(spark, []), min_iou=0.3)
@@ -65,7 +73,7 @@ def tracked(spark, rows, frames=60, **settings):
 def test_boats_keep_their_identity_while_passing_unseen(spark, stretch_frames):
     seen = [tick for tick in range(60) if not 15 <= tick <= 25]
     rows = voyage(1, seen, 0, 8) + voyage(2, seen, 320, -8) + voyage(3, seen, 0, 8, camera_id="other")
-    found = tracked(spark, rows, stretch_frames=stretch_frames, replayed_frames=18)
+    found = tracked(spark, rows, stretch_frames=stretch_frames)
     expected = {1000 * boat + tick: (1000 * boat, n) for boat in (1, 2, 3) for n, tick in enumerate(seen, 1)}
     assert {row["det_id"]: (row["first_det_id"], row["point_no"]) for row in found} == expected
     back = {row["det_id"]: (row["missed_frames"], round(row["speed_x"], -1)) for row in found if row["tick"] == 26}
@@ -78,6 +86,19 @@ def test_faint_boxes_only_continue_tracks_and_a_long_gap_ends_one(spark):
     assert Counter(row["first_det_id"] for row in found) == {1000: 10, 1040: 5}
 
 
+def test_a_boat_that_is_faint_across_a_stretch_border_keeps_every_box(spark):
+    rows = [detection(tick, tick, (tick, 50, tick + 40, 70), 0.2 if 900 <= tick < 1200 else 0.9) for tick in range(1300)]
+    assert Counter(row["first_det_id"] for row in tracked(spark, rows, frames=1300)) == {0: 1300}
+
+
+def test_the_length_of_stretches_changes_nothing(spark, odd_dir):
+    detections, ticks = load_all(spark, odd_dir, "detections", "ticks")
+    settings = (TrackerSettings(stretch_frames=length) for length in (1000, 30, 13))
+    unbroken, *cut = (motion_tracks(detections, sequence_frames(ticks), choice).toArrow() for choice in settings)
+    for result in cut:
+        assert result.sort_by("det_id").to_pylist() == unbroken.sort_by("det_id").to_pylist()
+
+
 def test_motion_tracks_never_fork_and_break_less_than_overlap_tracks(spark, folder):
     points = defaultdict(list)
     for track, point_no, tick in tuples(QUERIES["motion_tracks"](spark, folder), "first_det_id", "point_no", "tick"):

@@ -4,15 +4,20 @@ The method follows ByteTrack (Zhang et al., ECCV 2022): predict each track's box
 then let faint ones continue the tracks that are left. Prediction is an alpha-beta filter, the steady state of a
 constant-velocity Kalman filter.
 
-Each frame depends on the one before, so a camera's frames are cut into stretches that are tracked in parallel.
-A stretch first replays the end of the previous one to learn the speeds there, and links its tracks to those boxes.
+Each frame depends on the one before, yet a camera's history must not sit in one task. Its frames are cut into
+stretches that are all tracked at once. Each stretch then hands the tracks that are open at its end to the next, and
+the stretches whose start has changed are tracked again, until none has. The result is exactly that of one unbroken
+tracker. The filter soon forgets how it began, so two or three passes usually do; only a boat that stays faint for a
+whole stretch needs one more pass for each such stretch.
 """
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,41 +25,54 @@ from wakeline.functions.columns import floor_div
 from wakeline.functions.geometry import CORNERS, has_area
 from wakeline.operators.detections import MIN_SCORE, boat_boxes, fuse_boxes
 from wakeline.operators.linking import name_tracks
-from wakeline.operators.ticks import in_good_frames
+from wakeline.operators.ticks import FRAME_KEY
 from wakeline.plans.chunks import map_chunks, with_arrays
+from wakeline.plans.joins import broadcast_if_small
 from wakeline.plans.scratch import materialize
 
-_FINDINGS = "parent long, missed_frames int, speed_x double, speed_y double, joins_stretch boolean, is_tail boolean"
+_STRETCH_KEY = ["camera_id", "stretch"]
+# What an open track brings along with its last box. `motion` is its corners, speed, age and frames since that box.
+_HANDED_ON = {"parent": "bigint", "missed_frames": "int", "motion": "array<double>"}
+_MOTION_VALUES = 8
+_FINDINGS = "speed_x double, speed_y double, is_handed_on boolean"
 _MAX_PIXEL = 2.0**31
+_STEPS_PER_PIXEL = 256
 
 
 @dataclass(frozen=True)
 class TrackerSettings:
-    """Thresholds of the motion tracker. Only boxes from `confident_score` up can start a track."""
+    """Thresholds of the motion tracker. Only boxes from `confident_score` up can start a track.
+
+    A track ends at the first frame that lies beyond either `max_missed_` limit. `stretch_frames` only sizes tasks.
+    """
 
     faint_score: float = 0.1
     confident_score: float = MIN_SCORE
     confident_iou: float = 0.2
     faint_iou: float = 0.5
-    max_missed_frames: int = 15
+    max_missed_frames: float = 15
     max_missed_seconds: float = 10.0
     position_gain: float = 0.7
     speed_gain: float = 0.2
     stretch_frames: int = 1024
-    replayed_frames: int = 48
-
-    def __post_init__(self) -> None:
-        if not self.max_missed_frames < self.replayed_frames <= self.stretch_frames:
-            raise ValueError("Need max_missed_frames < replayed_frames <= stretch_frames")
 
 
 DEFAULT_TRACKER = TrackerSettings()
 
+# Follows confident boxes only, and waits two seconds for a boat whatever the frame rate.
+VIDEO_TRACKER = TrackerSettings(faint_score=MIN_SCORE, max_missed_frames=math.inf, max_missed_seconds=2.0)
+
 
 def _overlaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Intersection over union of two arrays of boxes, row by row."""
     shared = np.maximum(np.minimum(a[:, 2:], b[:, 2:]) - np.maximum(a[:, :2], b[:, :2]), 0).prod(axis=1)
-    return shared / ((a[:, 2:] - a[:, :2]).prod(axis=1) + (b[:, 2:] - b[:, :2]).prod(axis=1) - shared)
+    union = (a[:, 2:] - a[:, :2]).prod(axis=1) + (b[:, 2:] - b[:, :2]).prod(axis=1) - shared
+    return shared / np.where(shared > 0, union, 1)
+
+
+def _coarse(pixels: np.ndarray) -> np.ndarray:
+    """Cut towards zero, so that the traces of a track's beginning vanish entirely instead of only shrinking."""
+    return np.trunc(pixels * _STEPS_PER_PIXEL) / _STEPS_PER_PIXEL + 0.0
 
 
 def _assign(tracks: np.ndarray, boxes: np.ndarray) -> np.ndarray:
@@ -77,13 +95,18 @@ class _Tracker:
         self.settings = settings
         camera = chunk["camera_id"].combine_chunks().dictionary_encode().indices.to_numpy()
         self.stretch = np.cumsum(np.r_[False, (np.diff(camera) != 0) | (np.diff(chunk["stretch"].to_numpy()) != 0)])
-        self.frame = chunk["frame_index"].to_numpy()
+        self.step = chunk["frame_index"].fill_null(0).to_numpy() % settings.stretch_frames
         self.micros = chunk["ts"].cast(pa.int64()).to_numpy()
-        self.is_faint = chunk["score"].to_numpy() < settings.confident_score
-        self.position = np.column_stack([chunk[name].to_numpy() for name in CORNERS]).astype(float)
-        self.speed = np.zeros((len(chunk), 2))
-        self.age = np.zeros(len(chunk), int)
-        self.parent = np.full(len(chunk), -1)
+        self.has_box = chunk["det_id"].is_valid().to_numpy()
+        self.is_faint = chunk["score"].fill_null(1).to_numpy() < settings.confident_score
+        self.position = np.column_stack([chunk[name].fill_null(0).to_numpy() for name in CORNERS]).astype(float)
+        self.speed, self.age = np.zeros((len(chunk), 2)), np.zeros(len(chunk))
+        self.parent, self.closing = np.full(len(chunk), -1), np.full(len(chunk), -1)
+
+        self.is_carried = chunk["motion"].is_valid().to_numpy()
+        motion = pc.list_flatten(chunk["motion"]).to_numpy().reshape(-1, _MOTION_VALUES)
+        self.position[self.is_carried], self.speed[self.is_carried] = motion[:, :4], motion[:, 4:6]
+        self.age[self.is_carried], self.step[self.is_carried] = motion[:, 6], -1 - motion[:, 7]
 
     def _place(self, rows: np.ndarray, boxes: np.ndarray, shift: np.ndarray | float = 0) -> np.ndarray:
         """A number that sorts boxes by the stretch of their row, then from left to right."""
@@ -91,34 +114,40 @@ class _Tracker:
         return self.stretch[rows] * 4 * _MAX_PIXEL + centre
 
     def run(self) -> None:
-        rows = np.arange(len(self.frame))
-        step = self.frame - self.frame[np.searchsorted(self.stretch, self.stretch)]
-        rows = np.lexsort((self._place(rows, self.position), step))
-        live = np.empty(0, int)
-        for boxes in np.split(rows, np.flatnonzero(np.diff(step[rows])) + 1):
-            live = live[step[boxes[0]] - step[live] - 1 <= self.settings.max_missed_frames]
-            missed = np.delete(live, self._continue(live, boxes))
+        rows, live = np.flatnonzero(~self.is_carried), np.flatnonzero(self.is_carried)
+        rows = rows[np.lexsort((self._place(rows, self.position[rows]), self.step[rows]))]
+        for frames in np.split(rows, np.flatnonzero(np.diff(self.step[rows])) + 1):
+            (live, seconds), boxes = self._expire(live, frames), frames[self.has_box[frames]]
+            missed = np.delete(live, self._continue(live, seconds, boxes)) if len(boxes) else live
             live = np.concatenate([missed, boxes[(self.parent[boxes] >= 0) | ~self.is_faint[boxes]]])
 
+    def _expire(self, live: np.ndarray, frames: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Close the tracks that these frames come too late for. Returns those that go on, and their seconds unseen."""
+        now = frames[np.searchsorted(self.stretch[frames], self.stretch[live]).clip(max=len(frames) - 1)]
+        has_frame = self.stretch[now] == self.stretch[live]
+        live, now = live[has_frame], now[has_frame]
+        seconds, missed = np.maximum(self.micros[now] - self.micros[live], 0) / 1e6, self.step[now] - self.step[live] - 1
+        ends = (seconds > self.settings.max_missed_seconds) | (missed > self.settings.max_missed_frames)
+        self.closing[live[ends]] = now[ends]
+        return live[~ends], seconds[~ends, None]
+
     def _neighbours(self, live: np.ndarray, predicted: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a position in `live` and a box that lies near enough along x to overlap its prediction well."""
-        reach = (predicted[:, 2] - predicted[:, 0]) / (2 * min(self.settings.confident_iou, self.settings.faint_iou))
+        least_iou = min(self.settings.confident_iou, self.settings.faint_iou)
+        reach = np.maximum(predicted[:, 2] - predicted[:, 0], 0) / (2 * least_iou)
         places = self._place(boxes, self.position[boxes])
         first, end = (np.searchsorted(places, self._place(live, predicted, side * reach)) for side in (-1, 1))
         tracks = np.repeat(np.arange(len(live)), end - first)
         return tracks, boxes[first[tracks] + np.arange(len(tracks)) - np.searchsorted(tracks, tracks)]
 
-    def _continue(self, live: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    def _continue(self, live: np.ndarray, seconds: np.ndarray, boxes: np.ndarray) -> np.ndarray:
         """Assign one frame of each stretch to the live tracks. Returns the positions in `live` that got a box."""
         settings = self.settings
-        same_frame = boxes[np.searchsorted(self.stretch[boxes], self.stretch[live]).clip(max=len(boxes) - 1)]
-        seconds = np.maximum(self.micros[same_frame] - self.micros[live], 0)[:, None] / 1e6
         predicted = self.position[live] + np.tile(self.speed[live] * seconds, 2)
 
         tracks, boxes = self._neighbours(live, predicted, boxes)
         overlap = _overlaps(predicted[tracks], self.position[boxes])
         fits = overlap >= np.where(self.is_faint[boxes], settings.faint_iou, settings.confident_iou)
-        fits &= seconds[tracks, 0] <= settings.max_missed_seconds
         pairs = np.lexsort((boxes, live[tracks], -overlap, self.is_faint[boxes], ~fits))[: fits.sum()]
         pairs = pairs[_assign(tracks[pairs], boxes[pairs])]
 
@@ -130,55 +159,101 @@ class _Tracker:
         """Move each track on to its box, blending the prediction with what was seen."""
         error = self.position[boxes] - predicted
         speed_error = (error[:, :2] + error[:, 2:]) / 2 / np.where(seconds > 0, seconds, np.inf)
-        self.parent[boxes], self.age[boxes] = tracks, self.age[tracks] + 1
-        # A young track has no speed to trust yet, so it averages its first measurements.
-        gain = np.maximum(1 / self.age[boxes, None], self.settings.speed_gain)
-        self.speed[boxes] = self.speed[tracks] + gain * speed_error
-        self.position[boxes] = predicted + self.settings.position_gain * error
+        # A young track has no speed to trust yet, so it averages its first measurements. Then it stops ageing.
+        self.parent[boxes], self.age[boxes] = tracks, np.minimum(self.age[tracks] + 1, 1 / self.settings.speed_gain)
+        self.speed[boxes] = _coarse(self.speed[tracks] + speed_error / self.age[boxes, None])
+        self.position[boxes] -= _coarse((1 - self.settings.position_gain) * error)
 
 
 def _track_chunk(chunk: pa.Table, settings: TrackerSettings) -> pa.Table:
     tracker = _Tracker(chunk, settings)
     tracker.run()
-    parent, is_linked, replayed = tracker.parent, tracker.parent >= 0, chunk["replayed"].to_numpy()
+    parent, closing = (pa.array(rows, mask=rows < 0) for rows in (tracker.parent, tracker.closing))
+    is_linked, last = tracker.parent >= 0, np.searchsorted(tracker.stretch, tracker.stretch, "right") - 1
+    is_open = (tracker.closing < 0) & ~np.isin(np.arange(len(chunk)), tracker.parent)
+    motion = np.column_stack([tracker.position, tracker.speed, tracker.age, tracker.step[last] - tracker.step])
+    offsets = np.append(0, np.cumsum(is_open)) * _MOTION_VALUES
+    missed = np.where(is_linked, tracker.step - tracker.step[tracker.parent] - 1, chunk["missed_frames"].fill_null(0))
     tracked = with_arrays(
         chunk,
-        parent=chunk["det_id"].take(pa.array(parent, mask=~is_linked)),
-        missed_frames=np.where(is_linked, tracker.frame - tracker.frame[parent] - 1, 0).astype(np.int32),
+        next_tick=chunk["tick"].take(closing),
+        next_ts=chunk["ts"].take(closing),
+        parent=pc.coalesce(chunk["parent"], chunk["det_id"].take(parent)),
+        missed_frames=missed.astype(np.int32),
+        motion=pa.ListArray.from_arrays(offsets, motion[is_open].ravel(), mask=pa.array(~is_open)),
         speed_x=tracker.speed[:, 0],
         speed_y=tracker.speed[:, 1],
-        joins_stretch=is_linked & replayed[parent],
-        is_tail=~np.isin(np.arange(len(chunk)), parent),
+        is_handed_on=is_open & chunk["next_tick"].is_valid().to_numpy()[last],
     )
-    return tracked.filter(~replayed & (is_linked | ~tracker.is_faint))
+    return tracked.filter(tracker.is_carried | is_linked | tracker.has_box & ~tracker.is_faint)
+
+
+def _track_stretches(rows: DataFrame, starts: DataFrame, settings: TrackerSettings) -> DataFrame:
+    """One pass over the rows of some stretches, each of which begins with its open tracks among `starts`."""
+    track, order = partial(_track_chunk, settings=settings), [*_STRETCH_KEY, "tick", "det_id"]
+    return materialize(map_chunks(rows.unionByName(starts), _STRETCH_KEY, order, track, _FINDINGS, split_groups=False))
 
 
-def motion_tracks(detections: DataFrame, frames: DataFrame, settings: TrackerSettings = DEFAULT_TRACKER) -> DataFrame:
-    """Fuse raw tile detections and track them; `frames` comes from `sequence_frames`.
+def _in_next_stretch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("stretch", F.col("stretch") + 1)
+
+
+def _numbered(passes: list[DataFrame], column: str, first: int) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows.withColumn(column, F.lit(n)) for n, rows in enumerate(passes, first)))
+
+
+def _track_until_settled(rows: DataFrame, starts: DataFrame, settings: TrackerSettings) -> DataFrame:
+    """Each stretch's boxes from a pass in which it began with the tracks that its predecessor really left open."""
+    results, redone, assumed = [_track_stretches(rows, starts, settings)], [], starts.limit(0)
+    while True:
+        handed_on = _in_next_stretch(results[-1].where("is_handed_on")).select(rows.columns)
+        compared = handed_on.unionByName(assumed).groupBy(*_STRETCH_KEY, "det_id", *_HANDED_ON).count()
+        changed = broadcast_if_small(compared.where("count = 1").select(_STRETCH_KEY).distinct())
+        if changed.isEmpty():
+            break
+        starts = starts.join(changed, _STRETCH_KEY, "anti").unionByName(handed_on.join(changed, _STRETCH_KEY, "semi"))
+        starts = materialize(starts)
+        results.append(_track_stretches(*(part.join(changed, _STRETCH_KEY, "semi") for part in (rows, starts)), settings))
+        redone.append(changed)
+        assumed = starts.join(_in_next_stretch(changed), _STRETCH_KEY, "semi")
+    if not redone:
+        return results[0]
+    last_passes = _numbered(redone, "pass", 1).groupBy(_STRETCH_KEY).agg(F.max("pass").alias("last_pass"))
+    every_pass = _numbered(results, "pass", 0).join(broadcast_if_small(last_passes), _STRETCH_KEY, "left")
+    return every_pass.where("pass = coalesce(last_pass, 0)").drop("pass", "last_pass")
+
+
+def track_by_motion(
+    boxes: DataFrame, frames: DataFrame, settings: TrackerSettings = DEFAULT_TRACKER, carried: DataFrame | None = None
+) -> DataFrame:
+    """Track boxes in frame pixels; `frames` comes from `sequence_frames`.
 
     Returns every confident box and the faint ones that continue a track, with `first_det_id` and `point_no`, the
-    `missed_frames` bridged to reach the box, and the estimated speed in pixels per second.
+    `missed_frames` bridged to reach the box, and the estimated speed in pixels per second. A track's last box has
+    the frame that ended it as `next_tick` and `next_ts` or, if it is still open, its `motion`. Such boxes can be
+    `carried` into a later call, whose tracks then begin with them.
     """
-    boxes = fuse_boxes(boat_boxes(detections, settings.faint_score).where(has_area())).drop("boxes")
-    own = floor_div(F.col("frame_index"), settings.stretch_frames)
-    upcoming = floor_div(F.col("frame_index") + settings.replayed_frames, settings.stretch_frames)
-    stretches = (
-        in_good_frames(boxes, frames.drop("at_border"))
-        .withColumn("stretch", F.explode(F.sequence(own, upcoming)))
-        .withColumn("replayed", F.col("stretch") != own)
+    framed = frames.withColumn("is_good", F.isnull("error"))
+    rows = framed.join(boxes.withColumn("is_good", F.lit(True)), [*FRAME_KEY, "is_good"], "left")
+    rows = rows.drop("is_good", "error", "at_border").withColumns(
+        {"stretch": floor_div(F.col("frame_index"), settings.stretch_frames)}
+        | {name: F.lit(None).cast(kind) for name, kind in _HANDED_ON.items()}
     )
-    track = partial(_track_chunk, settings=settings)
-    order = ["camera_id", "stretch", "frame_index", "det_id"]
-    tracked = map_chunks(stretches, ["camera_id", "stretch"], order, track, _FINDINGS, split_groups=False)
-    tracked = materialize(tracked.drop("stretch", "replayed", "frame_index"))
-
-    # Two stretches can disagree about the frames they share. A link between them holds only if the earlier
-    # stretch also ended a track at that box, so a track never forks.
-    tails = tracked.where("is_tail").selectExpr("det_id AS parent", "det_id AS confirmed")
-    joining = (
-        tracked.where("joins_stretch")
-        .join(tails, "parent", "left")
-        .withColumns({"parent": F.col("confirmed"), "missed_frames": F.expr("if(confirmed IS NULL, 0, missed_frames)")})
-        .drop("confirmed")
-    )
-    return name_tracks(tracked.where("NOT joins_stretch").unionByName(joining).drop("joins_stretch", "is_tail"))
+    rows = materialize(rows)
+    starts = rows.limit(0)
+    if carried is not None:
+        first_stretch = carried.withColumns(dict.fromkeys(("stretch", "block"), F.lit(0)))
+        starts = starts.unionByName(first_stretch, allowMissingColumns=True)
+    tracked = _track_until_settled(rows, starts, settings).where("NOT is_handed_on")
+    return name_tracks(tracked.drop("stretch", "frame_index", "is_handed_on"))
+
+
+def motion_tracks(
+    detections: DataFrame,
+    frames: DataFrame,
+    settings: TrackerSettings = DEFAULT_TRACKER,
+    carried: DataFrame | None = None,
+) -> DataFrame:
+    """Fuse raw tile detections and `track_by_motion`."""
+    boxes = fuse_boxes(boat_boxes(detections, settings.faint_score).where(has_area())).drop("boxes")
+    return track_by_motion(boxes, frames, settings, carried)
