@@ -19,6 +19,7 @@ from wakeline.sources.tables import table_path
 
 MIDNIGHT = datetime(2026, 1, 1, tzinfo=UTC)
 NAN = float("nan")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 CALM_READING = {
     "wave_height": 0.2,
     "temperature_2m": 18.0,
@@ -142,16 +143,17 @@ def plan_of(frame):
 
 
 @contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def console_output(spark):
+    """Yields a function for the text that streams started within the block have printed to the console."""
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    before, printed = console.out(), spark._jvm.java.io.ByteArrayOutputStream()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed, True, "UTF-8"))
     try:
-        yield
+        yield lambda: printed.toString("UTF-8")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        console.setOutDirect(before)
+
+
+def shown_rows(text):
+    """The cells of the tables that `show` or a console stream has printed, headings included."""
+    return [[cell.strip() for cell in line.split("|")[1:-1]] for line in text.splitlines() if line.startswith("|")]

@@ -1,10 +1,11 @@
 """Stored tables that are brought up to date: repeated, reordered and interrupted loads."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, logged, reading, ship, table, tuples
 from wakeline.jobs.incremental import EnrichedEvents, HourlyTraffic, HourlyWeather, ShipArchive
-from wakeline.sources.partitioned import PartitionedTable
+from wakeline.sources.partitioned import FoldedTable, PartitionedTable
 
 
 def ship_log(spark, *rows):
@@ -67,6 +68,39 @@ def test_a_refresh_that_stopped_while_publishing_is_finished_by_the_next(spark,
     assert tuples(HourlyTraffic(spark, str(tmp_path)).refresh(log), "hour", "events") == [(at(), 2), (at(24), 2)]
 
 
+def running_total(spark, folder, kind=PartitionedTable):
+    stored = kind(spark, str(folder), "key int, total bigint", "day date", F.expr("date_add(DATE'2026-01-01', key)"))
+    return FoldedTable(stored, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")), fold_every=3)
+
+
+def ones(spark):
+    return table(spark, "key int, total bigint", [{"key": 0, "total": 1}, {"key": None, "total": 1}]).coalesce(1)
+
+
+def test_a_folded_table_has_no_more_files_after_many_batches(spark, tmp_path):
+    totals, n_files = running_total(spark, tmp_path), []
+    for batch_id in range(12):
+        totals.add(ones(spark), batch_id)
+        totals.add(ones(spark), batch_id)
+        n_files.append(len(list(tmp_path.rglob("part-*"))))
+    assert tuples(totals.read()) == [(None, 12), (0, 12)] and tuples(totals.read([None])) == [(None, 12)]
+    assert max(n_files) == n_files[5] and len(totals.read().inputFiles()) <= 2 + 3
+    with pytest.raises(ValueError, match="expects batch 12"):
+        totals.add(ones(spark), 0)
+
+
+def test_a_crash_while_folding_loses_and_doubles_nothing(spark, tmp_path):
+    with pytest.raises(ConnectionError):
+        for batch_id in range(4):
+            running_total(spark, tmp_path, InterruptedTable).add(ones(spark), batch_id)
+    totals = running_total(spark, tmp_path)
+    assert tuples(totals.read()) == [(None, 3), (0, 3)]
+    totals.add(ones(spark), 3)
+    assert tuples(totals.read()) == [(None, 4), (0, 4)]
+    totals.fold()
+    assert tuples(spark.read.parquet(str(tmp_path)), "key", "total") == [(None, 4), (0, 4)]
+
+
 def test_a_repeated_backfill_leaves_the_same_weather(spark, tmp_path):
     readings = table(spark, "weather_readings", [reading(1, "A", at(0, 30)), reading(2, "A", at(1, 30))])
     enriched = EnrichedEvents(spark, str(tmp_path))

@@ -7,18 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, settings, table, tuples
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, table, tuples
 from wakeline.operators.history import round_trips, running_occupancy
 from wakeline.operators.ticks import sequence_frames
 from wakeline.plans.concurrent import run_together, spread
 from wakeline.plans.graphs import connected_components, resolve_chains
 from wakeline.plans.joins import broadcast_if_small, lookup
 from wakeline.plans.ordered import SlicedWindow, earlier
-from wakeline.plans.scratch import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from wakeline.plans.scratch import CHECKPOINT_SETTING, new_work_folder, session_settings, shared_folder
 from wakeline.queries.catalog import QUERIES
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.mark.parametrize("slice_length", [1, 7, 1000])
 def test_a_sliced_window_equals_the_plain_one(spark, slice_length):
@@ -44,7 +42,7 @@ def test_chains_are_followed_through_any_number_of_blocks_and_chunks(spark, bloc
         for chain in chains
         for depth, node in enumerate(chain)
     ]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         nodes = table(spark, "node long, parent long, block int, time int", rows)
         found = tuples(resolve_chains(nodes, ["block"], ["time"], chunk_rows), "node", "root", "depth")
     assert found == sorted((node, chain[0], depth) for chain in chains for depth, node in enumerate(chain))
@@ -58,7 +56,7 @@ def test_components_do_not_depend_on_what_shares_a_chunk(spark, chunk_rows):
     for a, b in edges:
         groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
     links = ({"node": a, "neighbour": b, "frame": 0} for a, b in {*edges, *((node, node) for node in groups)})
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = connected_components(table(spark, "node long, neighbour long, frame int", links), ["frame"], chunk_rows)
     assert tuples(found, "node", "component") == sorted((node, min(group)) for node, group in groups.items())
 
@@ -75,7 +73,7 @@ def test_the_history_of_a_single_key_is_ordered_by_many_tasks(spark, operator):
         "640 AS width",
         "string(NULL) AS error",
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = operator(history).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert max(tasks.value_counts().field("counts").to_pylist()) < len(tasks) / 5
 
@@ -88,7 +86,7 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, NO_BROADCASTS | small_limits):
+    with session_settings(spark, NO_BROADCASTS | small_limits):
         joined = lookup(facts, entries, ["key"])
         assert joined.toArrow().num_rows == 90_000
         assert "SortMergeJoin(skew=true)" in plan_of(joined)
@@ -96,7 +94,7 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_only_a_counted_side_is_broadcast(spark, max_rows, is_broadcast):
-    with settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS):
         joined = spark.range(99).join(broadcast_if_small(spark.range(10), max_rows), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
@@ -139,7 +137,7 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     ],
 )
 def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, data_dir, name, shuffles):
-    with settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS):
         result = QUERIES[name](spark, data_dir)
         result.toArrow()
         plan = plan_of(result)
@@ -148,7 +146,7 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, data_di
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         boats = plan_of(QUERIES["filter_detections"](spark, data_dir))
         departures = plan_of(QUERIES["hourly_departures"](spark, data_dir))
     assert "EqualTo(class_id,8), GreaterThanOrEqual(score,0.35)" in boats

@@ -19,6 +19,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def location_bucket(buckets: int = 8) -> Column:
+    """The partition of a table that has one row per `location`."""
+    return F.pmod(F.hash("location"), F.lit(buckets))
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep a costly expression from being copied into every later filter that uses its result.
 

@@ -4,6 +4,7 @@ Each update rewrites only the partitions that its lines fall into. Each can be r
 with the same result.
 """
 
+import json
 import math
 from functools import partial
 
@@ -14,12 +15,13 @@ from wakeline.functions.columns import floor_div, sums
 from wakeline.functions.times import DAY, micros, period_number, utc_day, utc_hour
 from wakeline.operators.events import parse_messages, placed
 from wakeline.operators.traffic import HOUR_KEY, TRAFFIC_DDL, add_up_traffic, hourly_traffic
-from wakeline.operators.weather import EVENT_WEATHER, weather_by_hour, with_hourly_weather
+from wakeline.operators.weather import EVENT_WEATHER, HOURLY_WEATHER_DDL, weather_by_hour, with_hourly_weather
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.joins import lookup
 from wakeline.schemas import CONDITIONS_DDL, SHIPS, WEATHER
 from wakeline.sources import files
-from wakeline.sources.partitioned import PartitionedTable
+from wakeline.sources.cursor import LogCursor
+from wakeline.sources.partitioned import FoldedTable, PartitionedTable
 
 _ALL_POSITIONS = 2**62
 
@@ -28,23 +30,9 @@ def _as_created(rows: DataFrame) -> DataFrame:
     return rows.withColumn("origin", F.lit("kept"))
 
 
-def _upsert(stored: DataFrame, incoming: DataFrame, keys: list[str], wins: Column) -> DataFrame:
-    """Insert the incoming rows, or let them replace stored ones where `wins` holds for `new` against `old`.
-
-    `origin` compares with the table as it was created: `kept`, `replaced` or `added`.
-    """
-    values = F.struct(*(name for name in incoming.columns if name not in keys))
-    is_taken = F.isnotnull("new") & (F.isnull("old") | wins)
-    result = {
-        "row": F.when(is_taken, F.col("new")).otherwise(F.col("old")),
-        "origin": F.when(is_taken, F.expr("if(origin != 'added', 'replaced', 'added')")).otherwise(F.col("origin")),
-    }
-    return (
-        stored.select(*keys, values.alias("old"), "origin")
-        .join(incoming.select(*keys, values.alias("new")), keys, "full")
-        .withColumns(result)
-        .select(*keys, "row.*", "origin")
-    )
+def _origin(stored_origin: Column) -> Column:
+    """The `origin` of a row that wins over a stored one, or over none. It compares with the table as it was created."""
+    return F.when(stored_origin != "added", "replaced").otherwise("added")
 
 
 def _archived(events: DataFrame) -> DataFrame:
@@ -56,7 +44,14 @@ def _usable_lines(messages: DataFrame) -> DataFrame:
 
 
 def _merge_by_position(archived: DataFrame, lines: DataFrame) -> DataFrame:
-    return _upsert(archived, lines, ["seq"], wins=F.lit(True))
+    values = F.struct(*lines.drop("seq").columns)
+    origin = F.when(F.isnull("new"), F.col("origin")).otherwise(_origin(F.col("origin")))
+    return (
+        archived.select("seq", values.alias("old"), "origin")
+        .join(lines.select("seq", values.alias("new")), "seq", "full")
+        .withColumns({"row": F.coalesce("new", "old"), "origin": origin})
+        .select("seq", "row.*", "origin")
+    )
 
 
 def merged_events(events: DataFrame, messages: DataFrame) -> DataFrame:
@@ -98,21 +93,27 @@ class ShipArchive:
         return self._table().read()
 
 
+def _newest_readings(rows: DataFrame) -> DataFrame:
+    """Each hour's newest row. A line that only repeats the reading that the table was created with leaves it `kept`."""
+    newest = F.max_by(F.struct(*rows.drop(*HOUR_KEY).columns), F.expr("struct(ts, seq, origin = 'kept')"))
+    hours = rows.groupBy(*HOUR_KEY).agg(newest.alias("row"), F.expr("max(nullif(origin, 'added')) AS earlier"))
+    origin = F.when(F.col("origin") == "kept", "kept").otherwise(_origin(F.col("earlier")))
+    return hours.select(*HOUR_KEY, "row.*", "earlier").withColumn("origin", origin).drop("earlier")
+
+
 class HourlyWeather:
-    """The latest reading of each hour and location. Loads may come in any order."""
+    """The latest reading of each hour and location. Loads may come in any order, and rewrite no day until a `fold`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"hour timestamp, location string, seq bigint, ts timestamp, {CONDITIONS_DDL}, origin string"
-        self._table = PartitionedTable(spark, path, schema, "day date", utc_day("hour"))
+        by_day = PartitionedTable(spark, path, f"{HOURLY_WEATHER_DDL}, origin string", "day date", utc_day("hour"))
+        self._table = FoldedTable(by_day, _newest_readings)
 
     def create(self, readings: DataFrame) -> None:
-        self._table.create(_as_created(weather_by_hour(placed(readings))))
+        self._table.table.create(_as_created(weather_by_hour(placed(readings))))
 
     def upsert(self, messages: DataFrame) -> None:
         """Add each line's hour, or replace its stored reading if the line is newer."""
-        latest = weather_by_hour(placed(parse_messages(messages, WEATHER)))
-        is_newer = F.expr("(new.ts, new.seq) > (old.ts, old.seq)")
-        self._table.update(latest, lambda stored, readings: _upsert(stored, readings, HOUR_KEY, is_newer))
+        self._table.add(weather_by_hour(placed(parse_messages(messages, WEATHER))).withColumn("origin", F.lit("added")))
 
     def upsert_daily(self, messages: DataFrame) -> None:
         """Catch up on a log in one load per UTC day of arrival."""
@@ -120,6 +121,10 @@ class HourlyWeather:
             start, end = (F.timestamp_micros(F.lit(number * micros(DAY))) for number in (day, day + 1))
             self.upsert(messages.where((F.col("logged_at") >= start) & (F.col("logged_at") < end)))
 
+    def fold(self) -> None:
+        """Bring the plain folder up to date now, for readers outside this library."""
+        self._table.fold()
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -192,11 +197,13 @@ class EnrichedEvents:
 
 
 def run_updates(
-    events: DataFrame, readings: DataFrame, ship_log: DataFrame, weather_log: DataFrame, output_dir: str
+    events: DataFrame, readings: DataFrame, ship_log: str, weather_log: str, output_dir: str, overlap: bool = False
 ) -> None:
-    """Apply both logs to the tables `ship_archive`, `hourly_weather` and `hourly_traffic`.
+    """Apply what is new in both logs to the tables `ship_archive`, `hourly_weather` and `hourly_traffic`.
 
-    The first run creates them from the archives `events` and `readings`, which later runs do not read.
+    The first run creates them from the archives `events` and `readings`, which later runs do not read. Lines of text
+    logs get positions after those of the archives. With `overlap` they count from 1 instead, for logs that still
+    begin with the lines that the archives were made of.
     """
     spark, created = events.sparkSession, f"{output_dir}/_created"
     archive = ShipArchive(spark, f"{output_dir}/ship_archive")
@@ -205,7 +212,19 @@ def run_updates(
     if not files.exists(spark, created):
         sources = (archive, events), (weather, readings), (traffic, events)
         run_together(spark, *(partial(table.create, rows) for table, rows in sources))
-        files.write_text(spark, created, "")
+        ends = [0 if overlap else rows.agg(F.max("seq")).first()[0] or 0 for rows in (events, readings)]
+        files.write_text(spark, created, json.dumps(ends))
+
+    def add_ships(lines: DataFrame) -> None:
+        run_together(spark, partial(archive.merge, lines), partial(traffic.refresh, lines))
+
+    def add_weather(lines: DataFrame) -> None:
+        weather.upsert(lines)
+        weather.fold()
+
+    ship_start, weather_start = json.loads(files.read_text(spark, created))
     run_together(
-        spark, lambda: archive.merge(ship_log), lambda: weather.upsert(weather_log), lambda: traffic.refresh(ship_log)
+        spark,
+        partial(LogCursor(spark, ship_log, f"{output_dir}/_cursors/ships").consume, add_ships, ship_start),
+        partial(LogCursor(spark, weather_log, f"{output_dir}/_cursors/weather").consume, add_weather, weather_start),
     )

@@ -13,7 +13,7 @@ from wakeline.plans.scratch import materialize
 from wakeline.schemas import SHIPS, Feed, feed_named
 from wakeline.sources.broker import Broker, TableBroker
 from wakeline.sources.logs import append_log, new_segment
-from wakeline.sources.tables import replace_table
+from wakeline.sources.tables import report
 
 log = logging.getLogger(__name__)
 
@@ -73,12 +73,8 @@ class Publisher:
         return Published(records)
 
     def report(self, findings: DataFrame, name: str) -> DataFrame:
-        """Store faults that must not stop a job as the table `reports/<name>`, and warn if there are any."""
-        path = f"{self.log_dir}/reports/{name}"
-        stored = replace_table(findings, path)
-        if not stored.isEmpty():
-            log.warning("There are %s; they are listed in %s", name.replace("_", " "), path)
-        return stored
+        """Store faults that must not stop a job beside the logs."""
+        return report(findings, self.log_dir, name)
 
 
 def publish_events(messages: DataFrame, feed_name: str, harbors: DataFrame, publisher: Publisher) -> Published:

@@ -9,7 +9,7 @@ from wakeline.operators.events import parse_messages
 from wakeline.operators.traffic import add_up_traffic
 from wakeline.schemas import SHIPS, WEATHER
 from wakeline.streaming.runs import StreamRun, supervised
-from wakeline.streaming.ships import HOURLY_TRAFFIC, OCCUPANCY, SHIP_WEATHER, start_archive, start_views, weather_view
+from wakeline.streaming.ships import HOURLY_TRAFFIC, OCCUPANCY, SHIP_WEATHER, start_analytics, start_archive
 from wakeline.streaming.weather import start_alerts, start_hourly_suitability, start_latest_weather, start_scoring
 
 
@@ -18,14 +18,14 @@ def run_streaming_analytics(
 ) -> None:
     """Archive both message streams and keep `ship_weather`, `hourly_traffic` and `occupancy` current.
 
-    Ship batches are enriched with the weather archived by then, and are kept even if there is none. Returns when
+    Ship batches are enriched with the weather received by then, and are kept even if there is none. Returns when
     the input is drained or, for a continuous run, when any stream ends; the others are then stopped.
     """
     ships, weather = parse_messages(ship_messages, SHIPS), parse_messages(weather_messages, WEATHER)
     with supervised(run) as queries:
         queries.append(start_archive(weather, WEATHER, run))
         queries.append(start_archive(ships, SHIPS, run))
-        queries.append(start_views(ships, [weather_view(run.table(WEATHER.name)), HOURLY_TRAFFIC, OCCUPANCY], run))
+        queries.append(start_analytics(ships, weather, run))
         if console:
             queries.append(run.show(ships, SHIPS.name))
             queries.append(run.show(weather, WEATHER.name))
@@ -50,7 +50,7 @@ def run_weather_watch(
 def current_state(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Hourly traffic beside the number of enriched events stored for that hour and the location's occupancy."""
     enriched = SHIP_WEATHER.read(spark, run).groupBy(utc_hour().alias("hour"), "location").count()
-    both = HOURLY_TRAFFIC.table.read(spark, run).unionByName(enriched, allowMissingColumns=True)
+    both = HOURLY_TRAFFIC.read(spark, run).unionByName(enriched, allowMissingColumns=True)
     hours = add_up_traffic(both, *sums("count")).withColumnRenamed("count", "enriched_rows")
     occupancy = OCCUPANCY.read(spark, run).selectExpr("location AS place", "occupancy")
     return hours.join(occupancy, F.expr("location <=> place"), "left").drop("place")

@@ -2,17 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.jobs.publishing import Published, Publisher
 from wakeline.operators.events import encode_events
 from wakeline.operators.polls import POLL_KEY, poll_outcomes, weather_events
-from wakeline.operators.verification import verify_latest_weather
+from wakeline.operators.registry import chosen_harbors
+from wakeline.operators.verification import LAST_RECORD_DDL, last_records, verify_records
 from wakeline.plans.concurrent import run_together
+from wakeline.plans.joins import last_per_key
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import WEATHER
+from wakeline.sources import files
 from wakeline.sources.logs import read_log
+from wakeline.sources.tables import read_or_empty, replace_table
 from wakeline.sources.weather_service import WeatherService
 
 
@@ -25,15 +29,24 @@ class IngestResult:
     unverified_harbors: DataFrame
 
 
+def update_last_records(spark: SparkSession, log: str, folder: str) -> DataFrame:
+    """Keep each location's last logged record in a folder, reading only the segments added since the last call."""
+    version = int(files.read_text(spark, f"{folder}/version", default="0"))
+    stored = read_or_empty(spark, f"{folder}/{version % 2}", LAST_RECORD_DDL)
+    newer = last_records(read_log(spark, log, after=stored.agg(F.max("seq")).first()[0] if version else None))
+    both = last_per_key(stored.unionByName(newer), ["location"], ["seq"])
+    records = replace_table(both, f"{folder}/{(version + 1) % 2}")
+    files.write_text(spark, f"{folder}/version", str(version + 1))
+    return records
+
+
 def run_weather_ingest(
     harbors: DataFrame, service: WeatherService, publisher: Publisher, harbor_id: str | None = None
 ) -> IngestResult:
     """Fetch, normalise, publish and verify the weather of all harbors, or of one. No harbor's fault stops another."""
     spark = harbors.sparkSession
     chosen = F.lit(True) if harbor_id is None else F.col("harbor_id") == harbor_id
-    harbors = harbors.where(chosen)
-    if harbor_id is not None and harbors.isEmpty():
-        raise ValueError(f"Unknown harbor {harbor_id!r}")
+    harbors = chosen_harbors(harbors, harbor_id)
 
     polls = materialize(weather_events(poll_outcomes(service.ask(harbors).where(chosen), harbors)))
     events = polls.where("skipped IS NULL").drop("skipped").sort(*POLL_KEY)
@@ -42,5 +55,6 @@ def run_weather_ingest(
         lambda: publisher.publish(encode_events(events, WEATHER), WEATHER),
         lambda: publisher.report(polls.where("skipped IS NOT NULL").select(*POLL_KEY, "skipped"), "skipped_polls"),
     )
-    checked = verify_latest_weather(read_log(spark, publisher.log_of(WEATHER)), harbors)
+    records = update_last_records(spark, publisher.log_of(WEATHER), f"{publisher.log_dir}/last_weather")
+    checked = verify_records(records, harbors)
     return IngestResult(published, skipped, publisher.report(checked.where("status != 'ok'"), "unverified_harbors"))

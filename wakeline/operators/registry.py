@@ -3,6 +3,8 @@
 The registry grows with the number of harbors, so nothing here forces a broadcast.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,17 @@ def harbors_by_name(harbors: DataFrame, *columns: str) -> DataFrame:
     return by_name.agg(*(F.min_by(name, "harbor_id").alias(name) for name in columns))
 
 
-def _with_default_topics(harbors: DataFrame) -> DataFrame:
+def chosen_harbors(harbors: DataFrame, harbor_id: str | None) -> DataFrame:
+    """All harbors, or the one with this id, which must be registered."""
+    if harbor_id is None:
+        return harbors
+    if (chosen := harbors.where(F.col("harbor_id") == harbor_id)).isEmpty():
+        raise ValueError(f"Unknown harbor {harbor_id!r}")
+    return chosen
+
+
+def with_default_topics(harbors: DataFrame) -> DataFrame:
+    """Give the harbors that have no topic of their own for a feed its default topic."""
     return harbors.fillna({feed.topic_column: feed.default_topic for feed in FEEDS.values()})
 
 
@@ -29,7 +41,7 @@ def resolve_cameras(cameras: DataFrame, harbors: DataFrame, default_harbor: str
     """
     return (
         cameras.withColumn("harbor_id", F.coalesce(F.expr("nullif(harbor_id, '')"), F.lit(default_harbor)))
-        .join(_with_default_topics(harbors), "harbor_id", "left")
+        .join(with_default_topics(harbors), "harbor_id", "left")
         .selectExpr(
             "camera_id",
             "harbor_id",
@@ -54,7 +66,31 @@ def unplaced_cameras(rows: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def with_topics(records: DataFrame, feed: Feed, harbors: DataFrame, default_harbor: str = DEFAULT_HARBOR) -> DataFrame:
     """Add the `topic` of the harbor named by `location`; records of unknown places go to the default harbor's."""
-    registry = _with_default_topics(harbors).withColumnRenamed(feed.topic_column, "topic")
+    registry = with_default_topics(harbors).withColumnRenamed(feed.topic_column, "topic")
     fallback = registry.where(F.col("harbor_id") == default_harbor).select("topic").scalar()
     routed = lookup(records, harbors_by_name(registry, "topic"), ["location"])
     return routed.withColumn("topic", F.coalesce("topic", fallback, F.lit(feed.default_topic)))
+
+
+def topics_of(harbors: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> list[str]:
+    """The distinct topics on which these harbors publish the feeds."""
+    topics = with_default_topics(harbors).select(F.explode(F.array(*(feed.topic_column for feed in feeds))))
+    return sorted(topic for (topic,) in topics.distinct().collect())
+
+
+def subscriptions(harbors: DataFrame) -> DataFrame:
+    """One row per harbor and `feed`, with its `topic` and whether that `is_shared` with any other subscription."""
+    both = (F.struct(F.lit(name).alias("feed"), F.col(feed.topic_column).alias("topic")) for name, feed in FEEDS.items())
+    listed = with_default_topics(harbors).select("harbor_id", "name", F.inline(F.array(*both)))
+    return listed.join(listed.groupBy("topic").agg((F.count("*") > 1).alias("is_shared")), "topic")
+
+
+def with_subscribers(messages: DataFrame, subscribed: DataFrame) -> DataFrame:
+    """Repeat each message with the `harbor_id` and `feed` of every one of the `subscriptions` that receives it.
+
+    On a shared topic, a harbor receives only the messages whose key is its name. Others stay once, with nulls.
+    """
+    wanted = subscribed.selectExpr("topic", "if(is_shared, name, '') AS _addressee", "harbor_id", "feed")
+    known = lookup(messages, subscribed.select("topic", "is_shared").distinct(), ["topic"])
+    addressed = known.withColumn("_addressee", F.expr("if(is_shared, message_key, '')"))
+    return addressed.join(wanted, ["topic", "_addressee"], "left").select(*messages.columns, "harbor_id", "feed")

@@ -10,6 +10,7 @@ from wakeline.plans.joins import last_per_key
 from wakeline.schemas import ddl_of
 
 REQUIRED_FIELDS = ("timestamp", "temperature_2m", "wave_height")
+LAST_RECORD_DDL = f"location string, seq bigint, {ddl_of(dict.fromkeys(REQUIRED_FIELDS, 'string'))}"
 
 
 def last_records(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -19,11 +20,16 @@ def last_records(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> D
 
 
 def verify_latest_weather(lines: DataFrame, harbors: DataFrame) -> DataFrame:
+    """`verify_records` for the last records of a whole log."""
+    return verify_records(last_records(lines), harbors)
+
+
+def verify_records(records: DataFrame, harbors: DataFrame) -> DataFrame:
     """One row per harbor whose `status` is `ok`, `no_record`, or `missing_fields` with their names in `missing`."""
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_FIELDS))
     status = F.when(F.isnull("missing"), "no_record").when(F.col("missing") == "", "ok").otherwise("missing_fields")
     return (
         harbors.selectExpr("harbor_id", "name AS location")
-        .join(last_records(lines).withColumn("missing", missing), "location", "left")
+        .join(records.withColumn("missing", missing), "location", "left")
         .select("harbor_id", "location", status.alias("status"), "seq", "timestamp", "missing")
     )

@@ -11,7 +11,7 @@ from wakeline.functions.times import HOUR, MINUTE, micros, micros_between, perio
 from wakeline.operators.events import placed
 from wakeline.operators.traffic import HOUR_KEY, crossings, direction_counts
 from wakeline.plans.joins import last_per_key, lookup
-from wakeline.schemas import CONDITION_COLUMNS, CROSSING_COLUMNS, CROSSING_DDL, WEATHER, ddl_of
+from wakeline.schemas import CONDITION_COLUMNS, CONDITIONS_DDL, CROSSING_COLUMNS, CROSSING_DDL, WEATHER, ddl_of
 
 # Of two readings, the later one counts; at equal times, the one logged later.
 RECENCY = ["ts", "seq"]
@@ -27,6 +27,7 @@ EVENT_WEATHER = (
     "day_or_night",
     "precipitation",
 )
+HOURLY_WEATHER_DDL = f"hour timestamp, location string, seq bigint, ts timestamp, {CONDITIONS_DDL}"
 SHIP_WEATHER_DDL = (
     f"ts timestamp, location string, {CROSSING_DDL}, {ddl_of({name: WEATHER.fields[name] for name in EVENT_WEATHER})}"
 )

@@ -10,6 +10,8 @@ from wakeline.sources.tables import read_or_empty
 
 MESSAGE_SCHEMA = "topic string, key binary, value binary"
 
+_RECEIVED = ("topic", "string(key) AS message_key", "value")
+
 
 class Broker(Protocol):
     def send(self, messages: DataFrame, segment: str) -> None:
@@ -44,14 +46,14 @@ class KafkaBroker:
         messages.write.format("kafka").options(**self.write_options()).save()
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """Stream topics as `seq`, `logged_at` and `value`.
+        """Stream topics as `seq`, `logged_at`, `topic`, `message_key` and `value`.
 
         `seq` is the offset. Messages are keyed by location, so it orders the messages of each location. A busy
         location therefore fills one Kafka partition, which several tasks then read in ranges.
         """
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
         records = reader.options(**self.read_options(topics)).load()
-        return records.selectExpr("offset AS seq", "timestamp AS logged_at", "value")
+        return records.selectExpr("offset AS seq", "timestamp AS logged_at", *_RECEIVED)
 
 
 @dataclass(frozen=True)
@@ -65,3 +67,8 @@ class TableBroker:
 
     def sent(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.path, MESSAGE_SCHEMA).select("topic", "key", "value")
+
+    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Stream topics as `topic`, `message_key` and `value`."""
+        records = spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return records.where(records.topic.isin(*topics)).selectExpr(*_RECEIVED)

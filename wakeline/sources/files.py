@@ -1,5 +1,7 @@
 """Small operations on whichever Hadoop file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in one folder, without looking into its subfolders. A missing folder has none."""
+    system, resolved = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(resolved)] if system.exists(resolved) else []
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     system, resolved = _resolve(spark, path)
@@ -40,20 +48,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, such as a marker or a model."""
-    system, resolved = _resolve(spark, path)
-    stream = system.create(resolved, True)
+    """Write a small UTF-8 file, such as a marker or a model. It replaces an earlier one only once it is whole."""
+    hadoop, (system, resolved) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, path)
+    draft = hadoop.Path(resolved.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, resolved, options)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_text(spark: SparkSession, path: str, default: str | None = None) -> str:
+    """Read a small UTF-8 file. A missing one is an error unless there is a `default`."""
     system, resolved = _resolve(spark, path)
     if not system.exists(resolved):
-        raise FileNotFoundError(path)
+        if default is None:
+            raise FileNotFoundError(path)
+        return default
     stream = system.open(resolved)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,48 +1,85 @@
 """JSON-line logs.
 
-A log is a text file, or a folder whose files are in log order when sorted by path. Each append adds one subfolder,
-a segment, so earlier lines are never touched; they keep their positions as long as new segments sort last, which
-unnamed ones do. A path that ends in `.parquet` is a table of recorded messages instead, whose rows bring their
-position and their time of arrival.
+A log is a text file or a folder of them. Each append adds one subfolder, a segment, whose path holds its first
+position. That position comes from the clock, so it lasts whatever is appended or rotated away, and even a fresh log
+continues an old one; positions have large holes. Files that others wrote have none and count from 1 in path order.
+
+A path that ends in `.parquet` is a table of recorded messages instead, whose rows bring their position and their
+time of arrival.
 """
 
+import re
+import time
 import uuid
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.plans.concurrent import spread
 from wakeline.plans.joins import broadcast_if_small
 from wakeline.schemas import MESSAGE_DDL, Feed
+from wakeline.sources import files
 from wakeline.sources.tables import table_path
 
 FILES_PER_BATCH = 10_000
 
+# A file of a segment: the segment, its first position, and the file's number.
+SEGMENT_FILE = r"/(segment=[^/]+/first=(\d+))/part-(\d+)[^/]*$"
+
+_POSITIONS_PER_FILE = 1 << 28
+# Counted from the start of 2020, this leaves 63 bits enough for seventy years.
+_POSITIONS_PER_MICROSECOND, _CLOCK_START = 4096, 1_577_836_800_000_000
+
 
-def _is_recorded(path: str) -> bool:
+def is_recorded(path: str) -> bool:
+    """Whether a path names a table of recorded messages."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def position_at(unix_micros: int | Column) -> int | Column:
+    """The position that the clock gives to lines appended at some time."""
+    return (unix_micros - _CLOCK_START) * _POSITIONS_PER_MICROSECOND
+
+
+def _file_position(path: str) -> Column:
+    """The position before the first line of a segment's file; null for any other file."""
+    first, number = (F.regexp_extract(path, SEGMENT_FILE, group).try_cast("long") for group in (2, 3))
+    return first + number * _POSITIONS_PER_FILE
+
+
+def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """The lines of a text log as `value`, for work that does not depend on their order."""
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a log as `value`, with their position from 1 as `seq`.
+def number_lines(lines: DataFrame, unit: Column) -> DataFrame:
+    """Add to a scan of text files a `unit`, made from `file_path`, and each line's `number` from 1 within its unit.
 
-    Text files are numbered by counting the lines of each input split first; only those counts are put in order.
+    The lines of each input split are counted first; only those counts are put in order.
     """
-    if _is_recorded(path):
-        return spread(spark.read.schema(MESSAGE_DDL).parquet(path), "seq")
     split = ["file_path", "file_block_start"]
-    lines = read_lines(spark, path).select(
-        "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row")
-    )
-    lines_so_far = F.sum(F.count("*")).over(Window.orderBy(*split))
-    shifts = lines.groupBy(*split).agg((lines_so_far - F.max("row")).alias("shift"))
-    return lines.join(broadcast_if_small(shifts), split).selectExpr("row + shift AS seq", "value")
+    lines = lines.select("value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row"))
+    counts = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last")).withColumn("unit", unit)
+    shift = F.sum("lines").over(Window.partitionBy("unit").orderBy(*split)) - F.col("last")
+    shifted = lines.join(broadcast_if_small(counts.withColumn("shift", shift)), split)
+    return shifted.selectExpr("unit", "row + shift AS number", "value")
+
+
+def read_log(spark: SparkSession, path: str, after: int | None = None) -> DataFrame:
+    """The lines of a log as `value`, with their position as `seq`.
+
+    Files of segments that begin at or before the position `after` are taken as read already, and are not opened.
+    """
+    if is_recorded(path):
+        return spread(spark.read.schema(MESSAGE_DDL).parquet(path), "seq")
+    lines = read_lines(spark, path)
+    if after is not None:
+        lines = lines.where(F.coalesce(_file_position("_metadata.file_path") >= after, F.lit(True)))
+    return number_lines(lines, F.zeroifnull(_file_position("file_path"))).selectExpr("unit + number AS seq", "value")
 
 
 def load_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -50,16 +87,31 @@ def load_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_log(spark, table_path(data_dir, feed.log_table))
 
 
+def _count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `seq`, the position before an input split, by each line's own. Streams have no row counter."""
+    last_split, last = None, 0
+    for batch in batches:
+        positions = []
+        for split, lines in groupby(batch["seq"].to_pylist()):
+            first = (last if split == last_split else split) + 1
+            positions += range(first, first + len(list(lines)))
+            last_split, last = split, positions[-1]
+        yield batch.set_column(0, "seq", pa.array(positions, pa.int64()))
+
+
 def stream_log(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a log folder as a stream of `seq`, `logged_at` and `value`, standing in for a broker.
 
-    Text lines take their time and position from their file's, so `seq` orders files but not the lines of one file.
+    `seq` rises from line to line. Files outside segments are placed by the time at which they were written.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    if _is_recorded(folder):
+    if is_recorded(folder):
         return reader.schema(MESSAGE_DDL).parquet(folder)
     written = F.col("_metadata.file_modification_time")
-    return reader.text(folder).select(F.unix_micros(written).alias("seq"), written.alias("logged_at"), "value")
+    before_file = F.coalesce(_file_position("_metadata.file_path"), position_at(F.unix_micros(written)))
+    before_split = before_file + F.col("_metadata.file_block_start")
+    lines = reader.text(folder).select(before_split.alias("seq"), written.alias("logged_at"), "value")
+    return lines.mapInArrow(_count_on, MESSAGE_DDL)
 
 
 def new_segment() -> str:
@@ -67,6 +119,15 @@ def new_segment() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _numbers_in(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    return [int(found[1]) for name in files.names(spark, folder) if (found := re.match(pattern, name))]
+
+
 def append_log(lines: DataFrame, folder: str, segment: str | None = None) -> None:
-    """Add the `value` column to a log. Writing a named segment again replaces it, which makes a retry harmless."""
-    lines.select("value").write.mode("overwrite").text(f"{folder}/segment={segment or new_segment()}")
+    """Add the `value` column to a log. Writing a named segment again replaces it in place, so a retry is harmless."""
+    spark, path, end_file = lines.sparkSession, f"{folder}/segment={segment or new_segment()}", f"{folder}/_end"
+    end = int(files.read_text(spark, end_file, default="0"))
+    first = min(_numbers_in(spark, path, r"first=(\d+)"), default=max(end, position_at(time.time_ns() // 1000)))
+    lines.select("value").write.mode("overwrite").text(f"{path}/first={first}")
+    n_files = max(_numbers_in(spark, f"{path}/first={first}", r"part-(\d+)"), default=0) + 1
+    files.write_text(spark, end_file, str(max(end, first + n_files * _POSITIONS_PER_FILE)))

@@ -1,4 +1,4 @@
-"""Updating a partitioned Parquet table in place."""
+"""Updating a partitioned Parquet table in place, at once or after gathering several sets of changes."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,9 +10,19 @@ from wakeline.plans.scratch import materialize
 from wakeline.sources import files
 from wakeline.sources.tables import read_or_empty
 
+FOLD_EVERY = 16
+
 _PUBLISHING = "publishing"
 
 
+def _is_among(partitions: Sequence | None, value: Column) -> Column:
+    """Whether a value is one of the given partitions; None stands for all of them."""
+    if partitions is None:
+        return F.lit(True)
+    listed = value.isin([partition for partition in partitions if partition is not None])
+    return listed | F.isnull(value) if None in partitions else listed
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain Parquet table, with one writer at a time, whose updates rewrite only the partitions they touch.
@@ -43,19 +53,28 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self._partition).parquet(self.path)
 
+    def _progress(self) -> tuple[bool, int]:
+        step, version = files.read_text(self.spark, self._status, default="done 0").split()
+        return step == _PUBLISHING, int(version)
+
+    def version(self) -> int:
+        """The number that the latest update was given; it changes together with the rows that `read` returns."""
+        return self._progress()[1]
+
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+        """All rows, or those of the given partitions. An update that is not fully published yet is included."""
         rows = self._stored(self.path)
-        if partitions is not None:
-            wanted = F.col(self._partition).isin([value for value in partitions if value is not None])
-            rows = rows.where(wanted | F.isnull(self._partition) if None in partitions else wanted)
-        return rows.drop(self._partition)
+        if self._progress()[0]:
+            staged = self._stored(self._staged)
+            replaced = staged.select(F.col(self._partition).alias("_replaced")).distinct()
+            rows = rows.join(replaced, F.expr(f"{self._partition} <=> _replaced"), "anti").unionByName(staged)
+        return rows.where(_is_among(partitions, F.col(self._partition))).drop(self._partition)
 
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._arranged(rows), "static")
 
-    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int = 0) -> None:
         """Replace the partitions that `changes` falls into by `merge(their stored rows, changes)`.
 
         `merge` must keep every row in its partition. Only the names of the touched partitions are collected.
@@ -65,14 +84,15 @@ class PartitionedTable:
         touched = [value for (value,) in changes.select(self.partition_value).distinct().collect()]
         if touched:
             self._arranged(merge(self.read(touched), changes)).write.mode("overwrite").parquet(self._staged)
-            files.write_text(self.spark, self._status, _PUBLISHING)
-            self.recover()
+        files.write_text(self.spark, self._status, f"{_PUBLISHING if touched else 'done'} {version}")
+        self.recover()
 
     def recover(self) -> None:
         """Publish the staged update, if one is waiting."""
-        if files.exists(self.spark, self._status) and files.read_text(self.spark, self._status) == _PUBLISHING:
+        is_waiting, version = self._progress()
+        if is_waiting:
             self._write(self._stored(self._staged), "dynamic")
-            files.write_text(self.spark, self._status, "done")
+            files.write_text(self.spark, self._status, f"done {version}")
 
     @property
     def _staged(self) -> str:
@@ -81,3 +101,52 @@ class PartitionedTable:
     @property
     def _status(self) -> str:
         return f"{self.path}/_update/status"
+
+
+@dataclass(frozen=True)
+class FoldedTable:
+    """A `table` that takes frequent small changes without rewriting its partitions each time.
+
+    Changes wait beside it in `fold_every` slots. Once those are full, they are folded into the table and used again,
+    so neither adding nor reading gets slower with age. `combine` reduces rows of the table and of any changes, which
+    have the same columns, to one per key. Readers of the plain folder see the table as of the last `fold`.
+    """
+
+    table: PartitionedTable
+    combine: Callable[[DataFrame], DataFrame]
+    fold_every: int = FOLD_EVERY
+
+    def _path(self, name: str | int) -> str:
+        return f"{self.table.path}/_changes/{name}"
+
+    def _added(self) -> int:
+        return int(files.read_text(self.table.spark, self._path("added"), default="0"))
+
+    def _waiting(self) -> DataFrame | None:
+        slots = [self._path(number % self.fold_every) for number in range(self.table.version(), self._added())]
+        return self.table.spark.read.schema(self.table.schema).parquet(*slots) if slots else None
+
+    def add(self, changes: DataFrame, number: int | None = None) -> None:
+        """Add the next set of changes. If sets have a `number`, from 0 like micro-batches, the last may come again."""
+        added = self._added()
+        if number == added - 1:
+            return
+        if number not in (None, added):
+            raise ValueError(f"{self.table.path} expects batch {added}, not {number}; is this its own checkpoint?")
+        if added - self.table.version() == self.fold_every:
+            self.fold()
+        changes.write.mode("overwrite").parquet(self._path(added % self.fold_every))
+        files.write_text(self.table.spark, self._path("added"), str(added + 1))
+
+    def fold(self) -> None:
+        """Bring the table up to date. If this is stopped at any point, no change is lost or counted twice."""
+        self.table.recover()
+        if (waiting := self._waiting()) is not None:
+            self.table.update(waiting, lambda stored, changes: self.combine(stored.unionByName(changes)), self._added())
+
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The current rows, or those of the given partitions."""
+        stored, waiting = self.table.read(partitions), self._waiting()
+        if waiting is None:
+            return stored
+        return self.combine(stored.unionByName(waiting.where(_is_among(partitions, self.table.partition_value))))

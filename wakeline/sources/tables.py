@@ -1,5 +1,6 @@
 """Reading and writing Parquet tables."""
 
+import logging
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from wakeline.schemas import TABLES
 from wakeline.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies; it may be one file or a folder of them."""
@@ -47,3 +50,12 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of an earlier table and return the stored copy."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def report(findings: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store faults that must not stop a job as the table `reports/<name>` of a folder, and warn if there are any."""
+    path = f"{folder}/reports/{name}"
+    stored = replace_table(findings, path)
+    if not stored.isEmpty():
+        log.warning("There are %s; they are listed in %s", name.replace("_", " "), path)
+    return stored

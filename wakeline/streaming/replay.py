@@ -1,5 +1,6 @@
 """Playing stored tables through streaming queries, to backfill their outputs or rehearse them on real data."""
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -11,27 +12,34 @@ from wakeline.plans.concurrent import run_together
 from wakeline.sources import files
 from wakeline.streaming.runs import StreamRun, supervised
 
+MIN_BATCHES = 3
+ROWS_PER_BATCH = 50_000_000
 
-def _short_run_settings(spark: SparkSession) -> dict[str, str]:
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return {
-        # Every shuffle partition has state stores of its own, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": str(partitions),
-        # The next delivery evicts old state anyway, so no extra batch is needed for that.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # A replay can simply be run again, so its state does without a second file for every checksum.
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    }
+_ROWS_PER_STATE_PARTITION = 50_000
+_STATE_SETTINGS = {
+    # Off the heap, so that a batch's state may exceed an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The next delivery evicts old state anyway, so no extra batch is needed for that.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class Replay:
-    """Delivers unchanged rows of tables to file streams in `batches` steps, working in the new folder `work_dir`."""
+    """Delivers unchanged rows of tables to file streams, working in the new folder `work_dir`.
 
-    def __init__(self, spark: SparkSession, work_dir: str, batches: int = 3) -> None:
-        self.spark, self.work_dir, self.batches = spark, work_dir, batches
+    There are as many batches as keep each to about `rows_per_batch`, and at least `MIN_BATCHES`.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> None:
+        self.spark, self.work_dir, self.rows_per_batch = spark, work_dir, rows_per_batch
+        self._state_settings = dict(_STATE_SETTINGS)
         folders = f"{work_dir}/tables", f"{work_dir}/checkpoints"
-        self.run = StreamRun(*folders, drain=True, state_settings=_short_run_settings(spark))
-        self._cuts: dict[str, Callable[[], None]] = {}
+        self.run = StreamRun(*folders, drain=True, state_settings=self._state_settings)
+        self._cuts: dict[str, Callable[[int], None]] = {}
+        self._counts: list[Callable[[], int]] = []
 
     def stream(self, rows: DataFrame, order: str, paced_by: DataFrame | None = None) -> DataFrame:
         """A stream on which the rows will arrive by the number or time `order`; ties arrive together, nulls first.
@@ -40,20 +48,25 @@ class Replay:
         """
         folder = f"{self.work_dir}/source-{len(self._cuts)}"
         self._cuts[folder] = partial(self._cut, rows, order, paced_by or rows, folder)
+        self._counts.append((paced_by or rows).count)
         files.make_folder(self.spark, f"{folder}/inbox")
         return self.spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True)
 
-    def _cut(self, rows: DataFrame, order: str, paced_by: DataFrame, folder: str) -> None:
+    def _cut(self, rows: DataFrame, order: str, paced_by: DataFrame, folder: str, batches: int) -> None:
         position = F.col(order).cast("long")
-        shares = [step / self.batches for step in range(1, self.batches + 1)]
-        ends = paced_by.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-        batch = sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+        shares = [step / batches for step in range(1, batches)]
+        ends = paced_by.agg(F.percentile_approx(position, shares, 30 * batches)).first()[0] or []
+        batch = F.size(F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < position))
         rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
 
     def deliveries(self) -> Iterator[int]:
         """Deliver the next batch of every stream at each step. Start, or resume, the queries in between."""
-        run_together(self.spark, *self._cuts.values())
-        for number in range(self.batches):
+        n_rows = sum(run_together(self.spark, *self._counts))
+        batches = max(math.ceil(n_rows / self.rows_per_batch), MIN_BATCHES)
+        # Every shuffle partition has state stores of its own, which adaptive execution can neither merge nor split.
+        self._state_settings["spark.sql.shuffle.partitions"] = str(n_rows // batches // _ROWS_PER_STATE_PARTITION + 2)
+        run_together(self.spark, *(partial(cut, batches) for cut in self._cuts.values()))
+        for number in range(batches):
             for folder in self._cuts:
                 if files.exists(self.spark, waiting := f"{folder}/waiting/batch={number}"):
                     files.move(self.spark, waiting, f"{folder}/inbox/{number}")

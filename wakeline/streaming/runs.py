@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.plans.scratch import session_settings
 from wakeline.sources import files
 from wakeline.sources.logs import new_segment
 
@@ -16,20 +17,6 @@ _POLL_SECONDS = 0.05
 _CHANGING_SETTINGS = threading.Lock()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings while a query starts. It keeps a copy of them, and the session gets its own back."""
-    with _CHANGING_SETTINGS:
-        before = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where streaming queries write their tables and save their positions, and how often they run.
@@ -66,7 +53,8 @@ class StreamRun:
     def append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append each row exactly once to the Parquet table `name`."""
         writer = rows.writeStream.format("parquet").option("path", self.table(name))
-        with _session_settings(rows.sparkSession, self.state_settings):
+        # The query keeps a copy of the settings, and the session gets its own back.
+        with _CHANGING_SETTINGS, session_settings(rows.sparkSession, self.state_settings):
             return self._start(writer.partitionBy(*partition_by), name)
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:

@@ -2,21 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.times import DAY, HOUR, MINUTE, micros, micros_between, period_number, utc_day
-from wakeline.operators.events import ensure_ts, parse_messages
+from wakeline.functions.columns import location_bucket
+from wakeline.functions.times import MINUTE, micros, micros_between, utc_day
+from wakeline.operators.events import ensure_ts, parse_messages, placed
 from wakeline.operators.history import CROSSING_KEY
 from wakeline.operators.traffic import OCCUPANCY_DDL, TRAFFIC_DDL, add_up_traffic, hourly_traffic, occupancy
-from wakeline.operators.weather import SHIP_WEATHER_DDL, ship_weather
+from wakeline.operators.weather import HOURLY_WEATHER_DDL, SHIP_WEATHER_DDL, ship_weather, weather_by_hour
 from wakeline.plans.concurrent import run_together
 from wakeline.plans.scratch import cached
 from wakeline.schemas import MESSAGE_DDL, SHIPS, WEATHER, Feed
+from wakeline.sources.partitioned import FoldedTable, PartitionedTable
 from wakeline.sources.tables import read_if_present, small_table
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import StreamTable
@@ -31,56 +33,131 @@ def start_archive(events: DataFrame, feed: Feed, run: StreamRun) -> StreamingQue
     return run.append(events.withColumn("day", utc_day()), feed.name, "day")
 
 
+def _by_harbor(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator that works by `location` keep each `harbor_id` apart, by passing both as the location."""
+
+    def apply(*tables: DataFrame) -> DataFrame:
+        result = operator(*(rows.withColumn("location", F.struct("harbor_id", "location")) for rows in tables))
+        return result.withColumns({name: F.col(f"location.{name}") for name in ("harbor_id", "location")})
+
+    return apply
+
+
 @dataclass(frozen=True)
 class LiveView:
-    """A result kept current by storing each batch's share and combining the shares on reading.
+    """The table `name`, kept current from each batch's `share` of it. No event is ever too late for it."""
 
-    It needs no watermark and no state, so no event is ever too late.
-    """
-
-    table: StreamTable
+    name: str
+    schema: str
     share: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame] = lambda shares: shares
+    combine: Callable[[DataFrame], DataFrame]
+
+    def table(self, spark: SparkSession, run: StreamRun) -> FoldedTable:
+        """The stored rows: by day if they are hourly, otherwise in buckets of locations."""
+        by_day, by_bucket = ("day date", utc_day("hour")), ("bucket int", location_bucket())
+        partitioning = by_day if self.schema.startswith("hour ") else by_bucket
+        return FoldedTable(PartitionedTable(spark, run.table(self.name), self.schema, *partitioning), self.combine)
 
     def add(self, batch: DataFrame, batch_id: int, run: StreamRun) -> None:
-        self.table.append_batch(self.share(batch), batch_id, run)
+        self.table(batch.sparkSession, run).add(self.share(batch), batch_id)
 
     def read(self, spark: SparkSession, run: StreamRun) -> DataFrame:
-        return self.combine(self.table.read(spark, run))
+        return self.table(spark, run).read()
+
+    def by_harbor(self) -> "LiveView":
+        return LiveView(self.name, f"{self.schema}, harbor_id string", _by_harbor(self.share), _by_harbor(self.combine))
 
 
-HOURLY_TRAFFIC = LiveView(StreamTable("hourly_traffic", TRAFFIC_DDL), hourly_traffic, add_up_traffic)
-OCCUPANCY = LiveView(StreamTable("occupancy", OCCUPANCY_DDL), occupancy, occupancy)
+HOURLY_TRAFFIC = LiveView("hourly_traffic", TRAFFIC_DDL, hourly_traffic, add_up_traffic)
+OCCUPANCY = LiveView("occupancy", OCCUPANCY_DDL, occupancy, occupancy)
+HOURLY_WEATHER = LiveView("hourly_weather", HOURLY_WEATHER_DDL, weather_by_hour, weather_by_hour)
 SHIP_WEATHER = StreamTable("ship_weather", SHIP_WEATHER_DDL)
 
 
-def _weather_for(batch: DataFrame, weather_table: str) -> DataFrame:
-    """The readings stored by now for the hours of a batch, read from those days' partitions if there are any.
+def _days_of(events: DataFrame) -> list[date]:
+    """Only the distinct days are collected, so their number follows the calendar and not the traffic."""
+    return [day for (day,) in placed(events).select(utc_day()).distinct().collect()]
 
-    Only the batch's distinct hours are collected, so their number follows the calendar and not the traffic.
-    """
-    stored = read_if_present(batch.sparkSession, weather_table)
-    if stored is None:
-        return small_table(batch.sparkSession, [], WEATHER.archive_ddl)
-    hours = {hour for (hour,) in batch.select(period_number(HOUR)).distinct().collect()} - {None}
-    if "day" in stored.columns:
-        stored = stored.where(F.unix_date(F.col("day").cast("date")).isin({hour * HOUR // DAY for hour in hours}))
-    return ensure_ts(stored).where(period_number(HOUR).isin(hours))
 
+@dataclass(frozen=True)
+class WeatherView:
+    """Ship events enriched, as they arrive, with the readings that `weather_table` holds at that moment."""
+
+    weather_table: str
+    name: str = SHIP_WEATHER.name
+
+    def readings_for(self, batch: DataFrame) -> DataFrame:
+        """The readings of the batch's days, by plain conditions on `ts` and any `day` that reach the scan."""
+        stored, days = read_if_present(batch.sparkSession, self.weather_table), _days_of(batch)
+        if stored is None or not days:
+            return small_table(batch.sparkSession, [], WEATHER.archive_ddl)
+        if "day" in stored.columns:
+            stored = stored.where(F.col("day").isin(days))
+        first, last = datetime.combine(min(days), time.min, UTC), datetime.combine(max(days), time.max, UTC)
+        return ensure_ts(stored).where(F.col("ts").between(first, last) & utc_day().isin(days))
 
-def weather_view(weather_table: str) -> LiveView:
-    """Ship events enriched, as they arrive, with the weather that `weather_table` holds at that moment."""
-    return LiveView(SHIP_WEATHER, lambda batch: ship_weather(batch, _weather_for(batch, weather_table)))
+    def add(self, batch: DataFrame, batch_id: int, run: StreamRun) -> None:
+        SHIP_WEATHER.append_batch(ship_weather(batch, self.readings_for(batch)), batch_id, run)
 
+    def read(self, spark: SparkSession, run: StreamRun) -> DataFrame:
+        return SHIP_WEATHER.read(spark, run)
 
-def start_views(events: DataFrame, views: Sequence[LiveView], run: StreamRun) -> StreamingQuery:
+
+def start_views(events: DataFrame, views: Sequence[LiveView | WeatherView], run: StreamRun) -> StreamingQuery:
     """Add every batch of ship events to the views, reading and parsing it only once."""
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             run_together(batch.sparkSession, *(partial(view.add, batch, batch_id, run) for view in views))
 
-    return run.for_each_batch(events, "-".join(view.table.name for view in views), add_batch)
+    return run.for_each_batch(events, "-".join(view.name for view in views), add_batch)
+
+
+@dataclass(frozen=True)
+class Analytics:
+    """The tables that follow both feeds. Events are enriched from the hourly weather, so no archive is ever listed."""
+
+    traffic: LiveView
+    occupancy: LiveView
+    weather: LiveView
+    enriched: StreamTable
+    enrich: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def add(self, events: DataFrame, readings: DataFrame, batch_id: int, run: StreamRun) -> None:
+        """Add one batch. Its events see its own readings and all earlier ones."""
+        spark = events.sparkSession
+
+        def add_enriched() -> None:
+            self.weather.add(placed(readings), batch_id, run)
+            hours = self.weather.table(spark, run).read(_days_of(events))
+            self.enriched.append_batch(self.enrich(events, hours), batch_id, run)
+
+        counts = (partial(view.add, events, batch_id, run) for view in (self.traffic, self.occupancy))
+        run_together(spark, add_enriched, *counts)
+
+    def fold(self, spark: SparkSession, run: StreamRun) -> None:
+        """Bring the plain folders of the views up to date, for readers outside this library."""
+        run_together(spark, *(view.table(spark, run).fold for view in (self.traffic, self.occupancy, self.weather)))
+
+    def by_harbor(self) -> "Analytics":
+        """The same tables for events and readings that have a `harbor_id`, each harbor on its own."""
+        views = (view.by_harbor() for view in (self.traffic, self.occupancy, self.weather))
+        enriched = StreamTable(self.enriched.name, f"{self.enriched.schema}, harbor_id string")
+        return Analytics(*views, enriched, _by_harbor(self.enrich))
+
+
+ANALYTICS = Analytics(HOURLY_TRAFFIC, OCCUPANCY, HOURLY_WEATHER, SHIP_WEATHER, ship_weather)
+
+
+def start_analytics(events: DataFrame, readings: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Add every batch of both feeds to the `ANALYTICS` tables."""
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            ANALYTICS.add(batch.where("is_event"), batch.where("is_event IS NULL"), batch_id, run)
+
+    both = events.withColumn("is_event", F.lit(True)).unionByName(readings, allowMissingColumns=True)
+    return run.for_each_batch(both, "analytics", add_batch)
 
 
 def _judged(messages: DataFrame, max_lateness: timedelta) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.columns import sums
+from wakeline.functions.columns import location_bucket, sums
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
 from wakeline.functions.times import MINUTE, micros, utc_day, utc_hour
 from wakeline.ml.tree import SuitabilityTree
@@ -26,7 +26,7 @@ from wakeline.plans.concurrent import run_together
 from wakeline.plans.joins import last_per_key
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import CONDITIONS_DDL
-from wakeline.sources.partitioned import PartitionedTable
+from wakeline.sources.partitioned import FoldedTable, PartitionedTable
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import CarriedState, StreamTable
 
@@ -37,14 +37,11 @@ WARNINGS = StreamTable(
 )
 SCORES = StreamTable("scored_weather", f"{VERDICT_DDL}, predicted_suitable bigint, suitability_prob double")
 
-_LOCATION_BUCKETS = 8
-
 
 def latest_weather_table(spark: SparkSession, run: StreamRun) -> PartitionedTable:
     """The current conditions, one row per location."""
     schema = f"location string, seq bigint, ts timestamp, {CONDITIONS_DDL}, rule_suitable bigint"
-    bucket = F.pmod(F.hash("location"), F.lit(_LOCATION_BUCKETS))
-    return PartitionedTable(spark, run.table("latest_weather"), schema, "bucket int", bucket)
+    return PartitionedTable(spark, run.table("latest_weather"), schema, "bucket int", location_bucket())
 
 
 def start_latest_weather(
@@ -61,24 +58,20 @@ def start_latest_weather(
     return run.for_each_batch(readings, "latest_weather", upsert)
 
 
-def hourly_suitability_table(spark: SparkSession, run: StreamRun) -> PartitionedTable:
-    """The label and the traffic of each hour and location."""
-    schema = (
-        "hour timestamp, location string, weather_ts timestamp, weather_seq bigint, rule_suitable bigint, "
-        "departures bigint, arrivals bigint, batch_id bigint"
-    )
-    return PartitionedTable(spark, run.table("hourly_suitability"), schema, "day date", utc_day("hour"))
-
-
 def _combine_hours(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct("weather_ts", "weather_seq", "rule_suitable")).alias("reading")
-    combined = rows.groupBy(*HOUR_KEY).agg(newest, *sums("departures", "arrivals"), F.max("batch_id").alias("batch_id"))
-    return combined.select(*HOUR_KEY, "reading.*", "departures", "arrivals", "batch_id")
+    combined = rows.groupBy(*HOUR_KEY).agg(newest, *sums("departures", "arrivals"))
+    return combined.select(*HOUR_KEY, "reading.*", "departures", "arrivals")
 
 
-def _add_hours_once(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows remember the last batch they include, which tells a replayed batch from a new one."""
-    return _combine_hours(stored.unionByName(changes.join(stored, [*HOUR_KEY, "batch_id"], "anti")))
+def hourly_suitability_table(spark: SparkSession, run: StreamRun) -> FoldedTable:
+    """The label and the traffic of each hour and location."""
+    schema = (
+        "hour timestamp, location string, weather_ts timestamp, weather_seq bigint, rule_suitable bigint, "
+        "departures bigint, arrivals bigint"
+    )
+    by_day = PartitionedTable(spark, run.table("hourly_suitability"), schema, "day date", utc_day("hour"))
+    return FoldedTable(by_day, _combine_hours)
 
 
 def start_hourly_suitability(
@@ -96,8 +89,8 @@ def start_hourly_suitability(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = _combine_hours(batch.withColumns({"hour": utc_hour(), "batch_id": F.lit(batch_id).cast("long")}))
-        hourly_suitability_table(batch.sparkSession, run).update(changes, _add_hours_once)
+        changes = _combine_hours(batch.withColumn("hour", utc_hour()))
+        hourly_suitability_table(batch.sparkSession, run).add(changes, batch_id)
 
     return run.for_each_batch(traffic.unionByName(weather, allowMissingColumns=True), "hourly_suitability", upsert)
 
