@@ -8,6 +8,7 @@ import random
 from datetime import UTC, datetime, timedelta
 from itertools import product
 
+from tests.clips import clip, drawn
 from tests.support import NAN, harbor, line_of
 
 # Clocks change in Madrid an hour after this instant, and in the session's zone a week later.
@@ -157,6 +158,18 @@ def _frames(rng):
     return rows
 
 
+def _video(rng):
+    """Two cameras whose boat sails from the mouth into the inner basin and back, with broken frames and labels."""
+    places = [[(abs(x) + 190, 100)] for x in range(-80, 81, 10)] + [[]] * 12
+    frames = clip(places, "cam_a", (400, 130)) + clip(places, "cam_lost", (400, 130))
+    for row in rng.sample(frames, 6):
+        row["data"] = rng.choice([None, row["data"][:-9], b""])
+    labels = drawn(places, "cam_a", "train") + drawn(places, "cam_lost", "test") + drawn(places[:1], "cam_new", None)
+    for row in rng.sample(labels, 9):
+        row["boxes"] = rng.choice([None, [None], [{"label": "boat", "x1": 5, "y1": 5, "x2": 5, "y2": 9}]])
+    return {"video_frames": frames, "frame_labels": labels}
+
+
 def odd_tables(seed=7):
     """The rows of every input table."""
     rng = random.Random(seed)
@@ -183,4 +196,5 @@ def odd_tables(seed=7):
         "ship_log": _log(rng, _ship, "track_id"),
         "weather_log": _log(rng, _reading, "weather_code"),
         "weather_responses": _responses(rng),
+        **_video(rng),
     }

@@ -4,9 +4,10 @@ import json
 
 from tests.cameras import box_rows, site_rows, tick_rows
 from tests.support import at, line_of, log_lines, reading, ship, tuples, write_tables
-from wakeline.cli import main
+from wakeline.cli import build_parser, feed_source, main
 from wakeline.jobs.suitability import MODEL_FILE
 from wakeline.queries.catalog import QUERIES
+from wakeline.schemas import FEEDS
 
 
 def run(spark, *words, **options):
@@ -57,7 +58,7 @@ def test_an_exported_log_is_continued_checked_and_merged(spark, tmp_path, capsys
     logs = {"ship_log": ships, "weather_log": write_log(tmp_path / "weather", [line_of(reading(1, "Cove", at()))])}
     for number, location in enumerate(["Cove", "Nowhere"], 2):
         (ships / f"tail-{number}.jsonl").write_text(line_of(ship(number, location, at())))
-        run(spark, "update-tables", tables=tables, output=tmp_path / "out", **logs)
+        run(spark, "update-tables", "--overlap", tables=tables, output=tmp_path / "out", **logs)
     archive, traffic = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("ship_archive", "hourly_traffic"))
     assert tuples(archive, "seq", "track_id") == [(1, 1), (2, 2), (3, 3)]
     assert tuples(traffic, "location", "events") == [("Cove", 2), ("Nowhere", 1)]
@@ -66,6 +67,15 @@ def test_an_exported_log_is_continued_checked_and_merged(spark, tmp_path, capsys
     assert "unknown_location" in capsys.readouterr().out
 
 
+def test_topics_are_taken_from_the_registry(spark, odd_dir):
+    def topics(*options):
+        words = ["streaming-analytics", "--kafka=broker.invalid", f"--tables={odd_dir}", "--output=", "--checkpoints="]
+        return [feed_source(spark, build_parser().parse_args([*words, *options]), feed) for feed in FEEDS.values()]
+
+    assert topics() == ["alder-ships,retired,ship-events", "sur-weather,weather-events"]
+    assert topics("--harbor=hb_2") == ["ship-events", "sur-weather"]
+
+
 def test_weather_ingest_ends_with_an_error_if_a_harbor_has_no_record(spark, odd_dir, tmp_path):
     assert run(spark, "weather-ingest", "--recorded", harbor="hb_4", tables=odd_dir, output=tmp_path) == 1
 

@@ -3,13 +3,14 @@
 import json
 import os
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.cameras import box_rows, site, tick_rows
-from tests.support import at, dicts, duck, harbor, line_of, log_lines, logged, reading, settings, ship, table, tuples
+from tests.support import at, dicts, duck, harbor, line_of, log_lines, logged, reading, ship, shown_rows, table, tuples
 from wakeline.jobs.batch_analytics import quarantine_bad_lines, run_batch_analytics
 from wakeline.jobs.crossings import run_detection_crossings, run_tracker_traffic, run_video_crossings
 from wakeline.jobs.publishing import Publisher, export_ship_log, publish_events, with_message_keys
@@ -21,7 +22,6 @@ from wakeline.operators.polls import poll_outcomes
 from wakeline.queries.catalog import QUERIES
 from wakeline.schemas import FEEDS, SHIPS, WEATHER
 from wakeline.sources.broker import KafkaBroker
-from wakeline.sources.logs import read_log
 from wakeline.sources.weather_service import HttpService, RecordedService
 
 SHIP_ROWS = [ship(n, "Cove", at(n, 30), "exit", enter_total=0, exit_total=n + 1) for n in range(12)]
@@ -45,14 +45,6 @@ def logs(tmp_path):
     return str(tmp_path / "ships.jsonl"), str(tmp_path / "weather.jsonl")
 
 
-def test_text_logs_are_numbered_across_files_and_splits(spark, tmp_path):
-    lines = [f"line {n}" * (n % 9) for n in range(600)]
-    for part in range(3):
-        (tmp_path / f"{part}.jsonl").write_text("".join(f"{line}\n" for line in lines[200 * part : 200 * (part + 1)]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "1"}):
-        assert tuples(read_log(spark, str(tmp_path))) == list(enumerate(lines, 1))
-
-
 def test_batch_analytics_replaces_five_tables_and_previews_three(spark, logs, tmp_path, capsys):
     first = {name: tuples(rows) for name, rows in run_batch_analytics(spark, *logs, str(tmp_path / "out")).items()}
     assert capsys.readouterr().out == ""
@@ -64,6 +56,17 @@ def test_batch_analytics_replaces_five_tables_and_previews_three(spark, logs, tm
     assert {"hourly_traffic", "occupancy", "ship_weather"} < set(capsys.readouterr().out.splitlines())
 
 
+def test_the_preview_shows_the_first_twenty_rows_in_order(spark, logs, tmp_path, capsys):
+    places = [f"Harbor {number:02d} with a name of over twenty letters" for number in range(30)]
+    lines = (line_of(ship(n, places[n], at(n), enter_total=n, exit_total=0)) for n in reversed(range(30)))
+    (tmp_path / "many.jsonl").write_text("\n".join(lines))
+    run_batch_analytics(spark, str(tmp_path / "many.jsonl"), logs[1], str(tmp_path / "out"), preview=True)
+    shown = shown_rows(capsys.readouterr().out)
+    assert len(shown) == 3 * 21
+    for heading, *rows in (shown[:21], shown[21:42], shown[42:]):
+        assert [row[heading.index("location")] for row in rows] == places[:20]
+
+
 def test_batch_analytics_with_a_log_missing(spark, logs, tmp_path, caplog):
     missing, output = str(tmp_path / "missing"), tmp_path / "out"
     assert run_batch_analytics(spark, missing, logs[1], str(output)) == {}
@@ -106,7 +109,8 @@ def test_suitability_names_what_it_lacks_and_falls_back_to_plain_events(spark, t
     with pytest.raises(ValueError, match="visibility"):
         run_suitability(spark, str(tmp_path))
     readings.drop("seq").write.mode("overwrite").parquet(str(tmp_path / "weather"))
-    assert len(run_suitability(spark, str(tmp_path), save=False).departures.columns) == 5
+    result = run_suitability(spark, str(tmp_path), save=False, test_share=Decimal("0.5"), seed=7)
+    assert len(result.departures.columns) == 5 and result.metrics["test_size"] == 6
     assert sorted(os.listdir(tmp_path)) == ["ship_weather", "ships", "weather"]
 
 
@@ -244,13 +248,14 @@ def test_a_filmed_arrival_and_departure_are_published(spark, publisher):
     def frame(number):
         picture = np.full((100, 400, 3), 40, np.uint8)
         if number not in (9, 10, 11):
-            picture[20:36, 125 - 4 * number : 155 - 4 * number] = 220
+            picture[20:36, max(125 - 4 * number, 30) :][:, :30] = 220
         if number < 18:
             picture[60:76, 45 + 4 * number : 75 + 4 * number] = 220
         camera = {"camera_id": "cam", "width": 400, "height": 100}
         return {**camera, "frame_no": number, "ts": at(seconds=number / 10), "data": picture.tobytes()}
 
-    frames = table(spark, "frames", map(frame, range(20)))
+    frames = table(spark, "frames", map(frame, range(40)))
     published = run_video_crossings(frames, PixelDetector.fit(frames), site(spark), publisher)
-    assert tuples(published.records, "tick", "event") == [(12, "enter"), (18, "exit")]
+    # The leaving boat is last seen in frame 17, and frame 38 is the first over two seconds later.
+    assert tuples(published.records, "tick", "event") == [(12, "enter"), (38, "exit")]
     assert Counter(json.loads(line)["location"] for line in log_lines(publisher.log_of(SHIPS))) == {"Cove": 2}

@@ -6,9 +6,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support import MIDNIGHT, at, dicts, duck, table, tuples
-from wakeline.ml.detectors import OnnxDetector, PixelDetector
+from tests.support import MIDNIGHT, NO_BROADCASTS, at, dicts, duck, plan_of, table, tuples
+from wakeline.ml.detectors import NothingToLearn, OnnxDetector, PixelDetector
 from wakeline.operators.pictures import Tiling, detect_objects, downsample_frames, tile_frames
+from wakeline.plans.scratch import session_settings
 from wakeline.queries.catalog import QUERIES
 from wakeline.sources.tables import load
 
@@ -48,6 +49,13 @@ def test_thinning_twice_drops_nothing_more(spark, odd_dir):
     assert all(len(row["data"]) == row["width"] * row["height"] * 3 for row in dicts(once))
 
 
+def test_thinning_neither_shuffles_nor_sorts_pictures(spark, data_dir):
+    with session_settings(spark, NO_BROADCASTS):
+        kept = downsample_frames(load(spark, data_dir, "frames"))
+        assert kept.toArrow().num_rows
+    assert not any(step in plan_of(kept) for step in ("- Exchange ", "Sort"))
+
+
 def test_tiles_cover_every_valid_frame(spark, folder):
     expected = sorted((*key, tile.shape[1], tile.shape[0], tile.sum()) for key, tile in tiles(folder))
     assert tuples(QUERIES["tile_frames"](spark, folder)) == expected
@@ -97,6 +105,15 @@ def test_a_detector_trained_on_bright_boats_finds_dim_ones_in_held_out_frames(sp
         assert sorted(box[:4] for box in detector(picture)) == boats
 
 
+def test_the_hull_level_comes_from_the_frames_and_empty_water_is_refused(spark):
+    picture = np.full((60, 120, 3), 30, np.uint8)
+    with pytest.raises(NothingToLearn):
+        PixelDetector.fit(table(spark, "frames", [frame_row(0, picture)]))
+    picture[20:30, 40:70] = 190
+    detector = PixelDetector.fit(table(spark, "frames", [frame_row(0, picture)]))
+    assert [box[:4] for box in detector(picture)] == [(40, 20, 70, 30)]
+
+
 def constant_network(output):
     """The bytes of an ONNX model, made up for the test, that returns `output` whatever it is shown."""
 

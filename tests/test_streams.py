@@ -1,53 +1,45 @@
 """Streams under restarts, replayed batches and uneven arrival."""
 
+import json
+import re
 import time
 from functools import partial
 from itertools import product
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.cameras import box_rows, scripted_events, site, tick_rows
-from tests.support import at, log_lines, logged, reading, ship, table, tuples
+from tests.restarts import drain, play_with_a_crash
+from tests.support import (
+    NO_BROADCASTS,
+    at,
+    console_output,
+    log_lines,
+    logged,
+    plan_of,
+    reading,
+    ship,
+    shown_rows,
+    table,
+    tuples,
+)
 from wakeline.functions.times import format_instant
 from wakeline.jobs.crossings import CAMERA_EVENTS, start_live_crossings
 from wakeline.jobs.publishing import Publisher
+from wakeline.jobs.streaming_analytics import run_streaming_analytics
+from wakeline.plans.scratch import session_settings
 from wakeline.schemas import SHIPS
 from wakeline.streaming import gate, ships, weather
 from wakeline.streaming.replay import Replay
 from wakeline.streaming.runs import StreamRun, supervised
 
 
-class CrashingRun(StreamRun):
-    """Fails after a batch was written but before it is committed, so that the next start replays it."""
-
-    def for_each_batch(self, rows, name, handle):
-        def handle_and_crash(batch, batch_id):
-            handle(batch, batch_id)
-            raise RuntimeError("power cut")
-
-        return super().for_each_batch(rows, name, handle_and_crash)
-
-
 @pytest.fixture
 def replay(spark, tmp_path):
     return Replay(spark, str(tmp_path))
 
 
-def drain(start, run):
-    with supervised(run) as queries:
-        queries.append(start(run))
-
-
-def play_with_a_crash(replay, start):
-    for number in replay.deliveries():
-        if number == 1:
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                drain(start, CrashingRun(**vars(replay.run)))
-        drain(start, replay.run)
-
-
 class Inbox:
     """A stream of rows of an input table that a test adds to by hand."""
 
@@ -108,11 +100,50 @@ def test_live_crossings_keep_tracks_over_a_silent_batch_and_ignore_old_frames(sp
     events = tuples(CAMERA_EVENTS.read(spark, replay.run), "tick", "event", "track_id", "enter_total", "exit_total")
     assert events == [(3, "enter", 2, 1, 0), (5, "exit", 2, 1, 1), (7, "enter", 3, 2, 1)]
     assert len(log_lines(publisher.log_of(SHIPS))) == publisher.broker.sent(spark).count() == 3
+    refused = tuples(gate.REFUSED_FRAMES.read(spark, replay.run), "tick", "reason")
+    assert refused == [(tick, "not_after_last_tick") for tick in range(5)]
+
+
+def test_unreadable_frames_are_listed_and_boxes_are_never_dealt_by_camera_alone(spark, replay):
+    # The faults in these messages are made up for the test.
+    faults = [{"boxes": box_rows(["M"])}, {"width": "640"}, {"boxes": "none"}]
+    lines = [json.dumps(row | fault, default=str) for row, fault in zip(tick_rows(range(3)), faults)]
+    rows, plans = gate.parse_frames(table(spark, "value string", ({"value": line} for line in lines)), "detections"), []
+
+    def follow(step):
+        plans.append(plan_of(step.boxes))
+        assert tuples(step.ticks, "tick", "error") == [(0, None), (2, "unreadable_boxes")]
+        return gate.follow_detections(step)
+
+    with session_settings(spark, NO_BROADCASTS):
+        gate.LiveGate(follow, site(spark).zones, replay.run, "gate").process(rows, 0, lambda events, batch_id: None)
+    refused = tuples(gate.REFUSED_FRAMES.read(spark, replay.run), "tick", "reason", "message")
+    assert refused == [(1, "unreadable_frame", lines[1]), (2, "unreadable_boxes", lines[2])]
+    assert "InMemoryTableScan" in plans[0] and set(re.findall(r"hashpartitioning\((\w+)", plans[0])) == {"tick"}
+
+
+def test_the_console_shows_both_streams_in_full(spark, replay):
+    place = "A harbor whose name is much longer than twenty letters"
+    lines = logged([ship(1, place, at(9), "exit")]), logged([reading(2, place, at(9), wave_height=0.123456789)])
+    streams = [replay.stream(table(spark, "ship_log", rows), "seq") for rows in lines]
+    list(replay.deliveries())
+    with console_output(spark) as printed:
+        run_streaming_analytics(*streams, replay.run, console=True)
+    event, weather_reading = sorted(row for row in shown_rows(printed()) if place in row)
+    assert {"exit", at(9).isoformat()} < set(event) and "0.123456789" in weather_reading
+    assert tuples(ships.SHIP_WEATHER.read(spark, replay.run), "wave_height") == [(0.123456789,)]
+
+
+def test_replay_batches_follow_the_size_of_the_data(spark, tmp_path):
+    replay = Replay(spark, str(tmp_path), rows_per_batch=100)
+    replay.stream(spark.range(1000), "id")
+    sizes = [spark.read.parquet(f"{tmp_path}/source-0/inbox/{number}").count() for number in replay.deliveries()]
+    assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) < 110
 
 
 def test_each_batch_sees_the_weather_stored_by_then(spark, replay, tmp_path):
     events, stored = Inbox(spark, tmp_path, "ship_events"), str(tmp_path / "stored")
-    start = partial(ships.start_views, events.stream, [ships.weather_view(stored)])
+    start = partial(ships.start_views, events.stream, [ships.WeatherView(stored)])
     events.add(ship(1, "A", at()))
     drain(start, replay.run)
     readings = table(spark, "weather_readings", [reading(1, "A", at())])
@@ -122,6 +153,13 @@ def test_each_batch_sees_the_weather_stored_by_then(spark, replay, tmp_path):
     assert tuples(ships.SHIP_WEATHER.read(spark, replay.run), "track_id", "wave_height") == [(1, None), (2, 0.2)]
 
 
+def test_only_the_days_of_a_batch_are_read_from_the_stored_weather(spark, data_dir):
+    batch = table(spark, "ship_events", [ship(1, "A", at())])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(ships.WeatherView(f"{data_dir}/weather_readings.parquet").readings_for(batch))
+    assert "GreaterThanOrEqual(ts," in plan and "LessThanOrEqual(ts," in plan
+
+
 def test_a_copy_that_comes_two_hours_after_the_first_adds_no_crossing(spark, replay):
     (line,) = logged([ship(1, "A", at(5))])
     arrivals = [at(4), at(6), at(6, microseconds=1)]

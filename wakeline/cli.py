@@ -4,27 +4,37 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import crossings, incremental
 from wakeline.jobs.batch_analytics import quarantine_bad_lines, run_batch_analytics
 from wakeline.jobs.crossings import Site
+from wakeline.jobs.detectors import run_detector_evaluation, run_detector_training
+from wakeline.jobs.harbor_topics import HARBOR_ANALYTICS, run_harbor_topics
 from wakeline.jobs.publishing import Publisher, export_ship_log, publish_events
 from wakeline.jobs.streaming_analytics import run_streaming_analytics, run_weather_watch
 from wakeline.jobs.suitability import run_suitability
 from wakeline.jobs.weather_ingest import run_weather_ingest
-from wakeline.ml.detectors import OnnxDetector, PixelDetector
+from wakeline.ml.colour_detector import ColourDetector
+from wakeline.ml.detectors import OnnxDetector, PixelDetector, bright_patches
+from wakeline.ml.features import SEED, TEST_SHARE
 from wakeline.ml.tree import MAX_DEPTH
+from wakeline.operators.pictures import Detector, downsample_frames
+from wakeline.operators.registry import chosen_harbors, topics_of
 from wakeline.queries.catalog import QUERIES
-from wakeline.schemas import FEEDS
+from wakeline.schemas import FEEDS, TABLES, Feed
 from wakeline.session import PICTURE_SETTINGS, get_session
-from wakeline.sources.broker import KafkaBroker
+from wakeline.sources.broker import KafkaBroker, TableBroker
 from wakeline.sources.logs import read_log, stream_log
 from wakeline.sources.tables import load, load_all, replace_table
 from wakeline.sources.weather_service import HttpService, RecordedService
 from wakeline.streaming.gate import parse_frames
 from wakeline.streaming.runs import StreamRun, supervised
+from wakeline.streaming.ships import ANALYTICS
+from wakeline.streaming.weather import hourly_suitability_table
 
 Job = Callable[[SparkSession, Namespace], int | None]
 
@@ -39,7 +49,30 @@ def _stream_run(args: Namespace) -> StreamRun:
 
 
 def _messages(spark: SparkSession, args: Namespace, source: str) -> DataFrame:
-    return KafkaBroker(args.kafka).subscribe(spark, source.split(",")) if args.kafka else stream_log(spark, source)
+    if args.kafka:
+        return KafkaBroker(args.kafka).subscribe(spark, source.split(",")).drop("topic", "message_key")
+    return stream_log(spark, source)
+
+
+def feed_source(spark: SparkSession, args: Namespace, feed: Feed) -> str:
+    """What a feed is read from: the named source, else the chosen harbors' topics, else the default topic."""
+    if named := getattr(args, feed.name):
+        return named
+    if args.tables and args.kafka:
+        return ",".join(topics_of(chosen_harbors(load(spark, args.tables, "harbors"), args.harbor), [feed]))
+    if args.harbor:
+        raise ValueError("--harbor selects topics, so it needs --kafka and the registry in --tables")
+    return feed.default_topic
+
+
+def _both_feeds(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    return [_messages(spark, args, feed_source(spark, args, feed)) for feed in FEEDS.values()]
+
+
+def _detector(spark: SparkSession, model: str | None) -> Detector:
+    if model is None:
+        return bright_patches
+    return ColourDetector.load(spark, model) if model.endswith(".json") else OnnxDetector(model)
 
 
 def batch_analytics(spark: SparkSession, args: Namespace) -> None:
@@ -49,20 +82,28 @@ def batch_analytics(spark: SparkSession, args: Namespace) -> None:
 
 def streaming_analytics(spark: SparkSession, args: Namespace) -> None:
     """Archive both message streams and keep traffic, occupancy and enriched events current."""
-    ships, weather = _messages(spark, args, args.ships), _messages(spark, args, args.weather)
-    run_streaming_analytics(ships, weather, _stream_run(args), args.console)
+    run_streaming_analytics(*_both_feeds(spark, args), _stream_run(args), args.console)
+    ANALYTICS.fold(spark, _stream_run(args))
+
+
+def harbor_topics(spark: SparkSession, args: Namespace) -> None:
+    """Consume each harbor's own topics and keep its archives, traffic, occupancy and enriched events current."""
+    broker = KafkaBroker(args.kafka) if args.kafka else TableBroker(args.messages)
+    harbors = load(spark, args.tables, "harbors")
+    run_harbor_topics(partial(broker.subscribe, spark), harbors, _stream_run(args), args.harbor)
+    HARBOR_ANALYTICS.fold(spark, _stream_run(args))
 
 
 def weather_watch(spark: SparkSession, args: Namespace) -> None:
     """Keep current conditions, hourly suitability and weather alerts up to date from both message streams."""
-    ships, weather = _messages(spark, args, args.ships), _messages(spark, args, args.weather)
-    run_weather_watch(ships, weather, _stream_run(args), args.model)
+    run_weather_watch(*_both_feeds(spark, args), _stream_run(args), args.model)
+    hourly_suitability_table(spark, _stream_run(args)).fold()
 
 
 def update_tables(spark: SparkSession, args: Namespace) -> None:
     """Bring the ship archive, hourly weather and hourly traffic up to date from the logs."""
-    logs = read_log(spark, args.ship_log), read_log(spark, args.weather_log)
-    incremental.run_updates(*load_all(spark, args.tables, "ship_events", "weather_readings"), *logs, args.output)
+    archives = load_all(spark, args.tables, "ship_events", "weather_readings")
+    incremental.run_updates(*archives, args.ship_log, args.weather_log, args.output, args.overlap)
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +120,9 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def suitability(spark: SparkSession, args: Namespace) -> None:
     """Train the small-craft suitability tree, score every hour and print the model's quality."""
-    print(json.dumps(run_suitability(spark, args.tables, args.max_depth, args.save, args.output).metrics, indent=2))
+    choices = {"test_share": args.test_share, "seed": args.seed, "harbor_id": args.harbor}
+    result = run_suitability(spark, args.tables, args.max_depth, args.save, args.output, **choices)
+    print(json.dumps(result.metrics, indent=2))
 
 
 def weather_ingest(spark: SparkSession, args: Namespace) -> int:
@@ -103,8 +146,38 @@ def detection_crossings(spark: SparkSession, args: Namespace) -> None:
 def video_crossings(spark: SparkSession, args: Namespace) -> None:
     """Publish the enters and exits found in decoded frames."""
     frames, site = load(spark, args.tables, "frames"), Site.load(spark, args.tables)
-    detector = OnnxDetector(args.model) if args.model else PixelDetector.fit(frames)
-    crossings.run_video_crossings(frames, detector, site, _publisher(args), args.thumbnails, args.segment)
+    detector = _detector(spark, args.model) if args.model else PixelDetector.fit(frames)
+    crossings.run_video_crossings(downsample_frames(frames), detector, site, _publisher(args), args.segment)
+
+
+def clip_crossings(spark: SparkSession, args: Namespace) -> None:
+    """Publish the enters and exits found in stored clips of packed pictures."""
+    frames, site = load(spark, args.tables, "video_frames"), Site.load(spark, args.tables)
+    detector = _detector(spark, args.model)
+    crossings.run_video_crossings(frames, detector, site, _publisher(args), args.segment, packed=True)
+
+
+def live_video(spark: SparkSession, args: Namespace) -> None:
+    """Publish enters and exits from a stream of packed pictures."""
+    pictures = spark.readStream.schema(TABLES["video_frames"]).parquet(args.pictures, recursiveFileLookup=True)
+    site, publisher, run = Site.load(spark, args.tables), _publisher(args), _stream_run(args)
+    site.report_calibration(publisher)
+    with supervised(run) as queries:
+        queries.append(crossings.start_live_video(pictures, _detector(spark, args.model), site, publisher, run))
+
+
+def train_detector(spark: SparkSession, args: Namespace) -> int:
+    """Train a boat detector on hand-drawn boxes and print its quality. Ends with status 1 if no boat is drawn."""
+    result = run_detector_training(*load_all(spark, args.tables, "video_frames", "frame_labels"), args.output)
+    replace_table(result.boats, f"{args.output}/held_out_boats")
+    print(json.dumps(result.metrics, indent=2))
+    return 0 if result.model else 1
+
+
+def evaluate_detector(spark: SparkSession, args: Namespace) -> None:
+    """Show a detector's precision and recall against hand-drawn boxes at each confidence limit."""
+    frames, labels = load_all(spark, args.tables, "video_frames", "frame_labels")
+    run_detector_evaluation(frames, labels, _detector(spark, args.model), args.output).show()
 
 
 def tracker_traffic(spark: SparkSession, args: Namespace) -> None:
@@ -149,8 +222,10 @@ def _add_stream_options(command: ArgumentParser) -> None:
 
 def _add_message_streams(command: ArgumentParser) -> None:
     for feed in FEEDS.values():
-        command.add_argument(f"--{feed.name}", default=feed.default_topic, help="log folder, or topics with --kafka")
+        command.add_argument(f"--{feed.name}", help="log folder, or topics with --kafka")
     command.add_argument("--kafka", metavar="SERVERS", help="read from this broker")
+    command.add_argument("--tables", help="folder of input tables, to take the topics from its harbors")
+    command.add_argument("--harbor", help="take only the topics of the harbor with this id")
     command.add_argument("--output", required=True, help="folder for the tables")
     _add_stream_options(command)
 
@@ -187,8 +262,17 @@ def build_parser() -> ArgumentParser:
 
     command = add(update_tables)
     _add_folders(command)
-    command.add_argument("--ship-log", required=True, help="log whose positions continue those of ship_events")
-    command.add_argument("--weather-log", required=True, help="log whose positions continue those of weather_readings")
+    command.add_argument("--ship-log", required=True, help="log of the lines that follow ship_events")
+    command.add_argument("--weather-log", required=True, help="log of the lines that follow weather_readings")
+    command.add_argument("--overlap", action="store_true", help="the text logs still begin with the archived lines")
+
+    command = add(harbor_topics)
+    _add_folders(command)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS", help="read from this broker")
+    source.add_argument("--messages", help="read this table of sent messages instead")
+    command.add_argument("--harbor", help="serve only the harbor with this id")
+    _add_stream_options(command)
 
     command = add(quarantine)
     command.add_argument("feed", choices=FEEDS)
@@ -201,6 +285,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--tables", required=True, help="output folder of the analytics, or folder of input tables")
     command.add_argument("--output", help="folder for the results and the model; by default that of --tables")
     command.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="greatest depth of the tree")
+    command.add_argument("--test-share", type=Decimal, default=TEST_SHARE, help="share of the hours that is held out")
+    command.add_argument("--seed", type=int, default=SEED, help="seed of the split and the tree")
+    command.add_argument("--harbor", help="use only this harbor's rows of the tables that harbor-topics keeps")
     command.add_argument("--no-save", dest="save", action="store_false", help="write nothing")
 
     command = add(weather_ingest)
@@ -215,12 +302,21 @@ def build_parser() -> ArgumentParser:
 
     _add_publishing_options(add(tracker_traffic))
 
-    detecting, filming = add(detection_crossings), add(video_crossings, PICTURE_SETTINGS)
-    for command in (detecting, filming):
+    filming, clipping = add(video_crossings, PICTURE_SETTINGS), add(clip_crossings, PICTURE_SETTINGS)
+    for command in (add(detection_crossings), filming, clipping):
         _add_publishing_options(command)
         command.add_argument("--segment", help="name of the log segment; a rerun under the same name replaces it")
-    filming.add_argument("--model", help="ONNX file of a trained network; by default a detector is trained here")
-    filming.add_argument("--thumbnails", action="store_true", help="the frames are smaller copies of the camera's view")
+
+    watching = add(live_video, PICTURE_SETTINGS)
+    watching.add_argument("--pictures", required=True, help="folder to which Parquet files of packed frames are added")
+    _add_publishing_options(watching)
+    _add_stream_options(watching)
+
+    _add_folders(add(train_detector, PICTURE_SETTINGS))
+    _add_folders(measuring := add(evaluate_detector, PICTURE_SETTINGS))
+    filming.add_argument("--model", help="saved detector (.json) or ONNX network; by default one is trained here")
+    for command in (clipping, watching, measuring):
+        command.add_argument("--model", help="saved detector (.json) or ONNX network; by default bright patches count")
 
     command = add(live_crossings)
     command.add_argument("--frames", required=True, help="folder of JSON frame messages, or topics with --kafka")

@@ -1,6 +1,6 @@
 """Camera jobs: from frames, detections or tracker boxes to published enter and exit events."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from wakeline.operators.detections import boat_boxes, merge_boxes
 from wakeline.operators.events import encode_events, parse_messages
 from wakeline.operators.gate import gate_crossings, gate_events, with_totals, zoned_points
 from wakeline.operators.linking import link_tracks, number_tracks, track_sightings
-from wakeline.operators.motion import motion_tracks
-from wakeline.operators.pictures import Detector, as_camera_tables, detect_objects, downsample_frames
+from wakeline.operators.motion import VIDEO_TRACKER, TrackerSettings, motion_tracks
+from wakeline.operators.pictures import Detector, as_detections, as_frame_rows, detect_objects
 from wakeline.operators.registry import at_camera_locations, resolve_cameras, unplaced_cameras
 from wakeline.operators.ticks import sequence_frames
 from wakeline.operators.traffic import hourly_traffic
@@ -23,7 +23,7 @@ from wakeline.plans.scratch import materialize
 from wakeline.schemas import CROSSING_DDL, SHIPS
 from wakeline.sources.logs import read_lines
 from wakeline.sources.tables import load_all, replace_table
-from wakeline.streaming.gate import LiveGate, follow_detections
+from wakeline.streaming.gate import LiveGate, Step, follow_detections, follow_motion
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import StreamTable
 
@@ -92,17 +92,21 @@ def run_video_crossings(
     detector: Detector,
     site: Site,
     publisher: Publisher,
-    thumbnails: bool = False,
     segment: str | None = None,
+    packed: bool = False,
+    tracker: TrackerSettings = VIDEO_TRACKER,
 ) -> Published:
-    """Thin decoded frames, detect boats tile by tile, track them by their motion and publish the gate's events.
+    """Detect boats in stored clips tile by tile, track them by their motion and publish the gate's events.
 
-    Set `thumbnails` if the pictures are smaller copies of the view on which the zones were drawn.
+    An exit falls on the frame at which the tracker gives its boat up. Of `packed` frames, the refused are reported.
     """
-    ticks, detections = as_camera_tables(detect_objects(downsample_frames(frames), detector))
-    site.check(ticks, publisher)
-    tracked = motion_tracks(detections, sequence_frames(ticks))
-    return _publish_tracks(track_sightings(tracked, site.zones, enlarge=thumbnails), site, publisher, segment)
+    detected = materialize(detect_objects(frames, detector, packed=packed)).withColumnRenamed("frame_no", "tick")
+    site.check(detected, publisher)
+    if packed:
+        publisher.report(detected.where("refusal IS NOT NULL").select("camera_id", "tick", "refusal"), "refused_frames")
+        detected = detected.where("refusal IS NULL")
+    tracked = motion_tracks(as_detections(as_frame_rows(detected)), sequence_frames(detected), tracker)
+    return _publish_tracks(track_sightings(tracked, site.zones), site, publisher, segment)
 
 
 def run_tracker_traffic(
@@ -128,6 +132,21 @@ def run_tracker_traffic(
     return replace_table(hourly_traffic(logged), f"{output_dir}/hourly_traffic")
 
 
+def _start_publishing(gate: LiveGate, frames: DataFrame, site: Site, publisher: Publisher) -> StreamingQuery:
+    stream_id = gate.run.identity(frames.sparkSession, gate.name)
+
+    def emit(events: DataFrame, batch_id: int) -> None:
+        published = site.publish(events, publisher, f"{stream_id}-{batch_id:010d}")
+        CAMERA_EVENTS.append_batch(published.records, batch_id, gate.run)
+
+    def follow_and_report(step: Step) -> DataFrame:
+        cameras = step.counters.select("camera_id").union(step.ticks.select("camera_id"))
+        actions = partial(gate.follow, step), partial(site.report_unplaced, cameras, publisher)
+        return run_together(cameras.sparkSession, *actions)[0]
+
+    return replace(gate, follow=follow_and_report).start(frames, emit)
+
+
 def start_live_crossings(frames: DataFrame, site: Site, publisher: Publisher, run: StreamRun) -> StreamingQuery:
     """`run_detection_crossings` on a stream of frame rows (see `wakeline.streaming.gate`).
 
@@ -135,11 +154,20 @@ def start_live_crossings(frames: DataFrame, site: Site, publisher: Publisher, ru
     replaces its lines, while another stream that shares the log keeps its own. The events are also kept, with their
     camera and tick, in `CAMERA_EVENTS`.
     """
-    gate = LiveGate(follow_detections, site.zones, run, "live_crossings")
-    stream_id = run.identity(frames.sparkSession, gate.name)
+    return _start_publishing(LiveGate(follow_detections, site.zones, run, "live_crossings"), frames, site, publisher)
 
-    def emit(events: DataFrame, batch_id: int) -> None:
-        published = site.publish(events, publisher, f"{stream_id}-{batch_id:010d}")
-        CAMERA_EVENTS.append_batch(published.records, batch_id, run)
 
-    return gate.start(frames, emit)
+def start_live_video(
+    pictures: DataFrame,
+    detector: Detector,
+    site: Site,
+    publisher: Publisher,
+    run: StreamRun,
+    tracker: TrackerSettings = VIDEO_TRACKER,
+) -> StreamingQuery:
+    """`run_video_crossings` on a stream of packed pictures, publishing like `start_live_crossings`.
+
+    Open tracks are carried from batch to batch with their motion, so the events are exactly those of the batch job.
+    """
+    gate = LiveGate(partial(follow_motion, settings=tracker), site.zones, run, "live_video")
+    return _start_publishing(gate, as_frame_rows(detect_objects(pictures, detector, packed=True)), site, publisher)

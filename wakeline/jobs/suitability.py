@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
-from wakeline.ml.features import require_features
+from wakeline.ml.features import SEED, TEST_SHARE, require_features
 from wakeline.ml.metrics import classification_report, confusion_matrix
 from wakeline.ml.tree import MAX_DEPTH, SuitabilityTree, train_on_hours
 from wakeline.operators.events import ensure_ts
@@ -36,12 +37,17 @@ class SuitabilityResult:
     departures: DataFrame
 
 
-def _first_with_rows(spark: SparkSession, table_dir: str, names: Sequence[str], what: str) -> DataFrame:
+def _first_with_rows(
+    spark: SparkSession, table_dir: str, names: Sequence[str], what: str, harbor_id: str | None
+) -> DataFrame:
     for name in names:
         table = read_if_present(spark, f"{table_dir}/{name}")
+        if table is not None and harbor_id is not None:
+            table = table.where(F.col("harbor_id") == harbor_id) if "harbor_id" in table.columns else None
         if table is not None and not table.isEmpty():
             return ensure_ts(table)
-    raise FileNotFoundError(f"No {what} in {table_dir}; looked for {', '.join(names)}")
+    whose = "" if harbor_id is None else f" of harbor {harbor_id!r}"
+    raise FileNotFoundError(f"No {what}{whose} in {table_dir}; looked for {', '.join(names)}")
 
 
 def describe_model(model: SuitabilityTree, examples: DataFrame) -> dict:
@@ -68,19 +74,22 @@ def run_suitability(
     save: bool = True,
     output_dir: str | None = None,
     limits: SmallCraftLimits = DEFAULT_LIMITS,
+    test_share: Decimal = TEST_SHARE,
+    seed: int = SEED,
+    harbor_id: str | None = None,
 ) -> SuitabilityResult:
     """Label the weather hours, train and evaluate the tree, score every hour and attach the traffic.
 
     With `save`, the tables `hourly_suitability` and `departures_suitable_weather` and the model replace earlier ones
     in `output_dir`, which defaults to `table_dir`. The tree imitates the rule, so its accuracy measures agreement
-    with the rule and not safety at sea.
+    with the rule and not safety at sea. A `harbor_id` selects one harbor from the tables of `run_harbor_topics`.
     """
-    readings = _first_with_rows(spark, table_dir, WEATHER_TABLES, "weather")
-    events = _first_with_rows(spark, table_dir, SHIP_TABLES, "ship events")
+    readings = _first_with_rows(spark, table_dir, WEATHER_TABLES, "weather", harbor_id)
+    events = _first_with_rows(spark, table_dir, SHIP_TABLES, "ship events", harbor_id)
     require_features(readings, HOUR_WEATHER)
 
     hours = materialize(label_hours(readings, limits))
-    model, examples = train_on_hours(hours, max_depth, limits)
+    model, examples = train_on_hours(hours, max_depth, limits, test_share, seed)
     scored = model.score(hours).drop("is_day")
     hourly = with_traffic(scored, events)
     departures = suitable_departures(events, scored, "predicted_suitable").sort(F.asc_nulls_last("ts"))

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.detections import BOAT_CLASS
 from wakeline.operators.pictures import Box, Tiling, map_pictures
+from wakeline.plans.graphs import least_linked
 from wakeline.plans.scratch import materialize
 
 BRIGHT_LEVEL = 200
 
 _LEVEL_STEP = 8
 _STEPS = 256 // _LEVEL_STEP
+_MIN_CONTRAST = 24
+
+
+class NothingToLearn(ValueError):
+    """The training data shows no boats."""
 
 
 def _whiteness(tile: np.ndarray) -> np.ndarray:
@@ -33,6 +39,29 @@ def bright_box(tile: np.ndarray) -> Iterator[Box]:
         yield x1, y1, x2, y2, np.count_nonzero(bright) / ((x2 - x1) * (y2 - y1)), BOAT_CLASS
 
 
+def patches(mask: np.ndarray, min_pixels: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """The corners and the pixel count of each side-connected patch of a mask that has at least `min_pixels`."""
+    if np.count_nonzero(mask) < min_pixels:
+        return
+    stride = mask.shape[1] + 1
+    starts, stops = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).T
+    # Two runs in adjacent rows touch if one starts within the other, moved up or down by a row.
+    moved = np.concatenate([starts - stride, starts + stride])
+    holding = stops.searchsorted(moved, "right").clip(max=len(stops) - 1)
+    touching = np.flatnonzero((starts[holding] <= moved) & (moved < stops[holding]))
+    labels = least_linked(np.arange(len(starts)), touching % len(starts), holding[touching])
+    sizes = np.bincount(labels, stops - starts).astype(int)
+    for label in np.flatnonzero(sizes >= min_pixels):
+        (rows, lefts), rights = np.divmod(starts[labels == label], stride), stops[labels == label] % stride
+        yield lefts.min(), rows[0], rights.max(), rows[-1] + 1, sizes[label]
+
+
+def bright_patches(tile: np.ndarray, min_pixels: int = 50) -> Iterator[Box]:
+    """Like `bright_box`, but with one box for each patch of bright pixels that is larger than foam."""
+    for x1, y1, x2, y2, n_pixels in patches(_whiteness(tile) >= BRIGHT_LEVEL, min_pixels):
+        yield x1, y1, x2, y2, n_pixels / ((x2 - x1) * (y2 - y1)), BOAT_CLASS
+
+
 def _features(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pixel's `solid` whiteness, and that of the `water` in its row, whose shade changes with distance.
 
@@ -54,6 +83,17 @@ def _count_pixels(picture: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield cell // _STEPS * _LEVEL_STEP, cell % _STEPS * _LEVEL_STEP, int(counts[cell])
 
 
+def _hull_contrast(pixels_by_contrast: dict[int, int]) -> float:
+    """The contrast that best divides the pixels in two (Otsu, 1979), if those above it really stand out."""
+    contrasts, counts = np.array(sorted(pixels_by_contrast.items()), float).reshape(-1, 2).T
+    if len(contrasts) < 2 or contrasts[-1] <= _MIN_CONTRAST:
+        raise NothingToLearn("Nothing in these frames is lighter than the water around it")
+    below, below_sum = np.cumsum(counts)[:-1], np.cumsum(counts * contrasts)[:-1]
+    low, high = below_sum / below, (counts @ contrasts - below_sum) / (counts.sum() - below)
+    best = np.argmax(below * (counts.sum() - below) * (high - low) ** 2)
+    return max(float(low[best] + high[best]) / 2, _MIN_CONTRAST)
+
+
 def _blobs(mask: np.ndarray, x: int = 0, y: int = 0) -> Iterator[tuple[int, int, int, int]]:
     """Boxes around the parts of a mask that empty rows or columns separate."""
     rows, columns = (
@@ -80,17 +120,16 @@ class PixelDetector:
 
     @classmethod
     def fit(cls, frames: DataFrame, exposures: Sequence[float] = (1.0, 0.7, 0.5)) -> "PixelDetector":
-        """Train on all pixels of frames that nobody has labelled. Without bright boats in them, it finds nothing.
+        """Train on all pixels of frames that nobody has labelled, or raise `NothingToLearn`.
 
-        Solid bright pixels are taken as hulls. Every example is also shown under weaker `exposures`, so the model
-        learns to rely on contrast and finds boats that are too dim to be called bright.
+        Solid pixels that stand out from the water, by a margin found in the frames, are taken as hulls. Every
+        example is also shown under weaker `exposures`, so the model finds dimmer boats as well.
         """
         pixels = map_pictures(frames.select("width", "height", "data"), _count_pixels, "solid int, water int, n long")
         counts = materialize(pixels.groupBy("solid", "water").agg(F.sum("n").alias("n")).coalesce(1))
-        is_hull = F.col("solid") >= BRIGHT_LEVEL
+        contrast = F.expr("greatest(solid - water, 0)")
+        is_hull = contrast > _hull_contrast(dict(counts.groupBy(contrast).agg(F.sum("n")).collect()))
         totals = dict(counts.groupBy(is_hull).agg(F.sum("n")).collect())
-        if len(totals) < 2:
-            return cls(0.0, 0.0, -1.0)
 
         examples = counts.withColumn("exposure", F.explode(F.lit(list(exposures)))).select(
             array_to_vector(F.expr("array(solid * exposure, water * exposure)")).alias("features"),

@@ -7,6 +7,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from decimal import Decimal
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,16 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import measured, sums
 from wakeline.functions.rule import DEFAULT_LIMITS, SmallCraftLimits
-from wakeline.ml.features import CALM, FEATURES, LABEL, SEED, labelled_examples, require_features, stratified_split
+from wakeline.ml.features import (
+    CALM,
+    FEATURES,
+    LABEL,
+    SEED,
+    TEST_SHARE,
+    labelled_examples,
+    require_features,
+    stratified_split,
+)
 from wakeline.plans.scratch import materialize
 from wakeline.sources import files
 from wakeline.sources.tables import small_table
@@ -194,8 +204,12 @@ def fit_tree(
 
 
 def train_on_hours(
-    hours: DataFrame, max_depth: int = MAX_DEPTH, limits: SmallCraftLimits = DEFAULT_LIMITS
+    hours: DataFrame,
+    max_depth: int = MAX_DEPTH,
+    limits: SmallCraftLimits = DEFAULT_LIMITS,
+    test_share: Decimal = TEST_SHARE,
+    seed: int = SEED,
 ) -> tuple[SuitabilityTree, DataFrame]:
     """Split labelled hours and fit the tree to the training part. Returns the tree and all examples with `split`."""
-    examples = materialize(stratified_split(labelled_examples(hours)))
-    return fit_tree(examples.where("split = 'train'"), max_depth, limits), examples
+    examples = materialize(stratified_split(labelled_examples(hours), test_share, seed))
+    return fit_tree(examples.where("split = 'train'"), max_depth, limits, seed), examples

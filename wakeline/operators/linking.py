@@ -52,11 +52,12 @@ def link_tracks(boxes: DataFrame, frames: DataFrame, min_iou: float = 0.2) -> Da
     return name_tracks(choices.selectExpr(*framed.columns, "if(is_mutual, parent, NULL) AS parent"))
 
 
-def track_sightings(tracked: DataFrame, zones: DataFrame, enlarge: bool = False) -> DataFrame:
-    """One gate sighting per track, keyed by `first_det_id`, with its last box. For `enlarge`, see `with_feet`."""
+def track_sightings(tracked: DataFrame, zones: DataFrame, *last: str) -> DataFrame:
+    """One gate sighting per track, keyed by `first_det_id`, with its last box and that box's `last` columns."""
     in_frame_pixels = tracked.withColumns({f"frame_{name}": F.col(name) for name in CORNERS})
-    points = classify_zones(with_feet(in_frame_pixels, enlarge=enlarge), zones)
-    last_box = at_last_point(det_id="det_id", width="width", **{name: f"frame_{name}" for name in CORNERS})
+    points = classify_zones(with_feet(in_frame_pixels), zones)
+    unchanged = {name: name for name in ("det_id", "width", *last)}
+    last_box = at_last_point(**unchanged, **{name: f"frame_{name}" for name in CORNERS})
     return points.groupBy("camera_id", "first_det_id").agg(*of_points(SPAN | ZONE_VISITS | last_box))
 
 

@@ -5,7 +5,8 @@ its bytes, and only boxes travel on.
 """
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -18,7 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakeline.functions.columns import floor_div
+from wakeline.functions.geometry import CORNERS
 from wakeline.functions.times import SECOND, micros
+from wakeline.operators.ticks import FRAME_COLUMNS, FRAME_KEY
+from wakeline.plans.joins import broadcast_if_small
 from wakeline.plans.scratch import materialize
 
 CHANNELS = 3
@@ -29,6 +33,8 @@ Box = tuple[float, float, float, float, float, int]
 Detector = Callable[[np.ndarray], Iterable[Box]]
 
 _OUTPUT_BATCH_PIXELS = 4_000_000
+# The keys of so many frames, terabytes of pictures, take about 150 MB.
+_MAX_BROADCAST_FRAMES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -59,11 +65,18 @@ def valid_frames(frames: DataFrame) -> DataFrame:
 
 
 def downsample_frames(frames: DataFrame, per_second: int = FRAMES_PER_SECOND) -> DataFrame:
-    """Keep each camera's first valid frame in every 1 / `per_second` of a second; `skipped` counts the others."""
+    """Keep each camera's first valid frame in every 1 / `per_second` of a second; `skipped` counts the others.
+
+    The frames are chosen by their keys alone, and the choice is sent to the pictures, which stay where they are.
+    Only a choice too large to broadcast is joined by a shuffle.
+    """
     slot = floor_div(F.unix_micros("ts") * per_second, micros(SECOND))
-    first = F.min_by(F.struct(*frames.columns), F.struct("ts", "frame_no")).alias("frame")
-    slots = valid_frames(frames).groupBy(slot, "camera_id").agg(first, (F.count("*") - 1).alias("skipped"))
-    return slots.select("frame.*", "skipped")
+    # One number for the order by time and frame keeps the aggregate in a hash table, where a struct would sort.
+    order = F.expr("cast(unix_micros(ts) % 1000000 AS decimal(7)) * 20000000000000000000 + frame_no")
+    first, skipped = F.min_by("frame_no", order).alias("frame_no"), (F.count("*") - 1).alias("skipped")
+    chosen = valid_frames(frames).groupBy(slot.alias("slot"), "camera_id").agg(first, skipped).drop("slot")
+    kept = valid_frames(frames).join(broadcast_if_small(chosen, _MAX_BROADCAST_FRAMES), ["camera_id", "frame_no"])
+    return kept.select(*frames.columns, "skipped")
 
 
 def _sum_bytes(values: pa.Array) -> pa.Array:
@@ -75,29 +88,58 @@ def byte_sum(column: str) -> Column:
     return F.arrow_udf(_sum_bytes, "long")(column)
 
 
+def _unpack(data: pa.BinaryScalar, size: int) -> tuple[bytes, str | None]:
+    """The pixels in a zlib stream, and the reason to refuse them if they are not exactly `size` bytes."""
+    if not data.is_valid:
+        return b"", "no_data"
+    stream = zlib.decompressobj()
+    try:
+        pixels = stream.decompress(data.as_buffer(), size + 1)
+    except zlib.error:
+        return b"", "broken_data"
+    if len(pixels) <= size and not stream.eof:
+        return pixels, "broken_data"
+    return pixels, None if len(pixels) == size else "wrong_size"
+
+
 def _map_batches(
-    batches: Iterator[pa.RecordBatch], compute: Callable[[np.ndarray], Iterable[tuple]], added: pa.Schema
+    batches: Iterator[pa.RecordBatch], compute: Callable, added: pa.Schema, packed: bool, given: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sources, results, pixels = [], [], 0
-        shapes = zip(batch["height"].to_pylist(), batch["width"].to_pylist())
-        for row, (data, (height, width)) in enumerate(zip(batch["data"], shapes)):
-            found = list(compute(np.frombuffer(data.as_buffer(), np.uint8).reshape(height, width, CHANNELS)))
+        sources, results, n_pixels = [], [], 0
+        described = zip(*(batch[name].to_pylist() for name in ("height", "width", *given)))
+        for row, (data, (height, width, *values)) in enumerate(zip(batch["data"], described)):
+            pixels, refusal = _unpack(data, height * width * CHANNELS) if packed else (data.as_buffer(), None)
+            if refusal:
+                found = [[None] * (len(added) - 1)]
+            else:
+                found = list(compute(np.frombuffer(pixels, np.uint8).reshape(height, width, CHANNELS), *values))
             sources += [row] * len(found)
-            results += found
-            pixels += height * width
-            if pixels >= _OUTPUT_BATCH_PIXELS or row == batch.num_rows - 1:
+            results += [(*result, refusal) for result in found]
+            n_pixels += height * width
+            if n_pixels >= _OUTPUT_BATCH_PIXELS or row == batch.num_rows - 1:
                 own = batch.drop_columns("data").take(pa.array(sources, pa.int64()))
                 columns = own.columns + pa.array(results, pa.struct(added)).flatten()
                 yield pa.RecordBatch.from_arrays(columns, own.schema.names + added.names)
-                sources, results, pixels = [], [], 0
+                sources, results, n_pixels = [], [], 0
 
 
-def map_pictures(frames: DataFrame, compute: Callable[[np.ndarray], Iterable[tuple]], columns: str) -> DataFrame:
-    """Replace each valid frame's `data` by the rows that `compute` yields for its picture; `columns` is their DDL."""
-    added = StructType.fromDDL(columns)
+def map_pictures(
+    frames: DataFrame,
+    compute: Callable[..., Iterable[tuple]],
+    columns: str,
+    packed: bool = False,
+    given: Sequence[str] = (),
+) -> DataFrame:
+    """Replace each valid frame's `data` by the rows that `compute` yields for its picture and its `given` columns.
+
+    `columns` is their DDL. If the frames are `packed`, each is a zlib stream that is unpacked only inside the task,
+    and an invalid one gives one row of nulls with the reason in the further column `refusal`.
+    """
+    added = StructType.fromDDL(f"{columns}, refusal string")
     schema = StructType([*frames.drop("data").schema.toNullable(), *added])
-    return valid_frames(frames).mapInArrow(partial(_map_batches, compute=compute, added=to_arrow_schema(added)), schema)
+    run = partial(_map_batches, compute=compute, added=to_arrow_schema(added), packed=packed, given=given)
+    return frames.mapInArrow(run, schema) if packed else valid_frames(frames).mapInArrow(run, schema).drop("refusal")
 
 
 def tile_frames(frames: DataFrame, tiling: Tiling = DEFAULT_TILING, with_pixels: bool = True) -> DataFrame:
@@ -112,10 +154,13 @@ def tile_frames(frames: DataFrame, tiling: Tiling = DEFAULT_TILING, with_pixels:
     return tiles if with_pixels else tiles.drop("pixels")
 
 
-def detect_objects(frames: DataFrame, detector: Detector, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+def detect_objects(
+    frames: DataFrame, detector: Detector, tiling: Tiling = DEFAULT_TILING, packed: bool = False
+) -> DataFrame:
     """Apply a detector to every tile. One row per valid frame with `boxes`, `inference_ms` and `error`.
 
-    If the detector fails on a tile, its frame gets the error and no boxes; other frames are not affected.
+    If the detector fails on a tile, its frame gets the error and no boxes; other frames are not affected. For
+    `packed`, see `map_pictures`. Works on streams too.
     """
 
     def detect(picture: np.ndarray) -> Iterator[tuple]:
@@ -131,13 +176,18 @@ def detect_objects(frames: DataFrame, detector: Detector, tiling: Tiling = DEFAU
         yield boxes, (time.perf_counter() - started) * 1000, error
 
     box = "tile_x int, tile_y int, x1 double, y1 double, x2 double, y2 double, score double, class_id int"
-    return map_pictures(frames, detect, f"boxes array<struct<{box}>>, inference_ms double, error string")
+    return map_pictures(frames, detect, f"boxes array<struct<{box}>>, inference_ms double, error string", packed)
+
+
+def as_frame_rows(detected: DataFrame) -> DataFrame:
+    """The result of `detect_objects` with one row per box, or per frame without any, and `frame_no` as the tick."""
+    kept = [*FRAME_COLUMNS, *({"refusal"} & set(detected.columns))]
+    return detected.withColumnRenamed("frame_no", "tick").select(*kept, F.inline_outer("boxes"))
 
 
-def as_camera_tables(detected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run `detect_objects` once and present its result as the tables `ticks` and `detections`."""
-    frames = detected.withColumnRenamed("frame_no", "tick")
-    boxes = frames.select("*", F.posexplode_outer("boxes").alias("box_no", "box")).drop("boxes")
-    stored = materialize(boxes.withColumn("det_id", F.monotonically_increasing_id()))
-    ticks = stored.where("box_no IS NULL OR box_no = 0").drop("box_no", "box", "det_id")
-    return ticks, stored.where("box IS NOT NULL").select("det_id", "camera_id", "tick", "box.*")
+def as_detections(frame_rows: DataFrame) -> DataFrame:
+    """The boxes among frame rows with a new `det_id`, whose order within a frame depends on the boxes alone."""
+    described = ["tile_y", "tile_x", *CORNERS, "score", "class_id"]
+    boxes = frame_rows.where("score IS NOT NULL").select(*FRAME_KEY, *described)
+    in_order = boxes.repartition(*FRAME_KEY).sortWithinPartitions(described)
+    return materialize(in_order.withColumn("det_id", F.monotonically_increasing_id()))

@@ -55,16 +55,14 @@ def in_good_frames(boxes: DataFrame, frames: DataFrame) -> DataFrame:
     return boxes.join(frames.where("error IS NULL").drop("error"), FRAME_KEY)
 
 
-def with_feet(boxes: DataFrame, display_width: int | None = DISPLAY_WIDTH, enlarge: bool = False) -> DataFrame:
+def with_feet(boxes: DataFrame, display_width: int | None = DISPLAY_WIDTH) -> DataFrame:
     """Cut corners to whole pixels and add the foot point, the middle of the bottom edge, where a boat meets the water.
 
-    Corners and foot of frames wider than `display_width` are shrunk to it; None or 0 keeps frame pixels. With
-    `enlarge`, narrower frames are scaled up as well, for clips that are thumbnails of the camera's view.
+    Corners and foot of frames wider than `display_width` are shrunk to it; None or 0 keeps frame pixels.
     """
     scale = display_width / F.col("width") if display_width else F.lit(1.0)
     columns = {name: F.expr(f"int(int({name}) * _scale)") for name in CORNERS} | {
         "foot_x": F.expr("(bigint(x1) + bigint(x2)) / 2 * _scale"),
         "foot_y": F.expr("bigint(y2) * _scale"),
     }
-    scaled = boxes.withColumn("_scale", scale if enlarge else F.least(scale, F.lit(1.0)))
-    return scaled.withColumns(columns).drop("_scale")
+    return boxes.withColumn("_scale", F.least(scale, F.lit(1.0))).withColumns(columns).drop("_scale")

@@ -1,25 +1,30 @@
 """Queries over decoded frames and raw detections."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geometry import CORNERS
 from wakeline.jobs.crossings import CAMERA_EVENTS, Site, run_detection_crossings, run_video_crossings
+from wakeline.jobs.detectors import run_detector_evaluation, run_detector_training
 from wakeline.jobs.publishing import Publisher
-from wakeline.ml.detectors import PixelDetector, bright_box
+from wakeline.ml.detectors import NothingToLearn, PixelDetector, bright_box, bright_patches
 from wakeline.operators import camera_reports, linking, motion, pictures
 from wakeline.operators.detections import boat_boxes, fuse_boxes, merge_boxes
 from wakeline.operators.ticks import sequence_frames
 from wakeline.plans.concurrent import spread
 from wakeline.plans.scratch import new_work_folder
-from wakeline.sources.tables import load, load_all, replace_table
+from wakeline.sources.tables import load, load_all, replace_table, small_table
+
+log = logging.getLogger(__name__)
 
 _FRAME_KEY = ["camera_id", "frame_no"]
 _TRACKED_BOX = ["det_id", "camera_id", "tick", *CORNERS, "first_det_id", "point_no"]
 
 
-def _spread_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "frames"), *_FRAME_KEY)
+def _spread_frames(spark: SparkSession, data_dir: str, table: str = "frames") -> DataFrame:
+    return spread(load(spark, data_dir, table), *_FRAME_KEY)
 
 
 def downsample_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +93,25 @@ def detection_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a detector on the clips, which are taken as thumbnails, then publish and return their enters and exits."""
-    frames = load(spark, data_dir, "frames")
+    """Train a detector on the unlabelled clips, thin them, then publish and return their enters and exits."""
+    try:
+        detector = PixelDetector.fit(_spread_frames(spark, data_dir))
+    except NothingToLearn as reason:
+        log.warning("No detector was trained, so nothing is published: %s", reason)
+        return small_table(spark, [], CAMERA_EVENTS.schema)
+    frames = spread(pictures.downsample_frames(load(spark, data_dir, "frames")), *_FRAME_KEY)
     publisher = Publisher.to_folder(new_work_folder(spark, "video-crossings"))
-    detector = PixelDetector.fit(_spread_frames(spark, data_dir))
-    published = run_video_crossings(frames, detector, Site.load(spark, data_dir), publisher, thumbnails=True)
+    published = run_video_crossings(frames, detector, Site.load(spark, data_dir), publisher)
     return published.records.select(*CAMERA_EVENTS.columns)
+
+
+def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the bright-patch detector against the drawn boats, at each confidence limit."""
+    frames, labels = _spread_frames(spark, data_dir, "video_frames"), load(spark, data_dir, "frame_labels")
+    return run_detector_evaluation(frames, labels, bright_patches, new_work_folder(spark, "detector-evaluation"))
+
+
+def detector_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a detector on the drawn boats, and return the boats it finds for the held-out cameras."""
+    frames, labels = _spread_frames(spark, data_dir, "video_frames"), load(spark, data_dir, "frame_labels")
+    return run_detector_training(frames, labels, new_work_folder(spark, "detector")).boats

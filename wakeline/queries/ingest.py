@@ -36,9 +36,10 @@ def parse_weather_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the five analytics tables from both logs and return the stored enriched events."""
+    """Build the five analytics tables from both logs, preview them and return the stored enriched events."""
     logs = table_path(data_dir, "ship_log"), table_path(data_dir, "weather_log")
-    return batch_analytics.run_batch_analytics(spark, *logs, new_work_folder(spark, "analytics"))["ship_weather"]
+    stored = batch_analytics.run_batch_analytics(spark, *logs, new_work_folder(spark, "analytics"), preview=True)
+    return stored["ship_weather"]
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

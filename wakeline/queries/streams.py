@@ -8,11 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.jobs.crossings import CAMERA_EVENTS, Site, start_live_crossings
+from wakeline.jobs.crossings import CAMERA_EVENTS, Site, start_live_crossings, start_live_video
+from wakeline.jobs.harbor_topics import harbor_states, run_harbor_topics
 from wakeline.jobs.publishing import Publisher
 from wakeline.jobs.streaming_analytics import current_state, run_streaming_analytics
+from wakeline.ml.detectors import bright_patches
 from wakeline.operators.events import parse_messages
+from wakeline.plans.concurrent import spread
 from wakeline.plans.scratch import new_work_folder
+from wakeline.queries.ingest import publish_events_job
 from wakeline.queries.models import train_and_save
 from wakeline.schemas import SHIPS, WEATHER
 from wakeline.sources.tables import load, load_all, table_path
@@ -39,7 +43,7 @@ def streaming_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic, enriched events and occupancy that the streaming analytics keep from both logs."""
     replay, ship_messages, weather_messages = _replay(spark, data_dir, "ship_log", "weather_log")
     for _ in replay.deliveries():
-        run_streaming_analytics(ship_messages, weather_messages, replay.run)
+        run_streaming_analytics(ship_messages, weather_messages, replay.run, console=True)
     return current_state(spark, replay.run)
 
 
@@ -58,7 +62,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("feed", "seq", "stream", "location", "ts", "event", "track_id", "wave_height", "weather_code")
 
 
-def _replay_view(spark: SparkSession, data_dir: str, view: ships.LiveView) -> DataFrame:
+def _replay_view(spark: SparkSession, data_dir: str, view: ships.LiveView | ships.WeatherView) -> DataFrame:
     replay, events = _replay(spark, data_dir, "ship_events")
     replay.play(partial(ships.start_views, events, [view]))
     return view.read(spark, replay.run)
@@ -76,7 +80,7 @@ def stream_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ship_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship events enriched on arrival from the stored weather."""
-    return _replay_view(spark, data_dir, ships.weather_view(table_path(data_dir, "weather_readings")))
+    return _replay_view(spark, data_dir, ships.WeatherView(table_path(data_dir, "weather_readings")))
 
 
 def stream_dedup_ship_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +138,21 @@ def live_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, frames = _replay_frames(spark, data_dir, "detections")
     replay.play(partial(start_live_crossings, frames, Site.load(spark, data_dir), Publisher.to_folder(replay.work_dir)))
     return CAMERA_EVENTS.read(spark, replay.run)
+
+
+def live_video_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enters and exits published live from camera pictures, with boats followed through missed frames."""
+    replay = Replay(spark, new_work_folder(spark, "replay"))
+    pictures = replay.stream(spread(load(spark, data_dir, "video_frames"), "camera_id", "frame_no"), "frame_no")
+    site, publisher = Site.load(spark, data_dir), Publisher.to_folder(replay.work_dir)
+    replay.play(partial(start_live_video, pictures, bright_patches, site, publisher))
+    return CAMERA_EVENTS.read(spark, replay.run).withColumnRenamed("tick", "frame_no")
+
+
+def harbor_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each harbor has archived and counted after consuming its own topics."""
+    replay, harbors = Replay(spark, new_work_folder(spark, "replay")), load(spark, data_dir, "harbors")
+    messages = replay.stream(publish_events_job(spark, data_dir).select("seq", "topic", "message_key", "value"), "seq")
+    for _ in replay.deliveries():
+        run_harbor_topics(lambda topics: messages.where(F.col("topic").isin(topics)), harbors, replay.run)
+    return harbor_states(harbors, replay.run)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geometry import CORNERS
 from wakeline.jobs.crossings import Site, run_tracker_traffic
 from wakeline.jobs.publishing import Publisher
-from wakeline.operators import camera_reports, gate, stitching, zones
+from wakeline.operators import camera_reports, gate, stitching, tracker_quality, zones
 from wakeline.operators.episodes import episodes, track_points
 from wakeline.operators.history import running_occupancy
 from wakeline.operators.registry import at_camera_locations, resolve_cameras
@@ -88,6 +88,12 @@ def stitch_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitching.stitch_tracks(track_points(boxes, sequence_frames(ticks), display_width=None))
 
 
+def compare_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the overlap tracker and the motion tracker break or confuse the boats that cameras identify."""
+    boxes, ticks = load_all(spark, data_dir, "track_boxes", "ticks")
+    return tracker_quality.compare_trackers(boxes, sequence_frames(ticks))
+
+
 def camera_crossings_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's arrivals and departures by the suitability of the weather."""
     events = gate.gate_events(gate.sightings(_sequenced_points(spark, data_dir)))

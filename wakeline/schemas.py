@@ -87,6 +87,7 @@ def feed_named(name: str) -> Feed:
 
 MESSAGE_DDL = "seq bigint, logged_at timestamp, value string"
 _BOX_DDL = "x1 double, y1 double, x2 double, y2 double, score double"
+_PICTURE_DDL = "camera_id string, frame_no bigint, ts timestamp, width int, height int, data binary"
 
 TABLES = {
     "harbors": (
@@ -98,7 +99,12 @@ TABLES = {
         "calibration array<struct<expected_zone string, x double, y double>>"
     ),
     "zones": "camera_id string, zone string, vertices array<struct<x int, y int>>",
-    "frames": "camera_id string, frame_no bigint, ts timestamp, width int, height int, data binary",
+    "frames": _PICTURE_DDL,
+    "video_frames": _PICTURE_DDL,
+    "frame_labels": (
+        "camera_id string, frame_no bigint, split string, "
+        "boxes array<struct<label string, x1 int, y1 int, x2 int, y2 int>>"
+    ),
     "ticks": "camera_id string, tick bigint, ts timestamp, width int, height int, inference_ms double, error string",
     "detections": (
         f"det_id bigint, camera_id string, tick bigint, tile_x int, tile_y int, {_BOX_DDL}, class_id int, label string"

@@ -1,8 +1,9 @@
 """The gate on a stream of frames.
 
 The stream holds frame rows: one per box, with its frame's columns, and one with null box columns for an empty
-frame. A frame's rows must arrive in one batch, and a camera's frames in tick order from batch to batch; frames at or
-before a camera's last processed tick are ignored. Only a frame ends a track, never a pause or a restart.
+frame. A frame's rows must arrive in one batch, and a camera's frames in tick order from batch to batch. Only a
+frame ends a track, never a pause or a restart. Frames at or before a camera's last processed tick, and rows that
+bring a `refusal`, go to the table `REFUSED_FRAMES` instead; failed frames are listed there too.
 
 Each batch runs the batch operators on its frames, with the boats that were last in view put before them. A sighting
 that begins with such a boat takes over what was known about it. Nothing else is remembered but each camera's counters.
@@ -21,22 +22,25 @@ from wakeline.functions.geometry import CORNERS
 from wakeline.operators.detections import boat_boxes, merge_boxes
 from wakeline.operators.gate import EVENT_COLUMNS, EVENT_DDL, gate_events, sightings, with_totals, zoned_points
 from wakeline.operators.linking import link_tracks, number_tracks, track_sightings
+from wakeline.operators.motion import VIDEO_TRACKER, TrackerSettings, motion_tracks
+from wakeline.operators.pictures import as_detections
 from wakeline.operators.ticks import FRAME_COLUMNS, FRAME_KEY, sequence_frames
 from wakeline.operators.traffic import counter_steps
 from wakeline.plans.concurrent import run_together
-from wakeline.plans.scratch import materialize
+from wakeline.plans.scratch import cached, materialize
 from wakeline.schemas import TABLES
 from wakeline.streaming.runs import StreamRun
 from wakeline.streaming.tables import CarriedState, StreamTable
 
 GATE_EVENTS = StreamTable("gate_events", EVENT_DDL)
+REFUSED_FRAMES = StreamTable("refused_frames", "camera_id string, tick bigint, reason string, message string")
 
 # Per camera: its last tick, its highest track id and its totals.
 _COUNTERS = "camera_id string, tick bigint, track_id int, enter_total int, exit_total int"
-# Per boat in a camera's last frame: that frame, the boat's box if it was detected here, and its zone visits.
+# Per open track: its last frame, its box if it was detected here, its zone visits and, if predicted, its motion.
 _IN_VIEW = (
     "camera_id string, tick bigint, ts timestamp, width int, det_id bigint, x1 int, y1 int, x2 int, y2 int, "
-    "track_id int, first_mouth bigint, first_inner bigint, last_mouth bigint, last_inner bigint"
+    "track_id int, first_mouth bigint, first_inner bigint, last_mouth bigint, last_inner bigint, motion array<double>"
 )
 _MERGE_VISITS = {"first_mouth": F.least, "first_inner": F.least, "last_mouth": F.greatest, "last_inner": F.greatest}
 
@@ -49,25 +53,41 @@ def frame_rows(ticks: DataFrame, boxes: DataFrame) -> DataFrame:
 def parse_frames(messages: DataFrame, box_table: str) -> DataFrame:
     """JSON messages as frame rows. Each is a row of `ticks` with an array `boxes` of rows of the table `box_table`.
 
-    A message that names no frame is skipped, like a frame that was lost.
+    A message without a readable camera, tick, time and width brings a `refusal`. One with any other unreadable
+    part is a failed frame. Both keep their text in `message`.
     """
     box = StructType([field for field in StructType.fromDDL(TABLES[box_table]) if field.name not in FRAME_KEY])
-    schema = StructType.fromDDL(TABLES["ticks"]).add("boxes", ArrayType(box))
-    frames = messages.select(evaluated_once(F.from_json(F.col("value").cast("string"), schema)).alias("frame"))
-    readable = frames.select("frame.*").where(all_present(*FRAME_KEY, "ts", "width"))
-    return readable.select(*FRAME_COLUMNS, F.inline_outer("boxes"))
+    own = [field for field in StructType.fromDDL(TABLES["ticks"]) if field.name in FRAME_COLUMNS]
+    schema = StructType(own).add("boxes", ArrayType(box)).add("_unread", "string")
+    text = F.col("value").cast("string")
+    parsed = evaluated_once(F.from_json(text, schema, {"columnNameOfCorruptRecord": "_unread"}))
+    frames = messages.select(text, parsed.alias("frame")).select("value", "frame.*")
+    is_named, is_whole = all_present(*FRAME_KEY, "ts", "width"), F.isnull("_unread")
+    faults = {
+        "refusal": F.when(~is_named, "unreadable_frame"),
+        "error": F.coalesce("error", F.when(~is_whole, "unreadable_boxes")),
+        "message": F.when(~is_named | ~is_whole, F.col("value")),
+    }
+    boxes = F.inline_outer(F.when(is_named & is_whole, F.col("boxes")))
+    return frames.withColumns(faults).select(*FRAME_COLUMNS, "refusal", "message", boxes)
 
 
 @dataclass(frozen=True)
 class Step:
-    """What one batch has to work with: its boxes, its sequenced frames, the carried state and the zones."""
+    """What one batch has to work with: its new boxes and frames, the carried state and the zones."""
 
     boxes: DataFrame
-    frames: DataFrame
+    ticks: DataFrame
     in_view: DataFrame
     counters: DataFrame
     zones: DataFrame
 
+    @property
+    def frames(self) -> DataFrame:
+        """The new frames in sequence, after the frame in which the carried boats were seen."""
+        last_seen = self.in_view.select(*FRAME_KEY, "ts", "width").distinct()
+        return sequence_frames(self.ticks.unionByName(last_seen, allowMissingColumns=True))
+
 
 def _with_counters(rows: DataFrame, counters: DataFrame) -> DataFrame:
     """Add the camera's `counters` from before the batch; they are null for a new camera."""
@@ -95,19 +115,41 @@ def follow_tracks(step: Step) -> DataFrame:
     return _resume(sightings(zoned_points(boxes, step.frames, step.zones)), step, "track_id", "track_id")
 
 
+def _number_on(seen: DataFrame, step: Step) -> DataFrame:
+    """Resume the sightings of tracks that were linked here, and give the new ones each camera's next ids."""
+    resumed = _resume(seen, step, "det_id", "first_det_id")
+    lasting_id = F.expr("coalesce(earlier.track_id, track_id + coalesce(counters.track_id, 0))")
+    return number_tracks(resumed, counts=F.isnull("earlier")).withColumn("track_id", lasting_id)
+
+
 def follow_detections(step: Step) -> DataFrame:
     """The sightings of cameras whose boxes are rows of `detections`, which are merged, linked and numbered here."""
     carried = step.in_view.select(*FRAME_KEY, "det_id", *CORNERS)
     boxes = merge_boxes(boat_boxes(step.boxes)).unionByName(carried, allowMissingColumns=True)
-    seen = _resume(track_sightings(link_tracks(boxes, step.frames), step.zones), step, "det_id", "first_det_id")
-    lasting_id = F.expr("coalesce(earlier.track_id, track_id + coalesce(counters.track_id, 0))")
-    return materialize(number_tracks(seen, counts=F.isnull("earlier")).withColumn("track_id", lasting_id))
+    return materialize(_number_on(track_sightings(link_tracks(boxes, step.frames), step.zones), step))
 
 
-def _advance(counters: DataFrame, rows: DataFrame, seen: DataFrame, events: DataFrame) -> DataFrame:
-    """The counters after a batch with these frame rows, sightings and events."""
+def follow_motion(step: Step, settings: TrackerSettings = VIDEO_TRACKER) -> DataFrame:
+    """The sightings in the frame rows of detected pictures, tracked by their motion through missed frames."""
+    carried = step.in_view.select(*FRAME_KEY, "ts", "width", "det_id", *CORNERS, "motion")
+    tracked = motion_tracks(as_detections(step.boxes), sequence_frames(step.ticks), settings, carried)
+    seen = _number_on(track_sightings(tracked, step.zones, "motion"), step)
+    # Every batch numbers its boxes from 0, so those that may be carried on get negative ids in the same order.
+    in_order = seen.repartition("camera_id", "last_tick").sortWithinPartitions("det_id")
+    return materialize(in_order.withColumn("det_id", F.monotonically_increasing_id() - 2**62))
+
+
+def _judge_frames(batch: DataFrame, counters: DataFrame) -> DataFrame:
+    """One row per frame of a batch, with its `refusal`. Only these narrow rows are ever joined by camera alone."""
+    frames = _with_counters(batch.select(*FRAME_COLUMNS, "refusal", "message").distinct(), counters)
+    refusal = F.expr("coalesce(refusal, if(tick <= counters.tick, 'not_after_last_tick', NULL))")
+    return materialize(frames.withColumn("refusal", refusal).drop("counters"))
+
+
+def _advance(counters: DataFrame, ticks: DataFrame, seen: DataFrame, events: DataFrame) -> DataFrame:
+    """The counters after a batch with these frames, sightings and events."""
     steps = counter_steps()
-    news = rows.select(*FRAME_KEY), seen.select("camera_id", "track_id"), events.withColumns(steps)
+    news = ticks.select(*FRAME_KEY), seen.select("camera_id", "track_id"), events.withColumns(steps)
     for facts in news:
         counters = counters.unionByName(facts, allowMissingColumns=True)
     highest = (F.max(name).alias(name) for name in ("tick", "track_id"))
@@ -116,7 +158,7 @@ def _advance(counters: DataFrame, rows: DataFrame, seen: DataFrame, events: Data
 
 @dataclass(frozen=True)
 class LiveGate:
-    """A streaming query `name` that gates the sightings of `follow_tracks` or `follow_detections`."""
+    """A streaming query `name` that gates the sightings which one of the `follow_` functions finds."""
 
     follow: Callable[[Step], DataFrame]
     zones: DataFrame
@@ -129,24 +171,31 @@ class LiveGate:
 
     def process(self, batch: DataFrame, batch_id: int, emit: Callable[[DataFrame, int], object]) -> None:
         """Emit one batch's events and save the state for the next. Processing the latest batch again is harmless."""
+        absent = {name: F.lit(None).cast("string") for name in ("refusal", "message") if name not in batch.columns}
+        with cached(batch.withColumns(absent)) as rows:
+            self._process(rows, batch_id, emit)
+
+    def _process(self, batch: DataFrame, batch_id: int, emit: Callable[[DataFrame, int], object]) -> None:
         spark = batch.sparkSession
         counter_state = CarriedState(f"{self.run.checkpoint(self.name)}/counters", _COUNTERS)
         view_state = CarriedState(f"{self.run.checkpoint(self.name)}/in_view", _IN_VIEW)
         counters, in_view = counter_state.before(spark, batch_id), view_state.before(spark, batch_id)
 
-        rows = _not_seen_before(_with_counters(batch, counters)).drop("counters")
-        ticks = rows.unionByName(in_view, allowMissingColumns=True).select(*FRAME_COLUMNS).distinct()
-        boxes = rows.drop("ts", "width", "error")
-        seen = self.follow(Step(boxes, sequence_frames(ticks), in_view, counters, self.zones))
+        frames = _judge_frames(batch, counters)
+        ticks = frames.where("refusal IS NULL").select(*FRAME_COLUMNS)
+        boxes = batch.drop("ts", "width", "error", "refusal", "message").join(ticks, FRAME_KEY, "semi")
+        seen = self.follow(Step(boxes, ticks, in_view, counters, self.zones))
 
         events = _not_seen_before(gate_events(seen, "counters"))
         totals = {name: F.col(name) + F.zeroifnull(f"counters.{name}") for name in counter_steps()}
         still_in_view = seen.where("closing_tick IS NULL").withColumnsRenamed({"last_tick": "tick", "last_ts": "ts"})
+        faulty = frames.withColumn("reason", F.coalesce("refusal", "error")).where("reason IS NOT NULL")
         run_together(
             spark,
             lambda: emit(with_totals(events).withColumns(totals).select(*EVENT_COLUMNS), batch_id),
-            lambda: counter_state.save(_advance(counters, rows, seen, events), batch_id),
+            lambda: counter_state.save(_advance(counters, ticks, seen, events), batch_id),
             lambda: view_state.save(still_in_view, batch_id),
+            lambda: faulty.isEmpty() or REFUSED_FRAMES.append_batch(faulty, batch_id, self.run),
         )
 
 
