@@ -22,13 +22,15 @@ def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_key")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, array: str | None = None) -> DataFrame:
     """Materialize and count narrow rows. Up to `max_rows` are marked for broadcast; more are joined by shuffle.
 
-    For a side that the planner would take for huge, so that it would shuffle the other before finding out.
+    For a side that the planner would take for huge, so that it would shuffle the other before finding out. If the
+    rows have an `array` column, each of its elements counts as a further row.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    size = stored.count() if array is None else stored.agg(F.sum(F.size(array) + 1)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_rows else stored
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
