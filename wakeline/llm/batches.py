@@ -1,17 +1,34 @@
-"""Arrow batches of texts as NumPy arrays of bounded size."""
+"""What tasks work with: shared models, and Arrow batches of texts as NumPy arrays of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 8192
 
 
+class _WithCode:
+    """Unpickles as the value itself, and brings the value's classes along."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Unlike a plain broadcast, it needs no copy of this package on executors."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[slice]:
     """Cut texts without nulls into runs of bounded size. A text over `max_bytes` is a run of its own."""
     ends = starts_of(pc.binary_length(texts).to_numpy())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import blocks, per_block, record, scramble
+from wakeline.llm.batches import blocks, per_block, record, scramble, share
 from wakeline.llm.corpus import valid_text, with_fields
 
 UNDETERMINED = "und"
@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, as do all texts if no language was learned. Ties go to the
     language that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(prototypes)
+    shared = share(docs.sparkSession, prototypes)
     fields = "lang_pred string, score double"
     nearest = per_block(valid_text(), lambda texts: shared.value.nearest(texts), fields, max_rows=_TEXTS_PER_BLOCK)
     return with_fields(docs, nearest)

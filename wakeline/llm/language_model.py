@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import blocks, per_block, record, starts_of
+from wakeline.llm.batches import blocks, per_block, record, share, starts_of
 from wakeline.llm.corpus import document_key, valid_text, with_results
 from wakeline.llm.maxent import MaxEnt
 from wakeline.plans.scratch import work_table
@@ -108,7 +108,7 @@ def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _train_round(texts: DataFrame, head: Head, maxent: MaxEnt) -> MaxEnt:
     """Every task descends from the same weights over its own texts; their changes are averaged in a shuffle."""
-    shared = texts.sparkSession.sparkContext.broadcast((head, maxent))
+    shared = share(texts.sparkSession, (head, maxent))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start = shared.value
@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's, and `base_score` that of add-one unigrams, for comparison. A null or empty text is just
     the end token. Equal texts get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.head, model.masses, model.maxent))
+    shared = share(docs.sparkSession, (model.head, model.masses, model.maxent))
     summed = per_block(valid_text(), lambda texts: _sum_up(texts, *shared.value), _SUMS)
     sums = docs.select(document_key(), summed.alias("sums")).select("key", "sums.*").dropDuplicates(["key"])
     sums = work_table(sums.withColumn("row", F.monotonically_increasing_id()), "text-sums")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wakeline.llm.batches import per_block
+from wakeline.llm.batches import per_block, share
 from wakeline.llm.corpus import document_key, text_or_empty, with_results
 from wakeline.llm.vantage_tree import Tree, half_views, near_pairs
 from wakeline.plans.graphs import least_connected
@@ -87,7 +87,7 @@ def _deal_into_shards(distinct: DataFrame, max_distance: int, shard_size: int, s
     sample = np.sort(_points(distinct.where(sampled).toArrow()))
     shards = max(count / shard_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     leaf_size = max(len(sample) / shards, _LEAST_SAMPLE_PER_SHARD)
-    trees = spark.sparkContext.broadcast([Tree.grow(sample, [view], leaf_size) for view in half_views(max_distance)])
+    trees = share(spark, [Tree.grow(sample, [view], leaf_size) for view in half_views(max_distance)])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A split of bare fingerprints is small, and one descent for all of it is cheaper than one per batch.

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.llm.batches import per_block
+from wakeline.llm.batches import per_block, share
 from wakeline.llm.corpus import valid_text
 from wakeline.llm.transducer import Transducer
 
@@ -20,7 +20,7 @@ def share_transducer(spark: SparkSession, tokenizer_path: str | None = None) ->
     Only the application itself reads the file, by default `byte_bpe_50k.json` in the folder `$TOKENIZER_DIR`.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return spark.sparkContext.broadcast(Transducer(path.read_text(encoding="utf-8")))
+    return share(spark, Transducer(path.read_text(encoding="utf-8")))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
