@@ -27,6 +27,7 @@ HASH_BITS = 17
 ROUNDS = 2
 HEAD_WORDS = 200_000
 
+_MAX_HEAD_WORD_BYTES = 64
 _SPELLING_BYTES = 3
 _WEIGHT_PARTS = 1024
 _SUMS = "n_tokens bigint, n_head bigint, log_head_counts double, log_unit_shares double, tail array<string>"
@@ -78,10 +79,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_words(vocabulary: DataFrame, words_by_count: dict[int, int], size: int) -> pa.Table:
-    """The `size` most frequent words, or somewhat fewer so that words of equal count stay together."""
+    """The short ones of the `size` most frequent words. Words of equal count are all taken or all left out."""
     counts = sorted(words_by_count, reverse=True)
     fitting = np.searchsorted(np.cumsum([words_by_count[count] for count in counts]), size, "right")
-    frequent = vocabulary.where(F.col("count") > [*counts, 0][fitting]).toArrow()
+    is_short = F.octet_length("word") <= _MAX_HEAD_WORD_BYTES
+    frequent = vocabulary.where((F.col("count") > [*counts, 0][fitting]) & is_short).toArrow()
     return frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
 
