@@ -35,7 +35,7 @@ def test_binding_tells_letter_order_and_bundling_keeps_what_is_shared():
 
 
 def test_a_profile_does_not_depend_on_its_neighbours():
-    texts = [prose(1, 3000), "", "é", prose(2, 50, "ru")]
+    texts = [prose(1, 3000), "", "é", prose(2, 90_000, "ru")]
     assert np.array_equal(profiles(*texts), np.vstack([profiles(text) for text in texts]))
     assert set(np.unique(profiles("é"))) == {-1, 1}
 

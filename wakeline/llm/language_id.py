@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import blocks, per_block, record, scramble, share
+from wakeline.llm.batches import blocks, per_block, record, scramble, share, starts_of
 from wakeline.llm.corpus import valid_text, with_fields
 
 UNDETERMINED = "und"
@@ -23,9 +23,18 @@ MAX_LANGUAGES = 1000
 _BLANK = ord(" ")
 _CODE_POINT_BITS = 21
 _TEXTS_PER_BLOCK = 256
+_CHARACTERS_AT_ONCE = 1 << 18
 _GRAMS_AT_ONCE = 1024
 
 
+def _letters_or_blanks(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    replacements = np.full(points.max() + 1, _BLANK)
+    letters = [point for point in pd.unique(points).tolist() if chr(point).isalpha()]
+    replacements[letters] = letters
+    return replacements.take(points)
+
+
 @dataclass(frozen=True)
 class Profiler:
     """Makes profiles of `dimensions` (a multiple of 64) from n-grams of `gram_length` letters, three at most."""
@@ -38,28 +47,37 @@ class Profiler:
         if self.dimensions % 64 or not 1 <= self.gram_length <= min(3, self.dimensions // 64):
             raise ValueError("Dimensions must be a multiple of 64, and n-grams must have one to three letters")
 
-    def _count_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams, and in their order: an n-gram's number, a text that has it, and how often.
+    def _grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All n-grams, as numbers, and the texts they stand in, a bounded number at a time.
 
         Texts are lower-cased and framed by blanks, and each run of other characters than letters is one blank.
         """
-        frame = " " * max(self.gram_length - 1, 1)
-        framed = [f"{frame}{text.lower()}{frame}" for text in texts.to_pylist()]
-        points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
-        letter_or_blank = np.full(points.max() + 1, _BLANK)
-        letters = [point for point in pd.unique(points).tolist() if chr(point).isalpha()]
-        letter_or_blank[letters] = letters
-        points = letter_or_blank.take(points)
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, framed)))
-        stays = np.append(True, (points[1:] != _BLANK) | (points[:-1] != _BLANK) | (owners[1:] != owners[:-1]))
-        points, owners = points[stays], owners[stays]
-
-        count = max(len(points) - self.gram_length + 1, 0)
-        grams = sum(points[place : place + count] << place * _CODE_POINT_BITS for place in range(self.gram_length))
-        whole = (owners[:count] == owners[self.gram_length - 1 :]) & (grams != _BLANK)
-        numbers, distinct = pd.factorize(grams[whole])
-        cells, counts = np.unique(numbers * len(texts) + owners[:count][whole], return_counts=True)
-        return distinct, *np.divmod(cells, len(texts)), counts
+        framed = [f" {text.lower()} " for text in texts.to_pylist()]
+        joined, starts = "".join(framed), starts_of(list(map(len, framed)))
+        points, owners = np.zeros((2, 0), np.int64)
+        for first in range(0, len(joined), _CHARACTERS_AT_ONCE):
+            part = joined[first : first + _CHARACTERS_AT_ONCE]
+            points = np.append(points, _letters_or_blanks(part))
+            owners = np.append(owners, np.repeat(np.arange(len(texts)), np.diff(starts.clip(first, first + len(part)))))
+            stays = np.append(True, (points[1:] != _BLANK) | (points[:-1] != _BLANK) | (owners[1:] != owners[:-1]))
+            points, owners = points[stays], owners[stays]
+
+            count = max(len(points) - self.gram_length + 1, 0)
+            grams = sum(points[place : place + count] << place * _CODE_POINT_BITS for place in range(self.gram_length))
+            whole = (owners[:count] == owners[self.gram_length - 1 :]) & (grams != _BLANK)
+            yield grams[whole], owners[:count][whole]
+            points, owners = points[count:], owners[count:]
+
+    def _count_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct n-grams, and in their order: an n-gram's number, a text that has it, and how often."""
+        distinct, tallies = np.zeros(0, np.int64), []
+        for grams, owners in self._grams(texts):
+            n_known = len(distinct)
+            numbers, distinct = pd.factorize(np.append(distinct, grams))
+            tallies.append(np.unique(numbers[n_known:] * len(texts) + owners, return_counts=True))
+        cells, counts = map(np.concatenate, zip(*tallies, strict=True))
+        cells, same_cell = np.unique(cells, return_inverse=True)
+        return distinct, *np.divmod(cells, len(texts)), np.bincount(same_cell, counts)
 
     def _bind(self, grams: np.ndarray) -> np.ndarray:
         """The vectors of n-grams as bits, where 1 stands for -1 and multiplying is therefore XOR."""
