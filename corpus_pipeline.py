@@ -16,17 +16,19 @@ from wakeline.llm.corpus import load, load_documents
 from wakeline.plans.scratch import work_table
 from wakeline.session import get_session
 
-# Unrelated profiles of 4,096 dimensions have cosines of 0 give or take 1/64; this is three times that.
-MIN_LANGUAGE_SCORE = 3 / 64
+# Unrelated profiles have cosines of 0 give or take 0.016, and a few words of a language already reach 0.15.
+MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages in `lang` more than by chance.
 
-    A document needs no label of its own to stay, but if no document has one, no language is known and none stays.
+    A document needs no label of its own to stay. If none has one, there is nothing to resemble and a letter is enough.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
-    identified = language_id.identify_languages(rows, language_id.learn_prototypes(docs))
+    prototypes = language_id.learn_prototypes(docs)
+    if not prototypes.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language_id.identify_languages(docs.select("text", F.struct("*").alias("row")), prototypes)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
