@@ -54,8 +54,13 @@ def test_spans_count_characters_of_the_original_text(spark):
 
 
 def test_the_best_of_similar_notices_wins(spark):
-    texts = ["Licensed under CC BY 4.0", "Licenced under CC BY-NC 4.0", "licensed under cc by-nd", "All rights reserved"]
-    assert [row["licenses"] for row in scanned(spark, texts)] == [["cc-by"], ["cc-by-nc"], ["cc-by-nd"], ["proprietary"]]
+    expected = {
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Licenced under CC BY-NC 4.0": ["cc-by-nc"],
+        "licensed under cc by-nd": ["cc-by-nd"],
+        "All rights reserved": ["proprietary"],
+    }
+    assert {row["text"]: row["licenses"] for row in scanned(spark, expected)} == expected
 
 
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):

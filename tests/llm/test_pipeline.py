@@ -54,6 +54,13 @@ def test_filtering_stages_keep_the_columns_of_odd_rows(spark, corpus_dir, name,
     assert [(row["score"], row["n_chars"]) for row in intact_rows(result)] == [("score", -1)] * kept
 
 
+@pytest.mark.parametrize(("label", "kept"), [("'en'", [1, 2]), ("string(NULL)", [1, 2, 3])])
+def test_a_foreign_text_goes_only_if_some_language_is_known(spark, corpus_dir, label, kept):
+    docs = documents(spark, [(1, prose(1, 500)), (2, prose(2, 8)), (3, prose(3, 500, "ru")), (4, "42")])
+    result = STAGES["language_id"](spark, docs.selectExpr("*", f"if(doc_id = 1, {label}, NULL) AS lang"), corpus_dir)
+    assert sorted(row.doc_id for row in result.collect()) == kept
+
+
 def test_cut_texts_are_recounted(spark, corpus_dir):
     docs = documents(spark, [(1, f"é{PASSAGE}"), (2, f"{PASSAGE}ab")]).selectExpr("*", "0L AS n_chars")
     cut = STAGES["suffix_array_dedup"](spark, docs, corpus_dir)

@@ -15,7 +15,7 @@ from wakeline.llm import queries, statements
 from wakeline.sources.tables import table_path
 
 TABLES = ("documents", "benchmark", "pages")
-REPORTS = [report for _, report in inspect.getmembers(queries, inspect.isfunction) if report.__module__ == queries.__name__]
+REPORTS = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if inspect.getmodule(query) is queries]
 
 
 @pytest.fixture(scope="module")
