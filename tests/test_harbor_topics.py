@@ -30,7 +30,7 @@ STATES = [
 @pytest.fixture
 def serve(spark, tmp_path):
     broker = TableBroker(str(tmp_path / "messages"))
-    messages = ({"topic": topic, "key": row["location"].encode(), "value": line_of(row).encode()} for topic, row in SENT)
+    messages = ({"topic": topic, "key": row["location"], "value": line_of(row)} for topic, row in SENT)
     broker.send(table(spark, MESSAGE_SCHEMA, messages), "first")
     return partial(run_harbor_topics, partial(broker.subscribe, spark), table(spark, "harbors", REGISTRY))
 

@@ -73,7 +73,8 @@ def test_a_cursor_delivers_each_line_once_and_a_stopped_delivery_again(spark, tm
 
 
 def test_updates_from_a_rotated_file_replace_no_archived_event(spark, tmp_path):
-    archives = table(spark, "ship_events", [ship(1, "A", at()), ship(2, "A", at())]), table(spark, "weather_readings", [])
+    events = table(spark, "ship_events", [ship(1, "A", at()), ship(2, "A", at())])
+    archives = events, table(spark, "weather_readings", [])
     (tmp_path / "weather").mkdir()
     for location, count in (("B", 3), ("C", 1)):
         (tmp_path / "ships.jsonl").write_text("\n".join(ship_lines(location, count)))

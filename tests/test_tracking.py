@@ -87,7 +87,7 @@ def test_faint_boxes_only_continue_tracks_and_a_long_gap_ends_one(spark):
 
 
 def test_a_boat_that_is_faint_across_a_stretch_border_keeps_every_box(spark):
-    rows = [detection(tick, tick, (tick, 50, tick + 40, 70), 0.2 if 900 <= tick < 1200 else 0.9) for tick in range(1300)]
+    rows = [detection(n, n, (n, 50, n + 40, 70), 0.2 if 900 <= n < 1200 else 0.9) for n in range(1300)]
     assert Counter(row["first_det_id"] for row in tracked(spark, rows, frames=1300)) == {0: 1300}
 
 

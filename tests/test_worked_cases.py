@@ -133,7 +133,8 @@ def test_values_at_a_swept_limit_pass(query):
 def test_departures_fall_with_the_waves(query):
     readings = [reading(n, "A", at(n), wave_height=wave) for n, wave in enumerate([0.0, 1.0, 2.0, NAN])]
     events = ships(*((at(hour), "exit") for hour in (0, 0, 2, 3)))
-    found = {row[1]: row[2:] for row in query("weather_traffic_correlation", weather_readings=readings, ship_events=events)}
+    rows = query("weather_traffic_correlation", weather_readings=readings, ship_events=events)
+    found = {row[1]: row[2:] for row in rows}
     assert found["wave_height"] == pytest.approx((3, -0.5, -0.5)) and found["visibility"] == (4, None, None)
 
 
@@ -173,7 +174,8 @@ def test_headcounts_weigh_empty_frames_but_not_failed_ones(query):
 
 
 def test_the_heatmap_counts_episodes_once_per_cell(query):
-    assert query("track_heatmap", **PASSAGES) == [("cam", 2, 2, 5, 0, 4), ("cam", 3, 2, 6, 0, 4), ("cam", 3, 3, 3, 3, 2)]
+    cells = [("cam", 2, 2, 5, 0, 4), ("cam", 3, 2, 6, 0, 4), ("cam", 3, 3, 3, 3, 2)]
+    assert query("track_heatmap", **PASSAGES) == cells
 
 
 def test_a_crossing_has_the_weather_of_its_own_frame(query):

@@ -46,7 +46,8 @@ def _pictures_of(frames: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _labelled_frames(frames: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
     """The valid frames that were looked at, without their pictures. Labels that cannot be used are reported."""
-    checked = map_pictures(_pictures_of(frames, labels.select(PICTURE_KEY)), lambda _: [(True,)], "ok boolean", packed=True)
+    pictures = _pictures_of(frames, labels.select(PICTURE_KEY))
+    checked = map_pictures(pictures, lambda _: [(True,)], "ok boolean", packed=True)
     labels = materialize(labels.join(checked.select(*PICTURE_KEY, "ok", "refusal"), PICTURE_KEY, "left"))
     orphans = labels.where("ok IS NULL").selectExpr(*PICTURE_KEY, "coalesce(refusal, 'no_frame') AS reason")
     report(orphans, output_dir, "labels_without_a_valid_frame")
@@ -70,8 +71,9 @@ def run_detector_training(frames: DataFrame, labels: DataFrame, model_dir: str)
     labelled = _labelled_frames(frames, labels, model_dir)
     metrics = labelled.agg(*split_sizes()).first().asDict()
     training = labelled.where("split = 'train'")
+    examples = _pictures_of(frames, training.select(PICTURE_KEY)).join(training, PICTURE_KEY)
     try:
-        ColourDetector.fit(_pictures_of(frames, training.select(PICTURE_KEY)).join(training, PICTURE_KEY)).save(spark, path)
+        ColourDetector.fit(examples).save(spark, path)
     except NothingToLearn as reason:
         log.warning("No detector was saved: %s", reason)
         return TrainingResult(None, metrics, small_table(spark, [], BOATS_DDL))

@@ -75,7 +75,8 @@ class ColourDetector:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file, in place of an earlier one."""
-        files.write_text(spark, path, json.dumps({"percentages": list(self.percentages), "min_pixels": self.min_pixels}))
+        stored = {"percentages": list(self.percentages), "min_pixels": self.min_pixels}
+        files.write_text(spark, path, json.dumps(stored))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ColourDetector":

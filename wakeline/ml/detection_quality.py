@@ -70,4 +70,4 @@ def precision_and_recall(
         for limit in limits
     ]
     totals = _match(found, labelled, min_iou).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return totals.withColumns({"precision": F.try_divide("matched", "found"), "recall": F.try_divide("matched", "boats")})
+    return totals.selectExpr("*", "try_divide(matched, found) AS precision", "try_divide(matched, boats) AS recall")

@@ -126,7 +126,8 @@ class _Tracker:
         now = frames[np.searchsorted(self.stretch[frames], self.stretch[live]).clip(max=len(frames) - 1)]
         has_frame = self.stretch[now] == self.stretch[live]
         live, now = live[has_frame], now[has_frame]
-        seconds, missed = np.maximum(self.micros[now] - self.micros[live], 0) / 1e6, self.step[now] - self.step[live] - 1
+        seconds = np.maximum(self.micros[now] - self.micros[live], 0) / 1e6
+        missed = self.step[now] - self.step[live] - 1
         ends = (seconds > self.settings.max_missed_seconds) | (missed > self.settings.max_missed_frames)
         self.closing[live[ends]] = now[ends]
         return live[~ends], seconds[~ends, None]
@@ -198,8 +199,8 @@ def _in_next_stretch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stretch", F.col("stretch") + 1)
 
 
-def _numbered(passes: list[DataFrame], column: str, first: int) -> DataFrame:
-    return reduce(DataFrame.unionByName, (rows.withColumn(column, F.lit(n)) for n, rows in enumerate(passes, first)))
+def _numbered(passes: list[DataFrame], first: int) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows.withColumn("pass", F.lit(n)) for n, rows in enumerate(passes, first)))
 
 
 def _track_until_settled(rows: DataFrame, starts: DataFrame, settings: TrackerSettings) -> DataFrame:
@@ -213,13 +214,14 @@ def _track_until_settled(rows: DataFrame, starts: DataFrame, settings: TrackerSe
             break
         starts = starts.join(changed, _STRETCH_KEY, "anti").unionByName(handed_on.join(changed, _STRETCH_KEY, "semi"))
         starts = materialize(starts)
-        results.append(_track_stretches(*(part.join(changed, _STRETCH_KEY, "semi") for part in (rows, starts)), settings))
+        their_rows, their_starts = (part.join(changed, _STRETCH_KEY, "semi") for part in (rows, starts))
+        results.append(_track_stretches(their_rows, their_starts, settings))
         redone.append(changed)
         assumed = starts.join(_in_next_stretch(changed), _STRETCH_KEY, "semi")
     if not redone:
         return results[0]
-    last_passes = _numbered(redone, "pass", 1).groupBy(_STRETCH_KEY).agg(F.max("pass").alias("last_pass"))
-    every_pass = _numbered(results, "pass", 0).join(broadcast_if_small(last_passes), _STRETCH_KEY, "left")
+    last_passes = _numbered(redone, 1).groupBy(_STRETCH_KEY).agg(F.max("pass").alias("last_pass"))
+    every_pass = _numbered(results, 0).join(broadcast_if_small(last_passes), _STRETCH_KEY, "left")
     return every_pass.where("pass = coalesce(last_pass, 0)").drop("pass", "last_pass")
 
 

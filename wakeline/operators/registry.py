@@ -80,7 +80,7 @@ def topics_of(harbors: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> lis
 
 def subscriptions(harbors: DataFrame) -> DataFrame:
     """One row per harbor and `feed`, with its `topic` and whether that `is_shared` with any other subscription."""
-    both = (F.struct(F.lit(name).alias("feed"), F.col(feed.topic_column).alias("topic")) for name, feed in FEEDS.items())
+    both = (F.expr(f"struct('{feed.name}' AS feed, {feed.topic_column} AS topic)") for feed in FEEDS.values())
     listed = with_default_topics(harbors).select("harbor_id", "name", F.inline(F.array(*both)))
     return listed.join(listed.groupBy("topic").agg((F.count("*") > 1).alias("is_shared")), "topic")
 

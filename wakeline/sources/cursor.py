@@ -66,7 +66,7 @@ class LogCursor:
         return materialize(described.join(ledger, ["unit", "stamp"], "anti").withColumn("place", place))
 
     def _set_aside(self, deliveries: int, position: int) -> int | None:
-        """Store the unread lines and the ledger that includes them. Returns their last position, if anything changed."""
+        """If anything changed, store the unread lines and the next ledger, and return the last position."""
         ledger = read_or_empty(self.spark, f"{self.folder}/ledger-{deliveries % 2}", _LEDGER)
         changed = self._changed_units(ledger)
         if not (paths := [path for (path,) in changed.select(F.explode("paths")).collect()]):
@@ -74,7 +74,8 @@ class LogCursor:
         lines = number_lines(read_lines(self.spark, paths), _unit())
         head = F.min_by(F.xxhash64("value"), "number").alias("head")
         units = lines.groupBy("unit").agg(head, F.count("*").alias("lines")).join(changed.drop("paths"), "unit")
-        units = units.join(ledger.selectExpr("unit", "head", "lines AS read"), ["unit", "head"], "left").fillna({"read": 0})
+        known = ledger.selectExpr("unit", "head", "lines AS read")
+        units = units.join(known, ["unit", "head"], "left").fillna({"read": 0})
         last = position + F.sum(F.expr("greatest(lines - read, 0)")).over(Window.orderBy("place", "unit"))
         units = materialize(units.withColumn("last", last))
 

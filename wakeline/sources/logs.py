@@ -62,7 +62,8 @@ def number_lines(lines: DataFrame, unit: Column) -> DataFrame:
     The lines of each input split are counted first; only those counts are put in order.
     """
     split = ["file_path", "file_block_start"]
-    lines = lines.select("value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    lines = lines.select("value", *(f"_metadata.{name}" for name in split), row)
     counts = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last")).withColumn("unit", unit)
     shift = F.sum("lines").over(Window.partitionBy("unit").orderBy(*split)) - F.col("last")
     shifted = lines.join(broadcast_if_small(counts.withColumn("shift", shift)), split)
