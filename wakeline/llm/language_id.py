@@ -39,7 +39,7 @@ def _letters_or_blanks(text: str) -> np.ndarray:
 class Profiler:
     """Makes profiles of `dimensions` (a multiple of 64) from n-grams of `gram_length` letters, three at most."""
 
-    dimensions: int = 4096
+    dimensions: int = 2048
     gram_length: int = 3
     seed: int = 0
 
