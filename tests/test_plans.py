@@ -99,6 +99,12 @@ def test_only_a_counted_side_is_broadcast(spark, max_rows, is_broadcast):
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_the_elements_of_an_array_count_towards_a_broadcast(spark):
+    one_long_row = spark.range(1).withColumn("items", F.sequence(F.lit(1), F.lit(10)))
+    with session_settings(spark, NO_BROADCASTS):
+        assert "Broadcast" not in plan_of(spark.range(99).join(broadcast_if_small(one_long_row, 10, "items"), "id"))
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 99, numPartitions=cores)

@@ -69,10 +69,9 @@ def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     the shuffle files that led to it are freed at once.
     """
     spark = rows.sparkSession
-    folder = new_work_folder(spark, purpose)
+    folder = f"{files.new_temporary_folder(spark, shared_folder(spark), purpose)}/rows"
     with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         rows.write.parquet(folder, compression="zstd")
-    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -28,10 +28,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(resolved).getLength()
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this application has just made for itself removed when the application ends."""
-    system, resolved = _resolve(spark, own_folder)
+def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a subfolder with a name of its own, which is removed again when this application ends."""
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    system, resolved = _resolve(spark, folder)
+    system.mkdirs(resolved)
     system.deleteOnExit(resolved)
+    return folder
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
