@@ -24,7 +24,7 @@ from tests.support import (
     table,
     tuples,
 )
-from wakeline.functions.times import format_instant
+from wakeline.functions.times import format_instant, utc_day
 from wakeline.jobs.crossings import CAMERA_EVENTS, start_live_crossings
 from wakeline.jobs.publishing import Publisher
 from wakeline.jobs.streaming_analytics import run_streaming_analytics
@@ -160,6 +160,15 @@ def test_only_the_days_of_a_batch_are_read_from_the_stored_weather(spark, data_d
     assert "GreaterThanOrEqual(ts," in plan and "LessThanOrEqual(ts," in plan
 
 
+def test_the_folders_of_other_days_are_not_opened(spark, tmp_path):
+    readings = table(spark, "weather_readings", [reading(day, "A", at(24 * day)) for day in range(5)])
+    readings.withColumn("day", utc_day()).write.partitionBy("day").parquet(str(tmp_path / "weather"))
+    view = ships.WeatherView(str(tmp_path / "weather"))
+    (opened,) = view.readings_for(table(spark, "ship_events", [ship(1, "A", at(50))])).inputFiles()
+    assert "day=2026-01-03" in opened
+    assert view.readings_for(table(spark, "ship_events", [ship(1, "A", at(500))])).isEmpty()
+
+
 def test_a_copy_that_comes_two_hours_after_the_first_adds_no_crossing(spark, replay):
     (line,) = logged([ship(1, "A", at(5))])
     arrivals = [at(4), at(6), at(6, microseconds=1)]

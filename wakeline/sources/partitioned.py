@@ -13,6 +13,7 @@ from wakeline.sources.tables import read_or_empty
 FOLD_EVERY = 16
 
 _PUBLISHING = "publishing"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _is_among(partitions: Sequence | None, value: Column) -> Column:
@@ -45,6 +46,12 @@ class PartitionedTable:
     def _stored(self, path: str) -> DataFrame:
         return read_or_empty(self.spark, path, f"{self.schema}, {self.partition_ddl}")
 
+    def _published(self, partitions: Sequence) -> DataFrame:
+        """Some partitions, without listing the files of the others."""
+        wanted = {f"{self._partition}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        folders = [f"{self.path}/{name}" for name in files.names(self.spark, self.path) if name in wanted]
+        return self.spark.read.schema(self.schema).parquet(*folders).withColumn(self._partition, self.partition_value)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Group rows into few files per partition; unlike a repartition, this splits an oversized one."""
         return rows.withColumn(self._partition, self.partition_value).hint("rebalance", self._partition)
@@ -63,7 +70,7 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of the given partitions. An update that is not fully published yet is included."""
-        rows = self._stored(self.path)
+        rows = self._stored(self.path) if partitions is None else self._published(partitions)
         if self._progress()[0]:
             staged = self._stored(self._staged)
             replaced = staged.select(F.col(self._partition).alias("_replaced")).distinct()

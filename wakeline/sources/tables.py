@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Iterable
+from datetime import date
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,9 +43,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, [], schema)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table with its own schema, or None if its folder is missing or holds no data file yet."""
-    return spark.read.parquet(path) if read_or_empty(spark, path, "any_column int").inputFiles() else None
+def read_if_present(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame | None:
+    """A stored table with its own schema, or None if its folder is missing or holds no data file yet.
+
+    If only some `days` are needed, the other days' folders are not opened, provided that the table has such folders
+    and is no stream's sink, whose own log has to say which files count.
+    """
+    names, paths = files.names(spark, path), [path]
+    if days is not None and "_spark_metadata" not in names and any(name.startswith("day=") for name in names):
+        paths = [f"{path}/day={day}" for day in days if f"day={day}" in names]
+    try:
+        return spark.read.parquet(*paths) if names and paths else None
+    except AnalysisException as error:
+        if "Unable to infer schema" not in str(error):
+            raise
+        return None
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -88,7 +88,8 @@ class WeatherView:
 
     def readings_for(self, batch: DataFrame) -> DataFrame:
         """The readings of the batch's days, by plain conditions on `ts` and any `day` that reach the scan."""
-        stored, days = read_if_present(batch.sparkSession, self.weather_table), _days_of(batch)
+        days = _days_of(batch)
+        stored = read_if_present(batch.sparkSession, self.weather_table, days)
         if stored is None or not days:
             return small_table(batch.sparkSession, [], WEATHER.archive_ddl)
         if "day" in stored.columns:
