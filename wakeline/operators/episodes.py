@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.operators.ticks import DISPLAY_WIDTH, in_good_frames, with_feet
+from wakeline.operators.ticks import DISPLAY_WIDTH, FRAME_KEY, in_good_frames, with_feet
 from wakeline.plans.joins import broadcast_if_small
 from wakeline.plans.ordered import earlier
 from wakeline.plans.scratch import materialize
@@ -53,7 +53,8 @@ def of_points(measures: Mapping[str, Measure]) -> list[Column]:
 
 def track_points(track_boxes: DataFrame, frames: DataFrame, display_width: int | None = DISPLAY_WIDTH) -> DataFrame:
     """The distinct tracker boxes of good frames, with their frame's columns and their foot points."""
-    return with_feet(in_good_frames(track_boxes.distinct(), frames), display_width)
+    # One shuffle by frame serves both the removal of copies and the join.
+    return with_feet(in_good_frames(track_boxes.repartition(*FRAME_KEY).distinct(), frames), display_width)
 
 
 def _by_track_and_block(points: DataFrame) -> tuple[DataFrame, WindowSpec]:
