@@ -99,6 +99,19 @@ def test_the_length_of_stretches_changes_nothing(spark, odd_dir):
         assert result.sort_by("det_id").to_pylist() == unbroken.sort_by("det_id").to_pylist()
 
 
+def test_an_open_track_is_carried_through_a_call_without_frames(spark):
+    def step(ticks, seen, carried=None):
+        frames = sequence_frames(table(spark, "ticks", tick_rows(ticks)))
+        found = motion_tracks(table(spark, "detections", voyage(1, seen, 0, 8)), frames, carried=carried)
+        return found.where("motion IS NOT NULL")
+
+    last_box = ["camera_id", "tick", "ts", "det_id", "x1", "y1", "x2", "y2", "motion"]
+    before = step(range(8), range(5)).select(last_box)
+    silent = step([], [], before).select(last_box)
+    assert dicts(silent) == dicts(before)
+    assert tuples(step(range(8, 12), [11], silent), "first_det_id", "missed_frames") == [(1004, 6)]
+
+
 def test_motion_tracks_never_fork_and_break_less_than_overlap_tracks(spark, folder):
     points = defaultdict(list)
     for track, point_no, tick in tuples(QUERIES["motion_tracks"](spark, folder), "first_det_id", "point_no", "tick"):

@@ -116,7 +116,7 @@ class _Tracker:
     def run(self) -> None:
         rows, live = np.flatnonzero(~self.is_carried), np.flatnonzero(self.is_carried)
         rows = rows[np.lexsort((self._place(rows, self.position[rows]), self.step[rows]))]
-        for frames in np.split(rows, np.flatnonzero(np.diff(self.step[rows])) + 1):
+        for frames in filter(len, np.split(rows, np.flatnonzero(np.diff(self.step[rows])) + 1)):
             (live, seconds), boxes = self._expire(live, frames), frames[self.has_box[frames]]
             missed = np.delete(live, self._continue(live, seconds, boxes)) if len(boxes) else live
             live = np.concatenate([missed, boxes[(self.parent[boxes] >= 0) | ~self.is_faint[boxes]]])
@@ -172,7 +172,8 @@ def _track_chunk(chunk: pa.Table, settings: TrackerSettings) -> pa.Table:
     parent, closing = (pa.array(rows, mask=rows < 0) for rows in (tracker.parent, tracker.closing))
     is_linked, last = tracker.parent >= 0, np.searchsorted(tracker.stretch, tracker.stretch, "right") - 1
     is_open = (tracker.closing < 0) & ~np.isin(np.arange(len(chunk)), tracker.parent)
-    motion = np.column_stack([tracker.position, tracker.speed, tracker.age, tracker.step[last] - tracker.step])
+    frames_unseen = np.maximum(tracker.step[last], -1) - tracker.step
+    motion = np.column_stack([tracker.position, tracker.speed, tracker.age, frames_unseen])
     offsets = np.append(0, np.cumsum(is_open)) * _MOTION_VALUES
     missed = np.where(is_linked, tracker.step - tracker.step[tracker.parent] - 1, chunk["missed_frames"].fill_null(0))
     tracked = with_arrays(
