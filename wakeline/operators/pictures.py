@@ -72,7 +72,7 @@ def downsample_frames(frames: DataFrame, per_second: int = FRAMES_PER_SECOND) ->
     """
     slot = floor_div(F.unix_micros("ts") * per_second, micros(SECOND))
     # One number for the order by time and frame keeps the aggregate in a hash table, where a struct would sort.
-    order = F.expr("cast(unix_micros(ts) % 1000000 AS decimal(7)) * 20000000000000000000 + frame_no")
+    order = F.expr("cast(pmod(unix_micros(ts), 1000000) AS decimal(7)) * 20000000000000000000 + frame_no")
     first, skipped = F.min_by("frame_no", order).alias("frame_no"), (F.count("*") - 1).alias("skipped")
     chosen = valid_frames(frames).groupBy(slot.alias("slot"), "camera_id").agg(first, skipped).drop("slot")
     kept = valid_frames(frames).join(broadcast_if_small(chosen, _MAX_BROADCAST_FRAMES), ["camera_id", "frame_no"])
