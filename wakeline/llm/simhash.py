@@ -28,6 +28,7 @@ SHARD_SIZE = 50_000
 TREE_SAMPLE_SIZE = 200_000
 
 _SHINGLES_AT_ONCE = 65_535
+_MAX_SAMPLE_SHARE = 0.1
 _LEAST_SAMPLE_PER_SHARD = 8
 
 
@@ -83,7 +84,7 @@ def _spanning_links(shard: pa.Table, max_distance: int) -> pa.Table:
 def _deal_into_shards(distinct: DataFrame, max_distance: int, shard_size: int, sample_size: int) -> DataFrame:
     """Repeat each fingerprint for every `shard` that it reaches in the tree of each `view`."""
     spark, count = distinct.sparkSession, distinct.count()
-    sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(count + 1)) <= sample_size
+    sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(count + 1)) < min(sample_size, _MAX_SAMPLE_SHARE * count)
     sample = np.sort(_points(distinct.where(sampled).toArrow()))
     shards = max(count / shard_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
     leaf_size = max(len(sample) / shards, _LEAST_SAMPLE_PER_SHARD)
@@ -108,8 +109,9 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links (a, b) that connect exactly those values of `fingerprint` that chains of near pairs connect.
 
-    About `sample_size` fingerprints shape the top of the trees; like `shard_size`, that never changes the result.
-    A shard that stays too large, as a dense cluster does, is cut into blocks, and every two blocks meet in a task.
+    A tenth of the fingerprints, up to about `sample_size`, shape the top of the trees; like `shard_size`, that never
+    changes the result. A shard that stays too large, as a dense cluster does, is cut into blocks, and every two
+    blocks meet in a task.
     """
     distinct = work_table(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
     dealt = _deal_into_shards(distinct, max_distance, shard_size, sample_size)
