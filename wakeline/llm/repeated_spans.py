@@ -26,7 +26,7 @@ from wakeline.llm.batches import blocks, expand_ranges, flat_bytes
 from wakeline.llm.corpus import document_key, text_or_empty, with_results
 from wakeline.llm.expressions import merge_ranges
 from wakeline.llm.suffix_array import permuted_prefixes, suffix_array
-from wakeline.plans.joins import lookup
+from wakeline.plans.joins import broadcast_if_small, lookup
 from wakeline.plans.scratch import work_table
 
 MIN_BYTES = 400
@@ -141,7 +141,7 @@ def _with_bytes(ranges: DataFrame, texts: DataFrame) -> DataFrame:
     first, stop = F.col("start"), F.col("start") + F.col("length")
     inside = F.filter("wanted", lambda part: (part["start"] >= first) & (part["stop"] <= stop))
     copy = F.row_number().over(Window.partitionBy("key", "start").orderBy("start"))
-    joined = texts.withColumn("length", F.length("data")).join(wanted, "key").withColumn("copy", copy).where("copy = 1")
+    joined = wanted.join(texts.withColumn("length", F.length("data")), "key").withColumn("copy", copy).where("copy = 1")
     cut = joined.select("key", "start", "data", inside.alias("wanted"))
     return cut.mapInArrow(_cut_ranges, _schema(texts, "start int, data binary, home bigint"))
 
@@ -185,7 +185,8 @@ def _repeated_ranges(texts: DataFrame, anchor_lengths: list[int], max_pieces: in
 
     by_home = stretches.where("home IS NOT NULL").repartition("home").sortWithinPartitions("home")
     found = by_home.mapInArrow(partial(_search_shards, window=window, shard_bytes=shard_bytes), ranges)
-    spare_copies = pieces.join(shared.where("spare"), ["anchor", "digest"], "semi")
+    copied = broadcast_if_small(shared.where("spare").select("anchor", "digest"))
+    spare_copies = pieces.join(copied, copied.columns, "semi")
     found = found.union(spare_copies.select(found.columns))
     crowded = stretches.where("home IS NULL").drop("home")
     return found if crowded.isEmpty() else found.union(_repeated_ranges(crowded, longer, max_pieces, shard_bytes))
@@ -211,7 +212,8 @@ def find_repeated_spans(
     ranges = _repeated_ranges(long_enough, anchor_lengths, max_pieces_per_anchor, shard_bytes)
     gathered = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     spans = work_table(gathered.select("key", merge_ranges(F.col("ranges")).alias("repeated_spans")), "spans")
-    return with_results(docs, spans).withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
+    marked = with_results(docs, broadcast_if_small(spans, array="repeated_spans"))
+    return marked.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array()))
 
 
 def _outside_spans(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
