@@ -61,6 +61,13 @@ def test_a_foreign_text_goes_only_if_some_language_is_known(spark, corpus_dir, l
     assert sorted(row.doc_id for row in result.collect()) == kept
 
 
+def test_the_last_stage_packs_every_odd_row(spark, corpus_dir):
+    packed = STAGES["best_fit_packing"](spark, with_clashes(documents(spark, odd_rows()), "ids", "offset"), corpus_dir)
+    library, pieces = library_tokenizer(), dicts(packed)
+    assert sum(row["piece"] == 0 for row in pieces) == len(odd_rows())
+    assert sum(row["length"] for row in pieces) == sum(len(library.encode(text or "")) + 1 for _, text in odd_rows())
+
+
 def test_cut_texts_are_recounted(spark, corpus_dir):
     docs = documents(spark, [(1, f"é{PASSAGE}"), (2, f"{PASSAGE}ab")]).selectExpr("*", "0L AS n_chars")
     cut = STAGES["suffix_array_dedup"](spark, docs, corpus_dir)

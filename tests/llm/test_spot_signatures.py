@@ -63,3 +63,7 @@ def test_odd_rows_and_a_crowd_of_near_copies(spark):
     rows = intact_rows(find_similar_documents(with_clashes(documents(spark, corpus), "signatures", "component_id")))
     assert len(rows) == len(corpus) and sum(row["component_id"] == 100 for row in rows) == 60
     assert_exact_groups(rows, 0.8)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert find_similar_documents(documents(spark, [])).collect() == []
