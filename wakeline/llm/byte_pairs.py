@@ -22,6 +22,8 @@ _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # One character of each class whose runs the pattern keeps together.
 _LETTER, _DIGIT, _BLANK, _OTHER = "a", "0", "\t", "!"
 
+_REMEMBERED_ENCODINGS = 170_000
+
 
 def _proper_prefixes(strings: Iterable[bytes]) -> set[bytes]:
     return {string[:length] for string in strings for length in range(len(string))}
@@ -109,10 +111,6 @@ class Merger:
         self._token_starts = _proper_prefixes(self._ids)
         self._encodings: dict[bytes, tuple[int, ...]] = {}
 
-    def forget(self) -> None:
-        """Free the encodings that were kept for reuse."""
-        self._encodings.clear()
-
     def _stay_apart(self, left: int, right: int, limit: float = math.inf) -> bool:
         """Undo the merges that built two neighbours, latest first, and see that none across them was due earlier."""
         while self._ranks.get((left, right), limit) >= limit:
@@ -139,6 +137,8 @@ class Merger:
 
     def settle(self, pending: bytes) -> tuple[tuple[int, ...], bytes]:
         """The tokens that an open piece starts with however it goes on, and the bytes after them."""
+        if len(self._encodings) > _REMEMBERED_ENCODINGS:
+            self._encodings.clear()
         certain = self.encode(pending)
         for start in range(len(pending)):
             if pending[start:] in self._token_starts:

@@ -45,13 +45,15 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self._merger.forget()
         self._splits: dict[tuple[Split, int], tuple] = {}
         self._states = [(Split(), b"")]
         self._state_numbers = {self._states[_START]: _START}
-        self._transitions: dict[int, int] = {}
-        self._targets, self._counts, self._first_ids, self._ids = array("I"), array("H"), array("I"), array("I")
-        self._slots: np.ndarray | None = None
+        # Transitions by number. Number 0 has a key that never occurs, and fills the free slots.
+        self._keys, self._targets, self._first_ids = array("I", [2**32 - 1]), array("I", [0]), array("I", [0])
+        self._counts, self._ids = array("H", [0]), array("I")
+        # A transition's number lies in the slot that its key hashes to, unless an earlier one has taken that.
+        self._slots = array("I")
+        self._displaced: dict[int, int] = {}
 
     def _number(self, state: tuple[Split, bytes]) -> int:
         number = self._state_numbers.setdefault(state, len(self._states))
@@ -74,27 +76,30 @@ class Transducer:
             else:
                 tokens = (part,)
             self._ids.extend(tokens)
+        self._keys.append(key)
         self._targets.append(self._number((split, pending)))
         self._counts.append(len(self._ids) - first)
         self._first_ids.append(first)
-        return self._transitions.setdefault(key, len(self._transitions))
+        return len(self._keys) - 1
 
-    def _step(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One byte for many chunks: the transitions taken and the next states.
+    def _find(self, key: int, slot: int) -> int:
+        if not self._slots[slot]:
+            self._slots[slot] = self._compile(key)
+        if self._keys[self._slots[slot]] == key:
+            return self._slots[slot]
+        if key not in self._displaced:
+            self._displaced[key] = self._compile(key)
+        return self._displaced[key]
 
-        Recent transitions lie in hashed slots as (key + 1, number, target, padding), where NumPy can look them up.
-        """
-        if self._slots is None:
-            self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint32)
+    def _step(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One byte for many chunks: the transitions taken and the next states."""
+        self._slots = self._slots or array("I", [0]) * (1 << _SLOT_BITS)
         keys = (states << 8) + data
         slots = (keys * np.uint32(0x9E3779B1)) >> (32 - _SLOT_BITS)
-        found = self._slots.take(slots, axis=0)
-        if len(missed := np.flatnonzero(found[:, 0] != keys + 1)):
-            known = self._transitions
-            numbers = np.array([known[key] if key in known else self._compile(key) for key in keys[missed].tolist()])
-            found[missed, :3] = np.column_stack([keys[missed] + 1, numbers, np.asarray(self._targets)[numbers]])
-            self._slots[slots[missed]] = found[missed]
-        return found[:, 1], found[:, 2]
+        numbers = np.asarray(self._slots).take(slots)
+        missed = np.flatnonzero(np.asarray(self._keys).take(numbers) != keys)
+        numbers[missed] = list(map(self._find, keys[missed].tolist(), slots[missed].tolist()))
+        return numbers, np.asarray(self._targets).take(numbers)
 
     def _run(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read chunks side by side, each from its own state: the transition for every byte, and the last states."""
@@ -130,7 +135,7 @@ class Transducer:
         stream = np.insert(data, offsets[1:], END[0])
         state, total, bounds, ids = self._states[_START], 0, [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
         for part in np.array_split(stream, -(-len(stream) // (4096 * self._chunk_bytes))):
-            if len(self._transitions) > self._max_transitions:
+            if len(self._keys) > self._max_transitions:
                 self._forget()
             taken, emitted = self._walk(self._number(state), part)
             bounds.append(total + emitted[part == END[0]])
