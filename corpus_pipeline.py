@@ -11,12 +11,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import evaluated_once
 from wakeline.llm import decontamination, language_id, packing, repeated_spans, simhash
 from wakeline.llm.corpus import load, load_documents
 from wakeline.plans.scratch import work_table
 from wakeline.session import get_session
 
-# Unrelated profiles have cosines of 0 give or take 0.016, and a few words of a language already reach 0.15.
+# Unrelated profiles have cosines of 0 give or take 0.022, and a few words of a language already reach 0.15.
 MIN_LANGUAGE_SCORE = 0.1
 
 
@@ -43,6 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if this leaves nothing but white space. Null and short texts pass unchanged.
     """
     cut = repeated_spans.remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cut = cut.withColumn("text", evaluated_once(F.col("text")))
     changed, row = F.size("repeated_spans") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
@@ -55,11 +57,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of at most 2,048 tokens.
+    """One row per piece of a document: its token ids, their checksum, and its place in a sequence of 2,048 at most.
 
     A null text is just the end token, and repeated rows are each packed.
     """
-    return packing.pack(packing.cut_into_pieces(docs))
+    return packing.pack(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
