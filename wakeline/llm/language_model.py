@@ -75,7 +75,8 @@ class LanguageModel:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch(pc.value_counts(_tokenize(batch["text"]).flatten()).flatten(), ["word", "count"])
+        tokens = pa.chunked_array([_tokenize(batch["text"][block]).flatten() for block in blocks(batch["text"])])
+        yield pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
 
 
 def _frequent_words(vocabulary: DataFrame, words_by_count: dict[int, int], size: int) -> pa.Table:
