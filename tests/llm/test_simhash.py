@@ -6,9 +6,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.texts import documents, intact_rows, least_reachable, odd_rows, prose, with_clashes
-from tests.support import table, tuples
+from tests.support import NO_BROADCASTS, plan_of, table, tuples
 from wakeline.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
 from wakeline.llm.vantage_tree import Tree, half_views, near_pairs
+from wakeline.plans.scratch import session_settings
 
 
 def plain_fingerprint(text):
@@ -71,3 +72,10 @@ def test_groups_equal_brute_force(spark, corpus):
     # Two unrelated texts share the id 6, and both stay.
     assert sorted((row["doc_id"] for row in kept), key=str) == sorted([*set(expected), 6], key=str)
     assert {row["fingerprint"] for row in kept} == {"fingerprint"}
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    with session_settings(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(documents(spark, [(n, prose(n % 5, 30)) for n in range(20)]))
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    assert plan_of(kept).count("- Exchange ") == 2

@@ -152,5 +152,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `find_near_duplicates`, one with its least id. No column is changed."""
     leaders = work_table(_components(docs, shingle_words, max_distance).where("key = leader").select("key"), "leaders")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1")
+    # With the very type of the stored keys, the join can reuse the window's shuffle.
+    key = document_key().cast(leaders.schema["key"].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row")).withColumn("copy", copy).where("copy = 1")
     return rows.join(leaders, "key", "semi").select("row.*")
