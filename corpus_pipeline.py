@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages in `lang` more than by chance.
+    """Drop texts that are null, have no letter, resemble no language in `lang`, or are not in the one they claim.
 
     A document needs no label of its own to stay. If none has one, there is nothing to resemble and a letter is enough.
     """
@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = language_id.identify_languages(docs.select("text", F.struct("*").alias("row")), prototypes)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    is_as_claimed = F.expr("row.lang IS NULL OR string(row.lang) = lang_pred")
+    return identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & is_as_claimed).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
