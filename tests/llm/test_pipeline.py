@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.texts import documents, intact_rows, library_tokenizer, odd_rows, prose, with_clashes
-from tests.support import arrow_table, dicts
+from tests.support import arrow_table, dicts, plan_of
 from wakeline.sources.tables import table_path
 
 PASSAGE, QUESTION = prose(100, 90), prose(101, 25)
@@ -61,6 +61,13 @@ def test_a_foreign_text_goes_only_if_some_language_is_known(spark, corpus_dir, l
     assert sorted(row.doc_id for row in result.collect()) == kept
 
 
+def test_a_text_that_contradicts_its_label_goes(spark, corpus_dir):
+    docs = documents(spark, [(n, prose(n, 200, "en" if n < 10 else "fi")) for n in range(20)])
+    result = STAGES["language_id"](spark, docs.selectExpr("*", "if(doc_id <= 10, 'en', 'fi') AS lang"), corpus_dir)
+    assert {row.doc_id for row in result.collect()} == set(range(20)) - {10}
+    assert plan_of(result).count("ArrowEvalPython") == 1
+
+
 def test_the_last_stage_packs_every_odd_row(spark, corpus_dir):
     packed = STAGES["best_fit_packing"](spark, with_clashes(documents(spark, odd_rows()), "ids", "offset"), corpus_dir)
     library, pieces = library_tokenizer(), dicts(packed)
