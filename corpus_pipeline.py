@@ -19,19 +19,23 @@ from wakeline.session import get_session
 
 # Unrelated profiles have cosines of 0 give or take 0.022, and a few words of a language already reach 0.15.
 MIN_LANGUAGE_SCORE = 0.1
+# A text of at most so many characters has too few n-grams to reach that score reliably.
+SHORT_TEXT_CHARACTERS = 40
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, resemble no language in `lang`, or are not in the one they claim.
 
     A document needs no label of its own to stay. If none has one, there is nothing to resemble and a letter is enough.
+    A very short text stays with any positive score, if the language that it claims is its nearest.
     """
     prototypes = language_id.learn_prototypes(docs)
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = language_id.identify_languages(docs.select("text", F.struct("*").alias("row")), prototypes)
     is_as_claimed = F.expr("row.lang IS NULL OR string(row.lang) = lang_pred")
-    return identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & is_as_claimed).select("row.*")
+    is_vouched_for = F.expr("row.lang IS NOT NULL AND score > 0") & (F.length("text") <= SHORT_TEXT_CHARACTERS)
+    return identified.where(((F.col("score") >= MIN_LANGUAGE_SCORE) | is_vouched_for) & is_as_claimed).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
