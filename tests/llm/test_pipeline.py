@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.texts import documents, intact_rows, library_tokenizer, odd_rows, prose, with_clashes
 from tests.support import arrow_table, dicts, plan_of
+from wakeline.llm.language_id import identify_languages, learn_prototypes
 from wakeline.sources.tables import table_path
 
 PASSAGE, QUESTION = prose(100, 90), prose(101, 25)
@@ -68,6 +69,15 @@ def test_a_text_that_contradicts_its_label_goes(spark, corpus_dir):
     assert plan_of(result).count("ArrowEvalPython") == 1
 
 
+def test_a_faint_likeness_is_enough_only_for_a_short_text_with_a_label(spark, corpus_dir):
+    faint = {20: "Then zyx qvw jkp.", 21: "Then zyx qvw jkp.", 22: "Then zyx qvw jkp. " * 3, 23: "42"}
+    docs = documents(spark, [*((n, prose(n, 200)) for n in range(20)), *faint.items()])
+    docs = docs.selectExpr("*", "if(doc_id = 21, NULL, 'en') AS lang")
+    scores = identify_languages(docs.where("doc_id BETWEEN 20 AND 22"), learn_prototypes(docs))
+    assert all(0 < row["score"] < corpus_pipeline.MIN_LANGUAGE_SCORE for row in dicts(scores))
+    assert {row.doc_id for row in STAGES["language_id"](spark, docs, corpus_dir).collect()} == set(range(21))
+
+
 def test_the_last_stage_packs_every_odd_row(spark, corpus_dir):
     packed = STAGES["best_fit_packing"](spark, with_clashes(documents(spark, odd_rows()), "ids", "offset"), corpus_dir)
     library, pieces = library_tokenizer(), dicts(packed)
