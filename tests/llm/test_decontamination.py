@@ -67,5 +67,13 @@ def test_tied_hashes_and_short_items_equal_brute_force(spark, lengths):
     assert_exact(dicts(find_contamination(documents(spark, corpus), benchmark(spark, items))), items)
 
 
+def test_a_preamble_of_many_items_is_not_paired_with_its_many_occurrences(spark):
+    preamble = prose(60, 10)
+    items = spark.range(20_000).select(F.col("id").alias("item_id"), F.lit(preamble).alias("text"))
+    text = F.when(F.col("id") > 0, F.repeat(F.lit(f"{preamble} "), 20)).otherwise(prose(61, 50))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [0]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(documents(spark, odd_rows()[:6]), benchmark(spark, [])).count() == 6

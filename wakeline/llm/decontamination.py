@@ -55,11 +55,12 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words()).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.slice("words", F.col("start"), window_words).alias("window")
-    return items.withColumn("start", F.explode(starts)).select("item_id", window).distinct()
+    windows = items.withColumn("start", F.explode(starts)).select("item_id", window).distinct()
+    return work_table(windows, "benchmark-windows")
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """Every (key, start, window, item_id) at which a benchmark window stands in a document."""
+def _extended_hits(docs: DataFrame, windows: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """The spans (key, start, window) of documents that have the fingerprint and length of some benchmark window."""
     # Short items need shorter k-grams. Documents are winnowed once per k, for the shortest window that uses it.
     lengths = sorted(length for (length,) in windows.select(F.size("window")).distinct().collect()) or [window_words]
     spans = {min(length, gram_words): length for length in reversed(lengths)}
@@ -78,13 +79,13 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, gram_wo
     hits = selected.withColumn("passage", passage).drop("words").join(broadcast_if_small(wanted), "fingerprint")
     extended = hits.withColumn("start", F.explode(F.sequence("first", "last")))
     window = F.slice("passage", F.col("start") - F.col("first") + 1, F.col("length")).alias("window")
-    return extended.select("key", "start", window).join(windows, "window")
+    return extended.select("key", "start", window)
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    windows = work_table(_windows(benchmark, window_words), "benchmark-windows")
+    windows = _windows(benchmark, window_words)
     covered = F.struct("start", (F.col("start") + F.size("window")).alias("stop"))
-    by_document = _occurrences(docs, windows, window_words, gram_words).groupBy("key")
+    by_document = _extended_hits(docs, windows, window_words, gram_words).join(windows, "window").groupBy("key")
     found = by_document.agg(F.collect_set(covered).alias("hit_spans"), F.collect_set("item_id").alias("item_ids"))
     tidy = {"hit_spans": merge_ranges(F.col("hit_spans")), "item_ids": F.sort_array("item_ids")}
     return work_table(found.withColumns(tidy), "contamination")
@@ -109,6 +110,11 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
-    """The documents that `find_contamination` finds clean, unchanged."""
-    keys = broadcast_if_small(_contaminated(docs, benchmark, window_words, gram_words).select("key"))
+    """The documents that `find_contamination` finds clean, unchanged.
+
+    Hits are never paired with items, so a preamble that thousands of items share costs no more than one item.
+    """
+    windows = _windows(benchmark, window_words)
+    leaks = _extended_hits(docs, windows, window_words, gram_words).join(windows, "window", "semi")
+    keys = broadcast_if_small(leaks.select("key").distinct())
     return docs.select(document_key(), F.struct("*").alias("row")).join(keys, "key", "anti").select("row.*")
