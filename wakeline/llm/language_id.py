@@ -114,13 +114,14 @@ class Prototypes:
     vectors: np.ndarray
 
     def nearest(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's nearest language and its cosine."""
+        """Each text's nearest language and its cosine, and the cosines of all languages in their order."""
         profiles = self.profiler.bundle(texts, np.arange(len(texts)))
         lengths = np.linalg.norm(profiles, axis=1, keepdims=True)
         cosines = np.where(lengths > 0, profiles @ self.vectors.T / np.maximum(lengths, 1), -np.inf).round(12)
+        scores = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.languages), cosines.clip(0, 1).ravel())
         cosines = np.column_stack([cosines, np.full(len(texts), -2.0)])
         names = pa.array([*self.languages, UNDETERMINED]).take(cosines.argmax(axis=1))
-        return record(lang_pred=names, score=cosines.max(axis=1).clip(0, 1))
+        return record(lang_pred=names, score=cosines.max(axis=1).clip(0, 1), scores=scores)
 
 
 def learn_prototypes(labelled: DataFrame, profiler: Profiler = Profiler()) -> Prototypes:
@@ -152,13 +153,16 @@ def learn_prototypes(labelled: DataFrame, profiler: Profiler = Profiler()) -> Pr
     return Prototypes(profiler, tuple(found), matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
 
-def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
+def identify_languages(docs: DataFrame, prototypes: Prototypes, with_scores: bool = False) -> DataFrame:
     """Add `lang_pred`, from the whole text alone, and `score`, its cosine with that language from 0 to 1.
 
     A text that is null or has no letter gets `und` and 0, as do all texts if no language was learned. Ties go to the
-    language that sorts first.
+    language that sorts first. `with_scores` also adds `scores`, a map from every learned language to its cosine.
     """
     shared = share(docs.sparkSession, prototypes)
-    fields = "lang_pred string, score double"
+    fields = "lang_pred string, score double, scores array<double>"
     nearest = per_block(valid_text(), lambda texts: shared.value.nearest(texts), fields, max_rows=_TEXTS_PER_BLOCK)
-    return with_fields(docs, nearest)
+    if not with_scores:
+        return with_fields(docs, nearest.dropFields("scores"))
+    languages = F.lit(list(prototypes.languages)).cast("array<string>")
+    return with_fields(docs, nearest).withColumn("scores", F.map_from_arrays(languages, "scores"))
