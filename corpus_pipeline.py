@@ -21,20 +21,26 @@ from wakeline.session import get_session
 MIN_LANGUAGE_SCORE = 0.1
 # A text of at most so many characters has too few n-grams to reach that score reliably.
 SHORT_TEXT_CHARACTERS = 40
+# A language with this share of the best score makes up a good part of the text, as in a bilingual one.
+MIN_CLAIMED_SHARE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, resemble no language in `lang`, or are not in the one they claim.
 
     A document needs no label of its own to stay. If none has one, there is nothing to resemble and a letter is enough.
-    A very short text stays with any positive score, if the language that it claims is its nearest.
+    A bilingual text may claim either language. A very short text stays with any positive score, if the language that
+    it claims is its nearest.
     """
     prototypes = language_id.learn_prototypes(docs)
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = language_id.identify_languages(docs.select("text", F.struct("*").alias("row")), prototypes)
-    is_as_claimed = F.expr("row.lang IS NULL OR string(row.lang) = lang_pred")
-    is_vouched_for = F.expr("row.lang IS NOT NULL AND score > 0") & (F.length("text") <= SHORT_TEXT_CHARACTERS)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    identified = language_id.identify_languages(rows, prototypes, with_scores=True)
+    claimed = F.col("row.lang").cast("string")
+    is_as_claimed = claimed.isNull() | (F.try_element_at("scores", claimed) >= MIN_CLAIMED_SHARE * F.col("score"))
+    is_short = F.length("text") <= SHORT_TEXT_CHARACTERS
+    is_vouched_for = is_short & (claimed == F.col("lang_pred")) & (F.col("score") > 0)
     return identified.where(((F.col("score") >= MIN_LANGUAGE_SCORE) | is_vouched_for) & is_as_claimed).select("row.*")
 
 
