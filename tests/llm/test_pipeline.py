@@ -69,6 +69,16 @@ def test_a_text_that_contradicts_its_label_goes(spark, corpus_dir):
     assert plan_of(result).count("ArrowEvalPython") == 1
 
 
+def test_a_bilingual_text_may_claim_its_lesser_language(spark, corpus_dir):
+    mixed = f"{prose(20, 80)} {prose(21, 120, 'fi')}"
+    docs = documents(spark, [(-1, mixed), *((n, prose(n, 200, "en" if n < 10 else "fi")) for n in range(20))])
+    docs = docs.selectExpr("*", "if(doc_id < 10, 'en', 'fi') AS lang")
+    identified = identify_languages(docs.where("doc_id = -1"), learn_prototypes(docs))
+    assert [row["lang_pred"] for row in dicts(identified)] == ["fi"]
+    assert plan_of(identified).count("ArrowEvalPython") == 1
+    assert STAGES["language_id"](spark, docs, corpus_dir).count() == 21
+
+
 def test_a_faint_likeness_is_enough_only_for_a_short_text_with_a_label(spark, corpus_dir):
     faint = {20: "Then zyx qvw jkp.", 21: "Then zyx qvw jkp.", 22: "Then zyx qvw jkp. " * 3, 23: "42"}
     docs = documents(spark, [*((n, prose(n, 200)) for n in range(20)), *faint.items()])
