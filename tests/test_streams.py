@@ -189,6 +189,26 @@ def test_no_warning_is_lost_when_the_weather_runs_days_ahead(spark, replay, tmp_
     assert tuples(weather.WARNINGS.read(spark, replay.run), "ship_seq", "weather_seq") == [(1, 1)]
 
 
+def test_warnings_keep_only_recent_rows_and_survive_a_replayed_batch(spark, replay, tmp_path):
+    exits = [ship(n, "A", at(minutes=10 * n), "exit") for n in range(3000)]
+    rough = [reading(n, "A", at(minutes=10 * n), wave_height=2.0) for n in range(3000)]
+    events = replay.stream(table(spark, "ship_events", exits), "ts")
+    readings = replay.stream(table(spark, "weather_readings", rough), "ts")
+    play_with_a_crash(replay, partial(weather.start_departure_warnings, events, readings))
+    expected = [(n, later) for n in range(3000) for later in range(n + 1, min(n + 4, 3000))]
+    assert tuples(weather.WARNINGS.read(spark, replay.run), "ship_seq", "weather_seq") == expected
+    assert sum(path.stat().st_size for path in (tmp_path / "checkpoints").rglob("*") if path.is_file()) < 200_000
+
+
+def test_rows_that_come_again_in_later_batches_warn_once(spark, replay, tmp_path):
+    events, readings = Inbox(spark, tmp_path, "ship_events"), Inbox(spark, tmp_path, "weather_readings")
+    for hour in (0, 0, 5, 0):
+        events.add(ship(hour, "A", at(hour), "exit", track_id=None))
+        readings.add(reading(hour, "A", at(hour, 5), wave_height=2.0))
+        drain(partial(weather.start_departure_warnings, events.stream, readings.stream), replay.run)
+    assert tuples(weather.WARNINGS.read(spark, replay.run), "ship_seq", "weather_seq") == [(0, 0), (5, 5)]
+
+
 def test_a_continuous_run_stops_all_streams_when_one_ends(spark, tmp_path):
     events = Inbox(spark, tmp_path, "ship_events")
     run = StreamRun(str(tmp_path / "out"), str(tmp_path / "checkpoints"), interval_seconds=0.1)
