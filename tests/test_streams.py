@@ -134,6 +134,30 @@ def test_the_console_shows_both_streams_in_full(spark, replay):
     assert tuples(ships.SHIP_WEATHER.read(spark, replay.run), "wave_height") == [(0.123456789,)]
 
 
+def test_the_console_shows_a_batch_that_is_too_large_to_collect(spark, replay, tmp_path):
+    # Each row has 4 kB of noise, which does not compress, so the batch exceeds Spark's limit of 1 GiB for results.
+    spark.range(300_000, numPartitions=8).write.parquet(inbox := str(tmp_path / "numbers"))
+    noise = F.expr("aes_encrypt(repeat('x', 4000), md5(string(id))) AS noise")
+    rows = spark.readStream.schema("id bigint").parquet(inbox).select("id", noise)
+    with console_output(spark) as printed:
+        drain(lambda run: run.show(rows, "noise"), replay.run)
+    heading, *shown = shown_rows(printed())
+    assert heading == ["batch", "id", "noise"] and len(shown) == 20 and "only showing top 20 rows" in printed()
+    assert all(len(row[2]) > 3 * 4000 for row in shown)
+
+
+def test_two_runs_in_one_session_may_both_show_their_ships(spark, tmp_path):
+    events = Inbox(spark, tmp_path, "ship_events")
+    runs = [StreamRun(str(tmp_path / "out"), str(tmp_path / name), 0.1) for name in ("first", "second")]
+    with supervised(runs[0]) as queries:
+        for run in runs:
+            queries.append(run.show(events.stream, SHIPS.name))
+        for query in queries:
+            query.processAllAvailable()
+        assert all(query.isActive for query in queries)
+        queries[0].stop()
+
+
 def test_replay_batches_follow_the_size_of_the_data(spark, tmp_path):
     replay = Replay(spark, str(tmp_path), rows_per_batch=100)
     replay.stream(spark.range(1000), "id")

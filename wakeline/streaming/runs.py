@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.plans.scratch import session_settings
@@ -14,6 +15,7 @@ from wakeline.sources import files
 from wakeline.sources.logs import new_segment
 
 _POLL_SECONDS = 0.05
+_SHOWN_ROWS = 20
 _CHANGING_SETTINGS = threading.Lock()
 
 
@@ -62,9 +64,18 @@ class StreamRun:
         return self._start(rows.writeStream.foreachBatch(handle), name)
 
     def show(self, rows: DataFrame, name: str) -> StreamingQuery:
-        """Print each batch without shortening its values."""
-        writer = rows.writeStream.format("console").option("truncate", False).queryName(f"{name}_console")
-        return self._start(writer, f"{name}_console")
+        """Print the first rows of each batch, with its number, without shortening their values.
+
+        The executors pick them. Spark's console sink prints as many, but first sends the whole batch to one process.
+        """
+
+        def print_batch(batch: DataFrame, batch_id: int) -> None:
+            numbered = batch.select(F.lit(batch_id).alias("batch"), "*", F.monotonically_increasing_id().alias("_row"))
+            # With one row too many, the printed table says that there are more.
+            first = numbered.sort("_row").limit(_SHOWN_ROWS + 1).drop("_row")
+            first.write.format("console").options(numRows=_SHOWN_ROWS, truncate=False).save()
+
+        return self.for_each_batch(rows, f"{name}_console", print_batch)
 
 
 @contextmanager
