@@ -1,12 +1,14 @@
 """Merging, fusing, linking and motion tracking of detections."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.cameras import detection, tick_rows
-from tests.support import assert_same_rows, dicts, stated, table, tuples
+from tests.support import assert_same_rows, dicts, plan_of, stated, table, tuples
+from wakeline.operators import motion
 from wakeline.operators.detections import boat_boxes, fuse_boxes, merge_boxes, piece_links
 from wakeline.operators.linking import link_tracks
 from wakeline.operators.motion import TrackerSettings, motion_tracks
@@ -45,6 +47,24 @@ def test_a_crowded_frame_has_links_in_proportion_to_its_boxes(spark):
     assert Counter(tuples(fuse_boxes(boxes), "tick", "boxes")) == {(0, 8000): 1, (1, 1): 3600}
 
 
+def test_small_frames_are_fused_after_one_shuffle(spark):
+    pieces = (detection(n, n // 2, (n, 0, n + 50, 10)) for n in range(6))
+    plan = plan_of(fuse_boxes(boxes_of(spark, pieces)))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_whole_frames_are_fused_like_those_on_the_grid(spark):
+    choose, rows = random.Random(0), []
+    for det_id in range(3000):
+        x, y = choose.randrange(-100, 300, 10), choose.randrange(0, 60, 10)
+        corners = x, y, x + choose.randrange(-10, 70, 10), y + choose.randrange(-10, 50, 10)
+        score, camera_id = choose.choice([0.5, 0.9, float("nan")]), choose.choice(["a", "b", None])
+        rows.append(detection(det_id, choose.randrange(40), corners, score, camera_id))
+    on_grid, *others = (fuse_boxes(boxes_of(spark, rows), small_frame_boxes=limit) for limit in (0, 25, 3000))
+    for fused in others:
+        assert_same_rows(fused, on_grid)
+
+
 def test_overlaps_below_a_half_are_refused(spark):
     with pytest.raises(ValueError, match="at least 0.5"):
         merge_boxes(boxes_of(spark, []), min_iou=0.3)
@@ -119,3 +139,16 @@ def test_motion_tracks_never_fork_and_break_less_than_overlap_tracks(spark, fold
     for track in points.values():
         assert track == list(enumerate(sorted({tick for _, tick in track}), 1))
     assert 0 < len(points) < len(set(stated(folder, "link_tracks")["first_det_id"].to_pylist()))
+
+
+def test_the_tracker_is_sent_no_null_arrays_but_only_open_tracks_have_a_motion(spark, monkeypatch):
+    sent, map_chunks = [], motion.map_chunks
+
+    def record(rows, *arguments, **options):
+        sent.append(rows)
+        return map_chunks(rows, *arguments, **options)
+
+    monkeypatch.setattr(motion, "map_chunks", record)
+    found = tracked(spark, voyage(1, range(60), 0, 2))
+    assert [row["det_id"] for row in found if row["motion"] is not None] == [1059]
+    assert sent and all(rows.where("motion IS NULL").isEmpty() for rows in sent)

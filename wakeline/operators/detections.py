@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import all_present
 from wakeline.functions.geometry import CORNERS, has_area, intersection_over_union
 from wakeline.operators.ticks import FRAME_KEY
 from wakeline.plans.chunks import map_chunks, with_arrays
 from wakeline.plans.graphs import connected_components, least_linked
 from wakeline.plans.grid import CELL_KEY, cell_of, in_covered_cells, uncovered
+from wakeline.plans.joins import broadcast_if_small
 
 # The class id of boats among the COCO categories, and the score from which a detection is trusted.
 BOAT_CLASS = 8
@@ -20,7 +22,11 @@ MIN_SCORE = 0.35
 
 BOX_COLUMNS = ["det_id", "camera_id", "tick", *CORNERS, "score"]
 
+SMALL_FRAME_BOXES = 128
+
 _PAIRS_AT_ONCE = 250_000
+# Even if all boxes of every small frame overlap, so many rows make only about two million pairs.
+_FUSED_AT_ONCE = 30_000
 
 
 def boat_boxes(
@@ -102,12 +108,8 @@ def piece_links(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
     return united.withColumn("neighbour", F.explode(ends)).where("neighbour IS NOT NULL").drop("centre", *CELL_KEY)
 
 
-def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Join the pieces of a boat that tile borders cut apart into the one box around them all.
-
-    Two boxes belong together if `min_share` of the smaller lies in the larger, and so on through chains of any
-    length. The result has the id and score of the best piece, and counts the pieces in `boxes`.
-    """
+def _fuse_by_cells(boxes: DataFrame, min_share: float) -> DataFrame:
+    """`fuse_boxes` for frames of any size, which are spread over the cells of a grid."""
     return (
         connected_components(piece_links(boxes, min_share), FRAME_KEY)
         .withColumnRenamed("node", "det_id")
@@ -121,3 +123,55 @@ def fuse_boxes(boxes: DataFrame, min_share: float = 0.5) -> DataFrame:
         )
         .select(*BOX_COLUMNS, "boxes")
     )
+
+
+def _fuse_whole_frames(chunk: pa.Table, min_share: float) -> pa.Table:
+    """`fuse_boxes` for small frames, sorted by left edges. Each box meets the later ones that begin within it."""
+    rows, edges = np.arange(len(chunk)), {name: chunk[name].to_numpy() for name in CORNERS}
+    x1, y1, x2, y2 = (edges[name].astype(float) for name in CORNERS)
+    camera = chunk["camera_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    origin = np.cumsum(np.r_[False, (np.diff(camera) != 0) | (np.diff(chunk["tick"].to_numpy()) != 0)]) * 2.0**32
+    counts = np.maximum((origin + x1).searchsorted(origin + x2) - rows - 1, 0)
+    a = np.repeat(rows, counts)
+    b = np.repeat(rows + 1 - (np.cumsum(counts) - counts), counts) + np.arange(len(a))
+    width, height = np.minimum(x2[a], x2[b]) - x1[b], np.minimum(y2[a], y2[b]) - np.maximum(y1[a], y1[b])
+    area = (x2 - x1) * (y2 - y1)
+    matches = (width > 0) & (height > 0) & (width * height >= np.minimum(area[a], area[b]) * min_share)
+    boat = least_linked(rows.copy(), a[matches], b[matches])
+
+    score = chunk["score"].to_numpy()
+    best_first = np.lexsort((chunk["det_id"].to_numpy(), -score, boat))
+    firsts = np.flatnonzero(np.diff(boat[best_first], prepend=-1))
+    return with_arrays(
+        chunk.take(best_first[firsts]),
+        **{name: np.minimum.reduceat(edges[name][best_first], firsts) for name in ("x1", "y1")},
+        **{name: np.maximum.reduceat(edges[name][best_first], firsts) for name in ("x2", "y2")},
+        score=np.maximum.reduceat(score[best_first], firsts),
+        boxes=np.diff(firsts, append=len(chunk)),
+    )
+
+
+def fuse_boxes(boxes: DataFrame, min_share: float = 0.5, small_frame_boxes: int = SMALL_FRAME_BOXES) -> DataFrame:
+    """Join the pieces of a boat that tile borders cut apart into the one box around them all.
+
+    Two boxes belong together if `min_share` of the smaller lies in the larger, and so on through chains of any
+    length. The result has the id and score of the best piece, and counts the pieces in `boxes`.
+
+    Frames of up to `small_frame_boxes` without missing values are fused whole, after one shuffle. The others are
+    spread over a grid, which takes four. The limit never changes the result. The boxes are read more than once.
+    """
+    _require_half(min_share)
+    boxes = boxes.select(*BOX_COLUMNS)
+    is_small = (F.count("*") <= small_frame_boxes) & F.every(all_present(*BOX_COLUMNS))
+    others = boxes.groupBy(*FRAME_KEY).agg(is_small.alias("is_small")).where("NOT is_small")
+    others = broadcast_if_small(others.selectExpr(*(f"{name} AS other_{name}" for name in FRAME_KEY)))
+
+    def fuse_whole(small: DataFrame) -> DataFrame:
+        fuse, order = partial(_fuse_whole_frames, min_share=min_share), [*FRAME_KEY, "x1"]
+        return map_chunks(small, FRAME_KEY, order, fuse, "boxes bigint", _FUSED_AT_ONCE, split_groups=False)
+
+    if others.isEmpty():
+        return fuse_whole(boxes)
+    is_other = F.expr(" AND ".join(f"{name} <=> other_{name}" for name in FRAME_KEY))
+    small, rest = (boxes.join(others, is_other, how) for how in ("anti", "semi"))
+    return fuse_whole(small).unionByName(_fuse_by_cells(rest, min_share))

@@ -20,13 +20,18 @@ BLOCK_KEY = ["camera_id", "block"]
 LINKING_COLUMNS = [*FRAME_KEY, "error", "next_tick", "block"]
 
 
-def name_tracks(boxes: DataFrame) -> DataFrame:
-    """Replace each box's `parent` by `first_det_id`, the id of its track's earliest box, and its `point_no`."""
-    chains = resolve_chains(boxes.withColumnRenamed("det_id", "node"), BLOCK_KEY, ["tick"])
+def chains_as_tracks(chains: DataFrame) -> DataFrame:
+    """Resolved chains of boxes with `first_det_id`, the id of the track's earliest box, and their `point_no`."""
     named = chains.withColumnsRenamed({"node": "det_id", "root": "first_det_id"})
     return named.withColumn("point_no", F.col("depth") + 1).drop("depth")
 
 
+def name_tracks(boxes: DataFrame) -> DataFrame:
+    """Add `first_det_id` and `point_no` to boxes that have a `parent`, which becomes their `previous_det_id`."""
+    nodes = boxes.withColumnRenamed("det_id", "node").withColumn("previous_det_id", F.col("parent"))
+    return chains_as_tracks(resolve_chains(nodes, BLOCK_KEY, ["tick"]))
+
+
 def link_tracks(boxes: DataFrame, frames: DataFrame, min_iou: float = 0.2) -> DataFrame:
     """Link boxes of successive frames that overlap each other best, by at least `min_iou`, into tracks.
 

@@ -19,6 +19,8 @@ from wakeline.plans.chunks import CHUNK_ROWS, map_chunks, with_arrays
 from wakeline.plans.joins import broadcast_if_small, lookup
 from wakeline.plans.scratch import materialize
 
+POINTERS_DDL = "root bigint, depth bigint, unsettled boolean"
+
 
 def _follow_pointers(pointer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each position's pointers end (at a position that points to itself), and after how many steps."""
@@ -28,14 +30,20 @@ def _follow_pointers(pointer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pointer, steps
 
 
-def _contract_chains(chunk: pa.Table) -> pa.Table:
-    """Point each row at its chain's first row or, if that is elsewhere, at its nearest ancestor outside the chunk."""
-    parent = pc.index_in(chunk["parent"], chunk["node"]).fill_null(-1).to_numpy()
-    head, steps = _follow_pointers(np.where(parent < 0, np.arange(len(chunk)), parent))
-    outside = chunk["parent"].take(head)
+def chain_pointers(nodes: pa.ChunkedArray, parents: pa.ChunkedArray, parent_rows: np.ndarray) -> dict:
+    """Point each row at its chain's first row or, if that is elsewhere, at its nearest ancestor outside these rows.
+
+    `parent_rows` is negative where a row's parent is not among them. Returns the columns of `POINTERS_DDL`.
+    """
+    head, steps = _follow_pointers(np.where(parent_rows < 0, np.arange(len(nodes)), parent_rows))
+    outside = parents.take(head)
     unsettled = outside.is_valid().to_numpy()
-    root = pc.coalesce(outside, chunk["node"].take(head))
-    return with_arrays(chunk, root=root, depth=steps + unsettled, unsettled=unsettled)
+    return {"root": pc.coalesce(outside, nodes.take(head)), "depth": steps + unsettled, "unsettled": unsettled}
+
+
+def _contract_chains(chunk: pa.Table) -> pa.Table:
+    parent_rows = pc.index_in(chunk["parent"], chunk["node"]).fill_null(-1).to_numpy()
+    return with_arrays(chunk, **chain_pointers(chunk["node"], chunk["parent"], parent_rows))
 
 
 def _as_targets(rows: DataFrame) -> DataFrame:
@@ -60,6 +68,16 @@ def _settle(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def join_chains(chains: DataFrame) -> DataFrame:
+    """Move all `chain_pointers` on to their chain's first row. The rows are read several times."""
+    outside = chains.where("unsettled").select(F.col("root").alias("node"))
+    if not outside.isEmpty():
+        pointers = chains.select("node", "root", "depth", "unsettled")
+        crossing_points = _settle(pointers.join(broadcast_if_small(outside.distinct()), "node", "semi"))
+        chains = _jump(chains, broadcast_if_small(_as_targets(crossing_points)))
+    return chains.drop("unsettled")
+
+
 def resolve_chains(
     nodes: DataFrame, locality: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
@@ -67,14 +85,8 @@ def resolve_chains(
 
     `locality` and `order` only say which rows to keep together; they never change the result.
     """
-    added = "root bigint, depth bigint, unsettled boolean"
-    chains = materialize(map_chunks(nodes, locality, order, _contract_chains, added, chunk_rows).drop("parent"))
-    outside = chains.where("unsettled").select(F.col("root").alias("node"))
-    if not outside.isEmpty():
-        pointers = chains.select("node", "root", "depth", "unsettled")
-        crossing_points = _settle(pointers.join(broadcast_if_small(outside.distinct()), "node", "semi"))
-        chains = _jump(chains, broadcast_if_small(_as_targets(crossing_points)))
-    return chains.drop("unsettled")
+    chains = map_chunks(nodes, locality, order, _contract_chains, POINTERS_DDL, chunk_rows)
+    return join_chains(materialize(chains.drop("parent")))
 
 
 def least_linked(least: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
