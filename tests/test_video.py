@@ -16,6 +16,7 @@ from wakeline.jobs.detectors import MODEL_FILE, run_detector_evaluation, run_det
 from wakeline.jobs.publishing import Publisher
 from wakeline.ml.colour_detector import ColourDetector
 from wakeline.ml.detectors import bright_patches, patches
+from wakeline.operators import tracker_quality
 from wakeline.operators.ticks import sequence_frames
 from wakeline.operators.tracker_quality import compare_trackers
 from wakeline.schemas import SHIPS
@@ -106,3 +107,26 @@ def test_tracker_mistakes_worked_by_hand(spark):
     frames = sequence_frames(table(spark, "ticks", tick_rows(range(30))))
     compared = tuples(compare_trackers(table(spark, "track_boxes", rows * 2), frames))
     assert compared == [("cam", "motion", 9, 4, 3, 0, 1), ("cam", "overlap", 9, 4, 4, 1, 1)]
+
+
+def test_only_boxes_whose_track_and_boat_disagree_are_looked_up(spark, monkeypatch):
+    # Two boats lie still, and the camera swaps their ids in frames 40 to 49. A box without an id is not counted.
+    looked_up, boats_of = [], tracker_quality._boats_of
+    monkeypatch.setattr(tracker_quality, "_boats_of", lambda ids, boxes: looked_up.append(ids) or boats_of(ids, boxes))
+    rows = [
+        detection(0, tick, (300 * place, 0, 300 * place + 40, 20)) | {"track_id": place ^ (40 <= tick < 50)}
+        for place in (0, 1)
+        for tick in range(100)
+    ]
+    boxes = table(spark, "track_boxes", [*rows, detection(0, 0, (500, 0, 540, 20))])
+    compared = tuples(compare_trackers(boxes, sequence_frames(table(spark, "ticks", tick_rows(range(100))))))
+    assert compared == [("cam", tracker, 200, 2, 2, 4, 4) for tracker in ("motion", "overlap")]
+    assert [ids.count() for ids in looked_up] == [8]
+
+
+def test_a_boat_goes_on_across_ranges_of_ticks_unless_it_pauses(spark):
+    seen = [0, 1, 2, 3, 30, 31]
+    ticks = [row | {"tick": row["tick"] * 10_000} for row in tick_rows(seen)]
+    boxes = [detection(0, tick * 10_000, (0, 0, 40, 20)) | {"track_id": 1} for tick in seen]
+    compared = compare_trackers(table(spark, "track_boxes", boxes), sequence_frames(table(spark, "ticks", ticks)))
+    assert tuples(compared) == [("cam", "motion", 6, 2, 2, 0, 0), ("cam", "overlap", 6, 2, 1, 0, 1)]

@@ -4,9 +4,10 @@ import math
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import sums
 from wakeline.functions.geometry import CORNERS
 from wakeline.functions.times import SECOND, micros, micros_between
 from wakeline.operators.episodes import TRACK_KEY
@@ -14,24 +15,80 @@ from wakeline.operators.linking import LINKING_COLUMNS, link_tracks
 from wakeline.operators.motion import VIDEO_TRACKER, track_by_motion
 from wakeline.operators.ticks import FRAME_KEY, in_good_frames, with_tick_range
 from wakeline.plans.concurrent import run_together
+from wakeline.plans.joins import broadcast_if_small
 from wakeline.plans.ordered import SlicedWindow
 from wakeline.plans.scratch import materialize
 
 _ALONG_TRACK = SlicedWindow(TRACK_KEY, "tick_range", ["tick"])
+_RESULT_KEY = ["camera_id", "tracker"]
+# Bare ids are so narrow that this many take only tens of megabytes.
+_MAX_BROADCAST_IDS = 2_000_000
 
 
-def _with_boats(boxes: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Add the `boat` of each box, named by the id of its first box, and `boat_parent`, the boat's box before it.
+def _number_boxes(boxes: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Add a `det_id` that follows `track_id` within a frame, and `boat_parent`, the id of the boat's box before it.
 
-    A boat's first box is its own parent, so that first boxes are no hot key in a join.
+    A boat's first box is its own parent, so that first boxes are no hot key in a join. One without a `track_id` has
+    none. Only the first and last box of a track in each `tick_range` are compared across the ranges.
     """
-    preceded = _ALONG_TRACK.greatest_before(with_tick_range(boxes), previous=F.struct("tick", "ts", "det_id"))
-    goes_on = micros_between("previous.ts", "ts") <= micros(max_pause)
-    parent = F.when(goes_on, F.col("previous.det_id")).otherwise(F.col("det_id"))
-    linked = materialize(preceded.withColumn("boat_parent", parent).drop("previous"))
-    beginning = F.when(F.expr("boat_parent = det_id"), F.struct("tick", "det_id"))
-    begun = _ALONG_TRACK.greatest_before(linked, earlier=beginning)
-    return begun.select("det_id", "camera_id", "boat_parent", F.coalesce(beginning, "earlier")["det_id"].alias("boat"))
+
+    def boat_parent(window: WindowSpec) -> Column:
+        pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(window))
+        return F.when(pause <= micros(max_pause), F.lag("det_id").over(window))
+
+    in_range, along_track = _ALONG_TRACK.rows, Window.partitionBy(*TRACK_KEY).orderBy("tick", "det_id")
+    ranges = with_tick_range(boxes).repartition("tick_range", "camera_id")
+    in_order = ranges.sortWithinPartitions("tick_range", *TRACK_KEY, "tick")
+    linked = in_order.withColumn("det_id", F.monotonically_increasing_id()).withColumns(
+        {
+            "boat_parent": boat_parent(in_range),
+            "opens": F.isnull(F.lag("det_id").over(in_range)),
+            "closes": F.isnull(F.lead("det_id").over(in_range)),
+        }
+    )
+    linked = materialize(linked)
+    edges = linked.where("opens OR closes").select("det_id", "opens", boat_parent(along_track).alias("across"))
+    resumed = broadcast_if_small(edges.where("opens AND across IS NOT NULL").drop("opens"), _MAX_BROADCAST_IDS)
+    parent = F.when(F.isnotnull("track_id"), F.coalesce("boat_parent", "across", "det_id"))
+    return linked.join(resumed, "det_id", "left").select(*boxes.columns, "det_id", parent.alias("boat_parent"))
+
+
+def _boats_of(wanted: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The `boat`, named by the id of its first box, of each wanted `det_id` among boxes with a `boat_parent`."""
+    marked = boxes.join(wanted.withColumn("is_wanted", F.lit(True)), "det_id", "left")
+    marked = marked.selectExpr("det_id", *TRACK_KEY, "tick", "is_wanted", "boat_parent = det_id AS is_first")
+    beginning = F.when(F.col("is_first"), F.struct("tick", "det_id"))
+    needed = materialize(with_tick_range(marked.where("is_wanted OR is_first")))
+    begun = _ALONG_TRACK.greatest_before(needed, earlier=beginning).where("is_wanted")
+    return materialize(begun.select("det_id", F.coalesce(beginning, "earlier")["det_id"].alias("boat")))
+
+
+def _count_mistakes(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Count per camera and tracker.
+
+    A box that follows the same box in its track and in its boat is no mistake, and one that begins a track is judged
+    by its own row. Only the few others, the strays, need their neighbours looked up.
+    """
+    strays = materialize(points.where("previous_det_id != boat_parent"))
+    ids = strays.select(F.explode(F.array("det_id", "previous_det_id", "boat_parent")).alias("det_id"))
+    wanted = broadcast_if_small(ids.distinct(), _MAX_BROADCAST_IDS)
+    boats, tracks = _boats_of(wanted, boxes), points.join(wanted, "det_id", "semi")
+    earlier_tracks = tracks.selectExpr("tracker", "det_id AS boat_parent", "first_det_id AS earlier_track")
+    looked_up = (
+        strays.join(earlier_tracks, ["tracker", "boat_parent"], "left")
+        .join(boats, "det_id", "left")
+        .join(boats.toDF("previous_det_id", "earlier_boat"), "previous_det_id", "left")
+        .selectExpr(*_RESULT_KEY, "int(earlier_track != first_det_id) switches", "int(earlier_boat != boat) joins")
+    )
+    evident = points.selectExpr(
+        *_RESULT_KEY,
+        "1 AS boxes",
+        "int(boat_parent = det_id) AS boats",
+        "int(previous_det_id IS NULL) AS tracks",
+        "int(previous_det_id IS NULL AND boat_parent != det_id) AS switches",
+    )
+    both = evident.unionByName(looked_up, allowMissingColumns=True)
+    return both.groupBy(*_RESULT_KEY).agg(*sums("boxes", "boats", "tracks", "switches", "joins"))
 
 
 def compare_trackers(track_boxes: DataFrame, frames: DataFrame, max_pause: timedelta = 2 * SECOND) -> DataFrame:
@@ -41,34 +98,19 @@ def compare_trackers(track_boxes: DataFrame, frames: DataFrame, max_pause: timed
     boxes that lie in different tracks, and `joins` a track's successive boxes that belong to different boats.
     `frames` comes from `sequence_frames`.
     """
-    frames = materialize(frames)
+    frames = materialize(frames.drop("width", "at_border"))
     distinct = in_good_frames(track_boxes.repartition(*FRAME_KEY).distinct(), frames.select(*FRAME_KEY, "ts", "error"))
-    numbered = {"det_id": F.monotonically_increasing_id()} | {name: F.col(name).cast("int") for name in CORNERS}
-    boxes = materialize(distinct.repartition(*FRAME_KEY).sortWithinPartitions("track_id").withColumns(numbered))
+    corners = (F.col(name).cast("int") for name in CORNERS)
+    boxes = _number_boxes(distinct.select(*FRAME_KEY, "track_id", "ts", *corners, "score"), max_pause)
 
     anonymous = boxes.drop("track_id", "ts")
     any_score = replace(VIDEO_TRACKER, confident_score=-math.inf, max_missed_seconds=max_pause.total_seconds())
-    truth, by_overlap, by_motion = run_together(
+    by_overlap, by_motion = run_together(
         boxes.sparkSession,
-        lambda: _with_boats(boxes.select("det_id", *TRACK_KEY, "tick", "ts"), max_pause),
         lambda: link_tracks(anonymous, frames.select(*LINKING_COLUMNS)),
-        lambda: track_by_motion(anonymous, frames, any_score),
-    )
-    place = ["first_det_id", "point_no"]
-    points = by_overlap.selectExpr("det_id", *place, "'overlap' AS tracker")
-    points = points.union(by_motion.selectExpr("det_id", *place, "'motion' AS tracker")).join(truth, "det_id")
-    points = materialize(points)
-    parents = points.selectExpr("tracker", "first_det_id", "point_no + 1 AS point_no", "boat AS earlier_boat")
-    boat_parents = points.selectExpr("tracker", "det_id AS boat_parent", "first_det_id AS earlier_track")
-    return (
-        points.join(parents, ["tracker", *place], "left")
-        .join(boat_parents, ["tracker", "boat_parent"], "left")
-        .groupBy("camera_id", "tracker")
-        .agg(
-            F.count("*").alias("boxes"),
-            F.expr("count_if(boat = det_id) AS boats"),
-            F.expr("count_if(point_no = 1) AS tracks"),
-            F.expr("count_if(earlier_track != first_det_id) AS switches"),
-            F.expr("count_if(earlier_boat != boat) AS joins"),
-        )
+        lambda: track_by_motion(anonymous, frames.drop("block"), any_score),
     )
+    links = ["camera_id", "det_id", "boat_parent", "previous_det_id", "first_det_id"]
+    points = by_overlap.selectExpr(*links, "'overlap' AS tracker")
+    points = points.union(by_motion.selectExpr(*links, "'motion' AS tracker"))
+    return _count_mistakes(points.where("boat_parent IS NOT NULL"), boxes)
