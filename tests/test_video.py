@@ -5,7 +5,9 @@ from functools import partial
 
 import numpy as np
 from hypothesis import given, settings
+from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
+from pyspark import TaskContext
 
 from tests.cameras import detection, site, tick_rows
 from tests.clips import RED, clip, drawn
@@ -42,6 +44,25 @@ def test_patches_equal_a_flood_fill(mask):
     assert sorted(patches(mask, 2)) == sorted(patch for patch in flooded(mask) if patch[-1] >= 2)
 
 
+@settings(deadline=None, max_examples=300)
+@given(arrays(np.uint8, (6, 7, 3), elements=st.sampled_from([199, 200, 200, 255])))
+def test_water_around_bright_patches_only_moves_them(tile):
+    found = sorted(box[:4] for box in bright_patches(np.pad(tile, ((3, 1), (5, 2), (0, 0))), min_pixels=1))
+    assert found == sorted((x1 + 5, y1 + 3, x2 + 5, y2 + 3) for x1, y1, x2, y2, _ in flooded(tile.min(axis=2) >= 200))
+
+
+def test_the_pictures_of_one_file_are_searched_on_several_cores(spark, tmp_path):
+    def name_the_task(tile):
+        raise RuntimeError(TaskContext.get().partitionId())
+
+    frames, run = table(spark, "video_frames", clip([[]] * 40)), Replay(spark, str(tmp_path)).run
+    frames.coalesce(1).write.parquet(inbox := str(tmp_path / "inbox"))
+    pictures, publisher = spark.readStream.schema(frames.schema).parquet(inbox), Publisher.to_folder(str(tmp_path))
+    start_live_video(pictures, name_the_task, site(spark), publisher, run).awaitTermination()
+    tasks = tuples(REFUSED_FRAMES.read(spark, run), "reason")
+    assert len(tasks) == 40 and len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 3)
+
+
 def test_live_video_equals_the_batch_job_across_restarts(spark, tmp_path):
     # At 1280 pixels the basin ends at x = 150. The first boat arrives while it is hidden over a batch's end; the
     # second is last seen in the mouth in frame 15, so frame 26 is the first over two seconds later, but is broken.

@@ -18,7 +18,7 @@ from wakeline.operators.registry import at_camera_locations, resolve_cameras, un
 from wakeline.operators.ticks import sequence_frames
 from wakeline.operators.traffic import hourly_traffic
 from wakeline.operators.zones import validate_zones
-from wakeline.plans.concurrent import run_together
+from wakeline.plans.concurrent import run_together, spread
 from wakeline.plans.scratch import materialize
 from wakeline.schemas import CROSSING_DDL, SHIPS
 from wakeline.sources.logs import read_lines
@@ -169,5 +169,11 @@ def start_live_video(
 
     Open tracks are carried from batch to batch with their motion, so the events are exactly those of the batch job.
     """
-    gate = LiveGate(partial(follow_motion, settings=tracker), site.zones, run, "live_video")
-    return _start_publishing(gate, as_frame_rows(detect_objects(pictures, detector, packed=True)), site, publisher)
+
+    def detect(batch: DataFrame) -> DataFrame:
+        # One file of packed pictures is minutes of work, so only many files per core even out by themselves.
+        dealt = spread(batch, "camera_id", "frame_no", splits_per_core=4)
+        return as_frame_rows(detect_objects(dealt, detector, packed=True))
+
+    gate = LiveGate(partial(follow_motion, settings=tracker), site.zones, run, "live_video", detect)
+    return _start_publishing(gate, pictures, site, publisher)

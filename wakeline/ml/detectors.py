@@ -58,8 +58,14 @@ def patches(mask: np.ndarray, min_pixels: int) -> Iterator[tuple[int, int, int,
 
 def bright_patches(tile: np.ndarray, min_pixels: int = 50) -> Iterator[Box]:
     """Like `bright_box`, but with one box for each patch of bright pixels that is larger than foam."""
-    for x1, y1, x2, y2, n_pixels in patches(_whiteness(tile) >= BRIGHT_LEVEL, min_pixels):
-        yield x1, y1, x2, y2, n_pixels / ((x2 - x1) * (y2 - y1)), BOAT_CLASS
+    # Most of a picture is water. Ruling out whole rows and columns costs far less than parting the channels.
+    rows = np.flatnonzero(tile.max(axis=(1, 2), initial=0) >= BRIGHT_LEVEL)
+    if not rows.size:
+        return
+    top, band = rows[0], tile[rows[0] : rows[-1] + 1]
+    left, right = np.nonzero(band.max(axis=0) >= BRIGHT_LEVEL)[0][[0, -1]]
+    for x1, y1, x2, y2, n_pixels in patches(_whiteness(band[:, left : right + 1]) >= BRIGHT_LEVEL, min_pixels):
+        yield left + x1, top + y1, left + x2, top + y2, n_pixels / ((x2 - x1) * (y2 - y1)), BOAT_CLASS
 
 
 def _features(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,10 +15,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan's rows out to all cores if its splits would use under half of them; a large scan is left alone.
+def spread(scan: DataFrame, *keys: str, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has fewer than `splits_per_core`; a large scan is left alone.
 
     For tables that compress so well that one split is much work. The `keys` should be unique.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < splits_per_core * cores else scan

@@ -158,12 +158,16 @@ def _advance(counters: DataFrame, ticks: DataFrame, seen: DataFrame, events: Dat
 
 @dataclass(frozen=True)
 class LiveGate:
-    """A streaming query `name` that gates the sightings which one of the `follow_` functions finds."""
+    """A streaming query `name` that gates the sightings which one of the `follow_` functions finds.
+
+    If the stream holds something else than frame rows, `prepare` turns each batch into them.
+    """
 
     follow: Callable[[Step], DataFrame]
     zones: DataFrame
     run: StreamRun
     name: str
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, rows: DataFrame, emit: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call `emit(events, batch_id)` with the events that each batch of frame rows causes."""
@@ -171,6 +175,7 @@ class LiveGate:
 
     def process(self, batch: DataFrame, batch_id: int, emit: Callable[[DataFrame, int], object]) -> None:
         """Emit one batch's events and save the state for the next. Processing the latest batch again is harmless."""
+        batch = self.prepare(batch) if self.prepare else batch
         absent = {name: F.lit(None).cast("string") for name in ("refusal", "message") if name not in batch.columns}
         with cached(batch.withColumns(absent)) as rows:
             self._process(rows, batch_id, emit)
