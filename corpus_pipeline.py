@@ -50,11 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, and recount `n_chars` where a text changed.
+    """Cut out every 400 bytes and every 50 words that occur twice, and recount `n_chars` where a text changed.
 
     A document goes if this leaves nothing but white space. Null and short texts pass unchanged.
     """
-    cut = repeated_spans.remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cut = repeated_spans.remove_repeated_spans(rows, min_words=repeated_spans.MIN_WORDS)
     cut = cut.withColumn("text", evaluated_once(F.col("text")))
     changed, row = F.size("repeated_spans") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -104,3 +104,10 @@ def test_cut_texts_are_recounted(spark, corpus_dir):
 @pytest.mark.parametrize("name", STAGES)
 def test_no_documents_give_no_rows(spark, corpus_dir, name):
     assert STAGES[name](spark, documents(spark, []).selectExpr("*", "'en' AS lang"), corpus_dir).collect() == []
+
+
+def test_fifty_repeated_words_go_although_they_are_under_400_bytes(spark, corpus_dir):
+    fifty, fewer = " ".join(f"ä{n}" for n in range(50)), " ".join(f"b{n}" for n in range(49))
+    texts = {1: f"één {fifty} end", 2: f"{fifty}\ntwo", 3: f"three {fewer}", 4: f"{fewer} four"}
+    cut = STAGES["suffix_array_dedup"](spark, documents(spark, texts.items()), corpus_dir)
+    assert dict(map(tuple, cut.collect())) == texts | {1: "één  end", 2: "\ntwo"}

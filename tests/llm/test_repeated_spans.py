@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -26,6 +27,19 @@ def brute_force_spans(texts, window):
     return result
 
 
+def brute_force_passages(texts, window):
+    words = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    spelled = [tuple(word[0] for word in own) for own in words]
+    counts = Counter(own[at : at + window] for own in spelled for at in range(len(own) - window + 1))
+    result = []
+    for places, own in zip(words, spelled):
+        runs = []
+        for at in (at for at in range(len(own) - window + 1) if counts[own[at : at + window]] > 1):
+            runs.append((runs.pop()[0] if runs and runs[-1][1] >= at else at, at + window))
+        result.append([{"start": places[first].start(), "stop": places[stop - 1].end()} for first, stop in runs])
+    return result
+
+
 def assert_exact(rows, window):
     assert [row["repeated_spans"] for row in rows] == brute_force_spans([row["text"] for row in rows], window)
 
@@ -88,3 +102,18 @@ def test_removal_leaves_whole_characters(spark):
 def test_a_window_needs_bytes(spark):
     with pytest.raises(ValueError, match="positive"):
         find_repeated_spans(documents(spark, []), 0)
+
+
+def test_passages_of_words_equal_brute_force(spark):
+    choose, boilerplate = random.Random(2), prose(1, 8)
+    texts = [f"{prose(seed % 50, 5)} {boilerplate}\n\t{prose(seed % 37, 5)}" for seed in range(120)]
+    texts += ["".join(choose.choices(["a b ", "a  c\n", "é", " "], k=40)) for _ in range(60)] + texts[:3] * 4
+    docs = documents(spark, [*odd_rows(), *enumerate(texts, 100)])
+    rows = dicts(find_repeated_spans(docs, max_pieces_per_anchor=3, shard_bytes=2000, min_words=12))
+    assert [row["repeated_passages"] for row in rows] == brute_force_passages([row["text"] for row in rows], 12)
+    assert_exact(rows, 400)
+
+
+def test_a_vocabulary_may_exceed_sixteen_bits():
+    symbols = np.random.default_rng(0).permutation(70_000).astype(np.int32)
+    assert np.array_equal(suffix_array(symbols), symbols.argsort())

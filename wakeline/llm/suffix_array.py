@@ -82,14 +82,15 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of a byte array's suffixes, in the suffixes' order."""
+    """The starts of the suffixes of an array of bytes, or of other small numbers from 0, in the suffixes' order."""
     if not len(text):
         return np.zeros(0, np.intp)
-    return _sort_suffixes(np.append(text.astype(np.uint16) + 1, np.uint16(0)))[1:]
+    kind = np.uint16 if int(text.max()) < 0xFFFF else np.uint32
+    return _sort_suffixes(np.append(text.astype(kind) + 1, kind(0)))[1:]
 
 
 def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many bytes pairs of suffixes share, compared in strides that double."""
+    """How many symbols pairs of suffixes share, compared in strides that double."""
     padded = np.pad(text, (0, len(text) + 16))
     room = len(text) - np.maximum(left, right)
     lengths, running, stride = np.zeros(len(left), np.intp), np.arange(len(left)), 16
@@ -104,7 +105,7 @@ def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def permuted_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each position of the text, how many bytes its suffix shares with the one before it in `order`."""
+    """For each position of the text, how many symbols its suffix shares with the one before it in `order`."""
     positions = np.arange(len(text))
     previous = np.empty_like(order)
     previous[order] = np.append(len(text), order)[:-1]
