@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.texts import library_tokenizer
-from tests.support import assert_same_rows, dicts
+from tests.support import arrow_table, assert_same_rows, dicts, tuples
 from wakeline.llm import queries, statements
 from wakeline.sources.tables import table_path
 
@@ -77,3 +77,11 @@ def test_packing_keeps_all_ids_and_wastes_under_one_percent(spark, data_dir, cor
     assert all(row["ids_crc32"] == zlib.crc32(ids[row["doc_id"]][row["start"] :][: row["length"]]) for row in pieces)
     assert sum(row["length"] for row in pieces) == sum(map(len, ids.values()))
     assert len({row["sequence_id"] for row in pieces}) <= 1.01 * math.ceil(sum(map(len, ids.values())) / 2048)
+
+
+def test_short_repeated_passages_are_counted_beside_the_removed_bytes(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(55))
+    rows = [{"doc_id": n, "text": text} for n, text in enumerate([f"one {passage}", f"{passage} two", "three", None])]
+    pq.write_table(arrow_table("doc_id bigint, text string", rows), table_path(str(tmp_path), "documents"))
+    found = tuples(queries.repeated_bytes(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_bytes", "n_passages")
+    assert found == [(0, 0, len(passage), 1), (1, 0, len(passage), 1), (2, 0, 0, 0), (3, 0, 0, 0)]

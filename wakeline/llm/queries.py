@@ -30,13 +30,19 @@ URL_RULES = (
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of what is left."""
-    return repeated_spans.find_repeated_spans(load_documents(spark, data_dir)).select(
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of what is left.
+
+    Passages of 50 words that occur twice are often shorter than that, and are counted beside them.
+    """
+    docs = load_documents(spark, data_dir)
+    return repeated_spans.find_repeated_spans(docs, min_words=repeated_spans.MIN_WORDS).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         total_length(F.col("repeated_spans")).alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2(repeated_spans.kept_bytes(), 256).alias("kept_sha256"),
+        total_length(F.col("repeated_passages")).alias("n_passage_bytes"),
+        F.size("repeated_passages").cast("long").alias("n_passages"),
     )
 
 
