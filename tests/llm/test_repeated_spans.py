@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, intact_rows, odd_rows, prose, with_clashes
-from tests.support import dicts
+from tests.support import dicts, plan_of
 from wakeline.llm.repeated_spans import find_repeated_spans, kept_bytes, remove_repeated_spans
 from wakeline.llm.suffix_array import permuted_prefixes, suffix_array
 
@@ -114,6 +114,28 @@ def test_passages_of_words_equal_brute_force(spark):
     assert_exact(rows, 400)
 
 
+def test_spans_and_passages_are_removed_in_one_python_step(spark):
+    choose = random.Random(3)
+    texts = ["".join(choose.choices(["a b ", "c  d\n", "é", "è ", "longerword", " "], k=30)) for _ in range(80)]
+    corpus = [*enumerate([*texts, None, "", "left alone"]), (None, "p q r s t u v w"), (None, "p  q r s t u v\tw !")]
+    docs = documents(spark, corpus).selectExpr("*", "text AS row", "'c' AS cut")
+    removed = remove_repeated_spans(docs, 30, min_words=8)
+    assert plan_of(removed).count("ArrowEvalPython") == 1
+    assert plan_of(removed.where("size(repeated_passages) > 0 AND text != ''")).count("ArrowEvalPython") == 1
+    assert removed.columns == [*docs.columns, "repeated_spans", "repeated_passages"]
+
+    rows = dicts(removed)
+    given = [row["row"] for row in rows]
+    assert Counter((row["doc_id"], row["row"]) for row in rows) == Counter(corpus)
+    for row, spans, passages in zip(rows, brute_force_spans(given, 30), brute_force_passages(given, 8), strict=True):
+        data = bytearray((row["row"] or "").encode())
+        for span in spans + passages:
+            data[span["start"] : span["stop"]] = bytes(span["stop"] - span["start"])
+        kept = "".join(part.decode(errors="ignore") for part in data.split(b"\0"))
+        assert (row["text"], row["repeated_passages"], row["cut"]) == (row["row"] and kept, passages, "c")
+        assert row["repeated_spans"] == [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"\0+", data)]
+
+
 def test_a_vocabulary_may_exceed_sixteen_bits():
     symbols = np.random.default_rng(0).permutation(70_000).astype(np.int32)
     assert np.array_equal(suffix_array(symbols), symbols.argsort())

@@ -44,6 +44,7 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 # Anchors with so few pieces follow their first occurrence, so that near copies are sorted as unbroken stretches.
 _FEW_PIECES = 8
 _NEIGHBOURHOOD_SYMBOLS = 4096
+_RANGES = "array<struct<start int, stop int>>"
 
 
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,6 +269,17 @@ def _with_runs(docs: DataFrame, runs: DataFrame, name: str) -> DataFrame:
     return with_results(docs, runs.withColumnRenamed("runs", name)).withColumn(name, F.coalesce(name, F.array()))
 
 
+def _with_repeats(
+    docs: DataFrame, min_bytes: int, min_words: int | None, max_pieces: int, shard_bytes: int
+) -> DataFrame:
+    """Add `repeated_spans` and, with `min_words`, `repeated_passages` whose positions still count words."""
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes and min_words must be positive")
+    search = partial(_covered_runs, docs, max_pieces=max_pieces, shard_bytes=shard_bytes)
+    marked = _with_runs(docs, search(min_bytes, in_words=False), "repeated_spans")
+    return marked if min_words is None else _with_runs(marked, search(min_words, in_words=True), "repeated_passages")
+
+
 def _passages_in_bytes(texts: pa.Array, passages: pa.Array) -> pa.Array:
     counts, found = passages.value_lengths().to_numpy(), [np.zeros((0, 2), int)]
     for block in blocks(texts):
@@ -294,15 +306,11 @@ def find_repeated_spans(
     With `min_words`, also add `repeated_passages`: the byte ranges of the maximal runs of words covered by so many
     consecutive words that occur twice, however short they are. Any ASCII white space parts words; case counts.
     """
-    if min_bytes < 1 or (min_words is not None and min_words < 1):
-        raise ValueError("min_bytes and min_words must be positive")
-    search = partial(_covered_runs, docs, max_pieces=max_pieces_per_anchor, shard_bytes=shard_bytes)
-    marked = _with_runs(docs, search(min_bytes, in_words=False), "repeated_spans")
+    marked = _with_repeats(docs, min_bytes, min_words, max_pieces_per_anchor, shard_bytes)
     if min_words is None:
         return marked
-    name, in_bytes = "repeated_passages", F.arrow_udf(_passages_in_bytes, "array<struct<start int, stop int>>")
+    name, in_bytes = "repeated_passages", F.arrow_udf(_passages_in_bytes, _RANGES)
     text = F.when(F.size(name) > 0, F.col("text")).otherwise("").cast("binary")
-    marked = _with_runs(marked, search(min_words, in_words=True), name)
     return marked.withColumn(name, evaluated_once(in_bytes(text, name)))
 
 
@@ -322,19 +330,43 @@ def kept_bytes() -> Column:
     return F.arrow_udf(join, "binary")(text_or_empty().cast("binary"), "repeated_spans")
 
 
+def _remainder(data: bytes, removed: list[dict]) -> str:
+    """The whole characters of a text outside byte ranges, which may overlap and come in any order."""
+    parts, reached = [], 0
+    for start, stop in sorted((span["start"], span["stop"]) for span in removed):
+        parts.append(data[reached:start])
+        reached = max(reached, stop)
+    return "".join(part.decode(errors="ignore") for part in (*parts, data[reached:]))
+
+
+def _cut_repeats(texts: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
+    """The texts without their spans of bytes and passages of words, and those passages as ranges of bytes.
+
+    Both come from one call because every Python step of a task takes a worker process of its own. Executors keep
+    those workers, and each of them goes on to load its own copy of the models that later jobs share.
+    """
+    passages = _passages_in_bytes(texts, passages)
+    rows = zip(texts, spans, passages, strict=True)
+    kept = (_remainder(text.as_py(), of_bytes.as_py() + of_words.as_py()) for text, of_bytes, of_words in rows)
+    return record(text=pa.array(kept, pa.string()), passages=passages)
+
+
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """`find_repeated_spans`, and cut them out of `text`. A character that loses a byte goes whole; null stays null.
 
     With `min_words`, the `repeated_passages` go too, and `repeated_spans` includes them. Both are judged on the input.
     """
-
-    def join(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = ("".join(part.decode(errors="ignore") for part in parts) for parts in _outside_spans(texts, spans))
-        return pa.array(kept, pa.string())
-
-    remainder = F.arrow_udf(join, "string")(text_or_empty().cast("binary"), "repeated_spans")
-    text = F.when(F.size("repeated_spans") > 0, remainder).otherwise(F.col("text"))
-    found = find_repeated_spans(docs, min_bytes, min_words=min_words)
+    marked = _with_repeats(docs, min_bytes, min_words, MAX_PIECES_PER_ANCHOR, SHARD_BYTES)
+    rows = marked.select(F.struct("*").alias("row"))
+    text, spans = F.col("row.text"), F.col("row.repeated_spans")
+    passages = F.array().cast(_RANGES) if min_words is None else F.col("row.repeated_passages")
+    changed = F.size(spans) + F.size(passages) > 0
+    cut = F.arrow_udf(_cut_repeats, f"text string, passages {_RANGES}")
+    data = F.when(changed, text).otherwise("").cast("binary")
+    rows = rows.withColumn("cut", evaluated_once(cut(data, spans, passages)))
+
+    row = F.col("row").withField("text", F.when(changed, F.col("cut.text")).otherwise(text))
     if min_words is not None:
-        found = found.withColumn("repeated_spans", merge_ranges(F.concat("repeated_spans", "repeated_passages")))
-    return found.withColumn("text", text)
+        row = row.withField("repeated_spans", merge_ranges(F.concat(spans, "cut.passages")))
+        row = row.withField("repeated_passages", F.col("cut.passages"))
+    return rows.select(row.alias("row")).select("row.*")
